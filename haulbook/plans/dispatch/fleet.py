@@ -51,9 +51,11 @@ def has_position() -> Column:
     return F.isnotnull("lat") & F.isnotnull("lng")
 
 
-def fix_outcome(driver_is_known: Column) -> Column:
-    """Coordinates are not checked for sense; only half a position is refused."""
-    return F.when(~driver_is_known, "driver_not_found").when(~has_position(), "no_position").otherwise("stored")
+def judge_fixes(tables: Tables, calls: DataFrame) -> DataFrame:
+    """Add the `outcome` of location reports. Coordinates are not checked for sense, only for being complete."""
+    known = tables["drivers"].select("driver_id", F.lit(True).alias("known"))
+    outcome = F.when(F.isnull("known"), "driver_not_found").when(~has_position(), "no_position").otherwise("stored")
+    return calls.join(known, "driver_id", "left").select(*calls.columns, outcome.alias("outcome"))
 
 
 def store_positions(tx: Transaction, fixes: DataFrame) -> None:

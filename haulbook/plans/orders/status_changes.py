@@ -60,14 +60,8 @@ def adopt_order_version(
         )
         differs = F.struct("status_before", "cost_before") != F.struct("status_after", "cost_after")
         changes = audit.caused_by_job(materialize(before.join(after, "order_id").where(differs)), as_of, changed_by)
-        tx.update(
-            "freight_orders",
-            changes,
-            status=F.col("new.status_after"),
-            total_cost=F.col("new.cost_after"),
-            last_modified_date=F.col("new.requested_at"),
-            last_modified_by=F.col("new.requested_by"),
-        )
+        adopted = {"status": F.col("new.status_after"), "total_cost": F.col("new.cost_after")}
+        tx.update("freight_orders", changes, **adopted, **audit.modification_stamp())
         entries = audit.order_updates(changes)
         audit.record(tx, entries)
     return entries.drop("request_id")

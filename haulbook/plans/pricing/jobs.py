@@ -35,9 +35,9 @@ def price_orders(
             takes_price.alias("cost_was_set"),
         )
         prices = tx.replace("order_prices", prices).rows()
-        newly_priced = prices.where("cost_was_set")
-        tx.update("freight_orders", newly_priced.select("order_id", "total_cost"))
-        audit.record(tx, fallback_warnings(audit.caused_by_job(newly_priced, as_of)))
+        newly_priced = audit.caused_by_job(prices.where("cost_was_set"), as_of)
+        tx.update("freight_orders", newly_priced, **audit.modification_stamp())
+        audit.record(tx, fallback_warnings(newly_priced))
     return prices
 
 
@@ -71,8 +71,9 @@ def reprice_orders(
                 F.col("old_cost").alias("cost_before"),
                 F.col("new_cost").alias("cost_after"),
             )
-            tx.update("freight_orders", changes, total_cost=F.col("new.cost_after"))
-            audit.record(tx, audit.order_updates(audit.caused_by_job(changes, as_of)))
+            changes = audit.caused_by_job(changes, as_of)
+            tx.update("freight_orders", changes, total_cost=F.col("new.cost_after"), **audit.modification_stamp())
+            audit.record(tx, audit.order_updates(changes))
             record_checkpoint(tx, "reprice_orders", as_of.date(), tally)
     return JobResult(repriced, tally)
 

@@ -1,7 +1,7 @@
-"""What all jobs that handle write requests share: arrival order, the decision log and new ids.
+"""What all jobs that handle write requests share: arrival order, the record of decisions and new ids.
 
-Each kind of request has a decision log, committed together with the effects. Requests already in
-it are skipped, so sending a batch again, or restarting after a crash, applies nothing twice.
+Every decided request enters `handled_requests` in the same commit as its effects. Requests found
+there are skipped, so sending a batch again, or restarting after a crash, applies nothing twice.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from haulbook.sources.warehouse import Transaction
 
 ARRIVAL = ["requested_at", "request_id"]
 SYSTEM_USER = "system"
+HANDLED_REQUESTS = "handled_requests"
 REJECTED_REQUESTS = "rejected_requests"
 
 
@@ -57,34 +58,30 @@ def calls_of(requests: DataFrame, kind: str, *fields: ColumnOrName) -> DataFrame
     return requests.where(F.col("kind") == kind).select("request_id", "requested_at", *fields).distinct()
 
 
-def decision_log(kind: str) -> str:
-    return f"{kind}_decisions"
-
-
 def new_calls(tx: Transaction, requests: DataFrame, kind: str, *fields: ColumnOrName) -> DataFrame:
     """The calls of one kind that have not been decided yet."""
-    return tx.unseen(decision_log(kind), calls_of(requests, kind, *fields))
+    return tx.unseen(HANDLED_REQUESTS, calls_of(requests, kind, *fields))
 
 
 def record_decisions(tx: Transaction, kind: str, decisions: DataFrame, success: str) -> tuple[DataFrame, DataFrame]:
-    """Log the decisions and list the refused calls. Returns all decisions, and the successful ones."""
-    logged = tx.append(decision_log(kind), decisions, ["request_id"]).rows()
+    """Store the decisions in `<kind>_decisions` and their outcomes. Returns all, and the successful ones."""
+    logged = tx.append(f"{kind}_decisions", decisions, ["request_id"]).rows()
     succeeded = F.col("outcome") == success
-    record_rejections(tx, kind, logged.where(~succeeded))
+    record_outcomes(tx, logged.withColumn("kind", F.lit(kind)), succeeded)
     return logged, logged.where(succeeded)
 
 
-def record_rejections(tx: Transaction, kind: str | Column, refused: DataFrame) -> None:
+def record_outcomes(tx: Transaction, decisions: DataFrame, succeeded: Column) -> None:
+    """Mark calls with a `kind` and an `outcome` as handled, and list those that were refused."""
+    tx.append(HANDLED_REQUESTS, decisions.select("request_id", "requested_at", "kind", "outcome"))
+    record_rejections(tx, decisions.where(~succeeded))
+
+
+def record_rejections(tx: Transaction, refused: DataFrame) -> None:
     """List refused calls with their `outcome` as the reason and their other columns as JSON."""
-    details = [name for name in refused.columns if name not in (*ARRIVAL, "kind", "outcome")]
-    rejections = refused.select(
-        "request_id",
-        "requested_at",
-        F.lit(kind).alias("kind"),
-        F.col("outcome").alias("reason"),
-        F.to_json(F.struct(*details)).alias("details"),
-    )
-    tx.append(REJECTED_REQUESTS, rejections)
+    details = F.to_json(F.struct(*refused.drop(*ARRIVAL, "kind", "outcome").columns)).alias("details")
+    reason = F.col("outcome").alias("reason")
+    tx.append(REJECTED_REQUESTS, refused.select("request_id", "requested_at", "kind", reason, details))
 
 
 def with_new_ids(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.scratch import materialize
-from haulbook.plans.dispatch.fleet import fix_outcome
+from haulbook.plans.dispatch.fleet import judge_fixes
 from haulbook.plans.requests import ARRIVAL, REJECTED_REQUESTS, calls_of, record_rejections
 from haulbook.sources.warehouse import Transaction
 from haulbook.streaming.consumer import accumulate, first_seen
@@ -15,14 +15,11 @@ LATEST_FIXES = "latest_fixes"
 
 def track_drivers(tx: Transaction, requests: DataFrame) -> None:
     """Keep every usable fix, and on each driver the newest one, unless a still newer position is on record."""
-    calls = calls_of(requests, "driver_location", "driver_id", "gps.*")
-    known = tx["drivers"].select("driver_id", F.lit(True).alias("known"))
-    outcome = fix_outcome(F.isnotnull("known"))
-    judged = materialize(calls.join(known, "driver_id", "left").select(*calls.columns, outcome.alias("outcome")))
+    judged = materialize(judge_fixes(tx, calls_of(requests, "driver_location", "kind", "driver_id", "gps.*")))
     is_usable = F.col("outcome") == "stored"
-    record_rejections(tx, "driver_location", tx.unseen(REJECTED_REQUESTS, judged.where(~is_usable)))
+    record_rejections(tx, tx.unseen(REJECTED_REQUESTS, judged.where(~is_usable)))
 
-    fixes = first_seen(tx, POSITION_HISTORY, judged.where(is_usable).drop("outcome"))
+    fixes = first_seen(tx, POSITION_HISTORY, judged.where(is_usable).drop("kind", "outcome"))
     deltas = fixes.select("driver_id", F.struct(*ARRIVAL, "lat", "lng").alias("fix"), F.lit(1).alias("fixes"))
     newest = accumulate(tx, LATEST_FIXES, deltas, "driver_id", fix=F.max, fixes=F.sum).rows()
 
