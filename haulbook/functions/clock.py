@@ -6,12 +6,14 @@ that fall into a daylight-saving gap. The expressions here avoid them.
 
 import calendar
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.columns import ColumnOrName, column, whole_quotient
 
+EPOCH = date(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
@@ -25,9 +27,18 @@ def day_of(moment: ColumnOrName) -> Column:
     return column(moment).cast("date")
 
 
+def on_days(moment: ColumnOrName, first_day: date, last_day: date) -> Column:
+    """Whether the moment lies in those days, as a range that the file scan can prune by."""
+    return (column(moment) >= at(first_day)) & (column(moment) < at(last_day + timedelta(days=1)))
+
+
 def on_day(moment: ColumnOrName, day: date) -> Column:
-    """Whether the moment lies in the day, as a range that the file scan can prune by."""
-    return (column(moment) >= at(day)) & (column(moment) < at(day + timedelta(days=1)))
+    return on_days(moment, day, day)
+
+
+def in_month(moment: ColumnOrName, any_day: date) -> Column:
+    first_day = any_day.replace(day=1)
+    return on_days(moment, first_day, add_months(first_day, 1) - timedelta(days=1))
 
 
 def month_of(moment: ColumnOrName) -> Column:
@@ -66,7 +77,17 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def epoch_micros(moment: ColumnOrName) -> Column:
-    return micros_between(at(date(1970, 1, 1)), moment)
+    return micros_between(at(EPOCH), moment)
+
+
+def as_instant(moment: ColumnOrName) -> Column:
+    """A UTC clock time as a zoned timestamp, which is what watermarks need."""
+    return F.timestamp_micros(epoch_micros(moment))
+
+
+def as_utc_clock(instant: ColumnOrName) -> Column:
+    seconds = F.unix_micros(instant) * F.lit(Decimal("0.000001"))
+    return at(EPOCH) + F.make_dt_interval(secs=seconds)
 
 
 def plus(moment: ColumnOrName, days: int = 0, hours: Column | int = 0) -> Column:
@@ -78,6 +99,11 @@ def clock_text(moment: ColumnOrName) -> Column:
     return F.substring_index(column(moment).cast("string"), ".", 1)
 
 
+def iso_text(moment: ColumnOrName) -> Column:
+    """The moment, taken as UTC, as 'yyyy-MM-ddTHH:mm:ssZ'."""
+    return F.concat(F.translate(clock_text(moment), " ", "T"), F.lit("Z"))
+
+
 def where_between(rows: DataFrame, name: str, start: datetime | None, end: datetime | None) -> DataFrame:
     """Keep the rows from `start` to `end` inclusive; a bound of None is open."""
     if start is not None:

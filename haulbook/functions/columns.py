@@ -1,6 +1,8 @@
 """Small general helpers for building filters and aggregates."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +34,19 @@ def whole_average(value: Column) -> Column:
     return whole_quotient(F.sum(value), F.nullifzero(F.count(value)))
 
 
+def equals_given(**filters: object) -> Column:
+    """Whether each named column equals its value; a value of None asks nothing."""
+    tests = (F.col(name) == F.lit(value) for name, value in filters.items() if value is not None)
+    return reduce(and_, tests, F.lit(True))
+
+
 def where_given(rows: DataFrame, **filters: object) -> DataFrame:
-    """Keep the rows equal to each filter that is not None."""
-    for name, value in filters.items():
-        if value is not None:
-            rows = rows.where(F.col(name) == F.lit(value))
-    return rows
+    return rows.where(equals_given(**filters))
+
+
+def as_map(entries: Mapping[str, object]) -> Column:
+    """A map column from names to columns or constants."""
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
 
 
 def require_one_of(what: str, value: object, allowed: Collection[str]) -> None:

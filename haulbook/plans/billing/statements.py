@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.clock import add_months, at, month_of
-from haulbook.functions.columns import where_given
+from haulbook.functions.clock import in_month, month_of
+from haulbook.functions.columns import equals_given, where_given
 from haulbook.functions.money import money, money_sum
 from haulbook.functions.text import fill_in
 from haulbook.operators.ordered import OrderedGroups, row_count, total
@@ -23,8 +23,7 @@ def statement_lines(tables: Tables, *, month: date | None = None, customer_id: i
     """
     lines = where_given(_charges(tables).unionByName(_receipts(tables)), customer_id=customer_id)
     if month is not None:
-        first_day = month.replace(day=1)
-        lines = lines.where((F.col("tx_date") >= at(first_day)) & (F.col("tx_date") < at(add_months(first_day, 1))))
+        lines = lines.where(in_month("tx_date", month))
     statements = OrderedGroups.of(
         lines.withColumn("statement_month", month_of("tx_date")),
         by=["customer_id", "statement_month"],
@@ -73,11 +72,10 @@ def issue_statements(store: Warehouse, *, month: date | None = None, customer_id
     """Store the statement lines, replacing only those of the month and customer asked for."""
     with store.transaction() as tx:
         lines = statement_lines(tx, month=month, customer_id=customer_id)
-        if STATEMENT_LINES not in tx or (month is None and customer_id is None):
+        if month is None and customer_id is None:
             return tx.replace(STATEMENT_LINES, lines).rows()
-        first_day = month and month.replace(day=1)
-        tx.delete(STATEMENT_LINES, where_given(tx[STATEMENT_LINES], statement_month=first_day, customer_id=customer_id))
-        return tx.upsert(STATEMENT_LINES, lines).rows()
+        reissued = equals_given(statement_month=month and month.replace(day=1), customer_id=customer_id)
+        return tx.replace_where(STATEMENT_LINES, reissued, lines).rows()
 
 
 def _charges(tables: Tables) -> DataFrame:

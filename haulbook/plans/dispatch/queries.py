@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import stack
-from haulbook.plans.dispatch import assignment, drivers, progress
+from haulbook.plans.dispatch import assignment, drivers, outbox, progress
 from haulbook.plans.dispatch.fleet import FLEET
 from haulbook.plans.requests import last_sent
 from haulbook.sources.snapshot import Tables
@@ -102,6 +102,13 @@ def shipment_failure(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shipment_event_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The events published for the status reports that change a shipment."""
+    store = Warehouse.scratch(spark, folder)
+    progress.update_shipments(store, store["write_requests"], effects=[outbox.publish_status_changes])
+    return store[outbox.SHIPMENT_OUTBOX].select("request_id", "shipment_id", "event_type", "payload")
+
+
 def driver_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each request to send a driver out, and of the vehicle asked for."""
     store = Warehouse.scratch(spark, folder)
@@ -126,6 +133,13 @@ def driver_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.select("request_id", "driver_id", "new_status", "outcome", "status_before", "status_after")
 
 
+def driver_latest_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's last known position after a batch of location reports."""
+    store = Warehouse.scratch(spark, folder)
+    drivers.locate_drivers(store, store["write_requests"])
+    return store["drivers"].select("driver_id", "last_known_lat", "last_known_lng", "last_location_update")
+
+
 def _mileage(tables: Tables) -> DataFrame:
     return stack(
         tables[table].select(

@@ -54,7 +54,8 @@ SHIPMENT_INTAKE = f"""
 """
 
 STATUS_REPORTS = f"""
-    SELECT shipment_id, s.order_id, s.driver_id, s.vehicle_id, new_status, notes, r.miles_logged, requested_at, turn,
+    SELECT request_id, shipment_id, s.order_id, s.driver_id, s.vehicle_id, new_status, notes, r.miles_logged,
+           requested_at, turn,
            coalesce(lag(new_status) OVER (PARTITION BY shipment_id ORDER BY turn), s.status) AS previous_status
     FROM ({CALLS}) r JOIN shipments s USING (shipment_id)
     WHERE kind = 'shipment_status' AND new_status IS NOT NULL
@@ -204,3 +205,22 @@ DRIVER_STATUS_TRANSITIONS = f"""
            status_before, status_after
     FROM sent LEFT JOIN walked USING (driver_id, step)
 """
+
+SHIPMENT_EVENT_OUTBOX = f"""
+    SELECT request_id, shipment_id, 'ShipmentStatusChanged' AS event_type,
+           json_object('shipmentId', shipment_id, 'orderId', order_id, 'driverId', driver_id,
+                       'previousStatus', previous_status, 'newStatus', new_status,
+                       'timestamp', strftime(requested_at, '%Y-%m-%dT%H:%M:%SZ'))::VARCHAR AS payload
+    FROM ({STATUS_REPORTS}) WHERE new_status <> previous_status
+"""
+
+DRIVER_LATEST_LOCATION = f"""
+    WITH newest AS (
+        SELECT driver_id, gps.lat, gps.lng, requested_at
+        FROM ({CALLS}) WHERE kind = 'driver_location' AND gps.lat IS NOT NULL AND gps.lng IS NOT NULL
+        QUALIFY turn = max(turn) OVER (PARTITION BY driver_id)
+    )
+    SELECT driver_id, coalesce(lat, last_known_lat) AS last_known_lat, coalesce(lng, last_known_lng) AS last_known_lng,
+           coalesce(requested_at, last_location_update) AS last_location_update
+    FROM drivers LEFT JOIN newest USING (driver_id)
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
+from haulbook.functions.columns import as_map
 from haulbook.operators.scratch import materialize
 from haulbook.plans.migration.copying import MigrationError, copy_tables, fit, quarantine, screened, unfit
 from haulbook.plans.runs import JobResult, Tally, record_checkpoint
@@ -39,8 +40,7 @@ def sync_customers(source: Tables, target: Warehouse) -> JobResult:
 
 
 def _converted(source: Tables) -> DataFrame:
-    names = F.create_map(*(F.lit(part) for entry in codes.CUSTOMER_TYPES.items() for part in entry))
-    type_name = F.try_element_at(names, "customer_type")
+    type_name = F.try_element_at(as_map(codes.CUSTOMER_TYPES), "customer_type")
     customers = screened(source["freight_customers"], F.when(type_name.isNull(), "unknown_type"))
     return customers.withColumn("customer_type", F.coalesce(type_name, "customer_type")).drop("current_balance")
 

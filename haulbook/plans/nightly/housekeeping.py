@@ -14,6 +14,7 @@ from haulbook.sources.snapshot import Tables
 from haulbook.sources.warehouse import Warehouse
 
 ORDERS_ARCHIVE = "orders_archive"
+ITEMS_ARCHIVE = "order_items_archive"
 ARCHIVE_AFTER_DAYS = 365
 ARCHIVED_FIELDS = [
     "order_id",
@@ -40,9 +41,14 @@ REPAIRS = ["orphan_item", "terminated_driver", "idle_vehicle"]
 
 
 def archive_orders(
-    store: Warehouse, *, as_of: datetime, days_old: int = ARCHIVE_AFTER_DAYS, dry_run: bool = False
+    store: Warehouse,
+    *,
+    as_of: datetime,
+    days_old: int = ARCHIVE_AFTER_DAYS,
+    with_items: bool = False,
+    dry_run: bool = False,
 ) -> JobResult:
-    """Move old delivered and cancelled orders to the archive. Items, shipments and invoices stay.
+    """Move old delivered and cancelled orders to the archive. Their items stay, unless `with_items`.
 
     Copy and removal are one commit, so an order is never in both tables, or in neither.
     """
@@ -56,6 +62,10 @@ def archive_orders(
         if not dry_run:
             tx.append(ORDERS_ARCHIVE, tx.unseen(ORDERS_ARCHIVE, moving))
             tx.delete("freight_orders", moving)
+            if with_items:
+                items = tx["order_items"].join(moving, "order_id", "left_semi")
+                tx.upsert(ITEMS_ARCHIVE, items, ["item_id"])
+                tx.delete("order_items", items)
             record_checkpoint(tx, "archive_orders", as_of.date(), tally)
     return JobResult(moving, tally)
 

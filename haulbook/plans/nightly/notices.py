@@ -53,9 +53,8 @@ def summarize_operations(store: Warehouse, *, run_date: date) -> DataFrame:
                 flagged = one_row(tx.spark, section="unavailable", metric=table, row_count=0, amount=money(None))
                 sections.append(flagged)
         summary = stack(sections).withColumn("run_date", F.lit(run_date))
-        if OPERATIONS_SUMMARIES in tx:
-            tx.delete(OPERATIONS_SUMMARIES, tx[OPERATIONS_SUMMARIES].where(F.col("run_date") == run_date))
-        return tx.upsert(OPERATIONS_SUMMARIES, summary, ["run_date", "section", "metric"]).rows()
+        key = ["run_date", "section", "metric"]
+        return tx.replace_where(OPERATIONS_SUMMARIES, F.col("run_date") == run_date, summary, key).rows()
 
 
 def _metrics(rows: DataFrame, section: str, **metrics: tuple[Column, ColumnOrName]) -> DataFrame:

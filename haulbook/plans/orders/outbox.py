@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.clock import clock_text
+from haulbook.functions.clock import iso_text
 from haulbook.operators.joins import having, lookup
 from haulbook.operators.ordered import OrderedGroups, row_count
 from haulbook.plans.requests import ARRIVAL
@@ -26,7 +26,7 @@ def publish_events(tx: Transaction, changes: DataFrame) -> None:
         F.col("customer_id").alias("customerId"),
         F.col("status_before").alias("previousStatus"),
         F.col("status_after").alias("newStatus"),
-        F.concat(F.translate(clock_text("requested_at"), " ", "T"), F.lit("Z")).alias("timestamp"),
+        iso_text("requested_at").alias("timestamp"),
     )
     events = numbered.select(
         "request_id", "order_id", "order_seq", event_type.alias("event_type"), F.to_json(payload).alias("payload")

@@ -1,9 +1,10 @@
-"""Ready-made pricing runs over a snapshot folder. Each works in a scratch warehouse of its own."""
+"""Ready-made pricing runs over a snapshot folder. Jobs work in a scratch warehouse of their own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.plans.pricing import jobs
+from haulbook.plans.pricing import jobs, rates
 from haulbook.presets import SNAPSHOT_TIME
+from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.warehouse import Warehouse
 
 
@@ -20,3 +21,8 @@ def reprice_open_orders(spark: SparkSession, folder: str) -> DataFrame:
 def price_shadow_compare(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose stored cost is not what the rate card gave on the day they were placed."""
     return jobs.compare_prices(Warehouse.scratch(spark, folder)).rows
+
+
+def price_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """What every order's price at the current rates is made of."""
+    return rates.explain_prices(Snapshot(spark, folder), as_of=SNAPSHOT_TIME)

@@ -1,10 +1,13 @@
 """The price of an order."""
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.functions.clock import at
+from haulbook.functions.columns import where_given
 from haulbook.functions.money import fraction, money, to_cents
 from haulbook.operators.joins import broadcast_if_small
 from haulbook.plans import audit
@@ -39,16 +42,27 @@ def charged_miles() -> Column:
 def with_price(
     orders: DataFrame, rules: DataFrame, priced_at: Column, fuel_surcharge: Decimal = FUEL_SURCHARGE
 ) -> DataFrame:
-    """Add `price` and the `rule_id` behind it, null for the fallback rate, to rows with the PRICE_INPUTS.
+    """Add `price` and the `rule_id` behind it, null for the fallback rate, to rows with the PRICE_INPUTS."""
+    priced = {"rule_id": F.col("rule.rule_id"), "price": _price_steps(fuel_surcharge)[-1]}
+    return _with_rule(orders, rules, priced_at).withColumns(priced).drop("rule")
 
-    Of several rules that apply, the latest wins. It is found as "the rule that no rival beats", which
-    takes two lookups in the small rate card and, unlike ranking the matches, never shuffles the orders.
-    """
-    card = broadcast_if_small(rules.where("is_active").select(F.struct("*").alias("rule")))
-    rule, rival = F.col("rule"), F.col("rival")
-    beaten = _applies(rival, priced_at) & (_precedence(rival) > _precedence(rule))
-    rated = orders.join(card, _applies(rule, priced_at), "left").join(card.toDF("rival"), beaten, "left_anti")
-    return rated.withColumns({"rule_id": rule["rule_id"], "price": _price(rule, fuel_surcharge)}).drop("rule")
+
+def explain_prices(
+    tables: Tables, *, as_of: datetime, order_id: int | None = None, fuel_surcharge: Decimal = FUEL_SURCHARGE
+) -> DataFrame:
+    """Each order's price split into its charges and its discount, in cents that add up to the price."""
+    rated = _with_rule(where_given(priceable_orders(tables), order_id=order_id), tables["pricing_rules"], at(as_of))
+    base, with_fuel, with_hazmat, list_price, price = map(to_cents, _price_steps(fuel_surcharge))
+    return rated.select(
+        "order_id",
+        "rule.rule_id",
+        base.alias("base_cost"),
+        money(with_fuel - base).alias("fuel_surcharge"),
+        money(with_hazmat - with_fuel).alias("hazmat_fee"),
+        money(list_price - with_hazmat).alias("priority_charge"),
+        money(list_price - price).alias("discount_amount"),
+        price.alias("price"),
+    )
 
 
 def fallback_warnings(priced: DataFrame) -> DataFrame:
@@ -57,6 +71,18 @@ def fallback_warnings(priced: DataFrame) -> DataFrame:
     return audit.entries(uncovered, "Orders", "WARN", "order_id", F.lit("Priced at the fallback rate"))
 
 
+def _with_rule(orders: DataFrame, rules: DataFrame, priced_at: Column) -> DataFrame:
+    """Add the latest `rule` that applies, if any.
+
+    It is found as "the rule that no rival beats". That takes two lookups in the small rate card and,
+    unlike ranking the matches, never shuffles the orders.
+    """
+    card = broadcast_if_small(rules.where("is_active").select(F.struct("*").alias("rule")))
+    rule, rival = F.col("rule"), F.col("rival")
+    beaten = _applies(rival, priced_at) & (_precedence(rival) > _precedence(rule))
+    return orders.join(card, _applies(rule, priced_at), "left").join(card.toDF("rival"), beaten, "left_anti")
+
+
 def _applies(rule: Column, priced_at: Column) -> Column:
     # Government accounts have no rates of their own and pay the regular ones.
     rate_type = F.when(F.col("customer_type") == "G", "R").otherwise(F.col("customer_type"))
@@ -70,10 +96,10 @@ def _precedence(rule: Column) -> Column:
     return F.struct(rule["effective_date"], rule["rule_id"])
 
 
-def _price(rule: Column, fuel_surcharge: Decimal) -> Column:
-    """Every intermediate amount is money, so each step rounds to four decimals."""
-    base_rate = F.coalesce(rule["base_rate"], money(FALLBACK_BASE_RATE))
-    per_mile_rate = F.coalesce(rule["per_mile_rate"], money(FALLBACK_PER_MILE_RATE))
+def _price_steps(fuel_surcharge: Decimal) -> list[Column]:
+    """The amount after each step of pricing. Every one is money, so each step rounds to four decimals."""
+    base_rate = F.coalesce("rule.base_rate", money(FALLBACK_BASE_RATE))
+    per_mile_rate = F.coalesce("rule.per_mile_rate", money(FALLBACK_PER_MILE_RATE))
     hazmat_fee = F.when(F.col("is_hazmat"), HAZMAT_FEE).otherwise(Decimal(0))
     priority_factor = (
         F.when(F.col("priority") == "H", HIGH_PRIORITY_FACTOR)
@@ -82,6 +108,8 @@ def _price(rule: Column, fuel_surcharge: Decimal) -> Column:
     )
     share_payable = 1 - fraction(F.greatest("discount_pct", F.lit(Decimal(0))))
 
-    haulage = money(money(base_rate + charged_miles() * per_mile_rate) * F.lit(1 + fuel_surcharge))
-    list_price = money(money(haulage + hazmat_fee) * priority_factor)
-    return to_cents(money(list_price * share_payable))
+    base = money(base_rate + charged_miles() * per_mile_rate)
+    with_fuel = money(base * F.lit(1 + fuel_surcharge))
+    with_hazmat = money(with_fuel + hazmat_fee)
+    list_price = money(with_hazmat * priority_factor)
+    return [base, with_fuel, with_hazmat, list_price, to_cents(money(list_price * share_payable))]

@@ -5,8 +5,8 @@ PRICED = """
     SELECT
         t.*,
         r.rule_id,
-        round((coalesce(r.base_rate, 500) + coalesce(t.estimated_miles, 50) * coalesce(r.per_mile_rate, 0.90))
-              * 1.15, 4) AS with_fuel,
+        coalesce(r.base_rate, 500) + coalesce(t.estimated_miles, 50) * coalesce(r.per_mile_rate, 0.90) AS haulage,
+        round(haulage * 1.15, 4) AS with_fuel,
         round((with_fuel + CASE WHEN t.is_hazmat THEN 75 ELSE 0 END)
               * CASE t.priority WHEN 'H' THEN 1.10 WHEN 'U' THEN 1.25 ELSE 1.00 END, 4) AS list_price,
         round(round(list_price * (1 - greatest(t.discount_pct, 0) * 0.01), 4), 2)::DECIMAL(19, 4) AS price
@@ -53,3 +53,12 @@ PRICE_SHADOW_COMPARE = f"""
     FROM ({PRICED})
     WHERE total_cost IS NULL OR abs(total_cost - price) > 0.01
 """
+
+PRICE_BREAKDOWN = f"""
+    SELECT order_id, rule_id, round(haulage, 2)::DECIMAL(19, 4) AS base_cost,
+           (round(with_fuel, 2) - base_cost)::DECIMAL(19, 4) AS fuel_surcharge,
+           (75 * is_hazmat::INT)::DECIMAL(19, 4) AS hazmat_fee,
+           (round(list_price, 2) - base_cost - fuel_surcharge - hazmat_fee)::DECIMAL(19, 4) AS priority_charge,
+           (round(list_price, 2) - price)::DECIMAL(19, 4) AS discount_amount, price
+    FROM ({CURRENT_PRICES})
+"""

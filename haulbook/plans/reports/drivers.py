@@ -5,7 +5,17 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.clock import SECONDS_PER_DAY, add_months, at, day_of, month_of, second_of_day, where_between
+from haulbook.functions.clock import (
+    SECONDS_PER_DAY,
+    add_months,
+    at,
+    day_of,
+    in_month,
+    month_of,
+    on_days,
+    second_of_day,
+    where_between,
+)
 from haulbook.functions.columns import flag, where_given, whole_average
 from haulbook.functions.money import percentage
 from haulbook.plans.dispatch.fleet import can_be_assigned, driver_name
@@ -44,9 +54,8 @@ def schedule(tables: Tables, *, first_day: date, last_day: date, driver_id: int
     """A calendar for each driver, with the shipments assigned on each day."""
     if not 0 <= (last_day - first_day).days <= MAX_SCHEDULE_DAYS:
         raise ValueError(f"the last day must be 0 to {MAX_SCHEDULE_DAYS} days after the first")
-    assigned = F.col("assigned_date")
-    shipments = tables["shipments"].where((assigned >= at(first_day)) & (assigned < at(last_day + timedelta(days=1))))
-    work = shipments.groupBy("driver_id", day_of(assigned).alias("schedule_date")).agg(
+    shipments = tables["shipments"].where(on_days("assigned_date", first_day, last_day))
+    work = shipments.groupBy("driver_id", day_of("assigned_date").alias("schedule_date")).agg(
         F.count_if(F.col("status") != "Cancelled").alias("order_count"),
         F.array_join(F.sort_array(F.collect_list("shipment_id")).cast("array<string>"), ", ").alias("shipment_ids"),
     )
@@ -89,14 +98,12 @@ def performance(
 def scorecards(tables: Tables, *, month: date | None = None) -> DataFrame:
     """Each employed driver's completion rate, punctuality and stars, for one month or all with any shipment."""
     shipments = shipments_with_orders(tables, "left")
-    assigned = F.col("assigned_date")
     if month is None:
-        months = tables["shipments"].agg(F.collect_set(month_of(assigned))).scalar()
+        months = tables["shipments"].agg(F.collect_set(month_of("assigned_date"))).scalar()
     else:
-        first_day = month.replace(day=1)
-        months = F.array(F.lit(first_day))
-        shipments = shipments.where((assigned >= at(first_day)) & (assigned < at(add_months(first_day, 1))))
-    figures = shipments.groupBy("driver_id", month_of(assigned).alias("score_month")).agg(*_run_counts())
+        months = F.array(F.lit(month.replace(day=1)))
+        shipments = shipments.where(in_month("assigned_date", month))
+    figures = shipments.groupBy("driver_id", month_of("assigned_date").alias("score_month")).agg(*_run_counts())
     cards = _employed(tables).withColumn("months", months).withColumn("score_month", F.explode("months"))
     return _with_counts(cards, figures, ["driver_id", "score_month"]).select(
         "driver_id",

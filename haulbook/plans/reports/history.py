@@ -48,6 +48,22 @@ def setting_versions(tables: Tables) -> DataFrame:
     return versions.withColumnRenamed("changed_date", "valid_from").drop("value_before")
 
 
+def nightly_runs(tables: Tables) -> DataFrame:
+    """Every night from the first logged batch to the last: whether it completed, broke off or never started."""
+    action, time = F.col("action"), F.col("changed_date")
+    run_date = F.regexp_extract("new_values", r"\ARunDate=(\d{4}-\d\d-\d\d)\z", 1).try_cast("date").alias("run_date")
+    entries = tables["audit_log"].where(action.isin("EOD_START", "EOD_COMPLETE"))
+    logged = entries.groupBy(run_date).agg(
+        F.count_if(action == "EOD_START").alias("attempts"),
+        F.min(F.when(action == "EOD_START", time)).alias("started_at"),
+        F.min(F.when(action == "EOD_COMPLETE", time)).alias("completed_at"),
+    )
+    span = logged.agg(F.sequence(F.min("run_date"), F.max("run_date")).alias("nights"))
+    nights = span.select(F.explode("nights").alias("run_date")).join(logged, "run_date", "left").fillna({"attempts": 0})
+    outcome = F.when(F.isnotnull("completed_at"), "completed").when(F.col("attempts") > 0, "broke_off")
+    return nights.withColumn("outcome", outcome.otherwise("never_started"))
+
+
 def _status_in(text: str) -> Column:
     return F.nullif(F.regexp_extract(text, r"\AStatus=([^;]+);", 1), F.lit(""))
 

@@ -88,6 +88,11 @@ def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
     return receivables.aging(Snapshot(spark, folder), today=RUN_DATE)
 
 
+def invoice_payment_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """All invoices whose paid amount disagrees with their payments."""
+    return receivables.payment_mismatches(Snapshot(spark, folder))
+
+
 def order_to_cash_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's way from booking to full payment."""
     return receivables.order_to_cash(Snapshot(spark, folder))
@@ -130,6 +135,11 @@ def settings_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.setting_versions(Snapshot(spark, folder))
 
 
+def nightly_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How the nightly batch went on every night in the audit log."""
+    return history.nightly_runs(Snapshot(spark, folder))
+
+
 def data_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The findings of all integrity checks."""
     return quality.check_quality(Warehouse.scratch(spark, folder)).rows

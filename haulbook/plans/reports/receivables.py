@@ -118,6 +118,17 @@ def aging(tables: Tables, *, today: date) -> DataFrame:
     return owed.join(tables["freight_customers"], "customer_id").select(*owed.columns, over_limit.alias("over_limit"))
 
 
+def payment_mismatches(tables: Tables) -> DataFrame:
+    """The invoices whose paid amount is not the sum of their payments, which is what makes balances drift."""
+    by_invoice = tables["payments"].groupBy("invoice_id")
+    received = by_invoice.agg(F.count("*").alias("payments"), money_sum("amount").alias("received"))
+    compared = tables["invoices"].join(received, "invoice_id", "left").fillna(0, ["payments", "received"])
+    difference = money(F.col("paid_amount") - F.col("received"))
+    return compared.where(difference != 0).select(
+        "invoice_id", "customer_id", "status", "paid_amount", "payments", "received", difference.alias("difference")
+    )
+
+
 def order_to_cash(tables: Tables) -> DataFrame:
     """Each order's way from booking through delivery and invoice to the payment that settled it."""
     by_order = tables["shipments"].groupBy("order_id")

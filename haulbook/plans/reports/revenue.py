@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.clock import add_months, at, day_of, days_between, sunday_week, where_between
-from haulbook.functions.columns import require_one_of, where_given
+from haulbook.functions.columns import as_map, require_one_of, where_given
 from haulbook.functions.money import money, money_sum
 from haulbook.operators.joins import having, lookup
 from haulbook.operators.numbering import top
@@ -41,7 +41,7 @@ def revenue_by_period(
     daily = invoices.groupBy(day_of("invoice_date").alias("day"), "customer_id").agg(
         F.count("*").alias("invoices"), F.sum("total_amount").alias("billed"), F.sum("paid_amount").alias("collected")
     )
-    periods = F.create_map(*(part for grain in dict.fromkeys(grains) for part in (F.lit(grain), GRAINS[grain]("day"))))
+    periods = as_map({grain: GRAINS[grain]("day") for grain in grains})
     spread = daily.select("*", F.year("day").alias("invoice_year"), F.explode(periods).alias("grain", "period"))
     return spread.groupBy("grain", "invoice_year", "period").agg(
         F.sum("invoices").alias("invoice_count"),
@@ -61,17 +61,16 @@ def summarize_daily_revenue(store: Warehouse, *, since: date | None = None) -> D
             money_sum("total_amount").alias("total_billed"),
             F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("customers"),
         )
-        if since is None or DAILY_REVENUE not in tx:
+        if since is None:
             return tx.replace(DAILY_REVENUE, days).rows()
-        tx.delete(DAILY_REVENUE, tx[DAILY_REVENUE].where(F.col("day") >= since))
-        return tx.upsert(DAILY_REVENUE, days).rows()
+        return tx.replace_where(DAILY_REVENUE, F.col("day") >= since, days).rows()
 
 
 def revenue_rollup(tables: Tables) -> DataFrame:
     """Revenue and estimated distinct customers by day, month, year and overall, from the daily summaries alone."""
     day = F.col("day").cast("string")
-    periods = {"day": day, "month": F.substring_index(day, "-", 2), "year": F.substring_index(day, "-", 1), "all": "all"}
-    grains = F.explode(F.create_map(*(F.lit(part) for entry in periods.items() for part in entry)))
+    month, year = F.substring_index(day, "-", 2), F.substring_index(day, "-", 1)
+    grains = F.explode(as_map({"day": day, "month": month, "year": year, "all": "all"}))
     by_period = tables[DAILY_REVENUE].select("*", grains.alias("grain", "period")).groupBy("grain", "period")
     return by_period.agg(
         F.sum("invoice_count").alias("invoice_count"),

@@ -221,6 +221,13 @@ RECEIVABLES_AGING = f"""
     GROUP BY customer_id, credit_limit
 """
 
+INVOICE_PAYMENT_MISMATCH = """
+    SELECT invoice_id, customer_id, status, paid_amount, count(amount) AS payments,
+           coalesce(sum(amount), 0)::DECIMAL(19, 4) AS received, (paid_amount - received)::DECIMAL(19, 4) AS difference
+    FROM invoices LEFT JOIN payments USING (invoice_id)
+    GROUP BY invoice_id, customer_id, status, paid_amount HAVING difference <> 0
+"""
+
 ORDER_TO_CASH_CYCLE = """
     WITH billing AS (
         SELECT order_id, min(invoice_date) AS invoiced_at, sum(total_amount) AS billed
@@ -320,6 +327,21 @@ SETTINGS_HISTORY = """
     SELECT *, lead(valid_from) OVER (PARTITION BY setting_key ORDER BY valid_from, log_id) AS valid_to FROM entries
 """
 
+NIGHTLY_RUN_HISTORY = """
+    WITH entries AS (
+        SELECT TRY_CAST(new_values[9:] AS DATE) AS run_date, action, changed_date
+        FROM audit_log WHERE action IN ('EOD_START', 'EOD_COMPLETE') AND new_values LIKE 'RunDate=____-__-__'
+    ), nights AS (
+        SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS run_date FROM entries
+    )
+    SELECT run_date, count(*) FILTER (action = 'EOD_START') AS attempts,
+           min(changed_date) FILTER (action = 'EOD_START') AS started_at,
+           min(changed_date) FILTER (action = 'EOD_COMPLETE') AS completed_at,
+           CASE WHEN completed_at IS NOT NULL THEN 'completed' WHEN attempts > 0 THEN 'broke_off'
+                ELSE 'never_started' END AS outcome
+    FROM nights LEFT JOIN entries USING (run_date) GROUP BY run_date
+"""
+
 DATA_QUALITY_CHECKS = """
     SELECT 'duplicate_invoice' AS check_name, order_id AS record_id, count(*) AS findings
     FROM invoices WHERE status <> 'Void' GROUP BY order_id HAVING count(*) > 1

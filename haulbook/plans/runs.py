@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.functions.columns import as_map
 from haulbook.functions.money import money
 from haulbook.sources.warehouse import Transaction, Warehouse
 
@@ -29,7 +30,7 @@ class Tally:
 class JobResult:
     """The rows that a job acted on, or would have in a dry run, and its figures."""
 
-    rows: DataFrame
+    rows: DataFrame = field(repr=False)
     tally: Tally
 
 
@@ -37,7 +38,7 @@ class JobResult:
 class Verdict:
     """Whether old and new system agree well enough to cut over, and the rows where they do not."""
 
-    rows: DataFrame
+    rows: DataFrame = field(repr=False)
     compared: int
     divergences: int
     passed: bool
@@ -50,7 +51,6 @@ def one_row(spark: SparkSession, **values: Column | str | date | Decimal | int |
 
 def record_checkpoint(tx: Transaction, job: str, run_date: date, tally: Tally) -> None:
     """Note that the job finished. It commits with the job's writes, so neither is seen without the other."""
-    counts = F.create_map(*(F.lit(part) for entry in tally.counts.items() for part in entry))
     checkpoint = one_row(
         tx.spark,
         job=job,
@@ -58,7 +58,7 @@ def record_checkpoint(tx: Transaction, job: str, run_date: date, tally: Tally) -
         rows_affected=tally.rows_affected,
         errors=tally.errors,
         amount=tally.amount,
-        counts=counts.cast("map<string,bigint>"),
+        counts=as_map(tally.counts).cast("map<string,bigint>"),
         started_at=tx.started_at,
         finished_at=datetime.now(UTC),
     )

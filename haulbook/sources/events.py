@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from haulbook import codes
 from haulbook.functions.columns import holds
+from haulbook.sources import schemas
 
 ORDER_CHANGE_TYPES = ["OrderStatusChanged", "OrderCancelled"]
 STATUS_TYPES = ["OrderCreated", *ORDER_CHANGE_TYPES, "ShipmentStatusChanged"]
@@ -37,6 +38,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UTC_TIME = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|\+00:00)\z"
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Records of a Kafka source, read with `includeHeaders`, as messages: headers hold all but the payload."""
+
+    def header(name: str) -> Column:
+        return F.try_element_at(F.filter("headers", lambda entry: entry["key"] == name), F.lit(-1))["value"]
+
+    columns = schemas.TABLES["bus_events"]
+    sent = {name: F.col("value") if name == "payload" else header(name) for name in columns}
+    return records.select(*(sent[name].cast("string").try_cast(kind).alias(name) for name, kind in columns.items()))
+
+
 def parse_events(messages: DataFrame) -> DataFrame:
     """Add the typed payload fields, and `reason`: why the event is unusable, or null if it is fine.
 

@@ -37,23 +37,29 @@ _CHANGE_COLUMNS = {"_change": "int", "_deleted": "boolean"}
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table as folders of plain rows, overlaid by folders of changed and deleted rows by `key`."""
+    """A table as folders of plain rows, overlaid by folders of changed and deleted rows by `key`.
+
+    `highest_id` is that of the first `searched` folders, so that none is searched for it twice.
+    """
 
     columns: schemas.Columns
     key: Sequence[str]
     folders: Sequence[str] = ()
     changes: Sequence[str] = ()
+    highest_id: int = 0
+    searched: int = 0
 
     def read(self, spark: SparkSession) -> DataFrame:
         rows = _read(spark, self.columns, self.folders)
         if not self.changes:
             return rows
-        changed = newest = _read(spark, {**self.columns, **_CHANGE_COLUMNS}, self.changes)
-        if len(self.changes) > 1:
-            versions = changed.groupBy(*self.key)
-            newest = versions.agg(F.max_by(F.struct(*changed.columns), "_change").alias("row")).select("row.*")
+        changed = _read(spark, {**self.columns, **_CHANGE_COLUMNS}, self.changes)
         untouched = rows.join(changed.select(*self.key), list(self.key), "left_anti")
-        return untouched.select(*self.columns).union(newest.where(~F.col("_deleted")).select(*self.columns))
+        if len(self.changes) > 1:
+            newest = changed.groupBy(*self.key).agg(F.max("_change").alias("_change"))
+            changed = changed.join(newest, newest.columns, "left_semi")
+        current = untouched.unionByName(changed.where(~F.col("_deleted")).drop(*_CHANGE_COLUMNS))
+        return _conform(current, self.columns)
 
 
 @dataclass(frozen=True)
@@ -97,18 +103,28 @@ class Transaction:
         return rows.join(self[name].select(*key), key, "left_anti").select(*rows.columns)
 
     def highest_id(self, name: str) -> int:
-        """The highest id in the table's files, deleted rows included, or 0 if that is more."""
+        """The highest id that the table has held, deleted rows included, or 0 if that is more."""
         if name not in self:
             return 0
         table = self._settled(name)
-        rows = _read(self.spark, table.columns, [*table.folders, *table.changes])
-        return max(rows.agg(F.max(table.key[0])).first()[0] or 0, 0)
+        folders = [*table.folders, *table.changes]
+        if table.searched < len(folders):
+            found = _read(self.spark, table.columns, folders[table.searched :]).agg(F.max(table.key[0])).first()[0]
+            self.tables[name] = replace(table, highest_id=max(table.highest_id, found or 0), searched=len(folders))
+        return self.tables[name].highest_id
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Make the rows the table's whole content. The key defaults to the first column."""
-        self.tables[name] = StoredTable(dict(rows.dtypes), key or rows.columns[:1])
+        highest_id = self.tables[name].highest_id if name in self else 0
+        self.tables[name] = StoredTable(dict(rows.dtypes), key or rows.columns[:1], highest_id=highest_id)
         return self.append(name, rows)
 
+    def replace_where(self, name: str, condition: Column, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
+        """Put the rows in place of the stored ones that meet the condition, such as those of one month."""
+        if name in self:
+            self.delete(name, self[name].where(condition))
+        return self.upsert(name, rows, key)
+
     def append(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Add new rows, creating the table if need be. Columns that the rows lack are null."""
         if name not in self:
@@ -217,6 +233,9 @@ class Warehouse:
         """Fold a table's changes into one folder, sorted so that range filters can skip files."""
         with self.transaction() as transaction:
             key = transaction.tables[table].key
+            if table in schemas.TABLES:
+                # Deleted rows are about to vanish, but their ids must never be issued again.
+                transaction.highest_id(table)
             order = [cluster_by, *key] if cluster_by else key
             transaction.replace(table, transaction[table].orderBy(*order), key)
 

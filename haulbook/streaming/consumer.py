@@ -18,16 +18,17 @@ Consumer = Callable[Concatenate[Transaction, DataFrame, ...], None]
 def start(
     store: Warehouse, consumer: Consumer, stream: DataFrame, every: str | None = None, **options: object
 ) -> StreamingQuery:
-    """Feed the stream to the consumer, one transaction per micro-batch, resuming from its checkpoint.
+    """Feed the stream's new and updated rows to the consumer, one transaction per micro-batch.
 
-    With `every`, such as '5 seconds', it keeps running; otherwise it stops when it has caught up.
+    It resumes from its checkpoint in the warehouse. With `every`, such as '5 seconds', it keeps
+    running; otherwise it stops when it has caught up.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark), store.transaction() as tx:
             consumer(tx, batch, **options)
 
-    writer = stream.writeStream.foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/_streams/{consumer.__name__}").start()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulbook.presets import SNAPSHOT_TIME
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.warehouse import Warehouse
-from haulbook.streaming import billing, ingest, monitoring, orders, positions
+from haulbook.streaming import billing, ingest, monitoring, orders, positions, traffic
 from haulbook.streaming.consumer import Consumer, catch_up
 
 
@@ -81,6 +81,13 @@ def stream_status_propagation_lag(spark: SparkSession, folder: str) -> DataFrame
     return _after(monitoring.measure_propagation, spark, folder)[monitoring.PROPAGATION]
 
 
+def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events of each type were published in every hour, and how many of them are unusable."""
+    store = Warehouse.scratch(spark)
+    catch_up(store, traffic.store_traffic, traffic.hourly_traffic(Snapshot(spark, folder).stream("bus_events")))
+    return store[traffic.HOURLY_TRAFFIC]
+
+
 def _after(consumer: Consumer, spark: SparkSession, folder: str, feed: str = "bus_events", **options: object) -> Warehouse:
     store = Warehouse.scratch(spark, folder)
     catch_up(store, consumer, Snapshot(spark, folder).stream(feed), **options)

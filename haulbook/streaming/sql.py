@@ -121,3 +121,12 @@ STREAM_STATUS_PROPAGATION_LAG = f"""
         AND e.event_time BETWEEN s.event_time AND s.event_time + INTERVAL 60 SECOND
     QUALIFY row_number() OVER (PARTITION BY s.event_id ORDER BY e.event_time, e.event_id) = 1
 """
+
+STREAM_HOURLY_TRAFFIC = f"""
+    SELECT date_trunc('hour', published_at) AS hour_start,
+           CASE WHEN event_type IN ('OrderCreated', 'OrderStatusChanged', 'OrderCancelled', 'ShipmentStatusChanged',
+                                    'ShipmentCompleted', 'ShipmentFailed') THEN event_type ELSE 'Other' END
+               AS event_type,
+           count(*) AS events, count(reason) AS unusable
+    FROM ({PARSED_EVENTS}) GROUP BY ALL
+"""
