@@ -58,7 +58,7 @@ def adopt_order_version(
         after = version.select(
             "order_id", F.col("status").alias("status_after"), F.col("total_cost").alias("cost_after")
         )
-        differs = F.struct("status_before", "cost_before") != F.struct("status_after", "cost_after")
+        differs = ~(F.equal_null("status_before", "status_after") & F.equal_null("cost_before", "cost_after"))
         changes = audit.caused_by_job(materialize(before.join(after, "order_id").where(differs)), as_of, changed_by)
         adopted = {"status": F.col("new.status_after"), "total_cost": F.col("new.cost_after")}
         tx.update("freight_orders", changes, **adopted, **audit.modification_stamp())

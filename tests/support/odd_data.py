@@ -79,8 +79,9 @@ AMOUNTS = [0, 40, 60, 100, 100, "0.005", "0.01", "99.995", "215.9375", -40, 1000
 COUNTS = [0, 1, 49, 50, 125, -75, 1680]
 
 
-def odd_tables(seed: int, sizes: dict[str, int] = SIZES) -> dict[str, list[dict]]:
+def odd_tables(seed: int, **other_sizes: int) -> dict[str, list[dict]]:
     """Rows for every table. Events and requests are sometimes delivered twice."""
+    sizes = SIZES | other_sizes
     maker = _RowMaker(random.Random(seed), sizes)
     tables = {name: maker.rows(name) for name in sizes}
     for name in ("bus_events", "write_requests"):

@@ -1,19 +1,24 @@
 """Reading results in a form that is easy to compare."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from haulbook import Warehouse
 from haulbook.operators.ordered import MAX_GROUP_ROWS
 from haulbook.sources import schemas
+from haulbook.sources.files import SharedPath
 
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns' values, in the order of the frame's first column; tuples unless it is one column."""
-    picked = rows.orderBy(rows.columns[0], *columns).select(*columns).collect()
+    picked = rows.orderBy(rows.columns[0]).select(*columns).collect()
     return [tuple(row) if len(columns) > 1 else row[0] for row in picked]
 
 
@@ -36,6 +41,34 @@ def run_sql(folder: object, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def contents(store: Warehouse, *names: str) -> dict[str, Counter]:
+    """The rows of the named tables, or of all."""
+    return {name: bag(store[name].collect()) for name in names or store}
+
+
+def apply_twice(job: Callable[..., DataFrame], store: Warehouse, **options: object) -> DataFrame:
+    """Run a request job, check that sending the same requests again changes nothing, and return its decisions."""
+    decisions = job(store, store["write_requests"], **options)
+    after_first_run = contents(store)
+    assert job(store, store["write_requests"], **options).isEmpty()
+    assert contents(store) == after_first_run
+    return decisions
+
+
+@contextmanager
+def crash_at_commit(number: int = 1) -> Iterator[None]:
+    """Stop the block when it has written the data of its `number`th commit, but before it publishes that."""
+    publish, commits = SharedPath.publish_text, count(1)
+
+    def publish_or_crash(path: SharedPath, text: str) -> None:
+        if next(commits) == number:
+            raise ConnectionError("simulated crash")
+        publish(path, text)
+
+    with patch.object(SharedPath, "publish_text", publish_or_crash), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changed}

@@ -1,5 +1,6 @@
 """Writing small snapshots from rows that a test spells out. Only what matters to it needs stating."""
 
+import json
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache
@@ -71,6 +72,17 @@ def ago(**span: float) -> datetime:
     return NOW - timedelta(**span)
 
 
+def calls(kind: str, *arguments: dict) -> list[dict]:
+    """Write requests of one kind. Unless they say otherwise, they are handled in the order given."""
+    return [{"kind": kind} | sent for sent in arguments]
+
+
+def status_event(status: str, time: datetime, **headers: object) -> dict:
+    """A message about a status change, by default of shipment 1 of order 1."""
+    payload = json.dumps({"newStatus": status, "timestamp": f"{time.isoformat()}Z"})
+    return {"event_type": "ShipmentStatusChanged", "order_id": 1, "shipment_id": 1, "payload": payload} | headers
+
+
 def as_table(name: str, rows: list[dict]) -> pa.Table:
     """The rows under the table's declared schema. Ids that are not given count from 1."""
     schema = _arrow_schema(name)
