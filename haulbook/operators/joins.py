@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.functions.columns import whole_quotient
+
 MAX_BROADCAST_ROWS = 100_000
+MAX_ID_BLOCKS = 1_000_000
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -37,6 +40,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if few else rows
 
 
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Whether Spark, going by its estimate of their size, would not broadcast the rows in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit
+
+
+def near_ids(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Thin out a large table, without shuffling it, before joining it to `others` on a numeric id.
+
+    No row whose id occurs in `others` is lost. Their range of ids lets the scan skip files. It is
+    also cut into MAX_ID_BLOCKS blocks at most, so the list of those in use is always safe to broadcast.
+    `others` is read twice, so it should be materialized.
+    """
+    lowest, highest = others.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return rows.limit(0)
+    block = whole_quotient(key, (highest - lowest) // MAX_ID_BLOCKS + 1)
+    in_use = F.broadcast(others.select(block.alias("_block")).distinct())
+    return rows.where(F.col(key).between(lowest, highest)).join(in_use, block == F.col("_block"), "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from haulbook import codes
 from haulbook.operators.joins import stack
-from haulbook.plans.migration.copying import MigrationError, quarantine
+from haulbook.operators.scratch import materialize
+from haulbook.plans.migration.copying import MigrationError, quarantine, row_counts
 from haulbook.plans.runs import JobResult, Tally
 from haulbook.sources import schemas
 from haulbook.sources.delimited import read_delimited, write_delimited
@@ -43,9 +44,9 @@ def load_snapshot(source: Snapshot, target: Warehouse) -> DataFrame:
         source.check_schema(name)
     with target.transaction() as tx:
         for name in PARENTS:
-            tx.replace(quarantine(name), source[name].join(_faults(source, name), schemas.id_column(name)))
-        for name in PARENTS:
-            tx.replace(name, tx.unseen(quarantine(name), source[name]))
+            key, faults = schemas.id_column(name), materialize(_faults(source, name))
+            tx.replace(quarantine(name), source[name].join(faults, key))
+            tx.replace(name, source[name].join(faults, key, "left_anti"))
         return tx.replace(LOAD_REPORT, stack(_load_counts(source, tx, name) for name in PARENTS)).rows()
 
 
@@ -83,8 +84,6 @@ def _faults(source: Tables, name: str) -> DataFrame:
 
 
 def _load_counts(source: Tables, tx: Transaction, name: str) -> DataFrame:
-    places = [source[name].select(F.lit("rows_read")), tx[quarantine(name)].select("reason")]
-    places.append(tx[name].select(F.lit("rows_loaded")))
-    counters = ["rows_read", "bad_code", "bad_reference", "rows_loaded"]
-    counts = (F.count_if(F.col("counter") == counter).alias(counter) for counter in counters)
-    return stack(place.toDF("counter") for place in places).agg(F.lit(name).alias("table_name"), *counts)
+    faulty = tx[quarantine(name)]
+    by_reason = {reason: faulty.where(F.col("reason") == reason) for reason in ("bad_code", "bad_reference")}
+    return row_counts(name, rows_read=source[name], **by_reason, rows_loaded=tx[name])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.clock import at, epoch_micros, hours_between, where_between
 from haulbook.functions.columns import chosen_sort, flag, where_given, whole_quotient
 from haulbook.functions.text import fill_in
-from haulbook.operators.joins import lookup
+from haulbook.operators.joins import lacking, lookup, stack
 from haulbook.operators.numbering import top, with_position
 from haulbook.operators.ordered import OrderedGroups, row_count
 from haulbook.plans.dispatch.fleet import named_drivers
@@ -183,12 +183,18 @@ def search_orders(
 ) -> DataFrame:
     """The first hits of a search. An order gives one hit per shipment, or one if it has none."""
     orders = where_given(tables["freight_orders"], customer_id=customer_id, status=status)
-    hits = (
-        where_between(orders, "order_date", start, end)
-        .join(tables["freight_customers"].select("customer_id", "company_name"), "customer_id")
-        .join(tables["shipments"].select("order_id", "shipment_id", "driver_id"), "order_id", "left")
-        .join(named_drivers(tables), "driver_id", "left")
-    )
-    hits = where_given(hits, driver_id=driver_id).select(*SEARCH_RESULT_FIELDS)
-    order = [chosen_sort(hits, sort_by, direction, SEARCH_RESULT_FIELDS), "order_id", "shipment_id"]
-    return top(hits, order, max_rows).select("position", *SEARCH_RESULT_FIELDS)
+    names = tables["freight_customers"].select("customer_id", "company_name")
+    orders = where_between(orders, "order_date", start, end).join(names, "customer_id")
+    shipments = where_given(tables["shipments"], driver_id=driver_id).select("order_id", "shipment_id", "driver_id")
+    drivers = named_drivers(tables)
+    sort = chosen_sort(stack([orders, shipments, drivers]), sort_by, direction, SEARCH_RESULT_FIELDS)
+    if driver_id is None and sort_by in orders.columns:
+        # Every order gives a hit, so the first hits all belong to the first orders.
+        orders = top(orders, [sort, "order_id"], max_rows)
+
+    hits = [orders.join(shipments, "order_id").join(drivers, "driver_id", "left")]
+    if driver_id is None:
+        # An outer join would do, but Spark cannot split one for an order with very many shipments.
+        hits.append(lacking(orders, shipments, "order_id"))
+    first_hits = top(stack(hits).select(*SEARCH_RESULT_FIELDS), [sort, "order_id", "shipment_id"], max_rows)
+    return first_hits.select("position", *SEARCH_RESULT_FIELDS)

@@ -81,8 +81,7 @@ def reprice_orders(
 def compare_prices(store: Warehouse) -> Verdict:
     """Check each stored cost against the price at the time of ordering, and gate the cut-over on it."""
     with store.transaction() as tx:
-        orders = priceable_orders(tx)
-        compared = with_price(orders, tx["pricing_rules"], F.col("order_date")).select(
+        compared = with_price(priceable_orders(tx), tx["pricing_rules"], F.col("order_date")).select(
             "order_id",
             "order_date",
             *PRICE_INPUTS,
@@ -92,5 +91,6 @@ def compare_prices(store: Warehouse) -> Verdict:
             money(F.abs(F.col("total_cost") - F.col("price"))).alias("difference"),
         )
         log = tx.replace("price_divergences", compared.where(~holds(F.col("difference") <= PRICE_TOLERANCE)))
-        comparisons = orders.count()
+        per_customer = tx["freight_orders"].groupBy("customer_id").count().join(tx["freight_customers"], "customer_id")
+        comparisons = per_customer.agg(F.zeroifnull(F.sum("count"))).first()[0]
         return record_verdict(tx, "prices", log.rows(), comparisons, MIN_PRICE_COMPARISONS)

@@ -8,6 +8,8 @@ from haulbook.functions.columns import whole_quotient
 from haulbook.operators.ordered import OrderedGroups, following, previous
 from haulbook.sources.snapshot import Tables
 
+STATUS_LABEL = "Status="
+
 
 def logged_statuses(tables: Tables) -> DataFrame:
     """The log entries that give an order a `status`, with the `old_status` they name, if any."""
@@ -65,7 +67,8 @@ def nightly_runs(tables: Tables) -> DataFrame:
 
 
 def _status_in(text: str) -> Column:
-    return F.nullif(F.regexp_extract(text, r"\AStatus=([^;]+);", 1), F.lit(""))
+    status = F.substr(F.substring_index(text, ";", 1), F.lit(len(STATUS_LABEL) + 1))
+    return F.when(F.col(text).startswith(STATUS_LABEL) & F.col(text).contains(";"), F.nullif(status, F.lit("")))
 
 
 def _versions(entries: DataFrame, key: str, value: str) -> DataFrame:

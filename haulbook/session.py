@@ -2,13 +2,18 @@
 
 from pyspark.sql import SparkSession
 
-# Without this, Spark leaves a skewed join unsplit whenever the next step could reuse its partitioning.
-FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# These affect speed only, never results, and can be set on a running session.
+TUNING = {
+    # Split a skewed join even when the next step could have reused its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, which makes pricing or parsing wide rows three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 SESSION_DEFAULTS = {
+    **TUNING,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    FORCE_SKEW_SPLIT: "true",
     # Iterative jobs run the same plans pass after pass, and more of them than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
@@ -24,7 +29,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def prefer_skew_splitting(spark: SparkSession) -> None:
-    """Let a session built elsewhere split skewed joins too, unless its owner decided otherwise."""
-    if spark.conf.get(FORCE_SKEW_SPLIT, None) is None:
-        spark.conf.set(FORCE_SKEW_SPLIT, "true")
+def apply_tuning(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those of the TUNING settings that its owner left unset."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -4,7 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.session import prefer_skew_splitting
+from haulbook.session import apply_tuning
 from haulbook.sources import schemas
 
 
@@ -22,7 +22,7 @@ class Snapshot:
     """A folder that holds each table as a Parquet file or folder named `<table>.parquet`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        prefer_skew_splitting(spark)
+        apply_tuning(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

@@ -21,8 +21,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.scratch import new_folder
-from haulbook.session import prefer_skew_splitting
+from haulbook.operators.joins import near_ids, needs_shuffle
+from haulbook.operators.scratch import materialize, new_folder
+from haulbook.session import apply_tuning
 from haulbook.sources import schemas
 from haulbook.sources.files import SharedPath
 from haulbook.sources.snapshot import Snapshot
@@ -100,7 +101,8 @@ class Transaction:
         if name not in self:
             return rows
         key = list(self.tables[name].key)
-        return rows.join(self[name].select(*key), key, "left_anti").select(*rows.columns)
+        stored, rows = self._to_be_joined(name, rows)
+        return rows.join(stored.select(*key), key, "left_anti").select(*rows.columns)
 
     def highest_id(self, name: str) -> int:
         """The highest id that the table has held, deleted rows included, or 0 if that is more."""
@@ -147,14 +149,23 @@ class Transaction:
         computes that column. There, stored values go by their names and the changes by `new.<name>`.
         """
         table = self.tables[name]
+        stored, changes = self._to_be_joined(name, changes)
         sent = [column for column in changes.columns if column not in table.key]
         new = changes.select(*table.key, F.struct(*changes.columns).alias("new"))
         values = {column: F.col("new")[column] for column in sent if column in table.columns}
-        return self.upsert(name, self[name].join(new, list(table.key)).withColumns(values | assignments))
+        return self.upsert(name, stored.join(new, list(table.key)).withColumns(values | assignments))
 
     def delete(self, name: str, keys: DataFrame) -> Write:
         return self._change(name, keys.select(*self.tables[name].key), deleted=True)
 
+    def _to_be_joined(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A table and rows to match with it by key. Of a large table, only what is near those keys is kept."""
+        table, stored = self.tables[name], self[name]
+        if table.columns[table.key[0]] != schemas.ID or not needs_shuffle(stored):
+            return stored, rows
+        rows = materialize(rows)
+        return near_ids(stored, rows, table.key[0]), rows
+
     def _change(self, name: str, rows: DataFrame, deleted: bool) -> Write:
         table = self.tables[name]
         marks = {"_change": F.lit(len(table.changes)), "_deleted": F.lit(deleted)}
@@ -180,7 +191,7 @@ class Warehouse:
     """The tables stored under `root`. Until its first commit, it holds those of `snapshot`, if given."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
-        prefer_skew_splitting(spark)
+        apply_tuning(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._tables = _snapshot_tables(Snapshot(spark, snapshot)) if snapshot else {}

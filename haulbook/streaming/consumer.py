@@ -44,16 +44,8 @@ def distinct_events(messages: DataFrame, *event_types: str) -> DataFrame:
 
 
 def first_seen(tx: Transaction, ledger: str, rows: DataFrame) -> DataFrame:
-    """Add to the ledger the rows that it lacks, and return those. The first column is a unique id.
-
-    Ids rise over time, so limiting the search to the batch's range of ids skips most ledger files.
-    """
-    if ledger in tx:
-        rows = materialize(rows)
-        key = rows.columns[0]
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        rows = rows.join(tx[ledger].where(F.col(key).between(lowest, highest)), key, "left_anti")
-    return tx.append(ledger, rows).rows()
+    """Add to the ledger the rows that it lacks, and return those. The first column is a unique id."""
+    return tx.append(ledger, tx.unseen(ledger, rows)).rows()
 
 
 def accumulate(tx: Transaction, table: str, deltas: DataFrame, key: str, **merge: Callable[[str], Column]) -> Write:

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from unittest.mock import patch
 
@@ -84,9 +84,9 @@ def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def tiny_groups(spark: SparkSession, rows: int = 4):
-    """Treat any group of more than a few rows as a hot key."""
-    return settings(spark, {MAX_GROUP_ROWS: rows})
+def as_if_huge(spark: SparkSession, group_rows: int = 4) -> AbstractContextManager:
+    """Take the paths meant for large data: any group of more than a few rows is hot, and no table is small."""
+    return settings(spark, {MAX_GROUP_ROWS: group_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 def _plain(value: object) -> object:

@@ -74,7 +74,7 @@ def test_customers_from_dry_run_to_cut_over(office, target):
     assert "customers" not in target
 
     customers.copy_customers(source, target)
-    assert values(customers.copy_customers(source, target), "added", "already_there") == [(0, 2)]
+    assert values(customers.copy_customers(source, target), "added", "in_target") == [(0, 2)]
     assert values(target["customers_quarantine"], "customer_type", "reason") == [("g", "unknown_type")]
 
     later = office(freight_customers=[{"fax": "1"}, {"customer_type": "G", "current_balance": 5}, {}])

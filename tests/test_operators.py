@@ -18,7 +18,7 @@ from haulbook.operators.ordered import GROUP, SLICE, OrderedGroups, following, l
 from haulbook.operators.scratch import materialize, scratch_scope, shared_folder
 from haulbook.operators.spans import highest_covering
 from haulbook.operators.state_machine import StatusRules
-from tests.support.results import assert_same_rows, settings, tiny_groups, values
+from tests.support.results import assert_same_rows, settings, as_if_huge, values
 
 RESOURCES = ["a", "b", "c"]
 
@@ -76,7 +76,7 @@ def test_status_rules(spark, limit):
 
     changes = [(*row, starts[row[0]]) for row in rows]
     frame = spark.createDataFrame(changes, "key int, turn int, new_status string, imposed string, status_before string")
-    with tiny_groups(spark, limit):
+    with as_if_huge(spark, limit):
         judged = rules.judge(frame, ["key"], ["turn"], imposable=["c"])
 
     expected, status = [], dict(starts)
@@ -117,7 +117,7 @@ def test_first_come_first_served(spark, claims, limit):
     for claim in claims:
         if not any(mine == theirs for other in expected for mine, theirs in zip(claim[1:], other[1:])):
             expected.append(claim)
-    with tiny_groups(spark, limit):
+    with as_if_huge(spark, limit):
         granted = first_come_first_served(spark.createDataFrame(claims, ["turn", *RESOURCES]), RESOURCES, ["turn"])
     assert_same_rows(granted.collect(), expected)
 
@@ -160,6 +160,15 @@ def test_only_counted_small_tables_are_broadcast(spark):
     assert joins.broadcast_if_small(large) is large
 
 
+@pytest.mark.parametrize(
+    "wanted, kept", [([], 0), ([None], 0), ([-7, 5, 5], 2), ([-990, 10**7], 11), ([-(2**63), 3, 2**63 - 1], 2000)]
+)
+def test_thinning_out_keeps_every_wanted_id(spark, wanted, kept):
+    ids = values(joins.near_ids(spark.range(-1000, 1000), spark.createDataFrame(zip(wanted), "id long"), "id"), "id")
+    assert set(wanted) & set(range(-1000, 1000)) <= set(ids)
+    assert len(ids) <= kept
+
+
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
