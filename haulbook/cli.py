@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook import Snapshot, Warehouse, build_session
 from haulbook.operators.scratch import scratch_scope
+from haulbook.plans import settings
 from haulbook.plans.billing import balances, discounts, invoicing, payments, statements
 from haulbook.plans.customers import accounts, directory
 from haulbook.plans.dispatch import assignment, drivers, progress
@@ -51,6 +52,7 @@ JOBS = [
     forecasts.train_late_risk,
     loading.export_table,
     loading.import_table,
+    settings.change_setting,
     Warehouse.compact,
 ]
 

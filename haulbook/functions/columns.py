@@ -60,3 +60,12 @@ def chosen_sort(rows: DataFrame, sort_by: str, direction: str, allowed: Collecti
     require_one_of("sort direction", direction, ["asc", "desc"])
     key = F.lower(sort_by) if dict(rows.dtypes)[sort_by] == "string" else F.col(sort_by)
     return key.asc() if direction == "asc" else key.desc()
+
+
+def computed_once(rows: DataFrame, **costly: Column) -> DataFrame:
+    """Add columns that Spark would otherwise compute again for every filter on them.
+
+    Filters are copied down through a projection, expressions and all, but stop at a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in costly.items()))
+    return rows.select("*", F.inline(F.array(values)))

@@ -1,6 +1,6 @@
 """Join shapes that keep working when a key is hot."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,25 +40,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if few else rows
 
 
-def needs_shuffle(rows: DataFrame) -> bool:
-    """Whether Spark, going by its estimate of their size, would not broadcast the rows in a join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit
+def id_sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that thins out a large table, without shuffling it, before a join on a numeric id.
 
-
-def near_ids(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Thin out a large table, without shuffling it, before joining it to `others` on a numeric id.
-
-    No row whose id occurs in `others` is lost. Their range of ids lets the scan skip files. It is
+    No row whose id occurs in `wanted` is lost. Their range of ids lets the scan skip files. It is
     also cut into MAX_ID_BLOCKS blocks at most, so the list of those in use is always safe to broadcast.
-    `others` is read twice, so it should be materialized.
     """
-    lowest, highest = others.agg(F.min(key), F.max(key)).first()
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
     if lowest is None:
-        return rows.limit(0)
+        return lambda rows: rows.limit(0)
     block = whole_quotient(key, (highest - lowest) // MAX_ID_BLOCKS + 1)
-    in_use = F.broadcast(others.select(block.alias("_block")).distinct())
-    return rows.where(F.col(key).between(lowest, highest)).join(in_use, block == F.col("_block"), "left_semi")
+    in_use = F.broadcast(wanted.select(block.alias("_block")).distinct())
+    in_range = F.col(key).between(lowest, highest)
+    return lambda rows: rows.where(in_range).join(in_use, block == F.col("_block"), "left_semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -20,11 +20,12 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "p
     partition sizes are summed up, so that a retried task cannot number them differently.
     """
     numbered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    partition, row = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    if len(numbered.inputFiles()) == 1:
+        return numbered.withColumn(name, row + 1)
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.lit(list(starts))[partition]
-    return numbered.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+    return numbered.withColumn(name, F.lit(list(starts))[partition] + row)
 
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:

@@ -10,29 +10,19 @@ before it. This is a parallel prefix scan, and its result is the same as the win
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.columns import ColumnOrName, column
+from haulbook.limits import MAX_GROUP_ROWS
 from haulbook.operators.numbering import with_position
 from haulbook.operators.scratch import materialize
 
-MAX_GROUP_ROWS = "spark.haulbook.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
-
 GROUP = "_group"
 SLICE = "_slice"
 _PLACE = "_place"
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a task is given."""
-    limit = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    if limit < 2:
-        raise ValueError(f"{MAX_GROUP_ROWS} must be at least 2; got {limit}")
-    return limit
-
-
 @dataclass(frozen=True)
 class Running:
     """A value carried along a group: either summed up, or the nearest one that is not null."""
@@ -99,11 +89,9 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int | None = None
-    ) -> "OrderedGroups":
-        limit = limit or max_group_rows(rows.sparkSession)
-        rows = materialize(rows)
+    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int | None = None) -> "OrderedGroups":
+        """Count the groups and slice the large ones. This reads `rows` again, so materialize costly ones first."""
+        limit = limit or MAX_GROUP_ROWS.value(rows.sparkSession)
         grouped = rows.withColumn(GROUP, F.struct(*by))
         crowded = grouped.groupBy(GROUP).count().where(F.col("count") > limit).select(GROUP)
         if crowded.isEmpty():
@@ -142,7 +130,7 @@ class OrderedGroups:
             f"_before_{name}": replace(run, value=F.col("summary")[name], inclusive=False)
             for name, run in running.items()
         }
-        carries = OrderedGroups.of(summaries, ["group"], ["slice"]).scan(**carried).rows
+        carries = OrderedGroups.of(materialize(summaries), ["group"], ["slice"]).scan(**carried).rows
         carries = carries.select(F.col("group").alias(GROUP), F.col("slice").alias(SLICE), *carried)
 
         within = {name: run.over([GROUP, SLICE], self.order) for name, run in running.items()}

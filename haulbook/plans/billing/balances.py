@@ -40,21 +40,25 @@ def ledger_balances(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def refresh_balances_of(tx: Transaction, changed: DataFrame) -> None:
-    """Recompute the cached balances of the customers whose `customer_id` occurs in `changed`."""
-    _store(tx, open_balances(having(tx["invoices"], changed, "customer_id")))
+def refresh_balances_of(tx: Transaction, changed_invoices: DataFrame) -> None:
+    """Recompute the cached balances of the customers whose `customer_id` occurs in `changed_invoices`."""
+    _store(tx, _balances_of(tx, changed_invoices))
 
 
 def refresh_balances(store: Warehouse, changed_invoices: DataFrame | None = None) -> DataFrame:
     """Recompute the cached balance of every customer with invoices, or only with changed ones."""
     with store.transaction() as tx:
-        invoices = tx["invoices"]
-        if changed_invoices is not None:
-            invoices = having(invoices, changed_invoices, "customer_id")
-        balances = materialize(open_balances(invoices))
+        balances = open_balances(tx["invoices"]) if changed_invoices is None else _balances_of(tx, changed_invoices)
+        balances = materialize(balances)
         _store(tx, balances)
     return balances
 
 
+def _balances_of(tx: Transaction, changed_invoices: DataFrame) -> DataFrame:
+    # Summing before the join shuffles a row per customer rather than per invoice.
+    invoices = tx.near(changed_invoices, "customer_id")["invoices"]
+    return having(open_balances(invoices), changed_invoices, "customer_id")
+
+
 def _store(tx: Transaction, balances: DataFrame) -> None:
     tx.update("freight_customers", balances.select("customer_id", F.col("open_balance").alias("current_balance")))

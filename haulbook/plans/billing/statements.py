@@ -10,6 +10,7 @@ from haulbook.functions.columns import equals_given, where_given
 from haulbook.functions.money import money, money_sum
 from haulbook.functions.text import fill_in
 from haulbook.operators.ordered import OrderedGroups, row_count, total
+from haulbook.operators.scratch import materialize
 from haulbook.sources.snapshot import Tables
 from haulbook.sources.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ def statement_lines(tables: Tables, *, month: date | None = None, customer_id: i
     if month is not None:
         lines = lines.where(in_month("tx_date", month))
     statements = OrderedGroups.of(
-        lines.withColumn("statement_month", month_of("tx_date")),
+        materialize(lines.withColumn("statement_month", month_of("tx_date"))),
         by=["customer_id", "statement_month"],
         order=["tx_date", "tx_type", "tx_id"],
     )

@@ -10,12 +10,12 @@ from haulbook.operators.joins import lacking, stack
 from haulbook.operators.scratch import materialize
 from haulbook.plans.dispatch.fleet import active_shipments
 from haulbook.plans.runs import JobResult, Tally, record_checkpoint
+from haulbook.plans.settings import ARCHIVE_AFTER_DAYS
 from haulbook.sources.snapshot import Tables
 from haulbook.sources.warehouse import Warehouse
 
 ORDERS_ARCHIVE = "orders_archive"
 ITEMS_ARCHIVE = "order_items_archive"
-ARCHIVE_AFTER_DAYS = 365
 ARCHIVED_FIELDS = [
     "order_id",
     "customer_id",
@@ -44,7 +44,7 @@ def archive_orders(
     store: Warehouse,
     *,
     as_of: datetime,
-    days_old: int = ARCHIVE_AFTER_DAYS,
+    days_old: int | None = None,
     with_items: bool = False,
     dry_run: bool = False,
 ) -> JobResult:
@@ -52,10 +52,8 @@ def archive_orders(
 
     Copy and removal are one commit, so an order is never in both tables, or in neither.
     """
-    if days_old < 0:
-        raise ValueError(f"the age in days cannot be negative; got {days_old}")
     with store.transaction() as tx:
-        is_old = F.col("order_date") < at(as_of - timedelta(days=days_old))
+        is_old = F.col("order_date") < at(as_of - timedelta(days=ARCHIVE_AFTER_DAYS.value(tx, days_old)))
         closed = tx["freight_orders"].where(F.col("status").isin("Delivered", "Cancelled") & is_old)
         moving = closed.select(*ARCHIVED_FIELDS, at(as_of).alias("archived_date"))
         tally = Tally(rows_affected=moving.count())

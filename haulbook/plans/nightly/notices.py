@@ -18,6 +18,7 @@ from haulbook.plans.nightly.steps import is_past_due, is_stale
 from haulbook.plans.orders.views import STALE_AFTER_HOURS, pending_orders
 from haulbook.plans.runs import JobResult, Tally, one_row, record_checkpoint
 from haulbook.sources.snapshot import Tables
+from haulbook.sources.stored import MissingTable
 from haulbook.sources.warehouse import Warehouse
 
 STALE_ORDER_NOTICES = "stale_order_notices"
@@ -48,7 +49,7 @@ def summarize_operations(store: Warehouse, *, run_date: date) -> DataFrame:
         for table, summarize in _SUMMARIES.items():
             try:
                 sections.append(materialize(summarize(tx, run_date)))
-            except (KeyError, PySparkException, Py4JJavaError):
+            except (MissingTable, PySparkException, Py4JJavaError):
                 log.exception("the summary of %s leaves out %s, which cannot be read", run_date, table)
                 flagged = one_row(tx.spark, section="unavailable", metric=table, row_count=0, amount=money(None))
                 sections.append(flagged)

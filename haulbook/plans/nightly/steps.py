@@ -12,7 +12,7 @@ from haulbook.functions.text import fill_in
 from haulbook.operators.joins import lacking
 from haulbook.operators.scratch import materialize
 from haulbook.plans import audit
-from haulbook.plans.billing.invoicing import BILLING_INPUTS, draft_invoices, issue_invoices
+from haulbook.plans.billing.invoicing import BILLING_INPUTS, draft_invoices, issue_invoices, uninvoiced
 from haulbook.plans.dispatch.fleet import active_shipments
 from haulbook.plans.orders.views import STALE_AFTER_HOURS
 from haulbook.plans.runs import JobResult, Tally
@@ -27,8 +27,8 @@ CAN_FALL_OVERDUE = ["Draft", "Sent", "PartialPaid"]
 Step = Callable[[Transaction, datetime, bool], JobResult]
 
 
-def uninvoiced_deliveries(tables: Tables) -> DataFrame:
-    return lacking(tables["freight_orders"].where(F.col("status") == "Delivered"), tables["invoices"], "order_id")
+def delivered_orders(tables: Tables) -> DataFrame:
+    return tables["freight_orders"].where(F.col("status") == "Delivered")
 
 
 def shipped_recently(run_date: date) -> Column:
@@ -46,7 +46,8 @@ def is_stale(run_date: date) -> Column:
 
 def auto_bill(tx: Transaction, as_of: datetime, dry_run: bool) -> JobResult:
     """Invoice the recent deliveries that have no invoice. Those of unknown customers count as errors."""
-    due = uninvoiced_deliveries(tx).where(~F.col("is_billed") & shipped_recently(as_of.date()))
+    recent = delivered_orders(tx).where(~F.col("is_billed") & shipped_recently(as_of.date()))
+    due = uninvoiced(tx.near(recent, "order_id"), recent)
     types = tx["freight_customers"].select("customer_id", "customer_type")
     due = materialize(due.join(types, "customer_id", "left").select(*BILLING_INPUTS))
     unbillable = due.where(F.isnull("customer_type"))

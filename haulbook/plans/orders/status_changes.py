@@ -1,7 +1,7 @@
 """Storing changes of order status, whether they were asked for or came from a shipment.
 
-A change is a row with an `order_id`, its `status_before` and `status_after`, and the request that
-caused it.
+A change is a row with an `order_id`, its `status_before` and `status_after`, its `total_cost` for
+the audit log, and the request that caused it.
 """
 
 from datetime import datetime
@@ -13,7 +13,7 @@ from haulbook.functions.clock import clock_text
 from haulbook.functions.text import fill_in, join_present
 from haulbook.operators.scratch import materialize
 from haulbook.plans import audit
-from haulbook.plans.requests import ARRIVAL, SYSTEM_USER, caller, joined_in_order, last_sent
+from haulbook.plans.requests import SYSTEM_USER, caller, joined_in_order, last_sent
 from haulbook.sources.warehouse import Transaction, Warehouse
 
 
@@ -68,9 +68,6 @@ def adopt_order_version(
 
 
 def _store(tx: Transaction, changes: DataFrame, asked_for: Column) -> None:
-    costs = tx["freight_orders"].select(
-        "order_id", F.col("total_cost").alias("cost_before"), F.col("total_cost").alias("cost_after")
-    )
     merge_status_changes(tx, changes, asked_for)
-    statuses = changes.select(*ARRIVAL, "requested_by", "order_id", "status_before", "status_after")
-    audit.record(tx, audit.order_updates(statuses.join(costs, "order_id")))
+    same_cost = dict.fromkeys(["cost_before", "cost_after"], F.col("total_cost"))
+    audit.record(tx, audit.order_updates(changes.withColumns(same_cost)))

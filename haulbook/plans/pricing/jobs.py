@@ -11,7 +11,7 @@ from haulbook.functions.columns import holds, require_one_of, where_given
 from haulbook.functions.money import money, money_sum
 from haulbook.operators.scratch import materialize
 from haulbook.plans import audit
-from haulbook.plans.pricing.rates import FUEL_SURCHARGE, PRICE_INPUTS, fallback_warnings, priceable_orders, with_price
+from haulbook.plans.pricing.rates import PRICE_INPUTS, fallback_warnings, priceable_orders, with_price
 from haulbook.plans.runs import JobResult, Tally, Verdict, record_checkpoint, record_verdict
 from haulbook.sources.warehouse import Warehouse
 
@@ -21,11 +21,11 @@ MIN_PRICE_COMPARISONS = 500
 
 
 def price_orders(
-    store: Warehouse, *, as_of: datetime, fuel_surcharge: Decimal = FUEL_SURCHARGE, force: bool = False
+    store: Warehouse, *, as_of: datetime, fuel_surcharge: Decimal | None = None, force: bool = False
 ) -> DataFrame:
     """Price every order and fill in the costs that are missing, or with `force` all of them."""
     with store.transaction() as tx:
-        priced = with_price(priceable_orders(tx), tx["pricing_rules"], at(as_of), fuel_surcharge)
+        priced = with_price(tx, priceable_orders(tx), at(as_of), fuel_surcharge)
         takes_price = F.lit(force) | ~holds(F.col("total_cost") > 0)
         prices = priced.select(
             "order_id",
@@ -53,7 +53,7 @@ def reprice_orders(
     require_one_of("status", status, REPRICEABLE_STATUSES)
     with store.transaction() as tx:
         chosen = where_given(priceable_orders(tx), status=status, customer_type=customer_type)
-        repriced = with_price(chosen, tx["pricing_rules"], at(as_of)).select(
+        repriced = with_price(tx, chosen, at(as_of)).select(
             "order_id",
             "customer_type",
             F.col("total_cost").alias("old_cost"),
@@ -81,7 +81,7 @@ def reprice_orders(
 def compare_prices(store: Warehouse) -> Verdict:
     """Check each stored cost against the price at the time of ordering, and gate the cut-over on it."""
     with store.transaction() as tx:
-        compared = with_price(priceable_orders(tx), tx["pricing_rules"], F.col("order_date")).select(
+        compared = with_price(tx, priceable_orders(tx), F.col("order_date")).select(
             "order_id",
             "order_date",
             *PRICE_INPUTS,

@@ -11,13 +11,14 @@ from haulbook.functions.columns import where_given
 from haulbook.functions.money import fraction, money, to_cents
 from haulbook.operators.joins import broadcast_if_small
 from haulbook.plans import audit
+from haulbook.plans.settings import FUEL_SURCHARGE
+from haulbook.sources.schemas import WEIGHT
 from haulbook.sources.snapshot import Tables
 
 # The parts of the tariff that the rate card does not hold.
 DEFAULT_MILES = 50
 FALLBACK_BASE_RATE = Decimal("500.00")
 FALLBACK_PER_MILE_RATE = Decimal("0.90")
-FUEL_SURCHARGE = Decimal("0.15")
 HAZMAT_FEE = Decimal("75.00")
 HIGH_PRIORITY_FACTOR = Decimal("1.10")
 URGENT_PRIORITY_FACTOR = Decimal("1.25")
@@ -40,22 +41,24 @@ def charged_miles() -> Column:
 
 
 def with_price(
-    orders: DataFrame, rules: DataFrame, priced_at: Column, fuel_surcharge: Decimal = FUEL_SURCHARGE
+    tables: Tables, orders: DataFrame, priced_at: Column, fuel_surcharge: Decimal | None = None
 ) -> DataFrame:
     """Add `price` and the `rule_id` behind it, null for the fallback rate, to rows with the PRICE_INPUTS."""
-    priced = {"rule_id": F.col("rule.rule_id"), "price": _price_steps(fuel_surcharge)[-1]}
-    return _with_rule(orders, rules, priced_at).withColumns(priced).drop("rule")
+    *_, price = _price_steps(FUEL_SURCHARGE.value(tables, fuel_surcharge))
+    rated = _with_rates(orders, tables["pricing_rules"], priced_at)
+    return rated.select(*orders.columns, "rule_id", price.alias("price"))
 
 
 def explain_prices(
-    tables: Tables, *, as_of: datetime, order_id: int | None = None, fuel_surcharge: Decimal = FUEL_SURCHARGE
+    tables: Tables, *, as_of: datetime, order_id: int | None = None, fuel_surcharge: Decimal | None = None
 ) -> DataFrame:
     """Each order's price split into its charges and its discount, in cents that add up to the price."""
-    rated = _with_rule(where_given(priceable_orders(tables), order_id=order_id), tables["pricing_rules"], at(as_of))
-    base, with_fuel, with_hazmat, list_price, price = map(to_cents, _price_steps(fuel_surcharge))
+    rated = _with_rates(where_given(priceable_orders(tables), order_id=order_id), tables["pricing_rules"], at(as_of))
+    steps = _price_steps(FUEL_SURCHARGE.value(tables, fuel_surcharge))
+    base, with_fuel, with_hazmat, list_price, price = map(to_cents, steps)
     return rated.select(
         "order_id",
-        "rule.rule_id",
+        "rule_id",
         base.alias("base_cost"),
         money(with_fuel - base).alias("fuel_surcharge"),
         money(with_hazmat - with_fuel).alias("hazmat_fee"),
@@ -71,35 +74,42 @@ def fallback_warnings(priced: DataFrame) -> DataFrame:
     return audit.entries(uncovered, "Orders", "WARN", "order_id", F.lit("Priced at the fallback rate"))
 
 
-def _with_rule(orders: DataFrame, rules: DataFrame, priced_at: Column) -> DataFrame:
-    """Add the latest `rule` that applies, if any.
+def _with_rates(orders: DataFrame, rules: DataFrame, priced_at: Column) -> DataFrame:
+    """Add the `rule_id` and the two rates of the latest rule that applies, or else the fallback rates.
 
     It is found as "the rule that no rival beats". That takes two lookups in the small rate card and,
     unlike ranking the matches, never shuffles the orders.
     """
-    card = broadcast_if_small(rules.where("is_active").select(F.struct("*").alias("rule")))
-    rule, rival = F.col("rule"), F.col("rival")
-    beaten = _applies(rival, priced_at) & (_precedence(rival) > _precedence(rule))
-    return orders.join(card, _applies(rule, priced_at), "left").join(card.toDF("rival"), beaten, "left_anti")
-
-
-def _applies(rule: Column, priced_at: Column) -> Column:
+    active = rules.where("is_active").drop("is_active")
+    card = broadcast_if_small(active.withColumnRenamed("customer_type", "rate_type"))
     # Government accounts have no rates of their own and pay the regular ones.
     rate_type = F.when(F.col("customer_type") == "G", "R").otherwise(F.col("customer_type"))
-    weight = charged_weight()
-    in_tier = (rule["weight_from"] <= weight) & (weight < rule["weight_to"])
-    unexpired = rule["expiry_date"].isNull() | (rule["expiry_date"] > priced_at)
-    return (rule["customer_type"] == rate_type) & in_tier & (rule["effective_date"] <= priced_at) & unexpired
+    wanted = {"wanted_type": rate_type, "wanted_weight": charged_weight().cast(WEIGHT), "wanted_time": priced_at}
+    later = F.col("rival.effective_date") > F.col("rule.effective_date")
+    tied = F.col("rival.effective_date") == F.col("rule.effective_date")
+    outranks = later | (tied & (F.col("rival.rule_id") > F.col("rule.rule_id")))
+    unbeaten = (
+        orders.withColumns(wanted)
+        .join(card.alias("rule"), _applies("rule"), "left")
+        .join(card.alias("rival"), outranks & _applies("rival"), "left_anti")
+    )
+    return unbeaten.select(
+        *orders.columns,
+        "rule_id",
+        F.coalesce("base_rate", money(FALLBACK_BASE_RATE)).alias("base_rate"),
+        F.coalesce("per_mile_rate", money(FALLBACK_PER_MILE_RATE)).alias("per_mile_rate"),
+    )
 
 
-def _precedence(rule: Column) -> Column:
-    return F.struct(rule["effective_date"], rule["rule_id"])
+def _applies(rule: str) -> Column:
+    weight, time, expiry = F.col("wanted_weight"), F.col("wanted_time"), F.col(f"{rule}.expiry_date")
+    in_force = (F.col(f"{rule}.effective_date") <= time) & (expiry.isNull() | (expiry > time))
+    in_tier = (F.col(f"{rule}.weight_from") <= weight) & (weight < F.col(f"{rule}.weight_to"))
+    return (F.col(f"{rule}.rate_type") == F.col("wanted_type")) & in_force & in_tier
 
 
 def _price_steps(fuel_surcharge: Decimal) -> list[Column]:
     """The amount after each step of pricing. Every one is money, so each step rounds to four decimals."""
-    base_rate = F.coalesce("rule.base_rate", money(FALLBACK_BASE_RATE))
-    per_mile_rate = F.coalesce("rule.per_mile_rate", money(FALLBACK_PER_MILE_RATE))
     hazmat_fee = F.when(F.col("is_hazmat"), HAZMAT_FEE).otherwise(Decimal(0))
     priority_factor = (
         F.when(F.col("priority") == "H", HIGH_PRIORITY_FACTOR)
@@ -108,7 +118,7 @@ def _price_steps(fuel_surcharge: Decimal) -> list[Column]:
     )
     share_payable = 1 - fraction(F.greatest("discount_pct", F.lit(Decimal(0))))
 
-    base = money(base_rate + charged_miles() * per_mile_rate)
+    base = money(F.col("base_rate") + charged_miles() * F.col("per_mile_rate"))
     with_fuel = money(base * F.lit(1 + fuel_surcharge))
     with_hazmat = money(with_fuel + hazmat_fee)
     list_price = money(with_hazmat * priority_factor)

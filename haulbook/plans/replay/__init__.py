@@ -4,7 +4,7 @@ Requests of different kinds affect each other: a cancellation frees a driver for
 assignment, a delivery raises an invoice, and that invoice can fail a later credit check. The
 influence runs one way through three stages, so each is solved in turn for the whole batch:
 
-1. `dispatch`: the statuses of orders, shipments, drivers and vehicles;
+1. `histories`: the statuses of orders, shipments, drivers and vehicles, which `dispatch` stores;
 2. `billing`: costs, invoices and payments;
 3. `accounts`: balances, credit checks, and patched and deleted customers.
 

@@ -20,10 +20,10 @@ from haulbook.functions.columns import flag, where_given, whole_average
 from haulbook.functions.money import percentage
 from haulbook.plans.dispatch.fleet import can_be_assigned, driver_name
 from haulbook.plans.reports.shipments import delivery_minutes, is_delivered, is_on_time, shipments_with_orders
+from haulbook.plans.settings import MAX_DRIVING_HOURS
 from haulbook.sources.snapshot import Tables
 
 MAX_SCHEDULE_DAYS = 90
-MAX_DRIVING_HOURS = 10
 
 # The stars earned from each on-time percentage up; below the last, it is one star.
 STAR_THRESHOLDS = {5: 95, 4: 85, 3: 75, 2: 60}
@@ -126,7 +126,7 @@ def star_rating(on_time: Column, delivered: Column) -> Column:
     return F.when(delivered > 0, F.coalesce(*earned, F.lit(1)))
 
 
-def driving_hours(tables: Tables, *, max_hours: int = MAX_DRIVING_HOURS) -> DataFrame:
+def driving_hours(tables: Tables, *, max_hours: int | None = None) -> DataFrame:
     """Each driver's time on the road per day, with overlapping trips counted once, against the daily limit."""
     trips = tables["shipments"].where(F.col("end_time") > F.col("start_time"))
     first_day, last_day, day = day_of("start_time"), day_of("end_time"), F.col("work_date")
@@ -143,7 +143,7 @@ def driving_hours(tables: Tables, *, max_hours: int = MAX_DRIVING_HOURS) -> Data
     not_yet_covered = F.col("end") - F.greatest("begin", F.max("end").over(earlier))
     by_day = starts.withColumn("seconds", F.greatest(not_yet_covered, F.lit(0))).groupBy("driver_id", "work_date")
     days = by_day.agg(F.sum("trips").alias("trips"), F.sum("seconds").alias("driving_seconds"))
-    return days.withColumn("over_limit", F.col("driving_seconds") > max_hours * 3600)
+    return days.withColumn("over_limit", F.col("driving_seconds") > MAX_DRIVING_HOURS.value(tables, max_hours) * 3600)
 
 
 def _employed(tables: Tables) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.clock import MICROS_PER_SECOND, micros_between
 from haulbook.functions.columns import whole_quotient
 from haulbook.operators.ordered import OrderedGroups, following, previous
+from haulbook.operators.scratch import materialize
 from haulbook.sources.snapshot import Tables
 
 STATUS_LABEL = "Status="
@@ -46,7 +47,7 @@ def setting_versions(tables: Tables) -> DataFrame:
     settings = entries.select(
         "log_id", parts[0].alias("setting_key"), parts[1].alias("setting_value"), "changed_by", "changed_date"
     )
-    versions = _versions(settings, "setting_key", "setting_value")
+    versions = _versions(materialize(settings), "setting_key", "setting_value")
     return versions.withColumnRenamed("changed_date", "valid_from").drop("value_before")
 
 

@@ -12,6 +12,7 @@ from haulbook.functions.money import money, money_sum
 from haulbook.operators.joins import lookup
 from haulbook.operators.numbering import with_position
 from haulbook.operators.ordered import OrderedGroups, total
+from haulbook.operators.scratch import materialize
 from haulbook.plans.billing.balances import balance_due, is_open
 from haulbook.plans.reports.shipments import is_delivered
 from haulbook.sources.snapshot import Tables
@@ -161,8 +162,9 @@ def order_to_cash(tables: Tables) -> DataFrame:
 
 def _settlements(payments: DataFrame, invoices: DataFrame, billing: DataFrame) -> DataFrame:
     """Payments of the same instant are summed first, so one that is reversed at once settles nothing."""
-    by_instant = payments.join(invoices.select("invoice_id", "order_id"), "invoice_id").groupBy("order_id", "payment_date")
-    receipts = OrderedGroups.of(by_instant.agg(F.sum("amount").alias("amount")), ["order_id"], ["payment_date"])
+    of_orders = payments.join(invoices.select("invoice_id", "order_id"), "invoice_id")
+    per_instant = of_orders.groupBy("order_id", "payment_date").agg(F.sum("amount").alias("amount"))
+    receipts = OrderedGroups.of(materialize(per_instant), ["order_id"], ["payment_date"])
     progress = lookup(receipts.scan(collected_so_far=total("amount")).rows, billing, "order_id")
     settled_at = F.min(F.when(F.col("collected_so_far") >= F.col("billed"), F.col("payment_date")))
     return progress.groupBy("order_id").agg(money_sum("amount").alias("collected"), settled_at.alias("settled_at"))

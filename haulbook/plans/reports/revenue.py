@@ -12,7 +12,8 @@ from haulbook.functions.money import money, money_sum
 from haulbook.operators.joins import having, lookup
 from haulbook.operators.numbering import top
 from haulbook.plans.billing.balances import open_balances
-from haulbook.plans.nightly.steps import shipped_recently, uninvoiced_deliveries
+from haulbook.plans.billing.invoicing import uninvoiced
+from haulbook.plans.nightly.steps import delivered_orders, shipped_recently
 from haulbook.sources.snapshot import Tables
 from haulbook.sources.warehouse import Warehouse
 
@@ -115,7 +116,7 @@ def missed_billing(tables: Tables, *, today: date) -> DataFrame:
         .otherwise("due_tonight")
     )
     age = days_between(F.coalesce("shipped_date", "order_date"), F.lit(today))
-    missed = uninvoiced_deliveries(tables)
+    missed = uninvoiced(tables, delivered_orders(tables))
     return missed.select("order_id", "customer_id", "total_cost", age.alias("age_days"), cause.alias("cause"))
 
 

@@ -42,10 +42,10 @@ def joined_in_order(text: ColumnOrName, separator: str) -> Column:
     return F.when(F.count(text) > 0, F.array_join(in_order["text"], separator))
 
 
-def with_first_call(calls: DataFrame, key: str, eligible: Column) -> DataFrame:
+def with_first_call(calls: DataFrame, key: str, eligible: Column | None = None) -> DataFrame:
     """Add `first_call`: the arrival of the earliest eligible call with the same key, if any."""
-    firsts = calls.where(eligible).groupBy(key).agg(F.min(arrival()).alias("first_call"))
-    return lookup(calls, firsts, key)
+    candidates = calls if eligible is None else calls.where(eligible)
+    return lookup(calls, candidates.groupBy(key).agg(F.min(arrival()).alias("first_call")), key)
 
 
 def is_preceded() -> Column:

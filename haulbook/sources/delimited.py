@@ -5,9 +5,12 @@ signs, bars, quotes, line breaks and NUL characters in values are percent-encode
 therefore always one line, so large files can be split between tasks, which quoted CSV cannot be.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.functions.columns import computed_once
 from haulbook.sources.schemas import TEXT, Columns
 from haulbook.sources.snapshot import SchemaError
 
@@ -40,8 +43,7 @@ def read_delimited(spark: SparkSession, folder: str, columns: Columns) -> tuple[
         raise SchemaError(f"the export in {folder} should start with the header {header}")
 
     records = lines.where(F.col("line") != header)
-    # Filters are not pushed through a generator, so each line is split once rather than per field.
-    split = records.withColumn("fields", F.explode(F.array(F.split("line", f"[{SEPARATOR}]"))))
+    split = computed_once(records, fields=F.split("line", re.escape(SEPARATOR)))
     reason = F.when(F.size("fields") != len(columns), "wrong_field_count")
     values = []
     for index, (name, kind) in enumerate(columns.items()):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
-from haulbook.functions.columns import holds
+from haulbook.functions.columns import computed_once, holds
 from haulbook.sources import schemas
 
 ORDER_CHANGE_TYPES = ["OrderStatusChanged", "OrderCancelled"]
@@ -37,6 +37,10 @@ _PAYLOAD = """struct<
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UTC_TIME = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|\+00:00)\z"
 
+# How the producers normally write a status change. Such a payload is well-formed and holds no
+# escapes, so its fields can be cut out of the text, several times faster than parsing it.
+_PLAIN_PAYLOAD = r'\A\{"previousStatus":(?:null|"\w*"),"newStatus":"\w*","timestamp":"[-+.:\w]*"\}\z'
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Records of a Kafka source, read with `includeHeaders`, as messages: headers hold all but the payload."""
@@ -54,31 +58,35 @@ def parse_events(messages: DataFrame) -> DataFrame:
 
     Works on batches and streams alike, and keeps redelivered copies.
     """
-    # Filters are not pushed through a generator, so each payload is parsed once rather than per test.
-    parsed = messages.withColumn("body", F.explode(F.array(_json_object(F.col("payload")))))
-    body, event_type = F.col("body"), F.col("event_type")
-    has_status = event_type.isin(STATUS_TYPES)
-    sent_time = F.regexp_extract(body["timestamp"], _UTC_TIME, 1).try_cast("timestamp_ntz")
-    typed = parsed.withColumns(
-        {
-            "event_time": F.when(has_status, sent_time).otherwise(F.col("published_at")),
-            "previous_status": body["previousStatus"],
-            "new_status": body["newStatus"],
-            "pod_path": body["podPath"],
-            "actual_miles": _strictly_typed("actualMiles", "int"),
-            "failure_reason": body["failureReason"],
-            "order_requeued": _strictly_typed("orderRequeued", "boolean"),
-        }
+    payload, event_type = F.col("payload"), F.col("event_type")
+    parsed = (
+        messages.withColumn("is_plain", payload.rlike(_PLAIN_PAYLOAD))
+        .transform(_with_json_object, F.when(~F.col("is_plain"), payload))
+        .withColumn("sent_status", _text_field("newStatus"))
+        .withColumn("sent_time", F.regexp_extract(_text_field("timestamp"), _UTC_TIME, 1).try_cast("timestamp_ntz"))
     )
+    has_status = event_type.isin(STATUS_TYPES)
     lacks_id = F.isnull("order_id") | (event_type.startswith("Shipment") & F.isnull("shipment_id"))
     reason = (
-        F.when(body.isNull(), "bad_json")
+        F.when(~holds(F.col("is_plain")) & F.isnull("body"), "bad_json")
         .when(~holds(event_type.isin(EVENT_TYPES)), "unknown_type")
         .when(lacks_id, "missing_id")
-        .when(has_status & F.isnull("event_time"), "bad_timestamp")
-        .when(has_status & ~holds(F.col("new_status").isin(codes.ORDER_STATUSES)), "bad_status")
+        .when(has_status & F.isnull("sent_time"), "bad_timestamp")
+        .when(has_status & ~holds(F.col("sent_status").isin(codes.ORDER_STATUSES)), "bad_status")
+    )
+    event_time = F.when(has_status, F.col("sent_time")).otherwise(F.col("published_at"))
+    judged = computed_once(parsed, event_time=event_time, new_status=F.col("sent_status"), reason=reason)
+    return judged.select(
+        *messages.columns,
+        "event_time",
+        _text_field("previousStatus").alias("previous_status"),
+        "new_status",
+        F.col("body.podPath").alias("pod_path"),
+        _strictly_typed("actualMiles", "int").alias("actual_miles"),
+        F.col("body.failureReason").alias("failure_reason"),
+        _strictly_typed("orderRequeued", "boolean").alias("order_requeued"),
+        "reason",
     )
-    return typed.withColumn("reason", reason).drop("body")
 
 
 def valid_events(messages: DataFrame, *event_types: str) -> DataFrame:
@@ -92,16 +100,22 @@ def cascading_events(messages: DataFrame) -> DataFrame:
     return valid_events(messages, "ShipmentStatusChanged").where(F.col("new_status").isin(codes.CASCADING))
 
 
-def _json_object(payload: Column) -> Column:
-    """The payload's fields, or null unless it is exactly one well-formed JSON object.
+def _with_json_object(messages: DataFrame, text: Column) -> DataFrame:
+    """Add `body`: the text's fields, or null unless it is exactly one well-formed JSON object.
 
-    `from_json` ignores whatever follows the first value. Parsing the payload as the first element of
-    an array, followed by a seal that the payload cannot contain, makes it check the whole text.
+    `from_json` ignores whatever follows the first value. Parsing the text as the first element of
+    an array, followed by a seal that the text cannot contain, makes it check the whole text.
     """
-    seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed_once = F.array(F.from_json(sealed, f"array<{_PAYLOAD}>", _STRICT_JSON))
-    return F.transform(parsed_once, lambda pair: F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0)))[0]
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.when(text.isNotNull(), F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')))
+    parsed = messages.withColumn("pair", F.from_json(sealed, f"array<{_PAYLOAD}>", _STRICT_JSON))
+    return parsed.withColumn("body", F.when(F.get("pair", 1)["_seal"] == seal, F.get("pair", 0)))
+
+
+def _text_field(field: str) -> Column:
+    opening = f'"{field}":"'
+    rest = F.when(F.col("payload").contains(opening), F.substring_index("payload", opening, -1))
+    return F.when(F.col("is_plain"), F.substring_index(rest, '"', 1)).otherwise(F.col("body")[field])
 
 
 def _strictly_typed(field: str, kind: str) -> Column:

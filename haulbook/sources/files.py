@@ -9,12 +9,16 @@ class SharedPath:
     """A local, HDFS or object-store path, accessed with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

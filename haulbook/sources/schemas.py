@@ -247,6 +247,11 @@ TABLES: dict[str, Columns] = {
     },
 }
 
+# A snapshot may also hold settings as text by name. Without them, jobs use their defaults.
+SYSTEM_SETTINGS = "system_settings"
+
+DECLARED = {**TABLES, SYSTEM_SETTINGS: {"setting_key": TEXT, "setting_value": TEXT}}
+
 
 def id_column(table: str) -> str:
     return next(iter(TABLES[table]))

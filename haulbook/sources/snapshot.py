@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.session import apply_tuning
 from haulbook.sources import schemas
+from haulbook.sources.files import SharedPath
 
 
 class Tables(Protocol):
     """Anything that gives DataFrames by table name: a Snapshot, a Warehouse or a plain dict."""
 
+    def __contains__(self, name: str) -> bool: ...
+
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
@@ -29,12 +32,15 @@ class Snapshot:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def __contains__(self, name: str) -> bool:
+        return name in schemas.DECLARED and SharedPath(self.spark, self.path(name)).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(self.path(name))
+        return self.spark.read.schema(schemas.ddl(schemas.DECLARED[name])).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each of its files once."""
-        reader = self.spark.readStream.schema(schemas.ddl(schemas.TABLES[name]))
+        reader = self.spark.readStream.schema(schemas.ddl(schemas.DECLARED[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists on a folder unless it is given a pattern, which may match a single file.
@@ -45,7 +51,7 @@ class Snapshot:
         found = dict(self.spark.read.option("mergeSchema", True).parquet(self.path(name)).dtypes)
         problems = [
             f"{column} should be {kind} but is {found.get(column, 'missing')}"
-            for column, kind in schemas.TABLES[name].items()
+            for column, kind in schemas.DECLARED[name].items()
             if found.get(column) != kind
         ]
         if problems:

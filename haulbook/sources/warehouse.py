@@ -11,57 +11,32 @@ import json
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import cached_property
+from itertools import takewhile
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import near_ids, needs_shuffle
+from haulbook.limits import MAX_SMALL_FOLDERS
+from haulbook.operators.joins import id_sieve
 from haulbook.operators.scratch import materialize, new_folder
+from haulbook.operators.threads import MAX_THREADS, in_background
 from haulbook.session import apply_tuning
 from haulbook.sources import schemas
 from haulbook.sources.files import SharedPath
-from haulbook.sources.snapshot import Snapshot
+from haulbook.sources.snapshot import Snapshot, Tables
+from haulbook.sources.stored import CHANGE_NUMBER, IS_DELETED, MissingTable, StoredTable, conform, read_folders
 
-PARALLEL_WRITES = 8
+SMALL_FOLDER_BYTES = 64 * 2**20
 
 # Mileage counters only ever grow, so they are kept wider than the snapshot has them.
 _WIDENED = {"drivers": {"total_miles_driven": "bigint"}, "vehicles": {"current_mileage": "bigint"}}
 
-_CHANGE_COLUMNS = {"_change": "int", "_deleted": "boolean"}
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """A table as folders of plain rows, overlaid by folders of changed and deleted rows by `key`.
-
-    `highest_id` is that of the first `searched` folders, so that none is searched for it twice.
-    """
-
-    columns: schemas.Columns
-    key: Sequence[str]
-    folders: Sequence[str] = ()
-    changes: Sequence[str] = ()
-    highest_id: int = 0
-    searched: int = 0
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = _read(spark, self.columns, self.folders)
-        if not self.changes:
-            return rows
-        changed = _read(spark, {**self.columns, **_CHANGE_COLUMNS}, self.changes)
-        untouched = rows.join(changed.select(*self.key), list(self.key), "left_anti")
-        if len(self.changes) > 1:
-            newest = changed.groupBy(*self.key).agg(F.max("_change").alias("_change"))
-            changed = changed.join(newest, newest.columns, "left_semi")
-        current = untouched.unionByName(changed.where(~F.col("_deleted")).drop(*_CHANGE_COLUMNS))
-        return _conform(current, self.columns)
-
 
 @dataclass(frozen=True)
 class Write:
@@ -76,7 +51,7 @@ class Write:
     def rows(self) -> DataFrame:
         """Wait for the write and read its rows back, so that they are not computed again."""
         self.done.result()
-        return _read(self.spark, self.columns, [self.folder])
+        return read_folders(self.spark, self.columns, [self.folder])
 
 
 class Transaction:
@@ -94,7 +69,22 @@ class Transaction:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._settled(name).read(self.spark)
+        return self.settled(name).read(self.spark)
+
+    def settled(self, name: str) -> StoredTable:
+        """The table once all writes to it so far have ended."""
+        for write in self.writes:
+            if write.table == name:
+                write.done.result()
+        return _find(self.tables, name, self._root)
+
+    def near(self, rows: DataFrame, key: str) -> Tables:
+        """The tables for joining to `rows` on a numeric id, without shuffling a large one for a small batch.
+
+        A large table with that column keeps the rows with those ids, and few others. `rows` is read
+        again for this, so it should be cheap to compute.
+        """
+        return _Near(self, rows, key)
 
     def unseen(self, name: str, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key the table does not hold yet; all if there is no such table."""
@@ -108,18 +98,18 @@ class Transaction:
         """The highest id that the table has held, deleted rows included, or 0 if that is more."""
         if name not in self:
             return 0
-        table = self._settled(name)
-        folders = [*table.folders, *table.changes]
-        if table.searched < len(folders):
-            found = _read(self.spark, table.columns, folders[table.searched :]).agg(F.max(table.key[0])).first()[0]
-            self.tables[name] = replace(table, highest_id=max(table.highest_id, found or 0), searched=len(folders))
+        table = self.settled(name)
+        if unsearched := table.all_folders[table.searched :]:
+            found = read_folders(self.spark, table.columns, unsearched).agg(F.max(table.key[0])).first()[0]
+            highest_id = max(table.highest_id, found or 0)
+            self.tables[name] = replace(table, highest_id=highest_id, searched=len(table.all_folders))
         return self.tables[name].highest_id
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Make the rows the table's whole content. The key defaults to the first column."""
         highest_id = self.tables[name].highest_id if name in self else 0
         self.tables[name] = StoredTable(dict(rows.dtypes), key or rows.columns[:1], highest_id=highest_id)
-        return self.append(name, rows)
+        return self._add_rows(name, rows)
 
     def replace_where(self, name: str, condition: Column, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Put the rows in place of the stored ones that meet the condition, such as those of one month."""
@@ -128,19 +118,16 @@ class Transaction:
         return self.upsert(name, rows, key)
 
     def append(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
-        """Add new rows, creating the table if need be. Columns that the rows lack are null."""
-        if name not in self:
-            return self.replace(name, rows, key)
-        table = self.tables[name]
-        if table.changes:
-            return self._change(name, rows, deleted=False)
-        write = self._start(name, _conform(rows, table.columns))
-        self.tables[name] = replace(table, folders=[*table.folders, write.folder])
-        return write
+        """Add rows with new keys, creating the table if need be. Columns that the rows lack are null."""
+        if name in self and not self.tables[name].changes:
+            return self._add_rows(name, rows)
+        return self.upsert(name, rows, key)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Insert whole rows, one per key, or put them in place of the stored ones."""
-        return self._change(name, rows, deleted=False) if name in self else self.replace(name, rows, key)
+        if name not in self:
+            return self.replace(name, rows, key)
+        return self._add_changes(name, rows.withColumn(IS_DELETED, F.lit(False)))
 
     def update(self, name: str, changes: DataFrame, **assignments: Column) -> Write:
         """Change the stored rows that have a row in `changes`, which holds each key at most once.
@@ -148,43 +135,85 @@ class Transaction:
         A column of `changes` overwrites the stored column of the same name, unless `assignments`
         computes that column. There, stored values go by their names and the changes by `new.<name>`.
         """
-        table = self.tables[name]
+        table = self.settled(name)
         stored, changes = self._to_be_joined(name, changes)
         sent = [column for column in changes.columns if column not in table.key]
-        new = changes.select(*table.key, F.struct(*changes.columns).alias("new"))
-        values = {column: F.col("new")[column] for column in sent if column in table.columns}
+        new = changes.select(*table.key, F.struct("*").alias("new"))
+        values = {column: F.col(f"new.{column}") for column in sent if column in table.columns}
         return self.upsert(name, stored.join(new, list(table.key)).withColumns(values | assignments))
 
     def delete(self, name: str, keys: DataFrame) -> Write:
-        return self._change(name, keys.select(*self.tables[name].key), deleted=True)
+        return self._add_changes(name, keys.select(*self.tables[name].key, F.lit(True).alias(IS_DELETED)))
+
+    def finish(self) -> None:
+        """Wait for all writes, and merge the small folders that have piled up in the tables written to."""
+        for name in {write.table for write in self.writes}:
+            self._merge_small_folders(name)
+        for write in self.writes:
+            write.done.result()
 
     def _to_be_joined(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A table and rows to match with it by key. Of a large table, only what is near those keys is kept."""
-        table, stored = self.tables[name], self[name]
-        if table.columns[table.key[0]] != schemas.ID or not needs_shuffle(stored):
-            return stored, rows
+        table = self.settled(name)
+        if table.columns[table.key[0]] != schemas.ID or not table.is_large(self.spark):
+            return table.read(self.spark), rows
         rows = materialize(rows)
-        return near_ids(stored, rows, table.key[0]), rows
+        return table.read(self.spark, id_sieve(rows, table.key[0])), rows
+
+    def _merge_small_folders(self, name: str) -> None:
+        """Keep the number of folders in step with the data, rather than with the number of jobs and batches."""
+        table, limit = self.settled(name), MAX_SMALL_FOLDERS.value(self.spark)
+        folders = table.changes or table.folders
+        if len(folders) <= limit:
+            return
+        small = list(takewhile(lambda path: SharedPath(self.spark, path).size() < SMALL_FOLDER_BYTES, folders[::-1]))
+        if len(small) <= limit:
+            return
+        kept, searched = folders[: -len(small)], min(table.searched, len(table.all_folders) - len(small))
+        if table.changes:
+            self.tables[name] = replace(table, changes=kept, searched=searched)
+            self._add_changes(name, table.net_changes(self.spark, small).orderBy(*table.key))
+        else:
+            self.tables[name] = replace(table, folders=kept, searched=searched)
+            self._add_rows(name, read_folders(self.spark, table.columns, small).orderBy(*table.key))
 
-    def _change(self, name: str, rows: DataFrame, deleted: bool) -> Write:
+    def _add_rows(self, name: str, rows: DataFrame) -> Write:
         table = self.tables[name]
-        marks = {"_change": F.lit(len(table.changes)), "_deleted": F.lit(deleted)}
-        write = self._start(name, _conform(rows, table.columns).withColumns(marks))
+        write = self._start(name, conform(rows, table.columns))
+        self.tables[name] = replace(table, folders=[*table.folders, write.folder])
+        return write
+
+    def _add_changes(self, name: str, rows: DataFrame) -> Write:
+        table = self.tables[name]
+        changes = conform(rows, {**table.columns, IS_DELETED: "boolean"})
+        write = self._start(name, changes.withColumn(CHANGE_NUMBER, F.lit(len(table.changes))))
         self.tables[name] = replace(table, changes=[*table.changes, write.folder])
         return write
 
     def _start(self, name: str, rows: DataFrame) -> Write:
         folder = f"{self._root}/{name}/{uuid.uuid4().hex}"
-        in_callers_job_group = inheritable_thread_target(self.spark)
-        done = self._pool.submit(in_callers_job_group(lambda: rows.write.parquet(folder)))
+        done = in_background(self.spark, self._pool, lambda: rows.write.parquet(folder))
         self.writes.append(Write(self.spark, name, self.tables[name].columns, folder, done))
         return self.writes[-1]
 
-    def _settled(self, name: str) -> StoredTable:
-        for write in self.writes:
-            if write.table == name:
-                write.done.result()
-        return self.tables[name]
+
+@dataclass(frozen=True)
+class _Near:
+    tx: Transaction
+    rows: DataFrame
+    key: str
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.tx
+
+    def __getitem__(self, name: str) -> DataFrame:
+        table, spark = self.tx.settled(name), self.tx.spark
+        worth_thinning = table.columns.get(self.key) == schemas.ID and table.is_large(spark)
+        return table.read(spark, self._sieve) if worth_thinning else table.read(spark)
+
+    @cached_property
+    def _sieve(self) -> Callable[[DataFrame], DataFrame]:
+        return id_sieve(self.rows, self.key)
 
 
 class Warehouse:
@@ -211,10 +240,10 @@ class Warehouse:
         return iter(self._tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name].read(self.spark)
+        return _find(self._tables, name, self.root).read(self.spark)
 
     def refresh(self) -> None:
-        """Catch up with commits made by other processes."""
+        """Catch up with commits made by other processes. The last is found by bisection, not by listing all."""
         ahead = 1
         while self._commit_file(self._commits + ahead).exists():
             ahead *= 2
@@ -228,12 +257,11 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the block when it ends, or none if it or any write fails."""
-        with self._writing, ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        with self._writing, ThreadPoolExecutor(MAX_THREADS) as pool:
             self.refresh()
             transaction = Transaction(self.spark, self.root, dict(self._tables), pool)
             yield transaction
-            for write in transaction.writes:
-                write.done.result()
+            transaction.finish()
             if transaction.writes:
                 listed = {name: asdict(table) for name, table in transaction.tables.items()}
                 self._commit_file(self._commits + 1).publish_text(json.dumps(listed))
@@ -243,7 +271,7 @@ class Warehouse:
     def compact(self, *, table: str, cluster_by: str | None = None) -> None:
         """Fold a table's changes into one folder, sorted so that range filters can skip files."""
         with self.transaction() as transaction:
-            key = transaction.tables[table].key
+            key = transaction.settled(table).key
             if table in schemas.TABLES:
                 # Deleted rows are about to vanish, but their ids must never be issued again.
                 transaction.highest_id(table)
@@ -255,19 +283,17 @@ class Warehouse:
 
 
 def _snapshot_tables(snapshot: Snapshot) -> dict[str, StoredTable]:
-    return {
-        name: StoredTable({**columns, **_WIDENED.get(name, {})}, [schemas.id_column(name)], [snapshot.path(name)])
-        for name, columns in schemas.TABLES.items()
-        if SharedPath(snapshot.spark, snapshot.path(name)).exists()
+    tables = {
+        name: StoredTable({**columns, **_WIDENED.get(name, {})}, list(columns)[:1], [snapshot.path(name)])
+        for name, columns in schemas.DECLARED.items()
+        if name in snapshot
     }
+    if not tables:
+        raise MissingTable(f"the snapshot folder {snapshot.folder} holds none of the operational tables")
+    return tables
 
 
-def _read(spark: SparkSession, columns: schemas.Columns, folders: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schemas.ddl(columns)).parquet(*folders)
-
-
-def _conform(rows: DataFrame, columns: schemas.Columns) -> DataFrame:
-    values = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *(f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items())
-    )
+def _find(tables: Mapping[str, StoredTable], name: str, root: str) -> StoredTable:
+    if name not in tables:
+        raise MissingTable(f"the warehouse {root} has no table {name}; it has: {', '.join(sorted(tables)) or 'none'}")
+    return tables[name]

@@ -5,15 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.clock import at
 from haulbook.functions.money import money_sum
-from haulbook.operators.joins import lacking, stack
-from haulbook.operators.scratch import materialize
-from haulbook.plans.billing.invoicing import billable_orders, issue_invoices, order_key
+from haulbook.operators.joins import stack
+from haulbook.plans.billing.invoicing import billable_orders, issue_invoices, order_key, uninvoiced
 from haulbook.plans.requests import SYSTEM_USER
+from haulbook.sources.events import valid_events
 from haulbook.sources.warehouse import Transaction
-from haulbook.streaming.consumer import accumulate, distinct_events, first_seen
-from haulbook.streaming.ingest import dead_letter
+from haulbook.streaming.consumer import accumulate, first_seen
+from haulbook.streaming.ingest import dead_letter, strays
 
 DELIVERY_INVOICE_LOG = "delivery_invoice_log"
 PROJECTED_BALANCES = "projected_balances"
@@ -27,16 +26,13 @@ def invoice_on_delivery(tx: Transaction, messages: DataFrame, *, priced_at: date
 
     An order without a cost gets the rates of its delivery, or those in force at `priced_at`.
     """
-    events = distinct_events(messages, "OrderStatusChanged")
-    deliveries = materialize(events.where(F.col("new_status") == "Delivered"))
-    orders = billable_orders(tx)
-    delivered = deliveries.groupBy("order_id").agg(F.min("event_time").alias("invoice_date"))
-    due = lacking(delivered, tx["invoices"], "order_id").join(orders, "order_id")
-    if priced_at is not None:
-        due = due.withColumn("priced_at", at(priced_at))
-    invoices = issue_invoices(tx, due.withColumn("created_by", F.lit(SYSTEM_USER)))
+    delivered = _deliveries(messages).groupBy("order_id").agg(F.min("event_time").alias("invoice_date"))
+    tables = tx.near(messages, "order_id")
+    orders = billable_orders(tables)
+    due = uninvoiced(tables, delivered).join(orders, "order_id")
+    invoices = issue_invoices(tx, due.withColumn("created_by", F.lit(SYSTEM_USER)), priced_at)
     tx.append(DELIVERY_INVOICE_LOG, invoices.select(order_key().alias("idempotency_key"), "invoice_id"))
-    dead_letter(tx, "invoicing", deliveries.join(orders, "order_id", "left_anti"), F.lit("unknown_order_or_customer"))
+    dead_letter(tx, "invoicing", _deliveries(strays(messages, orders)), F.lit("unknown_order_or_customer"))
 
 
 def account_movements(invoices: DataFrame, payments: DataFrame) -> DataFrame:
@@ -49,7 +45,9 @@ def account_movements(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("discount_amount").alias("discounts"),
         F.col("invoice_date").alias("moved_at"),
     )
-    receipts = payments.select("payment_id", "invoice_id", F.col("amount").alias("paid"), F.col("payment_date").alias("moved_at"))
+    receipts = payments.select(
+        "payment_id", "invoice_id", F.col("amount").alias("paid"), F.col("payment_date").alias("moved_at")
+    )
     return stack([charges, receipts])
 
 
@@ -58,12 +56,12 @@ def project_balances(tx: Transaction, movements: DataFrame) -> None:
     is_payment = F.isnotnull("payment_id")
     charges = movements.where(~is_payment).drop("payment_id", "paid")
     receipts = movements.where(is_payment).select("payment_id", "invoice_id", "paid", "moved_at")
-    charges = first_seen(tx, PROJECTED_INVOICES, charges.distinct())
-    receipts = first_seen(tx, PROJECTED_PAYMENTS, receipts.distinct())
+    charges = first_seen(tx, PROJECTED_INVOICES, charges)
+    receipts = first_seen(tx, PROJECTED_PAYMENTS, receipts)
     if WAITING_PAYMENTS in tx:
         receipts = receipts.unionByName(tx[WAITING_PAYMENTS])
 
-    invoices = tx[PROJECTED_INVOICES].select("invoice_id", "customer_id", "is_void")
+    invoices = tx.near(receipts, "invoice_id")[PROJECTED_INVOICES].select("invoice_id", "customer_id", "is_void")
     tx.replace(WAITING_PAYMENTS, receipts.join(invoices, "invoice_id", "left_anti"), ["payment_id"])
     counted = stack([charges, receipts.join(invoices, "invoice_id")]).where(~F.col("is_void"))
     deltas = counted.withColumns(
@@ -75,3 +73,7 @@ def project_balances(tx: Transaction, movements: DataFrame) -> None:
     )
     amounts = dict.fromkeys(["charged", "discounts", "paid", "balance"], money_sum)
     accumulate(tx, PROJECTED_BALANCES, deltas, "customer_id", **amounts, movements=F.sum, last_movement_at=F.max)
+
+
+def _deliveries(messages: DataFrame) -> DataFrame:
+    return valid_events(messages, "OrderStatusChanged").where(F.col("new_status") == "Delivered")

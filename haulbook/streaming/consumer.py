@@ -4,11 +4,10 @@ from collections.abc import Callable
 from typing import Concatenate
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.operators.joins import having
 from haulbook.operators.scratch import materialize, scratch_scope
-from haulbook.sources.events import valid_events
 from haulbook.sources.warehouse import Transaction, Warehouse, Write
 
 # A consumer takes a transaction, a micro-batch and any options of its own.
@@ -38,21 +37,26 @@ def catch_up(store: Warehouse, consumer: Consumer, stream: DataFrame, **options:
     start(store, consumer, stream, **options).awaitTermination()
 
 
-def distinct_events(messages: DataFrame, *event_types: str) -> DataFrame:
-    """The usable events of the given types in one micro-batch, each once."""
-    return valid_events(messages.distinct(), *event_types)
+def first_seen(tx: Transaction, ledger: str, rows: DataFrame) -> DataFrame:
+    """Add to the ledger the rows that it lacks, and return those, each once.
+
+    The first column is an id, and rows with the same id are copies.
+    """
+    return tx.append(ledger, tx.unseen(ledger, rows.distinct())).rows()
 
 
-def first_seen(tx: Transaction, ledger: str, rows: DataFrame) -> DataFrame:
-    """Add to the ledger the rows that it lacks, and return those. The first column is a unique id."""
-    return tx.append(ledger, tx.unseen(ledger, rows)).rows()
+def histories_touched(tx: Transaction, ledger: str, rows: DataFrame, *keys: str) -> DataFrame:
+    """Add new rows to the ledger, and return all its rows that share their keys. The first key is an id."""
+    had_history = ledger in tx
+    arrived = first_seen(tx, ledger, rows)
+    return materialize(having(tx.near(arrived, keys[0])[ledger], arrived, *keys)) if had_history else arrived
 
 
 def accumulate(tx: Transaction, table: str, deltas: DataFrame, key: str, **merge: Callable[[str], Column]) -> Write:
     """Merge rows into running figures per key, each column by its aggregate. Writes only the keys touched."""
     if table in tx:
         deltas = materialize(_merged(deltas, key, merge))
-        deltas = deltas.unionByName(tx[table].join(deltas, key, "left_semi"))
+        deltas = deltas.unionByName(tx.near(deltas, key)[table].join(deltas, key, "left_semi"))
     return tx.upsert(table, _merged(deltas, key, merge))
 
 

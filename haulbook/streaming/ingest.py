@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.operators.scratch import materialize
 from haulbook.plans.runs import one_row
-from haulbook.sources.events import EVENT_COLUMNS, parse_events
+from haulbook.sources.events import EVENT_COLUMNS, EVENT_TYPES, parse_events, valid_events
 from haulbook.sources.warehouse import Transaction
 from haulbook.streaming.consumer import first_seen
 
@@ -20,26 +20,28 @@ log = logging.getLogger(__name__)
 
 def ingest_events(tx: Transaction, messages: DataFrame) -> None:
     """Store each usable event once, and send the others to the dead letters."""
-    rejected = F.isnotnull("reason")
-    parsed = materialize(parse_events(messages.distinct()).withColumn("payload", F.when(rejected, F.col("payload"))))
-    _reject_unusable(tx, parsed)
-    first_seen(tx, EVENTS, parsed.where(~rejected).select(*EVENT_COLUMNS))
+    divert_bad_events(tx, messages)
+    first_seen(tx, EVENTS, valid_events(messages, *EVENT_TYPES).select(*EVENT_COLUMNS))
 
 
 def divert_bad_events(tx: Transaction, messages: DataFrame) -> None:
-    """Send the unusable events to the dead letters, for a deployment that does not store the usable ones."""
-    _reject_unusable(tx, parse_events(messages.distinct()))
+    """Send the unusable events to the dead letters, each with its reason."""
+    dead_letter(tx, "ingest", parse_events(messages).where(F.isnotnull("reason")), F.col("reason"))
+
+
+def strays(messages: DataFrame, orders: DataFrame) -> DataFrame:
+    """The messages about other orders than these. The few ids are found first, so no payload is shuffled."""
+    unknown = materialize(messages.select("order_id").distinct().join(orders, "order_id", "left_anti"))
+    return messages.join(unknown, "order_id", "left_semi")
 
 
 def dead_letter(tx: Transaction, rejected_by: str, events: DataFrame, reason: Column) -> None:
     """Keep events that a consumer cannot process, once each, and raise the alert while there are any."""
-    letters = events.select("event_id", F.lit(rejected_by).alias("rejected_by"), "event_type", reason.alias("reason"), "payload")
+    letters = events.select(
+        "event_id", F.lit(rejected_by).alias("rejected_by"), "event_type", reason.alias("reason"), "payload"
+    ).distinct()
     tx.append(DEAD_LETTERS, tx.unseen(DEAD_LETTERS, letters), ["event_id", "rejected_by"])
     depth = tx[DEAD_LETTERS].count()
     tx.replace(DEAD_LETTER_DEPTH, one_row(tx.spark, checked_at=tx.started_at, depth=depth, alert=depth > 0))
     if depth:
         log.warning("%d events wait in %s", depth, DEAD_LETTERS)
-
-
-def _reject_unusable(tx: Transaction, parsed: DataFrame) -> None:
-    dead_letter(tx, "ingest", parsed.where(F.isnotnull("reason")), F.col("reason"))

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from haulbook import codes
 from haulbook.functions.clock import day_of, micros_between, plus
 from haulbook.functions.columns import flag, holds, whole_quotient
-from haulbook.operators.joins import having
 from haulbook.operators.ordered import OrderedGroups, following
-from haulbook.sources.events import ORDER_CHANGE_TYPES, STATUS_TYPES
+from haulbook.sources.events import ORDER_CHANGE_TYPES, STATUS_TYPES, valid_events
 from haulbook.sources.warehouse import Transaction
-from haulbook.streaming.consumer import accumulate, distinct_events, first_seen
+from haulbook.streaming.consumer import accumulate, first_seen, histories_touched
 
 DAILY_SHIPMENTS = "daily_shipments"
 DAILY_SHIPMENT_LEDGER = "daily_shipment_ledger"
@@ -38,9 +37,9 @@ def daily_counters() -> dict[str, Column]:
 def count_daily_shipments(tx: Transaction, messages: DataFrame) -> None:
     """Count the shipments assigned, delivered, failed and cancelled on each day."""
     counters = daily_counters()
-    events = distinct_events(messages, "ShipmentStatusChanged")
-    arrived = first_seen(tx, DAILY_SHIPMENT_LEDGER, events.select("event_id", "event_time", "published_at", "new_status"))
-    deltas = arrived.withColumns({"event_day": day_of("event_time"), **counters})
+    events = valid_events(messages, "ShipmentStatusChanged").withColumn("event_day", day_of("event_time"))
+    counted = events.withColumns(counters).select("event_id", "event_day", *counters)
+    deltas = first_seen(tx, DAILY_SHIPMENT_LEDGER, counted)
     accumulate(tx, DAILY_SHIPMENTS, deltas, "event_day", **dict.fromkeys(counters, F.sum))
 
 
@@ -50,7 +49,7 @@ def is_lagging() -> Column:
 
 def measure_freshness(tx: Transaction, messages: DataFrame) -> None:
     """Measure per interval how long events took to be published, with one alert per interval that lagged."""
-    events = distinct_events(messages, *STATUS_TYPES).select("event_id", "event_time", "published_at")
+    events = valid_events(messages, *STATUS_TYPES).select("event_id", "event_time", "published_at")
     deltas = first_seen(tx, FRESHNESS_LEDGER, events).select(
         F.window("published_at", FRESHNESS_INTERVAL)["start"].alias("window_start"),
         F.lit(1).alias("events"),
@@ -66,7 +65,7 @@ def measure_propagation(tx: Transaction, messages: DataFrame) -> None:
 
     Either may arrive first, so a pair is worked out again whenever its order and status see an event.
     """
-    events = distinct_events(messages, "ShipmentStatusChanged", *ORDER_CHANGE_TYPES)
+    events = valid_events(messages, "ShipmentStatusChanged", *ORDER_CHANGE_TYPES)
     relevant = events.where(F.col("new_status").isin(codes.CASCADING)).select(
         "event_id",
         "order_id",
@@ -75,8 +74,7 @@ def measure_propagation(tx: Transaction, messages: DataFrame) -> None:
         "event_time",
         F.col("event_type").isin(ORDER_CHANGE_TYPES).alias("is_echo"),
     )
-    arrived = first_seen(tx, PROPAGATION_LEDGER, relevant)
-    touched = having(tx[PROPAGATION_LEDGER], arrived, "order_id", "new_status")
+    touched = histories_touched(tx, PROPAGATION_LEDGER, relevant, "order_id", "new_status")
     # At equal times a shipment event sorts before an order event, which can thus be its echo.
     timelines = OrderedGroups.of(touched, ["order_id", "new_status"], ["event_time", "is_echo", "event_id"])
     paired = timelines.scan(echo=following(F.when(F.col("is_echo"), F.struct("event_id", "event_time")))).rows

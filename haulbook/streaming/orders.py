@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import having, lacking
 from haulbook.operators.scratch import materialize
 from haulbook.operators.state_machine import StatusRules
-from haulbook.sources.events import ORDER_CHANGE_TYPES, cascading_events
+from haulbook.sources.events import ORDER_CHANGE_TYPES, cascading_events, valid_events
 from haulbook.sources.warehouse import Transaction
-from haulbook.streaming.consumer import accumulate, distinct_events, first_seen
-from haulbook.streaming.ingest import dead_letter
+from haulbook.streaming.consumer import accumulate, histories_touched
+from haulbook.streaming.ingest import dead_letter, strays
 
 LATEST_SHIPMENT_EVENTS = "latest_shipment_events"
 ORDER_EVENT_LEDGER = "order_event_ledger"
@@ -32,12 +31,11 @@ SERVICE_RULES = StatusRules(
 
 def follow_shipments(tx: Transaction, messages: DataFrame) -> None:
     """Give each order the status of the latest event of its shipments. An older event never overwrites a newer."""
-    events = materialize(cascading_events(messages.distinct()))
-    orders = tx["freight_orders"]
-    latest = F.struct(*EVENT_ORDER, "new_status", "shipment_id").alias("latest")
-    known = events.select("order_id", latest).join(orders, "order_id", "left_semi")
+    orders = tx.near(messages, "order_id")["freight_orders"]
+    latest = F.max(F.struct(*EVENT_ORDER, "new_status", "shipment_id")).alias("latest")
+    known = cascading_events(messages).groupBy("order_id").agg(latest).join(orders, "order_id", "left_semi")
     winners = accumulate(tx, LATEST_SHIPMENT_EVENTS, known, "order_id", latest=F.max)
-    dead_letter(tx, "order_status", lacking(events, orders, "order_id"), F.lit("unknown_order"))
+    dead_letter(tx, "order_status", cascading_events(strays(messages, orders)), F.lit("unknown_order"))
     tx.update("freight_orders", winners.rows(), status=F.col("new.latest.new_status"))
 
 
@@ -47,9 +45,9 @@ def enforce_status_rules(tx: Transaction, messages: DataFrame) -> None:
     A late event can overturn the verdicts on those after it, so the orders in a batch are judged
     again from their stored events. All other orders are left alone.
     """
-    events = distinct_events(messages, *ORDER_CHANGE_TYPES).select("event_id", "event_time", "order_id", "new_status")
-    arrived = first_seen(tx, ORDER_EVENT_LEDGER, events)
-    histories = having(tx[ORDER_EVENT_LEDGER], arrived, "order_id").withColumn("status_before", F.lit("Pending"))
+    events = valid_events(messages, *ORDER_CHANGE_TYPES).select("event_id", "event_time", "order_id", "new_status")
+    histories = histories_touched(tx, ORDER_EVENT_LEDGER, events, "order_id")
+    histories = histories.withColumn("status_before", F.lit("Pending"))
     judged = materialize(SERVICE_RULES.judge(histories, ["order_id"], EVENT_ORDER))
 
     accepted, turn = F.col("accepted"), F.struct(*EVENT_ORDER)
@@ -61,5 +59,6 @@ def enforce_status_rules(tx: Transaction, messages: DataFrame) -> None:
     )
     tx.upsert(ORDER_STATES, states)
     if REJECTED_ORDER_EVENTS in tx:
-        tx.delete(REJECTED_ORDER_EVENTS, tx[REJECTED_ORDER_EVENTS].join(judged.where(accepted), "event_id", "left_semi"))
+        rejected_before = tx.near(judged, "event_id")[REJECTED_ORDER_EVENTS]
+        tx.delete(REJECTED_ORDER_EVENTS, rejected_before.join(judged.where(accepted), "event_id", "left_semi"))
     tx.upsert(REJECTED_ORDER_EVENTS, judged.where(~accepted).select(*events.columns, "status_before"))

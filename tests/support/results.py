@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook import Warehouse
-from haulbook.operators.ordered import MAX_GROUP_ROWS
+from haulbook.limits import MAX_GROUP_ROWS, SMALL_TABLE_BYTES
 from haulbook.sources import schemas
 from haulbook.sources.files import SharedPath
 
@@ -86,7 +86,8 @@ def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
 
 def as_if_huge(spark: SparkSession, group_rows: int = 4) -> AbstractContextManager:
     """Take the paths meant for large data: any group of more than a few rows is hot, and no table is small."""
-    return settings(spark, {MAX_GROUP_ROWS: group_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
+    limits = {MAX_GROUP_ROWS.key: group_rows, SMALL_TABLE_BYTES.key: 0}
+    return settings(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 def _plain(value: object) -> object:

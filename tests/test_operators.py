@@ -164,7 +164,8 @@ def test_only_counted_small_tables_are_broadcast(spark):
     "wanted, kept", [([], 0), ([None], 0), ([-7, 5, 5], 2), ([-990, 10**7], 11), ([-(2**63), 3, 2**63 - 1], 2000)]
 )
 def test_thinning_out_keeps_every_wanted_id(spark, wanted, kept):
-    ids = values(joins.near_ids(spark.range(-1000, 1000), spark.createDataFrame(zip(wanted), "id long"), "id"), "id")
+    sieve = joins.id_sieve(spark.createDataFrame(zip(wanted), "id long"), "id")
+    ids = values(sieve(spark.range(-1000, 1000)), "id")
     assert set(wanted) & set(range(-1000, 1000)) <= set(ids)
     assert len(ids) <= kept
 
