@@ -1,7 +1,8 @@
 """Haulbook: the data jobs of a freight back office, on PySpark."""
 
+from haulbook.operators.scratch import scratch_scope
 from haulbook.session import build_session
 from haulbook.sources.snapshot import Snapshot, Tables
 from haulbook.sources.warehouse import Warehouse
 
-__all__ = ["Snapshot", "Tables", "Warehouse", "build_session"]
+__all__ = ["Snapshot", "Tables", "Warehouse", "build_session", "scratch_scope"]

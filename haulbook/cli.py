@@ -85,6 +85,7 @@ MIGRATIONS = [
     loading.load_snapshot,
     customers.copy_customers,
     customers.sync_customers,
+    operations.copy_rates,
     operations.copy_orders,
     operations.copy_billing,
     operations.copy_dispatch,

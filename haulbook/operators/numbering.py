@@ -25,7 +25,9 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "p
         return numbered.withColumn(name, row + 1)
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    return numbered.withColumn(name, F.lit(list(starts))[partition] + row)
+    # One text reaches the JVM in one call; a list would take a call for each of many thousand partitions.
+    first_positions = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    return numbered.withColumn(name, first_positions[partition] + row)
 
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:

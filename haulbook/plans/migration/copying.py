@@ -32,36 +32,36 @@ def unfit(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("reason"))
 
 
-def row_counts(table: str, **places: DataFrame) -> DataFrame:
-    """One row with the table's name and the number of rows in each place."""
-    labelled = stack(rows.select(F.lit(place).alias("place")) for place, rows in places.items())
-    counts = (F.count_if(F.col("place") == place).alias(place) for place in places)
-    return labelled.agg(F.lit(table).alias("table_name"), *counts)
-
-
 def copy_tables(tx: Transaction, tables: Mapping[str, DataFrame], dry_run: bool) -> DataFrame:
     """Copy the fit rows of each screened table that the target lacks; returns the logged counts.
 
     A table's first column is its key. A dry run only logs how many rows would be added.
     """
     added = {name: tx.unseen(name, fit(rows)) for name, rows in tables.items()}
-    rejected = {name: unfit(rows) for name, rows in tables.items()}
     if not dry_run:
-        writes = {name: (tx.append(name, added[name]), tx.replace(quarantine(name), rejected[name])) for name in tables}
-        for name, (copied, quarantined) in writes.items():
-            added[name], rejected[name] = copied.rows(), quarantined.rows()
-
-    counts = stack(
-        row_counts(name, source_rows=rows, rejected=rejected[name], added=added[name], in_target=_stored(tx, name, rows))
-        for name, rows in tables.items()
-    )
-    log = tx.append(MIGRATION_LOG, counts.withColumns({"dry_run": F.lit(dry_run), "run_at": F.lit(tx.started_at)})).rows()
-    unaccounted = log.where(~F.col("dry_run") & (F.col("in_target") + F.col("rejected") != F.col("source_rows"))).first()
-    if unaccounted:
-        raise MigrationError(f"the rows in the target and in quarantine do not add up to the source's: {unaccounted}")
+        writes = {name: tx.append(name, rows) for name, rows in added.items()}
+        for name, rows in tables.items():
+            tx.replace(quarantine(name), unfit(rows))
+        added = {name: write.rows() for name, write in writes.items()}
+
+    counts = stack(_counts(tx, name, rows, added[name]) for name, rows in tables.items())
+    run = {"dry_run": F.lit(dry_run), "run_at": F.lit(tx.started_at)}
+    log = tx.append(MIGRATION_LOG, counts.withColumns(run), ["table_name", "run_at"]).rows()
+    if not dry_run:
+        unaccounted = log.where(F.col("in_target") + F.col("rejected") != F.col("source_rows")).first()
+        if unaccounted:
+            raise MigrationError(f"target and quarantine do not add up to the source: {unaccounted}")
     return log
 
 
-def _stored(tx: Transaction, name: str, rows: DataFrame) -> DataFrame:
-    """The target's copies of the fit rows."""
-    return tx[name].join(fit(rows), rows.columns[0], "left_semi") if name in tx else rows.limit(0)
+def _counts(tx: Transaction, name: str, rows: DataFrame, added: DataFrame) -> DataFrame:
+    """One row that accounts for the source's rows, by looking each one up in the target as now stored."""
+    key = rows.columns[0]
+    stored = (tx[name] if name in tx else rows.limit(0)).select(key, F.lit(True).alias("is_stored"))
+    accounted = rows.join(stored, key, "left").agg(
+        F.count("*").alias("source_rows"),
+        F.count("reason").alias("rejected"),
+        F.count_if(F.isnull("reason") & F.col("is_stored")).alias("in_target"),
+    )
+    added_rows = added.agg(F.count("*")).scalar().alias("added")
+    return accounted.select(F.lit(name).alias("table_name"), "source_rows", "rejected", added_rows, "in_target")

@@ -99,7 +99,8 @@ def _shipments_from_events(tables: Tables) -> DataFrame:
 
 def _daily_counts(shipments: DataFrame) -> DataFrame:
     status = F.col("status")
-    by_status = F.when(status.isin(codes.ENDED), F.lower(status)).when(status.isin(codes.ACTIVE_SHIPMENT), "still_active")
+    has_ended, is_active = status.isin(codes.ENDED), status.isin(codes.ACTIVE_SHIPMENT)
+    by_status = F.when(has_ended, F.lower(status)).when(is_active, "still_active")
     metric = F.explode(F.array(F.lit("total"), by_status))
     counted = shipments.select("side", day_of("assigned_date").alias("report_date"), metric.alias("metric")).dropna()
     sides = (F.count_if(F.col("side") == side).alias(f"{side}_count") for side in ("legacy", "event"))

@@ -1,12 +1,15 @@
 """Getting operational tables into a warehouse: from a Parquet snapshot or through text exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
 from haulbook.operators.joins import stack
 from haulbook.operators.scratch import materialize
-from haulbook.plans.migration.copying import MigrationError, quarantine, row_counts
+from haulbook.operators.threads import side_by_side
+from haulbook.plans.migration.copying import MigrationError, quarantine
 from haulbook.plans.runs import JobResult, Tally
 from haulbook.sources import schemas
 from haulbook.sources.delimited import read_delimited, write_delimited
@@ -40,11 +43,11 @@ VALID_CODES = {
 
 def load_snapshot(source: Snapshot, target: Warehouse) -> DataFrame:
     """Replace the target's tables with the snapshot's, quarantining rows with bad codes or references."""
-    for name in PARENTS:
-        source.check_schema(name)
+    side_by_side(source.spark, (partial(source.check_schema, name) for name in PARENTS))
+    all_faults = side_by_side(source.spark, (partial(materialize, _faults(source, name)) for name in PARENTS))
     with target.transaction() as tx:
-        for name in PARENTS:
-            key, faults = schemas.id_column(name), materialize(_faults(source, name))
+        for name, faults in zip(PARENTS, all_faults):
+            key = schemas.id_column(name)
             tx.replace(quarantine(name), source[name].join(faults, key))
             tx.replace(name, source[name].join(faults, key, "left_anti"))
         return tx.replace(LOAD_REPORT, stack(_load_counts(source, tx, name) for name in PARENTS)).rows()
@@ -84,6 +87,7 @@ def _faults(source: Tables, name: str) -> DataFrame:
 
 
 def _load_counts(source: Tables, tx: Transaction, name: str) -> DataFrame:
-    faulty = tx[quarantine(name)]
-    by_reason = {reason: faulty.where(F.col("reason") == reason) for reason in ("bad_code", "bad_reference")}
-    return row_counts(name, rows_read=source[name], **by_reason, rows_loaded=tx[name])
+    by_reason = (F.count_if(F.col("reason") == reason).alias(reason) for reason in ("bad_code", "bad_reference"))
+    read, loaded = (rows.agg(F.count("*")).scalar() for rows in (source[name], tx[name]))
+    faults = tx[quarantine(name)].agg(*by_reason)
+    return faults.select(F.lit(name).alias("table_name"), read.alias("rows_read"), "*", loaded.alias("rows_loaded"))

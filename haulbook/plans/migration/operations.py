@@ -1,4 +1,4 @@
-"""Migrating orders, billing and dispatch to stores of their own."""
+"""Migrating rates, orders, billing and dispatch to stores of their own."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ from haulbook.sources.warehouse import Warehouse
 CUSTOMER_BALANCES = "customer_balances"
 
 
+def copy_rates(source: Tables, target: Warehouse, *, dry_run: bool = False) -> DataFrame:
+    """Copy the rate card whole. Expired rules are kept, since old orders are checked against them."""
+    with target.transaction() as tx:
+        return copy_tables(tx, {"pricing_rules": screened(source["pricing_rules"])}, dry_run)
+
+
 def copy_orders(source: Tables, target: Warehouse, *, dry_run: bool = False) -> DataFrame:
     """Copy the open orders with their items. Orders of unknown status and items without an order are quarantined."""
     orders = source["freight_orders"]

@@ -1,21 +1,15 @@
 """Ready-made loads, migrations and cut-over checks of a snapshot folder, each into a scratch warehouse."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.clock import at
 from haulbook.operators.joins import stack
 from haulbook.operators.scratch import new_folder
-from haulbook.plans.customers.accounts import patch_customers
 from haulbook.plans.migration import customers, cutover, loading, operations
 from haulbook.plans.migration.copying import quarantine
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.warehouse import Warehouse
 
-BULK_MIGRATION_DATE = date(2025, 9, 1)
-
 
 def snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per table, how many rows a load read, quarantined and stored."""
@@ -38,17 +32,6 @@ def migrate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return target[customers.CUSTOMERS]
 
 
-def migrate_customers_delta(spark: SparkSession, folder: str) -> DataFrame:
-    """What the cut-over does to each customer, given a bulk migration before the latest accounts and updates."""
-    source, target = Warehouse.scratch(spark, folder), Warehouse.scratch(spark)
-    early_accounts = source["freight_customers"].where(F.col("created_date") < at(BULK_MIGRATION_DATE))
-    customers.copy_customers({"freight_customers": early_accounts}, target)
-    patch_customers(source, source["write_requests"])
-    actions = customers.sync_customers(source, target).rows
-    merged = actions.join(target[customers.CUSTOMERS], "customer_id", "left")
-    return merged.select("customer_id", "action", "company_name", "customer_type", "credit_limit", "is_active")
-
-
 def migrate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The migrated orders with the number of their items, after running the migration twice."""
     source, target = Snapshot(spark, folder), Warehouse.scratch(spark)

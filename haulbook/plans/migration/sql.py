@@ -1,7 +1,6 @@
 """The results of the migration queries in plain DuckDB SQL, which the tests compare them with."""
 
 from haulbook.plans.billing.sql import OPEN_BALANCES
-from haulbook.plans.customers.sql import CUSTOMER_PATCH
 from haulbook.plans.sql import CASCADING_EVENTS, VALID_EVENTS
 
 SNAPSHOT_LOAD = """
@@ -53,26 +52,6 @@ MIGRATE_CUSTOMERS = f"""
     FROM freight_customers WHERE customer_type IN ('R', 'P', 'C', 'G')
 """
 
-MIGRATE_CUSTOMERS_DELTA = f"""
-    WITH bulk AS (
-        FROM ({MIGRATE_CUSTOMERS}) WHERE created_date < TIMESTAMP '2025-09-01'
-    ), cutover AS (
-        SELECT * REPLACE ({TYPE_NAME} AS customer_type) FROM ({CUSTOMER_PATCH})
-    )
-    SELECT customer_id,
-           CASE WHEN c.customer_type IS NULL THEN 'rejected' WHEN b.customer_type IS NULL THEN 'inserted'
-                WHEN (c.company_name, c.contact_name, c.address, c.city, c.state, c.zip_code, c.phone, c.email,
-                      c.customer_type, c.credit_limit, c.is_active, c.notes) IS DISTINCT FROM
-                     (b.company_name, b.contact_name, b.address, b.city, b.state, b.zip_code, b.phone, b.email,
-                      b.customer_type, b.credit_limit, b.is_active, b.notes) THEN 'updated'
-                ELSE 'unchanged' END AS action,
-           CASE action WHEN 'rejected' THEN b.company_name ELSE c.company_name END AS company_name,
-           CASE action WHEN 'rejected' THEN b.customer_type ELSE c.customer_type END AS customer_type,
-           CASE action WHEN 'rejected' THEN b.credit_limit ELSE c.credit_limit END AS credit_limit,
-           CASE action WHEN 'rejected' THEN b.is_active ELSE c.is_active END AS is_active
-    FROM cutover c LEFT JOIN bulk b USING (customer_id)
-"""
-
 MIGRATE_ORDERS = """
     SELECT order_id, customer_id, order_date, status, total_cost,
            count(item_id) AS item_count, coalesce(sum(quantity), 0)::BIGINT AS item_quantity
@@ -122,7 +101,8 @@ BALANCE_RECONCILE = f"""
 """
 
 STATUS_PARALLEL_RUN = f"""
-    SELECT event_time::DATE AS event_day, new_status, count(*) AS updates, count(*) FILTER (NOT confirmed) AS divergences
+    SELECT event_time::DATE AS event_day, new_status, count(*) AS updates,
+           count(*) FILTER (NOT confirmed) AS divergences
     FROM (
         SELECT *, EXISTS (
             FROM audit_log a

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,13 +14,14 @@ from haulbook.functions.columns import ColumnOrName
 from haulbook.functions.money import money, money_sum
 from haulbook.operators.joins import stack
 from haulbook.operators.scratch import materialize
+from haulbook.operators.threads import side_by_side
 from haulbook.plans.billing.balances import balance_due, is_open
 from haulbook.plans.nightly.steps import is_past_due, is_stale
 from haulbook.plans.orders.views import STALE_AFTER_HOURS, pending_orders
 from haulbook.plans.runs import JobResult, Tally, one_row, record_checkpoint
 from haulbook.sources.snapshot import Tables
 from haulbook.sources.stored import MissingTable
-from haulbook.sources.warehouse import Warehouse
+from haulbook.sources.warehouse import Transaction, Warehouse
 
 STALE_ORDER_NOTICES = "stale_order_notices"
 OPERATIONS_SUMMARIES = "operations_summaries"
@@ -45,26 +47,29 @@ def notify_stale_orders(store: Warehouse, *, as_of: datetime, after_hours: int =
 def summarize_operations(store: Warehouse, *, run_date: date) -> DataFrame:
     """Store the day's billing, order and driver figures. An unreadable table is listed as 'unavailable'."""
     with store.transaction() as tx:
-        sections = []
-        for table, summarize in _SUMMARIES.items():
-            try:
-                sections.append(materialize(summarize(tx, run_date)))
-            except (MissingTable, PySparkException, Py4JJavaError):
-                log.exception("the summary of %s leaves out %s, which cannot be read", run_date, table)
-                flagged = one_row(tx.spark, section="unavailable", metric=table, row_count=0, amount=money(None))
-                sections.append(flagged)
+        sections = side_by_side(tx.spark, (partial(_section, tx, table, run_date) for table in _SUMMARIES))
         summary = stack(sections).withColumn("run_date", F.lit(run_date))
         key = ["run_date", "section", "metric"]
         return tx.replace_where(OPERATIONS_SUMMARIES, F.col("run_date") == run_date, summary, key).rows()
 
 
+def _section(tx: Transaction, table: str, run_date: date) -> DataFrame:
+    try:
+        return materialize(_SUMMARIES[table](tx, run_date))
+    except (MissingTable, PySparkException, Py4JJavaError):
+        log.exception("the summary of %s leaves out %s, which cannot be read", run_date, table)
+        return one_row(tx.spark, section="unavailable", metric=table, row_count=0, amount=money(None))
+
+
 def _metrics(rows: DataFrame, section: str, **metrics: tuple[Column, ColumnOrName]) -> DataFrame:
     """A row for each metric: how many rows meet its condition, and the sum of their amounts."""
-    figures = (
-        F.struct(F.lit(name).alias("metric"), F.count_if(where).alias("row_count"), money_sum(amount, where).alias("amount"))
-        for name, (where, amount) in metrics.items()
-    )
-    return rows.agg(F.array(*figures).alias("figures")).select(F.lit(section).alias("section"), F.inline("figures"))
+
+    def figures(name: str, where: Column, amount: ColumnOrName) -> Column:
+        count, total = F.count_if(where).alias("row_count"), money_sum(amount, where).alias("amount")
+        return F.struct(F.lit(name).alias("metric"), count, total)
+
+    totals = rows.agg(F.array(*(figures(name, *metric) for name, metric in metrics.items())).alias("figures"))
+    return totals.select(F.lit(section).alias("section"), F.inline("figures"))
 
 
 def _invoice_summary(tables: Tables, run_date: date) -> DataFrame:

@@ -46,7 +46,8 @@ NIGHTLY_FIGURES = f"""
 
 END_OF_DAY_RUN = f"""
     WITH done AS (FROM audit_log WHERE action = 'EOD_COMPLETE' AND new_values = 'RunDate=2025-09-30')
-    SELECT DATE '2025-09-30' AS run_date, 'completed' AS outcome, * FROM ({NIGHTLY_FIGURES}) WHERE NOT EXISTS (FROM done)
+    SELECT DATE '2025-09-30' AS run_date, 'completed' AS outcome, *
+    FROM ({NIGHTLY_FIGURES}) WHERE NOT EXISTS (FROM done)
     UNION ALL
     SELECT DATE '2025-09-30', 'already_done', 0, 0, 0, 0, 0 WHERE EXISTS (FROM done)
 """

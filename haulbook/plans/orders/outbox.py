@@ -1,10 +1,10 @@
-"""Telling billing and dispatch about order status changes."""
+"""Telling billing and dispatch about new orders and their status changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.clock import iso_text
-from haulbook.operators.joins import having, lookup
+from haulbook.operators.joins import lookup
 from haulbook.operators.ordered import OrderedGroups, row_count
 from haulbook.plans.requests import ARRIVAL
 from haulbook.sources.warehouse import Transaction
@@ -17,18 +17,27 @@ def publish_events(tx: Transaction, changes: DataFrame) -> None:
     fields = changes.select(*ARRIVAL, "order_id", "customer_id", "status_before", "status_after")
     numbered = OrderedGroups.of(fields, ["order_id"], ARRIVAL).scan(order_seq=row_count()).rows
     if ORDER_OUTBOX in tx:
-        sent = having(tx[ORDER_OUTBOX], changes, "order_id").groupBy("order_id").agg(F.max("order_seq").alias("sent"))
+        earlier = tx.near(changes, "order_id")[ORDER_OUTBOX]
+        sent = earlier.groupBy("order_id").agg(F.max("order_seq").alias("sent"))
         numbered = lookup(numbered, sent, "order_id").withColumn("order_seq", F.col("order_seq") + F.zeroifnull("sent"))
-
     event_type = F.when(F.col("status_after") == "Cancelled", "OrderCancelled").otherwise("OrderStatusChanged")
-    payload = F.struct(
+    _publish(tx, numbered, event_type)
+
+
+def publish_creations(tx: Transaction, created: DataFrame) -> None:
+    """Add the first event of each new order, which has no previous status."""
+    opening = {"status_before": F.lit(None).cast("string"), "status_after": F.lit("Pending")}
+    _publish(tx, created.withColumns(opening).withColumn("order_seq", F.lit(1).cast("bigint")), F.lit("OrderCreated"))
+
+
+def _publish(tx: Transaction, changes: DataFrame, event_type: Column) -> None:
+    fields = F.struct(
         F.col("order_id").alias("orderId"),
         F.col("customer_id").alias("customerId"),
         F.col("status_before").alias("previousStatus"),
         F.col("status_after").alias("newStatus"),
         iso_text("requested_at").alias("timestamp"),
     )
-    events = numbered.select(
-        "request_id", "order_id", "order_seq", event_type.alias("event_type"), F.to_json(payload).alias("payload")
-    )
+    payload = F.to_json(fields, {"ignoreNullFields": "false"}).alias("payload")
+    events = changes.select("request_id", "order_id", "order_seq", event_type.alias("event_type"), payload)
     tx.append(ORDER_OUTBOX, events)

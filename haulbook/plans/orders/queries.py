@@ -12,15 +12,11 @@ from haulbook.plans.billing.invoicing import invoice_deliveries
 from haulbook.plans.dispatch.following import move_shipments
 from haulbook.plans.orders import intake, views
 from haulbook.plans.orders.outbox import ORDER_OUTBOX, publish_events
-from haulbook.plans.orders.status_changes import adopt_order_version
 from haulbook.plans.orders.transitions import cancel_orders, change_order_statuses
-from haulbook.plans.pricing.jobs import price_orders
 from haulbook.presets import SNAPSHOT_TIME
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.warehouse import Warehouse
 
-AFTER_LAST_REQUEST = datetime(2025, 10, 3)
-
 
 def order_intake(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each request for a new order, with its credit estimate and its price."""
@@ -29,6 +25,13 @@ def order_intake(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.select("request_id", "customer_id", "outcome", "estimate", "order_id", "total_cost")
 
 
+def order_creation_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The events published for the orders that pass the credit check."""
+    store = Warehouse.scratch(spark, folder)
+    intake.create_orders(store, store["write_requests"])
+    return store[ORDER_OUTBOX]
+
+
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each requested status change is allowed, with the order's status around it."""
     store = Warehouse.scratch(spark, folder)
@@ -108,15 +111,6 @@ def delivery_to_balance_chain(spark: SparkSession, folder: str) -> DataFrame:
     return with_balance.select(*per_customer.columns, money(F.zeroifnull("open_balance")).alias("open_balance"))
 
 
-def order_change_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit rows for what the status requests and a pricing run change between two order versions."""
-    working = Warehouse.scratch(spark, folder)
-    change_order_statuses(working, working["write_requests"], effects=[])
-    price_orders(working, as_of=SNAPSHOT_TIME)
-    entries = adopt_order_version(Warehouse.scratch(spark, folder), working["freight_orders"], as_of=AFTER_LAST_REQUEST)
-    return entries.select("record_id", "table_name", "action", "old_values", "new_values", "changed_by", "changed_date")
-
-
 def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
     """All customers' orders of the last year, cancelled ones aside."""
     return views.order_history(Snapshot(spark, folder), as_of=SNAPSHOT_TIME)

@@ -1,7 +1,7 @@
 """The results of the order queries in plain DuckDB SQL, which the tests compare them with."""
 
 from haulbook.plans.billing.sql import INVOICE_AMOUNTS, OPEN_BALANCES
-from haulbook.plans.pricing.sql import ORDER_PRICING, PRICED
+from haulbook.plans.pricing.sql import PRICED
 from haulbook.plans.sql import CALLS
 
 ORDER_INTAKE = f"""
@@ -112,6 +112,14 @@ ORDER_CANCELLATION = f"""
     GROUP BY ALL
 """
 
+ORDER_CREATION_OUTBOX = f"""
+    SELECT request_id, o.order_id, 1::BIGINT AS order_seq, 'OrderCreated' AS event_type,
+           printf('{{"orderId":%d,"customerId":%d,"previousStatus":null,"newStatus":"Pending","timestamp":"%s"}}',
+                  o.order_id, o.customer_id, strftime(requested_at, '%Y-%m-%dT%H:%M:%SZ')) AS payload
+    FROM ({ORDER_INTAKE}) o JOIN ({CALLS}) USING (request_id)
+    WHERE outcome = 'created'
+"""
+
 ORDER_EVENT_OUTBOX = f"""
     SELECT request_id, order_id, order_seq,
            CASE new_status WHEN 'Cancelled' THEN 'OrderCancelled' ELSE 'OrderStatusChanged' END AS event_type,
@@ -136,22 +144,6 @@ DELIVERY_TO_BALANCE_CHAIN = f"""
     FROM delivered LEFT JOIN ({OPEN_BALANCES}) b USING (customer_id)
 """
 
-ORDER_CHANGE_AUDIT = f"""
-    WITH versions AS (
-        SELECT order_id, o.status AS old_status, o.total_cost AS old_cost, m.status AS new_status,
-               coalesce(p.total_cost, o.total_cost) AS new_cost
-        FROM freight_orders o
-        JOIN ({ORDER_TRANSITION_MERGE}) m USING (order_id)
-        LEFT JOIN ({ORDER_PRICING}) p USING (order_id)
-    )
-    SELECT order_id AS record_id, 'Orders' AS table_name, 'UPDATE' AS action,
-           'Status=' || old_status || ';TotalCost=' || coalesce(round(old_cost, 2)::VARCHAR, 'NULL') AS old_values,
-           'Status=' || new_status || ';TotalCost=' || coalesce(round(new_cost, 2)::VARCHAR, 'NULL') AS new_values,
-           'system' AS changed_by, TIMESTAMP '2025-10-03' AS changed_date
-    FROM versions
-    WHERE old_status <> new_status OR coalesce(old_cost, 0) <> coalesce(new_cost, 0)
-"""
-
 CUSTOMER_ORDER_HISTORY = """
     WITH newest AS (
         SELECT order_id, first_name || ' ' || last_name AS driver_name, s.status AS shipment_status

@@ -64,7 +64,8 @@ def pending_queue(tables: Tables, *, as_of: datetime, overdue_after_hours: int =
         "hours_pending",
         flag(F.col("hours_pending") > overdue_after_hours).alias("is_overdue"),
     )
-    return with_position(queue, [urgency(), "order_date", "order_id"]).select("order_id", "position", *queue.columns[1:])
+    ranked = with_position(queue, [urgency(), "order_date", "order_id"])
+    return ranked.select("order_id", "position", *queue.columns[1:])
 
 
 def order_history(
@@ -119,7 +120,9 @@ def order_pages(
 
     totals = orders.groupBy("customer_id").agg(F.count("*").alias("total_rows"))
     by_order = tables["invoices"].groupBy("order_id")
-    invoices = by_order.agg(F.max("invoice_id").alias("invoice_id"), F.max_by("status", "invoice_id").alias("invoice_status"))
+    invoices = by_order.agg(
+        F.max("invoice_id").alias("invoice_id"), F.max_by("status", "invoice_id").alias("invoice_status")
+    )
     described = lookup(where_given(paged, page_num=page), totals, "customer_id").join(invoices, "order_id", "left")
     return described.select(
         "order_id", "customer_id", "row_num", "page_num", "total_rows", *shown, "invoice_id", "invoice_status"

@@ -18,7 +18,9 @@ from haulbook.plans.reports.shipments import is_delivered
 from haulbook.sources.snapshot import Tables
 
 
-def invoice_parts(tables: Tables, *, invoice_id: int | None = None, order_id: int | None = None) -> dict[str, DataFrame]:
+def invoice_parts(
+    tables: Tables, *, invoice_id: int | None = None, order_id: int | None = None
+) -> dict[str, DataFrame]:
     """Invoices in detail as two flat tables: `header` and `payments`."""
     invoices = where_given(tables["invoices"], invoice_id=invoice_id, order_id=order_id)
     address = ["company_name", "contact_name", "address", "city", "state", "zip_code"]
@@ -133,9 +135,8 @@ def payment_mismatches(tables: Tables) -> DataFrame:
 def order_to_cash(tables: Tables) -> DataFrame:
     """Each order's way from booking through delivery and invoice to the payment that settled it."""
     by_order = tables["shipments"].groupBy("order_id")
-    attempts = by_order.agg(
-        F.count("*").alias("attempts"), F.min(F.when(is_delivered(), F.col("actual_delivery_time"))).alias("delivered_at")
-    )
+    first_delivery = F.min(F.when(is_delivered(), F.col("actual_delivery_time")))
+    attempts = by_order.agg(F.count("*").alias("attempts"), first_delivery.alias("delivered_at"))
     invoices = tables["invoices"].where(F.col("status") != "Void")
     billing = invoices.groupBy("order_id").agg(
         F.min("invoice_date").alias("invoiced_at"), money_sum("total_amount").alias("billed")

@@ -93,8 +93,8 @@ def best_customers(
     )
     profile = ["company_name", "customer_type", "sales_rep_name"]
     customers = where_given(tables["freight_customers"], customer_type=customer_type, is_active=True)
-    candidates = activity.join(customers.select("customer_id", *profile, "credit_limit", "current_balance"), "customer_id")
-    best = top(candidates, [F.desc("total_revenue"), "customer_id"], count)
+    accounts = customers.select("customer_id", *profile, "credit_limit", "current_balance")
+    best = top(activity.join(accounts, "customer_id"), [F.desc("total_revenue"), "customer_id"], count)
     balances = open_balances(having(tables["invoices"], best, "customer_id"))
     return best.join(balances, "customer_id", "left").select(
         "customer_id",

@@ -218,6 +218,7 @@ def dashboard(tables: Tables, *, as_of: datetime) -> DataFrame:
 
 def _with_contacts(tables: Tables) -> DataFrame:
     """Shipments whose order, customer and driver are known, with whom to call."""
-    customers = tables["freight_customers"].select("customer_id", "company_name", F.col("phone").alias("customer_phone"))
+    phone = F.col("phone").alias("customer_phone")
+    customers = tables["freight_customers"].select("customer_id", "company_name", phone)
     drivers = named_drivers(tables, "cell_phone", "home_base")
     return shipments_with_orders(tables).join(customers, "customer_id").join(drivers, "driver_id")

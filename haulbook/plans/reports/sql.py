@@ -134,7 +134,8 @@ DRIVER_SCHEDULE = """
 DRIVER_PERFORMANCE = f"""
     SELECT d.driver_id, first_name || ' ' || last_name AS driver_name, home_base, d.status,
            count(shipment_id) AS total_assigned, count(*) FILTER (s.status = 'Delivered') AS delivered,
-           count(*) FILTER (s.status = 'Failed') AS failed, 100 * delivered / nullif(total_assigned, 0) AS delivery_rate,
+           count(*) FILTER (s.status = 'Failed') AS failed,
+           100 * delivered / nullif(total_assigned, 0) AS delivery_rate,
            trunc(avg(delivery_minutes))::BIGINT AS avg_delivery_minutes,
            coalesce(sum(miles_logged), 0)::BIGINT AS total_miles,
            100 * count(*) FILTER (punctual) / nullif(delivered, 0) AS on_time_rate
@@ -173,7 +174,8 @@ DRIVER_HOURS_COMPLIANCE = """
         SELECT driver_id, floor(epoch(start_time))::BIGINT AS began, floor(epoch(end_time))::BIGINT AS ended
         FROM shipments WHERE ended > began
     ), legs AS (
-        SELECT driver_id, nth_day, greatest(began, nth_day * 86400) AS began, least(ended, nth_day * 86400 + 86400) AS ended
+        SELECT driver_id, nth_day, greatest(began, nth_day * 86400) AS began,
+               least(ended, nth_day * 86400 + 86400) AS ended
         FROM (SELECT *, unnest(generate_series(began // 86400, (ended - 1) // 86400)) AS nth_day FROM trips)
     ), swept AS (
         SELECT *, sum(step) OVER along AS on_the_road, lead(moment) OVER along - moment AS until_next

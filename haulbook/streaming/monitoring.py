@@ -56,7 +56,9 @@ def measure_freshness(tx: Transaction, messages: DataFrame) -> None:
         F.col("event_time").alias("newest_event_time"),
         whole_quotient(micros_between("event_time", "published_at"), 1000).alias("max_lag_ms"),
     )
-    measured = accumulate(tx, FRESHNESS, deltas, "window_start", events=F.sum, newest_event_time=F.max, max_lag_ms=F.max)
+    measured = accumulate(
+        tx, FRESHNESS, deltas, "window_start", events=F.sum, newest_event_time=F.max, max_lag_ms=F.max
+    )
     tx.upsert(FRESHNESS_ALERTS, measured.rows().where(is_lagging()).select("window_start", "max_lag_ms"))
 
 

@@ -88,7 +88,9 @@ def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return store[traffic.HOURLY_TRAFFIC]
 
 
-def _after(consumer: Consumer, spark: SparkSession, folder: str, feed: str = "bus_events", **options: object) -> Warehouse:
+def _after(
+    consumer: Consumer, spark: SparkSession, folder: str, feed: str = "bus_events", **options: object
+) -> Warehouse:
     store = Warehouse.scratch(spark, folder)
     catch_up(store, consumer, Snapshot(spark, folder).stream(feed), **options)
     return store

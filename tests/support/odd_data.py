@@ -54,7 +54,8 @@ BOUNDARIES = [
     datetime(2024, 11, 3, 1, 30),
 ]
 NUDGE_SECONDS = [0, 0, 0, 1e-6, -1e-6, 1, 2, -2, 2.000001, 60, 60.0005, -3600]
-TEXTS = ["", " ", "NULL", "%N", "a|b", 'say "hi", then go', "c:\\temp\\", "two\r\nlines", "Zürich Mill", " MILL ", "東京", "%7C"]
+TEXTS = ["", " ", "NULL", "%N", "a|b", 'say "hi", then go', "c:\\temp\\", "two\r\nlines"]
+TEXTS += ["Zürich Mill", " MILL ", "東京", "%7C"]
 CHOICES = {
     "customer_type": ["R", "R", "P", "C", "G", "r", ""],
     "priority": [*codes.PRIORITIES, "u"],
@@ -145,7 +146,9 @@ class _RowMaker:
 
     def _log_text(self) -> str:
         sound = f"Status={self.pick(codes.CASCADING)};TotalCost=1.00"
-        return self.pick([sound] * 12 + ["Status=;x", "Status=Deliv", " " + sound, "Cap=10", "Cap=", "Cap=a=b;c", "=", "x"])
+        return self.pick(
+            [sound] * 12 + ["Status=;x", "Status=Deliv", " " + sound, "Cap=10", "Cap=", "Cap=a=b;c", "=", "x"]
+        )
 
     def _payload(self) -> str:
         time = self._time(BOUNDARIES[-3:]).isoformat()

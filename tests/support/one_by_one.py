@@ -132,8 +132,12 @@ class OneByOne:
         sent = Record(call.customer_args or {})
         if not given(sent.company_name, "").strip(" "):
             return "name_required"
-        sent.update(credit_limit=given(sent.credit_limit, 5000), current_balance=0, is_active=True, created_date=self.now)
-        self.insert("freight_customers", sent | ({} if sent.customer_type in codes.CUSTOMER_TYPES else {"customer_type": "R"}))
+        sent.update(
+            credit_limit=given(sent.credit_limit, 5000), current_balance=0, is_active=True, created_date=self.now
+        )
+        self.insert(
+            "freight_customers", sent | ({} if sent.customer_type in codes.CUSTOMER_TYPES else {"customer_type": "R"})
+        )
         return "created"
 
     def update_customer(self, call: Record) -> str:
@@ -158,10 +162,14 @@ class OneByOne:
         estimate = Decimal(given(sent.total_weight, 0)) / 2 + Decimal(given(sent.estimated_miles, 50)) * 3 / 4
         if customer.current_balance + estimate > customer.credit_limit and customer.customer_type not in ("C", "G"):
             return "credit_exceeded"
-        sent.update(customer_id=call.customer_id, order_date=self.now, status="Pending", is_billed=False, discount_pct=0)
+        sent.update(
+            customer_id=call.customer_id, order_date=self.now, status="Pending", is_billed=False, discount_pct=0
+        )
         sent.update(priority=given(sent.priority, "N"), is_hazmat=bool(sent.is_hazmat))
         sent["total_cost"], from_rule = self.quote(sent, 0)
-        order = self.insert("freight_orders", sent | {"special_instructions": call.notes, "created_by": call.requested_by})
+        order = self.insert(
+            "freight_orders", sent | {"special_instructions": call.notes, "created_by": call.requested_by}
+        )
         if not from_rule:
             self.note("Orders", order.order_id, "WARN")
         return "created"
@@ -260,7 +268,9 @@ class OneByOne:
         if None in (sent.first_name, sent.last_name):
             return "name_required"
         in_use = {licence(row) for row in self.all("drivers")} - {None}
-        sent.update(status="Available", hired_date=self.now, hourly_rate=given(sent.hourly_rate, 17), total_miles_driven=0)
+        sent.update(
+            status="Available", hired_date=self.now, hourly_rate=given(sent.hourly_rate, 17), total_miles_driven=0
+        )
         driver = self.insert("drivers", sent)
         if licence(driver) in in_use:
             self.note("Drivers", driver.driver_id, "WARN")
@@ -308,7 +318,9 @@ class OneByOne:
             return "order_not_found"
         self.change_order(order, discount_pct=percent, total_cost=self.quote(order, percent)[0])
         self.note("Orders", order.order_id, "DISCOUNT")
-        unpaid = [row for row in self.all("invoices", order_id=order.order_id) if row.status not in codes.CLOSED_INVOICE]
+        unpaid = [
+            row for row in self.all("invoices", order_id=order.order_id) if row.status not in codes.CLOSED_INVOICE
+        ]
         if invoice := max(unpaid, key=lambda row: row.invoice_id, default=None):
             invoice.update(self.amounts(order.total_cost, percent))
             self.refresh_balance(invoice)

@@ -58,7 +58,8 @@ def test_payments_move_invoice_and_balance(office):
 
 def test_a_resubmitted_payment_file_is_held_back(office):
     store = office(
-        invoices=[{}], write_requests=calls("process_payment", payment(1, 5, "A"), payment(1, 6, "A"), payment(1, 7, "a"))
+        invoices=[{}],
+        write_requests=calls("process_payment", payment(1, 5, "A"), payment(1, 6, "A"), payment(1, 7, "a")),
     )
     screen_payments(store, store["write_requests"])
     assert values(store[HELD_PAYMENTS], "request_id", "first_request_id") == [(2, 1)]
@@ -91,7 +92,9 @@ def test_the_last_discount_corrects_the_newest_open_invoice(office):
 
 
 def test_a_balance_refresh_can_be_limited_to_changed_invoices(office):
-    store = office(freight_customers=[{"current_balance": 1}] * 2, invoices=[{}, {"paid_amount": 130}, {"customer_id": 2}])
+    store = office(
+        freight_customers=[{"current_balance": 1}] * 2, invoices=[{}, {"paid_amount": 130}, {"customer_id": 2}]
+    )
     refresh_balances(store, store["invoices"].where("invoice_id = 2"))
     assert values(store["freight_customers"], "current_balance") == [70, 1]
 

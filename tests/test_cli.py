@@ -41,7 +41,9 @@ def test_commands_build_on_each_other(spark, tmp_path, haulbook, capsys):
 
 
 def test_a_report_is_written_where_asked(spark, tmp_path, haulbook):
-    haulbook(f"report revenue-by-period --end 2025-09-30T23:30 --grains Week Month --format csv --output {tmp_path}/out")
+    haulbook(
+        f"report revenue-by-period --end 2025-09-30T23:30 --grains Week Month --format csv --output {tmp_path}/out"
+    )
     report = spark.read.csv(str(tmp_path / "out"), header=True)
     assert values(report, "grain", "period") == [("Month", "8"), ("Week", "34")]
 

@@ -20,7 +20,10 @@ def test_new_accounts_get_defaults(office):
     store = office(freight_customers=[{"customer_id": 7}], write_requests=APPLICATIONS)
     apply_twice(create_customers, store)
     fields = ["customer_id", "city", "customer_type", "credit_limit", "current_balance", "is_active"]
-    assert values(store["freight_customers"], *fields)[1:] == [(8, "Ely", "R", 5000, 0, True), (9, None, "R", 0, 0, True)]
+    assert values(store["freight_customers"], *fields)[1:] == [
+        (8, "Ely", "R", 5000, 0, True),
+        (9, None, "R", 0, 0, True),
+    ]
 
 
 def test_strict_intake_refuses_unknown_types(office):

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from haulbook.sources.events import from_kafka, parse_events
-from tests.support.results import values
+from tests.support.results import assert_same_rows, values
 
 SOUND = '{"newStatus":"Delivered","timestamp":"2025-03-09T02:30:00.25Z"}'
 
@@ -28,7 +28,12 @@ def test_layout_and_extra_or_repeated_fields_do_not_matter(office):
 
 def test_a_timestamp_must_be_a_real_utc_time(office):
     times = ["2025-02-29T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01T00:00:60Z", "2025-01-01 00:00:00Z"]
-    times += ["2025-01-01T00:00:00", "2025-01-01T00:00:00+01:00", "2025-01-01T00:00:00.1234567Z", r"2025-01-01T00:00:00Z\n"]
+    times += [
+        "2025-01-01T00:00:00",
+        "2025-01-01T00:00:00+01:00",
+        "2025-01-01T00:00:00.1234567Z",
+        r"2025-01-01T00:00:00Z\n",
+    ]
     payloads = [f'{{"newStatus":"Lost","timestamp":"{time}"}}' for time in times]
     assert values(parse(office, payloads), "reason") == ["bad_timestamp"] * len(payloads)
 
@@ -36,7 +41,21 @@ def test_a_timestamp_must_be_a_real_utc_time(office):
 def test_the_first_reason_that_applies_is_given(office):
     assert values(parse(office, ["x", "{}"], event_type=None, order_id=None), "reason") == ["bad_json", "unknown_type"]
     assert values(parse(office, ["{}"], event_type="ShipmentFailed", shipment_id=None), "reason") == ["missing_id"]
-    assert values(parse(office, [SOUND, SOUND.replace("Del", "del")], shipment_id=None), "reason") == [None, "bad_status"]
+    order_events = parse(office, [SOUND, SOUND.replace("Del", "del")], shipment_id=None)
+    assert values(order_events, "reason") == [None, "bad_status"]
+
+
+def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(office):
+    payloads = [
+        f'{{"previousStatus":{previous},"newStatus":"{status}","timestamp":"{time}"}}{tail}'
+        for previous in ["null", '""', '"Pending"', '"newStatus"']
+        for status in ["Delivered", "", "timestamp", r"Deliver\u0065d"]
+        for time in ["2025-03-09T02:30:00Z", "2025-03-09T02:30:00.5+00:00", "2025-02-30T00:00:00Z", ""]
+        for tail in ["", "}"]
+    ]
+    plain, spaced = (parse(office, [indent + payload for payload in payloads]).drop("payload") for indent in ("", " "))
+    assert set(values(plain, "reason")) == {None, "bad_json", "bad_timestamp", "bad_status"}
+    assert_same_rows(plain.collect(), spaced.collect())
 
 
 def test_a_mistyped_field_is_null_and_spoils_no_other(office):

@@ -37,7 +37,13 @@ def test_a_time_that_the_session_zone_skips_is_kept(evaluate):
 
 @pytest.mark.parametrize(
     "day, week",
-    [(date(2022, 1, 1), 1), (date(2022, 1, 2), 2), (date(2023, 1, 7), 1), (date(2023, 1, 8), 2), (date(2000, 12, 31), 54)],
+    [
+        (date(2022, 1, 1), 1),
+        (date(2022, 1, 2), 2),
+        (date(2023, 1, 7), 1),
+        (date(2023, 1, 8), 2),
+        (date(2000, 12, 31), 54),
+    ],
 )
 def test_weeks_start_on_sunday(evaluate, day, week):
     assert evaluate(clock.sunday_week(F.lit(day))) == week

@@ -25,7 +25,9 @@ def target(spark, tmp_path):
 
 
 def test_a_second_load_replaces_the_first(spark, tmp_path, target):
-    tables = {"freight_customers": [{"customer_type": "X"}], "freight_orders": [{}, {"customer_id": 2}, {"priority": ""}]}
+    tables = {
+        "freight_customers": [{"customer_type": "X"}], "freight_orders": [{}, {"customer_id": 2}, {"priority": ""}]
+    }
     source = Snapshot(spark, write_snapshot(tmp_path / "source", tables))
     loading.load_snapshot(source, target)
     loading.load_snapshot(source, target)
@@ -139,3 +141,9 @@ def test_matching_daily_counts_pass(office):
     shipments = [{"assigned_date": NOW, "status": "Failed"}]
     assert cutover.compare_daily_reports(office(shipments=shipments, bus_events=events)).passed
     assert not cutover.compare_daily_reports(office(shipments=shipments, bus_events=events[:1])).passed
+
+
+def test_the_rate_card_is_migrated_once(office, target):
+    source = office(pricing_rules=[{}, {"is_active": False}])
+    operations.copy_rates(source, target)
+    assert values(operations.copy_rates(source, target), "added", "in_target") == [(0, 2)]

@@ -18,7 +18,8 @@ from haulbook.operators.ordered import GROUP, SLICE, OrderedGroups, following, l
 from haulbook.operators.scratch import materialize, scratch_scope, shared_folder
 from haulbook.operators.spans import highest_covering
 from haulbook.operators.state_machine import StatusRules
-from tests.support.results import assert_same_rows, settings, as_if_huge, values
+from haulbook.operators.threads import side_by_side
+from tests.support.results import as_if_huge, assert_same_rows, settings, values
 
 RESOURCES = ["a", "b", "c"]
 
@@ -108,7 +109,11 @@ def random_claims():
 
 def chained_claims():
     """Two long chains, in which each claim conflicts with the one before and the one after it."""
-    return [(2 * n + side, n // 2 + 100 * side, (n + 1) // 2 + 100 * side, 2 * n + side) for n in range(30) for side in (0, 1)]
+    return [
+        (2 * n + side, n // 2 + 100 * side, (n + 1) // 2 + 100 * side, 2 * n + side)
+        for n in range(30)
+        for side in (0, 1)
+    ]
 
 
 @pytest.mark.parametrize("claims, limit", [(random_claims(), 10), (chained_claims(), 16), (chained_claims(), 1000)])
@@ -173,9 +178,10 @@ def test_thinning_out_keeps_every_wanted_id(spark, wanted, kept):
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
-        file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
-        assert file.is_relative_to(urlparse(shared_folder(spark)).path)
-    assert not file.exists()
+        made = [materialize(spark.range(3)), *side_by_side(spark, [lambda: materialize(spark.range(3))])]
+        files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in made]
+        assert all(file.is_relative_to(urlparse(shared_folder(spark)).path) for file in files)
+    assert not any(file.exists() for file in files)
     assert kept.count() == 3
 
 

@@ -31,8 +31,12 @@ def test_the_credit_check_allows_reaching_the_limit(office):
     balances = [("12.50", "R"), ("12.51", "R"), ("12.51", "C")]
     store = office(
         pricing_rules=[{}],
-        freight_customers=[{"credit_limit": 100, "current_balance": owed, "customer_type": kind} for owed, kind in balances],
-        write_requests=calls("create_order", *({"customer_id": n, "order_args": {"total_weight": 100}} for n in (1, 2, 3))),
+        freight_customers=[
+            {"credit_limit": 100, "current_balance": owed, "customer_type": kind} for owed, kind in balances
+        ],
+        write_requests=calls(
+            "create_order", *({"customer_id": n, "order_args": {"total_weight": 100}} for n in (1, 2, 3))
+        ),
     )
 
     apply_twice(create_orders, store)
@@ -45,6 +49,18 @@ def test_the_credit_check_allows_reaching_the_limit(office):
     assert values(store["audit_log"], "action", "record_id") == [("WARN", 2)]
 
 
+def test_the_events_of_an_order_are_numbered_from_its_creation(office):
+    requests = calls("create_order", {"customer_id": 1}) + calls("cancel_order", {"order_id": 1})
+    store = office(freight_customers=[{}], write_requests=requests)
+
+    create_orders(store, store["write_requests"])
+    cancel_orders(store, store["write_requests"])
+
+    assert values(store["order_outbox"], "order_seq", "event_type") == [(1, "OrderCreated"), (2, "OrderCancelled")]
+    payloads = map(json.loads, values(store["order_outbox"], "payload"))
+    assert [payload["previousStatus"] for payload in payloads] == [None, "Pending"]
+
+
 def test_a_delivery_reaches_shipment_fleet_invoice_balance_and_outbox(office):
     store = office(**UNDER_WAY)
 

@@ -48,7 +48,8 @@ def test_known_prices(office):
     )
     assert values(price_orders(store, as_of=NOW), "price") == [Decimal(case[-1]) for case in KNOWN_PRICES]
     for row in explain_prices(store, as_of=NOW).collect():
-        assert row.base_cost + row.fuel_surcharge + row.hazmat_fee + row.priority_charge - row.discount_amount == row.price
+        charges = row.base_cost + row.fuel_surcharge + row.hazmat_fee + row.priority_charge
+        assert charges - row.discount_amount == row.price
 
 
 def test_the_latest_rule_in_force_wins(office):

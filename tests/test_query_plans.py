@@ -46,7 +46,8 @@ def test_a_payload_is_parsed_once(large_snapshot):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.available_drivers, queries.driver_schedule, queries.driver_scorecard, queries.operations_dashboard]
+    "query",
+    [queries.available_drivers, queries.driver_schedule, queries.driver_scorecard, queries.operations_dashboard],
 )
 def test_grids_and_global_figures_need_no_cross_join(spark, large_snapshot, query):
     plan = plan_of(query(spark, large_snapshot.folder))

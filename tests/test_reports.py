@@ -23,7 +23,9 @@ def test_star_ratings_at_their_bounds(spark):
 def test_driving_time_counts_overlaps_once_and_splits_at_midnight(office):
     day = datetime(2025, 3, 9)
     hours = [(1, 9), (2, 3), (8, 11), (22, 48), (5, 4)]
-    trips = [{"start_time": day + timedelta(hours=start), "end_time": day + timedelta(hours=end)} for start, end in hours]
+    trips = [
+        {"start_time": day + timedelta(hours=start), "end_time": day + timedelta(hours=end)} for start, end in hours
+    ]
     days = drivers.driving_hours(office(shipments=trips), max_hours=12).drop("driver_id")
     assert values(days, "trips", "driving_seconds", "over_limit") == [(4, 12 * 3600, False), (1, 24 * 3600, True)]
 
@@ -110,7 +112,12 @@ def test_lane_quantiles_are_close_in_rank(spark, tmp_path):
     number = random.Random(8).randrange
     lanes = {1: sorted(number(100_000) for _ in range(30_000)), 2: [0, 9]}
     trips = [
-        {"order_id": order, "status": "Delivered", "actual_pickup_time": ago(minutes=minutes), "actual_delivery_time": NOW}
+        {
+            "order_id": order,
+            "status": "Delivered",
+            "actual_pickup_time": ago(minutes=minutes),
+            "actual_delivery_time": NOW,
+        }
         for order, durations in lanes.items()
         for minutes in [*durations, -1]
     ]

@@ -111,7 +111,10 @@ def test_a_running_stream_picks_up_new_files(office):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert values(store["drivers"], "last_known_lat", "last_location_update") == [(0, NEXT_MORNING), (None, ago(days=-9))]
+    assert values(store["drivers"], "last_known_lat", "last_location_update") == [
+        (0, NEXT_MORNING),
+        (None, ago(days=-9)),
+    ]
 
 
 def test_traffic_ignores_redeliveries_even_after_their_state_is_gone(office):

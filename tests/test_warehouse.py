@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from haulbook import Warehouse
-from tests.support.results import values
+from haulbook.limits import MAX_SMALL_FOLDERS
+from haulbook.sources.stored import MissingTable
+from tests.support.results import as_if_huge, settings, values
 
 
 def drivers(spark, *ids):
@@ -18,7 +20,9 @@ def test_later_changes_win_and_are_read_within_the_transaction(spark, office):
     store = office(drivers=[{}, {}, {}, {}])
     with store.transaction() as tx:
         tx.update("drivers", drivers(spark, 1, 2, 99), status=F.lit("LOA"))
-        tx.update("drivers", drivers(spark, 2).withColumn("suffix", F.lit("!")), status=F.concat("status", "new.suffix"))
+        tx.update(
+            "drivers", drivers(spark, 2).withColumn("suffix", F.lit("!")), status=F.concat("status", "new.suffix")
+        )
         tx.delete("drivers", drivers(spark, 3, 4))
         tx.append("drivers", drivers(spark, 4).withColumn("status", F.lit("Back")))
         assert values(store["drivers"], "status") == ["Available"] * 4
@@ -77,3 +81,37 @@ def test_compaction_keeps_the_rows_and_never_frees_an_id(spark, office):
         assert tx.highest_id("drivers") == 3
         tx.append("drivers", drivers(spark, 9))
         assert tx.highest_id("drivers") == 9
+
+
+def test_a_missing_table_or_snapshot_is_named(spark, office, tmp_path):
+    with pytest.raises(MissingTable, match="no table orders; it has: .*freight_orders"):
+        office()["orders"]
+    with pytest.raises(MissingTable, match="mistyped"):
+        Warehouse(spark, tmp_path, tmp_path / "mistyped")
+
+
+def test_small_folders_are_merged_as_they_pile_up(spark, office):
+    store = office(drivers=[{}] * 3)
+    with settings(spark, {MAX_SMALL_FOLDERS.key: 2}):
+        for step in range(4, 8):
+            with store.transaction() as tx:
+                assert tx.highest_id("drivers") == step - 1
+                tx.append("steps", spark.range(step, step + 1, numPartitions=1))
+                tx.update("drivers", drivers(spark, 1), status=F.lit(f"step {step}"))
+                tx.append("drivers", drivers(spark, step))
+                tx.delete("drivers", drivers(spark, 2, step))
+
+    assert values(store["steps"], "id") == [4, 5, 6, 7]
+    assert values(store["drivers"], "driver_id", "status") == [(1, "step 7"), (3, "Available")]
+    for name in ("steps", "drivers"):
+        assert len({Path(file).parent for file in store[name].inputFiles()}) <= 3
+
+
+def test_a_large_table_is_thinned_out_for_a_batch_by_its_current_values(spark, office):
+    store = office(shipments=[{"driver_id": driver} for driver in (1, 2, 2, 2, 3, 9)], vehicles=[{}])
+    with as_if_huge(spark), store.transaction() as tx:
+        tx.update("shipments", spark.createDataFrame([(1, 2), (2, 5)], "shipment_id long, driver_id long"))
+        tx.delete("shipments", spark.createDataFrame([(3,)], "shipment_id long"))
+        near = tx.near(drivers(spark, 2, 9), "driver_id")
+        assert values(near["shipments"], "shipment_id") == [1, 4, 6]
+        assert near["vehicles"].count() == 1
