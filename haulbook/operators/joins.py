@@ -34,10 +34,9 @@ def lacking(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow rows for broadcast once a count proves them few; otherwise leave them to shuffle."""
-    few = rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(rows) if few else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a count proves narrow rows few enough to send to every executor."""
+    return rows.offset(MAX_BROADCAST_ROWS).isEmpty()
 
 
 def id_sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.clock import at
 from haulbook.functions.columns import where_given
 from haulbook.functions.money import fraction, money, to_cents
-from haulbook.operators.joins import broadcast_if_small
+from haulbook.operators.joins import fits_broadcast, lookup
 from haulbook.plans import audit
 from haulbook.plans.settings import FUEL_SURCHARGE
 from haulbook.sources.schemas import WEIGHT
@@ -23,6 +23,9 @@ HAZMAT_FEE = Decimal("75.00")
 HIGH_PRIORITY_FACTOR = Decimal("1.10")
 URGENT_PRIORITY_FACTOR = Decimal("1.25")
 
+# Of several rules that apply, the highest by these columns wins.
+RULE_PRECEDENCE = ["effective_date", "rule_id"]
+
 PRICE_INPUTS = ["customer_type", "total_weight", "estimated_miles", "priority", "is_hazmat", "discount_pct"]
 
 
@@ -75,37 +78,41 @@ def fallback_warnings(priced: DataFrame) -> DataFrame:
 
 
 def _with_rates(orders: DataFrame, rules: DataFrame, priced_at: Column) -> DataFrame:
-    """Add the `rule_id` and the two rates of the latest rule that applies, or else the fallback rates.
-
-    It is found as "the rule that no rival beats". That takes two lookups in the small rate card and,
-    unlike ranking the matches, never shuffles the orders.
-    """
-    active = rules.where("is_active").drop("is_active")
-    card = broadcast_if_small(active.withColumnRenamed("customer_type", "rate_type"))
-    # Government accounts have no rates of their own and pay the regular ones.
-    rate_type = F.when(F.col("customer_type") == "G", "R").otherwise(F.col("customer_type"))
-    wanted = {"wanted_type": rate_type, "wanted_weight": charged_weight().cast(WEIGHT), "wanted_time": priced_at}
-    later = F.col("rival.effective_date") > F.col("rule.effective_date")
-    tied = F.col("rival.effective_date") == F.col("rule.effective_date")
-    outranks = later | (tied & (F.col("rival.rule_id") > F.col("rule.rule_id")))
-    unbeaten = (
-        orders.withColumns(wanted)
-        .join(card.alias("rule"), _applies("rule"), "left")
-        .join(card.alias("rival"), outranks & _applies("rival"), "left_anti")
-    )
-    return unbeaten.select(
+    """Add the `rule_id` and the two rates of the latest rule that applies, or else the fallback rates."""
+    rule = F.struct(*RULE_PRECEDENCE, "expiry_date", "weight_from", "weight_to", "base_rate", "per_mile_rate")
+    card = rules.where("is_active").select(F.col("customer_type").alias("rate_type"), rule.alias("rule"))
+    case = {
+        # Government accounts have no rates of their own and pay the regular ones.
+        "rate_type": F.when(F.col("customer_type") == "G", "R").otherwise(F.col("customer_type")),
+        "rated_weight": charged_weight().cast(WEIGHT),
+        "rated_at": priced_at,
+    }
+    return _with_best_rule(orders.withColumns(case), list(case), card).select(
         *orders.columns,
-        "rule_id",
-        F.coalesce("base_rate", money(FALLBACK_BASE_RATE)).alias("base_rate"),
-        F.coalesce("per_mile_rate", money(FALLBACK_PER_MILE_RATE)).alias("per_mile_rate"),
+        "rule.rule_id",
+        F.coalesce("rule.base_rate", money(FALLBACK_BASE_RATE)).alias("base_rate"),
+        F.coalesce("rule.per_mile_rate", money(FALLBACK_PER_MILE_RATE)).alias("per_mile_rate"),
     )
 
 
-def _applies(rule: str) -> Column:
-    weight, time, expiry = F.col("wanted_weight"), F.col("wanted_time"), F.col(f"{rule}.expiry_date")
-    in_force = (F.col(f"{rule}.effective_date") <= time) & (expiry.isNull() | (expiry > time))
-    in_tier = (F.col(f"{rule}.weight_from") <= weight) & (weight < F.col(f"{rule}.weight_to"))
-    return (F.col(f"{rule}.rate_type") == F.col("wanted_type")) & in_force & in_tier
+def _with_best_rule(orders: DataFrame, case: list[str], card: DataFrame) -> DataFrame:
+    """Each order looks through the short list of rules for its type, so the orders are not shuffled.
+
+    Should the card ever be too large to broadcast, each distinct case is joined to it instead.
+    """
+    if fits_broadcast(card):
+        lists = card.groupBy("rate_type").agg(F.sort_array(F.collect_list("rule"), asc=False).alias("best_first"))
+        listed = orders.join(F.broadcast(lists), "rate_type", "left")
+        return listed.withColumn("rule", F.get(F.filter("best_first", _applies), 0))
+    matches = orders.select(*case).distinct().join(card, "rate_type").where(_applies(F.col("rule")))
+    return lookup(orders, matches.groupBy(*case).agg(F.max("rule").alias("rule")), case)
+
+
+def _applies(rule: Column) -> Column:
+    weight, time = F.col("rated_weight"), F.col("rated_at")
+    in_tier = (rule["weight_from"] <= weight) & (weight < rule["weight_to"])
+    in_force = (rule["effective_date"] <= time) & (rule["expiry_date"].isNull() | (rule["expiry_date"] > time))
+    return in_tier & in_force
 
 
 def _price_steps(fuel_surcharge: Decimal) -> list[Column]:

@@ -161,8 +161,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
 
 def test_only_counted_small_tables_are_broadcast(spark):
     small, large = spark.range(joins.MAX_BROADCAST_ROWS), spark.range(joins.MAX_BROADCAST_ROWS + 1)
-    assert joins.broadcast_if_small(small) is not small
-    assert joins.broadcast_if_small(large) is large
+    assert joins.fits_broadcast(small)
+    assert not joins.fits_broadcast(large)
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from haulbook.operators import joins
 from haulbook.plans.pricing.jobs import compare_prices, price_orders, reprice_orders
 from haulbook.plans.pricing.rates import explain_prices
 from tests.support.results import values
@@ -52,7 +53,9 @@ def test_known_prices(office):
         assert charges - row.discount_amount == row.price
 
 
-def test_the_latest_rule_in_force_wins(office):
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_the_latest_rule_in_force_wins(office, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     rules = [
         {"effective_date": NOW},
         {"effective_date": NOW},
@@ -61,8 +64,8 @@ def test_the_latest_rule_in_force_wins(office):
         {"effective_date": NOW, "expiry_date": NOW},
         {"effective_date": ago(seconds=-1)},
     ]
-    store = office(pricing_rules=rules, freight_customers=[{}], freight_orders=[{}])
-    assert values(explain_prices(store, as_of=NOW), "rule_id") == [2]
+    store = office(pricing_rules=rules, freight_customers=[{}], freight_orders=[{}, {}, {"total_weight": -1}])
+    assert values(explain_prices(store, as_of=NOW), "rule_id") == [2, 2, None]
 
 
 def test_only_missing_costs_are_set_unless_forced(office):

@@ -28,8 +28,9 @@ def large_snapshot(spark, sample_data):
 
 def test_pricing_shuffles_only_to_find_the_customer(large_snapshot):
     plan = plan_of(explain_prices(large_snapshot, as_of=NOW))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["customer_id", "customer_id"]
-    assert plan.count("BroadcastHashJoin") == 2
+    orders, rate_card = plan.split("BroadcastExchange")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", orders) == ["customer_id", "customer_id"]
+    assert re.findall(r"(\w+)\.parquet", rate_card) == ["pricing_rules"]
     assert "special_instructions" not in plan
 
 
