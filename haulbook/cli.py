@@ -1,7 +1,8 @@
-"""The command line: every job, report and stream as a command, with its parameters as options."""
+"""The command line: a command for each function in `commands`, with its parameters as options."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,155 +11,30 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook import Snapshot, Warehouse, build_session
-from haulbook.operators.scratch import scratch_scope
-from haulbook.plans import settings
-from haulbook.plans.billing import balances, discounts, invoicing, payments, statements
-from haulbook.plans.customers import accounts, directory
-from haulbook.plans.dispatch import assignment, drivers, progress
-from haulbook.plans.forecasts import jobs as forecasts
-from haulbook.plans.migration import customers, cutover, loading, operations
-from haulbook.plans.nightly import end_of_day, housekeeping, notices
-from haulbook.plans.orders import intake, transitions, views
-from haulbook.plans.pricing import jobs as pricing
-from haulbook.plans.pricing import rates
-from haulbook.plans.replay import job as replay
-from haulbook.plans.reports import drivers as driver_reports
-from haulbook.plans.reports import history, quality, receivables, revenue, shipments
+from haulbook import Snapshot, Warehouse, build_session, scratch_scope
+from haulbook.commands import JOBS, MIGRATIONS, REPORTS, REQUEST_JOBS, STREAMS
 from haulbook.plans.runs import JobResult, Verdict
-from haulbook.streaming import billing, consumer, ingest, monitoring, orders, positions, traffic
-
-# Jobs that change the warehouse.
-JOBS = [
-    end_of_day.run_end_of_day,
-    end_of_day.bill_deliveries,
-    end_of_day.mark_overdue_invoices,
-    end_of_day.recover_drivers,
-    notices.notify_stale_orders,
-    notices.summarize_operations,
-    housekeeping.archive_orders,
-    housekeeping.repair_integrity,
-    pricing.price_orders,
-    pricing.reprice_orders,
-    pricing.compare_prices,
-    balances.refresh_balances,
-    statements.issue_statements,
-    revenue.summarize_daily_revenue,
-    quality.check_quality,
-    cutover.reconcile_balances,
-    cutover.compare_order_statuses,
-    cutover.compare_daily_reports,
-    forecasts.train_transit_times,
-    forecasts.train_late_risk,
-    loading.export_table,
-    loading.import_table,
-    settings.change_setting,
-    Warehouse.compact,
-]
-
-# Jobs that apply write requests to the warehouse.
-REQUEST_JOBS = [
-    replay.replay_requests,
-    accounts.create_customers,
-    accounts.patch_customers,
-    accounts.delete_customers,
-    intake.create_orders,
-    transitions.change_order_statuses,
-    transitions.cancel_orders,
-    assignment.assign_orders,
-    assignment.create_shipments,
-    progress.update_shipments,
-    progress.complete_shipments,
-    progress.fail_shipments,
-    drivers.create_drivers,
-    drivers.dispatch_drivers,
-    drivers.change_driver_statuses,
-    drivers.locate_drivers,
-    invoicing.create_invoices,
-    payments.screen_payments,
-    payments.post_payments,
-    discounts.apply_discounts,
-]
-
-# Jobs that fill the warehouse from a snapshot.
-MIGRATIONS = [
-    loading.load_snapshot,
-    customers.copy_customers,
-    customers.sync_customers,
-    operations.copy_rates,
-    operations.copy_orders,
-    operations.copy_billing,
-    operations.copy_dispatch,
-]
-
-REPORTS = [
-    directory.search_customers,
-    directory.picklist,
-    directory.duplicate_groups,
-    views.search_orders,
-    views.order_records,
-    views.order_history,
-    views.order_pages,
-    views.pending_queue,
-    rates.explain_prices,
-    shipments.dashboard,
-    shipments.board,
-    shipments.tracking,
-    shipments.current_shipments,
-    shipments.delays,
-    shipments.daily_summary,
-    shipments.daily_failures,
-    shipments.lane_quantiles,
-    driver_reports.availability,
-    driver_reports.schedule,
-    driver_reports.performance,
-    driver_reports.scorecards,
-    driver_reports.driving_hours,
-    statements.statement_lines,
-    statements.statement_totals,
-    receivables.invoice_records,
-    receivables.collections_list,
-    receivables.aging,
-    receivables.payment_mismatches,
-    receivables.order_to_cash,
-    revenue.revenue_by_period,
-    revenue.revenue_rollup,
-    revenue.best_customers,
-    revenue.missed_billing,
-    revenue.doubled_discounts,
-    history.status_stays,
-    history.setting_versions,
-    history.nightly_runs,
-]
-
-# Each consumer with the tables that it follows, and what turns their streams into its input, if anything.
-STREAMS = {
-    ingest.ingest_events: (["bus_events"], None),
-    ingest.divert_bad_events: (["bus_events"], None),
-    orders.follow_shipments: (["bus_events"], None),
-    orders.enforce_status_rules: (["bus_events"], None),
-    billing.invoice_on_delivery: (["bus_events"], None),
-    billing.project_balances: (["invoices", "payments"], billing.account_movements),
-    positions.track_drivers: (["write_requests"], None),
-    monitoring.count_daily_shipments: (["bus_events"], None),
-    monitoring.measure_freshness: (["bus_events"], None),
-    monitoring.measure_propagation: (["bus_events"], None),
-    traffic.store_traffic: (["bus_events"], traffic.hourly_traffic),
-}
+from haulbook.sources.stored import MissingTable
+from haulbook.streaming import consumer
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: Decimal, int: int, str: str}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if it is a cut-over check that does not pass."""
+    """Run one command. The exit code is 1 for a cut-over check that does not pass, and 2 for bad input."""
     parser = build_parser()
     args = parser.parse_args(argv)
     if not (args.warehouse or args.snapshot):
         parser.error("give --warehouse, --snapshot or both")
     options = {name: getattr(args, name) for name in _options_of(args.function) if name in args}
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("haulbook").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
-        result = args.run(spark, args, options)
+        try:
+            result = args.run(spark, args, options)
+        except (ValueError, MissingTable) as problem:
+            parser.exit(2, f"{parser.prog}: error: {problem}\n")
         _present(result, args)
     return int(isinstance(result, Verdict) and not result.passed)
 
@@ -193,8 +69,8 @@ def _add_places(command: argparse.ArgumentParser, needs: list[str]) -> None:
     places.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="format of --output")
     if "requests" in needs:
         places.add_argument("--requests", default="write_requests", help="warehouse table or Parquet path to apply")
-    if "feed" in needs:
-        places.add_argument("--feed", required=True, help="folder whose tables gain files as messages arrive")
+    if "requests" in needs or "feed" in needs:
+        places.add_argument("--feed", required="feed" in needs, help="folder whose tables gain files to follow")
         places.add_argument("--every", help="keep running at this interval, such as '5 seconds'")
         places.add_argument("--files-per-batch", type=int, help="the most files to take into one micro-batch")
 
@@ -224,6 +100,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, options: dict) -> ob
 
 def _apply_requests(spark: SparkSession, args: argparse.Namespace, options: dict) -> object:
     store = Warehouse(spark, args.warehouse, args.snapshot)
+    if args.feed:
+        arriving = Snapshot(spark, args.feed).stream("write_requests", args.files_per_batch)
+        return consumer.start_job(store, args.function, arriving, args.every, **options).awaitTermination()
     requests = store[args.requests] if args.requests in store else spark.read.parquet(args.requests)
     return args.function(store, requests, **options)
 

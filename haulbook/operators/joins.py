@@ -11,6 +11,8 @@ from haulbook.functions.columns import whole_quotient
 MAX_BROADCAST_ROWS = 100_000
 MAX_ID_BLOCKS = 1_000_000
 
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join possibly skewed `rows` to `facts` that were just aggregated to one row per key.
@@ -39,16 +41,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.offset(MAX_BROADCAST_ROWS).isEmpty()
 
 
-def id_sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The sieve that thins out nothing."""
+    return rows
+
+
+def id_sieve(wanted: DataFrame, key: str) -> Sieve:
     """A function that thins out a large table, without shuffling it, before a join on a numeric id.
 
-    No row whose id occurs in `wanted` is lost. Their range of ids lets the scan skip files. It is
-    also cut into MAX_ID_BLOCKS blocks at most, so the list of those in use is always safe to broadcast.
+    No row whose id occurs in `wanted` is lost. Their range lets the scan skip files, and the ids are
+    broadcast to sift the rest. If they are too many for that, their range is cut into MAX_ID_BLOCKS
+    blocks, and only the blocks in use are broadcast.
     """
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
+    count, lowest, highest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
+    if count == 0:
         return lambda rows: rows.limit(0)
-    block = whole_quotient(key, (highest - lowest) // MAX_ID_BLOCKS + 1)
+    block = whole_quotient(key, 1 if count <= MAX_ID_BLOCKS else (highest - lowest) // MAX_ID_BLOCKS + 1)
     in_use = F.broadcast(wanted.select(block.alias("_block")).distinct())
     in_range = F.col(key).between(lowest, highest)
     return lambda rows: rows.where(in_range).join(in_use, block == F.col("_block"), "left_semi")

@@ -26,6 +26,11 @@ SEARCH_RESULT_FIELDS = [
 MIN_PHONE_DIGITS = 7
 
 
+def customer_record(tables: Tables, *, customer_id: int) -> DataFrame:
+    """The full record of one customer."""
+    return where_given(tables["freight_customers"], customer_id=customer_id)
+
+
 def look_up_customers(tables: Tables, keys: DataFrame) -> DataFrame:
     """The full record of each customer whose `customer_id` occurs in `keys`."""
     return having(tables["freight_customers"], keys, "customer_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.clock import at, epoch_micros, hours_between, where_between
 from haulbook.functions.columns import chosen_sort, flag, where_given, whole_quotient
 from haulbook.functions.text import fill_in
-from haulbook.operators.joins import lacking, lookup, stack
+from haulbook.operators.joins import id_sieve, keep_all, lacking, lookup, stack
 from haulbook.operators.numbering import top, with_position
 from haulbook.operators.ordered import OrderedGroups, row_count
 from haulbook.plans.dispatch.fleet import named_drivers
@@ -81,8 +81,9 @@ def order_history(
     orders = orders.where(F.col("order_date") >= at(as_of - timedelta(days=days_back)))
     if not include_cancelled:
         orders = orders.where(F.col("status") != "Cancelled")
-    items = tables["order_items"].groupBy("order_id").agg(F.count("*").alias("item_count"))
-    driven = tables["shipments"].join(named_drivers(tables), "driver_id")
+    theirs = keep_all if customer_id is None else id_sieve(orders, "order_id")
+    items = theirs(tables["order_items"]).groupBy("order_id").agg(F.count("*").alias("item_count"))
+    driven = theirs(tables["shipments"]).join(named_drivers(tables), "driver_id")
     newest = driven.groupBy("order_id").agg(F.max_by(F.struct("driver_name", "status"), "shipment_id").alias("newest"))
     described = orders.join(items, "order_id", "left").join(newest, "order_id", "left")
     return described.select(
@@ -119,7 +120,8 @@ def order_pages(
     paged = numbered.withColumn("page_num", whole_quotient(F.col("row_num") - 1, page_size) + 1)
 
     totals = orders.groupBy("customer_id").agg(F.count("*").alias("total_rows"))
-    by_order = tables["invoices"].groupBy("order_id")
+    theirs = keep_all if customer_id is None else id_sieve(orders, "order_id")
+    by_order = theirs(tables["invoices"]).groupBy("order_id")
     invoices = by_order.agg(
         F.max("invoice_id").alias("invoice_id"), F.max_by("status", "invoice_id").alias("invoice_status")
     )
@@ -194,6 +196,7 @@ def search_orders(
     if driver_id is None and sort_by in orders.columns:
         # Every order gives a hit, so the first hits all belong to the first orders.
         orders = top(orders, [sort, "order_id"], max_rows)
+        shipments = shipments.join(orders, "order_id", "left_semi")
 
     hits = [orders.join(shipments, "order_id").join(drivers, "driver_id", "left")]
     if driver_id is None:

@@ -1,6 +1,6 @@
 """Reading a table that is kept as Parquet folders of rows, overlaid by folders of changes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.limits import SMALL_TABLE_BYTES
+from haulbook.operators.joins import Sieve, keep_all
 from haulbook.sources import schemas
 from haulbook.sources.files import SharedPath
 
@@ -43,7 +44,7 @@ class StoredTable:
         sizes = (SharedPath(spark, folder).size() for folder in self.all_folders)
         return any(so_far > limit for so_far in accumulate(sizes))
 
-    def read(self, spark: SparkSession, sieve: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, spark: SparkSession, sieve: Sieve = keep_all) -> DataFrame:
         """The current rows, or those of them that pass the sieve."""
         rows = sieve(read_folders(spark, self.columns, self.folders))
         if not self.changes:

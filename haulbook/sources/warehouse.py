@@ -8,10 +8,11 @@ starts from is only read. One process writes at a time; a second one fails at co
 """
 
 import json
+import logging
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.limits import MAX_SMALL_FOLDERS
-from haulbook.operators.joins import id_sieve
+from haulbook.operators.joins import Sieve, id_sieve
 from haulbook.operators.scratch import materialize, new_folder
 from haulbook.operators.threads import MAX_THREADS, in_background
 from haulbook.session import apply_tuning
@@ -37,6 +38,8 @@ SMALL_FOLDER_BYTES = 64 * 2**20
 # Mileage counters only ever grow, so they are kept wider than the snapshot has them.
 _WIDENED = {"drivers": {"total_miles_driven": "bigint"}, "vehicles": {"current_mileage": "bigint"}}
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -71,6 +74,10 @@ class Transaction:
     def __getitem__(self, name: str) -> DataFrame:
         return self.settled(name).read(self.spark)
 
+    @property
+    def written_tables(self) -> list[str]:
+        return sorted({write.table for write in self.writes})
+
     def settled(self, name: str) -> StoredTable:
         """The table once all writes to it so far have ended."""
         for write in self.writes:
@@ -113,9 +120,9 @@ class Transaction:
 
     def replace_where(self, name: str, condition: Column, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Put the rows in place of the stored ones that meet the condition, such as those of one month."""
-        if name in self:
-            self.delete(name, self[name].where(condition))
-        return self.upsert(name, rows, key)
+        if name in self and not (outdated := self[name].where(condition)).isEmpty():
+            self.delete(name, outdated)
+        return self.append(name, rows, key)
 
     def append(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Add rows with new keys, creating the table if need be. Columns that the rows lack are null."""
@@ -147,7 +154,7 @@ class Transaction:
 
     def finish(self) -> None:
         """Wait for all writes, and merge the small folders that have piled up in the tables written to."""
-        for name in {write.table for write in self.writes}:
+        for name in self.written_tables:
             self._merge_small_folders(name)
         for write in self.writes:
             write.done.result()
@@ -192,7 +199,12 @@ class Transaction:
 
     def _start(self, name: str, rows: DataFrame) -> Write:
         folder = f"{self._root}/{name}/{uuid.uuid4().hex}"
-        done = in_background(self.spark, self._pool, lambda: rows.write.parquet(folder))
+
+        def write() -> None:
+            self.spark.sparkContext.setJobDescription(f"write {name}")
+            rows.write.parquet(folder)
+
+        done = in_background(self.spark, self._pool, write)
         self.writes.append(Write(self.spark, name, self.tables[name].columns, folder, done))
         return self.writes[-1]
 
@@ -212,7 +224,7 @@ class _Near:
         return table.read(spark, self._sieve) if worth_thinning else table.read(spark)
 
     @cached_property
-    def _sieve(self) -> Callable[[DataFrame], DataFrame]:
+    def _sieve(self) -> Sieve:
         return id_sieve(self.rows, self.key)
 
 
@@ -263,10 +275,7 @@ class Warehouse:
             yield transaction
             transaction.finish()
             if transaction.writes:
-                listed = {name: asdict(table) for name, table in transaction.tables.items()}
-                self._commit_file(self._commits + 1).publish_text(json.dumps(listed))
-                self._commits += 1
-                self._tables = transaction.tables
+                self._commit(transaction)
 
     def compact(self, *, table: str, cluster_by: str | None = None) -> None:
         """Fold a table's changes into one folder, sorted so that range filters can skip files."""
@@ -278,6 +287,13 @@ class Warehouse:
             order = [cluster_by, *key] if cluster_by else key
             transaction.replace(table, transaction[table].orderBy(*order), key)
 
+    def _commit(self, transaction: Transaction) -> None:
+        listed = {name: asdict(table) for name, table in transaction.tables.items()}
+        self._commit_file(self._commits + 1).publish_text(json.dumps(listed))
+        self._commits += 1
+        self._tables = transaction.tables
+        log.info("commit %d changed %s", self._commits, ", ".join(transaction.written_tables))
+
     def _commit_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{number:012d}.json")
 

@@ -1,6 +1,7 @@
 """Running a consumer over a stream, and the two kinds of state that consumers keep."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import Concatenate
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from haulbook.sources.warehouse import Transaction, Warehouse, Write
 
 # A consumer takes a transaction, a micro-batch and any options of its own.
 Consumer = Callable[Concatenate[Transaction, DataFrame, ...], None]
+RequestJob = Callable[Concatenate[Warehouse, DataFrame, ...], DataFrame]
 
 
 def start(
@@ -23,13 +25,18 @@ def start(
     running; otherwise it stops when it has caught up.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(store.spark), store.transaction() as tx:
+    def consume(batch: DataFrame) -> None:
+        with store.transaction() as tx:
             consumer(tx, batch, **options)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{store.root}/_streams/{consumer.__name__}").start()
+    return _start(store, consumer.__name__, consume, stream, every)
+
+
+def start_job(
+    store: Warehouse, job: RequestJob, requests: DataFrame, every: str | None = None, **options: object
+) -> StreamingQuery:
+    """Like `start`, for a job that handles write requests. A late request is judged when it arrives."""
+    return _start(store, job.__name__, partial(job, store, **options), requests, every)
 
 
 def catch_up(store: Warehouse, consumer: Consumer, stream: DataFrame, **options: object) -> None:
@@ -60,5 +67,17 @@ def accumulate(tx: Transaction, table: str, deltas: DataFrame, key: str, **merge
     return tx.upsert(table, _merged(deltas, key, merge))
 
 
+def _start(
+    store: Warehouse, name: str, process: Callable[[DataFrame], object], stream: DataFrame, every: str | None
+) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            process(batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
+
+
 def _merged(rows: DataFrame, key: str, merge: dict[str, Callable[[str], Column]]) -> DataFrame:
     return rows.groupBy(key).agg(*(aggregate(name).alias(name) for name, aggregate in merge.items()))

@@ -30,12 +30,14 @@ def test_commands_build_on_each_other(spark, tmp_path, haulbook, capsys):
 
     haulbook("run recover-drivers --run-date 2025-09-30")
     haulbook("apply change-driver-statuses")
+    haulbook(f"apply change-driver-statuses --feed {tmp_path}/snapshot")
     haulbook(f"stream follow-shipments --feed {tmp_path}/snapshot")
     haulbook("migrate copy-customers")
     haulbook("run compact --table drivers")
 
     store = Warehouse(spark, tmp_path / "warehouse")
     assert values(store["drivers"], "status") == ["OnRoute"]
+    assert values(store["handled_requests"], "outcome") == ["accepted"]
     assert values(store["freight_orders"], "status") == ["InTransit"]
     assert values(store["customers"], "customer_type") == ["Regular"]
 
@@ -53,7 +55,17 @@ def test_a_cut_over_check_sets_the_exit_code(haulbook):
     assert haulbook("run compare-prices") == 1
 
 
-@pytest.mark.parametrize("command", ["run run-end-of-day", "run run-end-of-day --run-date tonight", "report nothing"])
-def test_bad_commands_are_refused(haulbook, command):
-    with pytest.raises(SystemExit):
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("run run-end-of-day", "--run-date"),
+        ("run run-end-of-day --run-date tonight", "tonight"),
+        ("report nothing", "nothing"),
+        ("report search-customers --sort-by notes", "sort column must be one of"),
+        ("report read-table --table orders", "has no table orders"),
+    ],
+)
+def test_bad_commands_are_refused(haulbook, capsys, command, complaint):
+    with pytest.raises(SystemExit, match="2"):
         haulbook(command)
+    assert complaint in capsys.readouterr().err

@@ -165,14 +165,20 @@ def test_only_counted_small_tables_are_broadcast(spark):
     assert not joins.fits_broadcast(large)
 
 
-@pytest.mark.parametrize(
-    "wanted, kept", [([], 0), ([None], 0), ([-7, 5, 5], 2), ([-990, 10**7], 11), ([-(2**63), 3, 2**63 - 1], 2000)]
-)
-def test_thinning_out_keeps_every_wanted_id(spark, wanted, kept):
+@pytest.mark.parametrize("wanted", [[], [None], [-7, 5, 5], [-990, 10**7], [-(2**63), 3, 2**63 - 1]])
+def test_thinning_out_keeps_exactly_a_few_wanted_ids(spark, wanted):
+    sieve = joins.id_sieve(spark.createDataFrame(zip(wanted), "id long"), "id")
+    assert set(values(sieve(spark.range(-1000, 1000)), "id")) == set(wanted) & set(range(-1000, 1000))
+
+
+@pytest.mark.parametrize("outliers, most_kept", [([], 20), ([900], 200), ([-(2**63), 2**63 - 1], 2000)])
+def test_thinning_out_by_blocks_keeps_every_one_of_many_ids(spark, monkeypatch, outliers, most_kept):
+    monkeypatch.setattr(joins, "MAX_ID_BLOCKS", 10)
+    wanted = [*range(-10, 10), *outliers]
     sieve = joins.id_sieve(spark.createDataFrame(zip(wanted), "id long"), "id")
     ids = values(sieve(spark.range(-1000, 1000)), "id")
     assert set(wanted) & set(range(-1000, 1000)) <= set(ids)
-    assert len(ids) <= kept
+    assert len(ids) <= most_kept
 
 
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):

@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from haulbook import Snapshot, Warehouse
-from haulbook.cli import STREAMS
+from haulbook.commands import STREAMS
+from haulbook.plans.dispatch.drivers import change_driver_statuses
 from haulbook.streaming import billing, ingest, monitoring, orders, positions, traffic
-from haulbook.streaming.consumer import catch_up, start
+from haulbook.streaming.consumer import catch_up, start, start_job
 from tests.support.odd_data import odd_tables
 from tests.support.results import contents, crash_at_commit, values
 from tests.support.snapshots import NEXT_MORNING, NOW, ago, as_table, calls, status_event
@@ -128,3 +129,17 @@ def test_traffic_ignores_redeliveries_even_after_their_state_is_gone(office):
         (ago(days=9, minutes=30), "Other", 1, 1),
         (ago(minutes=30), "ShipmentStatusChanged", 2, 0),
     ]
+
+
+def test_a_request_job_follows_a_feed_and_judges_each_request_once(spark, office):
+    store = office(drivers=[{}])
+    wishes = ({"driver_id": 1, "new_status": status} for status in ["OffDuty", "OnRoute", "Available"])
+    requests = calls("driver_status", *wishes)
+
+    for arrived in (requests[:1], requests):
+        deliver(store, write_requests=arrived)
+        feed = Snapshot(spark, feed_of(store)).stream("write_requests")
+        start_job(store, change_driver_statuses, feed).awaitTermination()
+
+    assert values(store["handled_requests"], "outcome") == ["accepted", "not_allowed", "accepted"]
+    assert values(store["drivers"], "status") == ["Available"]
