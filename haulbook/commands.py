@@ -49,6 +49,7 @@ JOBS = [
     forecasts.train_late_risk,
     loading.export_table,
     loading.import_table,
+    ingest.dismiss_dead_letters,
     settings.change_setting,
     Warehouse.compact,
 ]

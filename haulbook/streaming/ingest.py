@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.functions.columns import where_given
 from haulbook.operators.scratch import materialize
 from haulbook.plans.runs import one_row
+from haulbook.sources import schemas
 from haulbook.sources.events import EVENT_COLUMNS, EVENT_TYPES, parse_events, valid_events
-from haulbook.sources.warehouse import Transaction
+from haulbook.sources.warehouse import Transaction, Warehouse
 from haulbook.streaming.consumer import first_seen
 
 EVENTS = "events"
@@ -36,11 +38,26 @@ def strays(messages: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def dead_letter(tx: Transaction, rejected_by: str, events: DataFrame, reason: Column) -> None:
-    """Keep events that a consumer cannot process, once each, and raise the alert while there are any."""
-    letters = events.select(
-        "event_id", F.lit(rejected_by).alias("rejected_by"), "event_type", reason.alias("reason"), "payload"
-    ).distinct()
+    """Keep events that a consumer cannot process, once each, and raise the alert while there are any.
+
+    A letter holds the whole message, so that it can be put on the feed again once its cause is fixed.
+    """
+    verdict = [F.lit(rejected_by).alias("rejected_by"), reason.alias("reason")]
+    letters = events.select(*schemas.TABLES["bus_events"], *verdict).distinct()
     tx.append(DEAD_LETTERS, tx.unseen(DEAD_LETTERS, letters), ["event_id", "rejected_by"])
+    _report_depth(tx)
+
+
+def dismiss_dead_letters(store: Warehouse, *, rejected_by: str | None = None, reason: str | None = None) -> DataFrame:
+    """Take letters that have been dealt with off the list, and return them. The alert ends with the last one."""
+    with store.transaction() as tx:
+        dismissed = where_given(tx[DEAD_LETTERS], rejected_by=rejected_by, reason=reason)
+        tx.delete(DEAD_LETTERS, dismissed)
+        _report_depth(tx)
+    return dismissed
+
+
+def _report_depth(tx: Transaction) -> None:
     depth = tx[DEAD_LETTERS].count()
     tx.replace(DEAD_LETTER_DEPTH, one_row(tx.spark, checked_at=tx.started_at, depth=depth, alert=depth > 0))
     if depth:

@@ -12,7 +12,8 @@ from haulbook.streaming.consumer import Consumer, catch_up
 
 def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The events that cannot be processed, and why."""
-    return _after(ingest.divert_bad_events, spark, folder)[ingest.DEAD_LETTERS].drop("rejected_by")
+    letters = _after(ingest.divert_bad_events, spark, folder)[ingest.DEAD_LETTERS]
+    return letters.select("event_id", "event_type", "reason", "payload")
 
 
 def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:

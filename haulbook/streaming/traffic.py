@@ -5,6 +5,9 @@ the topic. What arrives long after that time is a redelivery, so here a watermar
 and it keeps the state to the last few days.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,8 @@ def hourly_traffic(messages: DataFrame, max_backlog: str = "3 days") -> DataFram
     events = parse_events(messages).select(
         "event_id", as_instant("published_at").alias("published"), event_type.alias("event_type"), "reason"
     )
-    once = events.withWatermark("published", max_backlog).dropDuplicates(["event_id", "published"])
-    by_hour = once.groupBy(F.window("published", "1 hour"), "event_type")
+    recent = _without_nearby_copies(events).withWatermark("published", max_backlog)
+    by_hour = recent.dropDuplicates(["event_id", "published"]).groupBy(F.window("published", "1 hour"), "event_type")
     counts = by_hour.agg(F.count("*").alias("events"), F.count("reason").alias("unusable"))
     return counts.select(as_utc_clock("window.start").alias("hour_start"), "event_type", "events", "unusable")
 
@@ -33,3 +36,13 @@ def hourly_traffic(messages: DataFrame, max_backlog: str = "3 days") -> DataFram
 def store_traffic(tx: Transaction, counts: DataFrame) -> None:
     """Store the hourly counts that a micro-batch has changed."""
     tx.upsert(HOURLY_TRAFFIC, counts, ["hour_start", "event_type"])
+
+
+def _without_nearby_copies(events: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch. A stream's `dropDuplicates` would shuffle them all to one task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return events.mapInArrow(distinct_rows, events.schema)

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook import Warehouse
 from haulbook.limits import MAX_GROUP_ROWS, SMALL_TABLE_BYTES
+from haulbook.operators.threads import side_by_side
 from haulbook.sources import schemas
 from haulbook.sources.files import SharedPath
 
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns' values, in the order of the frame's first column; tuples unless it is one column."""
-    picked = rows.orderBy(rows.columns[0]).select(*columns).collect()
+    picked = rows.coalesce(1).sortWithinPartitions(rows.columns[0]).select(*columns).collect()
     return [tuple(row) if len(columns) > 1 else row[0] for row in picked]
 
 
@@ -43,7 +44,8 @@ def run_sql(folder: object, sql: str) -> tuple[list[str], list[tuple]]:
 
 def contents(store: Warehouse, *names: str) -> dict[str, Counter]:
     """The rows of the named tables, or of all."""
-    return {name: bag(store[name].collect()) for name in names or store}
+    names = names or list(store)
+    return dict(zip(names, map(bag, side_by_side(store.spark, (store[name].collect for name in names)))))
 
 
 def apply_twice(job: Callable[..., DataFrame], store: Warehouse, **options: object) -> DataFrame:

@@ -88,6 +88,20 @@ def test_a_delivery_is_invoiced_once_however_late_it_is_repeated(office):
     assert values(store["dead_letter_depth"], "depth", "alert") == [(1, True)]
 
 
+def test_a_dead_letter_can_be_sent_again_once_its_order_exists(office):
+    store = office()
+    consume(orders.follow_shipments, store, bus_events=[status_event("InTransit", NOW)])
+    assert values(store["dead_letter_depth"], "depth", "alert") == [(1, True)]
+    with store.transaction() as tx:
+        tx.append("freight_orders", office(freight_orders=[{}])["freight_orders"])
+
+    letters = ingest.dismiss_dead_letters(store, reason="unknown_order").drop("rejected_by", "reason")
+    consume(orders.follow_shipments, store, bus_events=[letter.asDict() for letter in letters.collect()])
+
+    assert values(store["freight_orders"], "status") == ["InTransit"]
+    assert values(store["dead_letter_depth"], "depth", "alert") == [(0, False)]
+
+
 def test_a_late_event_overturns_a_rejection(office):
     store = office()
     picked_up = status_event("PickedUp", NOW, event_id=2, event_type="OrderStatusChanged")
