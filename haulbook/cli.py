@@ -11,8 +11,9 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook import Snapshot, Warehouse, build_session, scratch_scope
+from haulbook import Catalog, Snapshot, Warehouse, build_session, scratch_scope
 from haulbook.commands import JOBS, MIGRATIONS, REPORTS, REQUEST_JOBS, STREAMS
+from haulbook.functions.columns import chosen_sort
 from haulbook.plans.runs import JobResult, Verdict
 from haulbook.sources.stored import MissingTable
 from haulbook.streaming import consumer
@@ -24,8 +25,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 for a cut-over check that does not pass, and 2 for bad input."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if not (args.warehouse or args.snapshot):
-        parser.error("give --warehouse, --snapshot or both")
     options = {name: getattr(args, name) for name in _options_of(args.function) if name in args}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("haulbook").setLevel(logging.INFO)
@@ -33,9 +32,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     with scratch_scope(spark):
         try:
             result = args.run(spark, args, options)
+            _present(result, args)
         except (ValueError, MissingTable) as problem:
             parser.exit(2, f"{parser.prog}: error: {problem}\n")
-        _present(result, args)
     return int(isinstance(result, Verdict) and not result.passed)
 
 
@@ -46,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("run", "run a job on the warehouse", JOBS, _run_job, ["warehouse"]),
         ("apply", "apply write requests to the warehouse", REQUEST_JOBS, _apply_requests, ["warehouse", "requests"]),
         ("migrate", "fill the warehouse from a snapshot", MIGRATIONS, _migrate, ["warehouse", "snapshot"]),
-        ("report", "read from the warehouse or a snapshot", REPORTS, _report, []),
+        ("report", "read from a warehouse, a snapshot or a database", REPORTS, _report, ["catalog"]),
         ("stream", "keep the warehouse current from a feed", STREAMS, _stream, ["warehouse", "feed"]),
     ]:
         commands = groups.add_parser(name, help=purpose).add_subparsers(required=True, metavar="COMMAND")
@@ -67,6 +66,9 @@ def _add_places(command: argparse.ArgumentParser, needs: list[str]) -> None:
     places.add_argument("--snapshot", required="snapshot" in needs, help="folder of Parquet tables to start from")
     places.add_argument("--output", help="new folder for the resulting rows; without it, the first are shown")
     places.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="format of --output")
+    places.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN[:desc]", help="sort the resulting rows")
+    if "catalog" in needs:
+        places.add_argument("--database", help="database in Spark's catalog to read instead")
     if "requests" in needs:
         places.add_argument("--requests", default="write_requests", help="warehouse table or Parquet path to apply")
     if "requests" in needs or "feed" in needs:
@@ -112,7 +114,14 @@ def _migrate(spark: SparkSession, args: argparse.Namespace, options: dict) -> ob
 
 
 def _report(spark: SparkSession, args: argparse.Namespace, options: dict) -> object:
-    tables = Warehouse(spark, args.warehouse, args.snapshot) if args.warehouse else Snapshot(spark, args.snapshot)
+    if args.database:
+        tables = Catalog(spark, args.database)
+    elif args.warehouse:
+        tables = Warehouse(spark, args.warehouse, args.snapshot)
+    elif args.snapshot:
+        tables = Snapshot(spark, args.snapshot)
+    else:
+        raise ValueError("give --warehouse, --snapshot or --database")
     return args.function(tables, **options)
 
 
@@ -131,6 +140,13 @@ def _present(result: object, args: argparse.Namespace) -> None:
     if not isinstance(result, DataFrame):
         print("done" if result is None else result)
     elif args.output:
-        result.write.save(args.output, format=args.format, header=True)
+        _in_order(result, args.order_by).write.save(args.output, format=args.format, header=True)
     else:
-        result.show(truncate=40)
+        natural_order = ["position"] if "position" in result.columns else []
+        _in_order(result, args.order_by or natural_order).show(truncate=40)
+
+
+def _in_order(rows: DataFrame, keys: list[str]) -> DataFrame:
+    named = (key.partition(":") for key in keys)
+    sorts = [chosen_sort(rows, name, direction or "asc", rows.columns) for name, _, direction in named]
+    return rows.orderBy(*sorts) if sorts else rows

@@ -15,6 +15,7 @@ from haulbook.plans.pricing import rates
 from haulbook.plans.replay import job as replay
 from haulbook.plans.reports import drivers as driver_reports
 from haulbook.plans.reports import history, quality, receivables, revenue, shipments
+from haulbook.sources import catalog
 from haulbook.sources.snapshot import Tables
 from haulbook.sources.warehouse import Warehouse
 from haulbook.streaming import billing, ingest, monitoring, orders, positions, traffic
@@ -49,6 +50,7 @@ JOBS = [
     forecasts.train_late_risk,
     loading.export_table,
     loading.import_table,
+    catalog.publish_reporting_copy,
     ingest.dismiss_dead_letters,
     settings.change_setting,
     Warehouse.compact,

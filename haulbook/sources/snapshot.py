@@ -10,7 +10,7 @@ from haulbook.sources.files import SharedPath
 
 
 class Tables(Protocol):
-    """Anything that gives DataFrames by table name: a Snapshot, a Warehouse or a plain dict."""
+    """Anything that gives DataFrames by table name: a Snapshot, a Warehouse, a Catalog or a plain dict."""
 
     def __contains__(self, name: str) -> bool: ...
 

@@ -4,7 +4,7 @@ A job that bills an order must add the invoice, flag the order and update the ba
 nothing, and must not rewrite a huge table to change a few rows. So every write goes to a new
 folder holding only the rows added or changed, and a job's folders become visible at once when its
 commit file lists them. Nothing is ever overwritten or removed, and the snapshot that a warehouse
-starts from is only read. One process writes at a time; a second one fails at commit.
+starts from is only read. Of two writers at the same time, the slower fails at commit.
 """
 
 import json
@@ -41,6 +41,10 @@ _WIDENED = {"drivers": {"total_miles_driven": "bigint"}, "vehicles": {"current_m
 log = logging.getLogger(__name__)
 
 
+class WriteConflict(FileExistsError):
+    """Another process committed first. Nothing of this transaction is visible, so it can be run again."""
+
+
 @dataclass(frozen=True)
 class Write:
     """One folder being written in the background."""
@@ -289,7 +293,10 @@ class Warehouse:
 
     def _commit(self, transaction: Transaction) -> None:
         listed = {name: asdict(table) for name, table in transaction.tables.items()}
-        self._commit_file(self._commits + 1).publish_text(json.dumps(listed))
+        try:
+            self._commit_file(self._commits + 1).publish_text(json.dumps(listed))
+        except FileExistsError as taken:
+            raise WriteConflict(f"another writer has changed {self.root} meanwhile") from taken
         self._commits += 1
         self._tables = transaction.tables
         log.info("commit %d changed %s", self._commits, ", ".join(transaction.written_tables))

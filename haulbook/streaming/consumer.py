@@ -1,5 +1,8 @@
 """Running a consumer over a stream, and the two kinds of state that consumers keep."""
 
+import logging
+import random
+import time
 from collections.abc import Callable
 from functools import partial
 from typing import Concatenate
@@ -9,12 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.operators.joins import having
 from haulbook.operators.scratch import materialize, scratch_scope
-from haulbook.sources.warehouse import Transaction, Warehouse, Write
+from haulbook.sources.warehouse import Transaction, Warehouse, Write, WriteConflict
+
+# A batch that loses its commit to another writer is tried again, after a random and growing pause.
+MAX_ATTEMPTS = 10
+RETRY_SECONDS = 0.25
 
 # A consumer takes a transaction, a micro-batch and any options of its own.
 Consumer = Callable[Concatenate[Transaction, DataFrame, ...], None]
 RequestJob = Callable[Concatenate[Warehouse, DataFrame, ...], DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 def start(
     store: Warehouse, consumer: Consumer, stream: DataFrame, every: str | None = None, **options: object
@@ -71,8 +80,16 @@ def _start(
     store: Warehouse, name: str, process: Callable[[DataFrame], object], stream: DataFrame, every: str | None
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(store.spark):
-            process(batch)
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            try:
+                with scratch_scope(store.spark):
+                    process(batch)
+                return
+            except WriteConflict:
+                if attempt == MAX_ATTEMPTS:
+                    raise
+                log.warning("%s runs batch %d again, since another writer came first", name, batch_id)
+                time.sleep(random.uniform(0, RETRY_SECONDS * 2**attempt))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from haulbook import Warehouse
@@ -50,6 +52,12 @@ def test_a_report_is_written_where_asked(spark, tmp_path, haulbook):
     assert values(report, "grain", "period") == [("Month", "8"), ("Week", "34")]
 
 
+def test_a_report_reads_a_published_copy_in_the_order_asked_for(tmp_path, haulbook, capsys):
+    haulbook(f"run publish-reporting-copy --database published --folder {tmp_path}/copy --buckets 2")
+    haulbook("report revenue-by-period --database published --end 2025-09-30 --grains Month Week --order-by grain:desc")
+    assert re.findall("Week|Month", capsys.readouterr().out) == ["Week", "Month"]
+
+
 def test_a_cut_over_check_sets_the_exit_code(haulbook):
     assert haulbook("run reconcile-balances") == 0
     assert haulbook("run compare-prices") == 1

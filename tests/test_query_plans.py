@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from haulbook import Snapshot
+from haulbook import Catalog, Snapshot
 from haulbook.plans.pricing.rates import explain_prices
-from haulbook.plans.reports import queries, revenue
+from haulbook.plans.reports import queries, revenue, shipments
+from haulbook.sources.catalog import publish_reporting_copy
 from haulbook.sources.events import valid_events
-from tests.support.results import settings
+from tests.support.results import assert_same_rows, settings
 from tests.support.snapshots import NOW
 
 NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
@@ -41,6 +42,16 @@ def test_date_ranges_and_columns_reach_the_scan(large_snapshot):
     assert "due_date" not in scan
 
 
+def test_reports_on_the_bucketed_copy_do_not_shuffle_to_join_by_order(spark, large_snapshot, tmp_path):
+    publish_reporting_copy(large_snapshot, database="reporting", folder=str(tmp_path / "copy"), buckets=3)
+
+    plain, bucketed = (shipments.daily_summary(tables) for tables in (large_snapshot, Catalog(spark, "reporting")))
+
+    assert "hashpartitioning(order_id" in plan_of(plain)
+    assert "hashpartitioning(order_id" not in plan_of(bucketed)
+    assert_same_rows(bucketed.collect(), plain.collect())
+
+
 def test_a_payload_is_parsed_once(large_snapshot):
     events = valid_events(large_snapshot["bus_events"], "OrderCreated").select("event_time", "new_status")
     assert plan_of(events).count("from_json") == 1

@@ -157,3 +157,20 @@ def test_a_request_job_follows_a_feed_and_judges_each_request_once(spark, office
 
     assert values(store["handled_requests"], "outcome") == ["accepted", "not_allowed", "accepted"]
     assert values(store["drivers"], "status") == ["Available"]
+
+
+def test_a_batch_is_run_again_when_another_writer_commits_first(spark, office):
+    store = office()
+    rival = Warehouse(spark, store.root)
+
+    def overtaken(tx, messages):
+        monitoring.count_daily_shipments(tx, messages)
+        if "numbers" not in rival:
+            with rival.transaction() as other:
+                other.append("numbers", spark.range(2))
+
+    deliver(store, bus_events=[status_event("Failed", NOW)])
+    catch_up(store, overtaken, stream_for(monitoring.count_daily_shipments, store))
+
+    assert values(store["daily_shipments"], "failed") == [1]
+    assert store["numbers"].count() == 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from haulbook import Warehouse
 from haulbook.limits import MAX_SMALL_FOLDERS
 from haulbook.sources.stored import MissingTable
+from haulbook.sources.warehouse import WriteConflict
 from tests.support.results import as_if_huge, settings, values
 
 
@@ -62,7 +63,7 @@ def test_reopening_finds_the_last_commit(spark, tmp_path):
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
-    with pytest.raises(FileExistsError), Warehouse(spark, tmp_path).transaction() as slow:
+    with pytest.raises(WriteConflict), Warehouse(spark, tmp_path).transaction() as slow:
         slow.append("numbers", spark.range(5))
         with Warehouse(spark, tmp_path).transaction() as quick:
             quick.append("numbers", spark.range(2))
