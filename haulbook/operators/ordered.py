@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.columns import ColumnOrName, column
 from haulbook.limits import MAX_GROUP_ROWS
+from haulbook.operators.joins import fits_broadcast
 from haulbook.operators.numbering import with_position
 from haulbook.operators.scratch import materialize
 
@@ -97,6 +98,8 @@ class OrderedGroups:
         if crowded.isEmpty():
             return cls(by, order, rows, None)
         crowded = materialize(crowded)
+        if fits_broadcast(crowded):
+            crowded = F.broadcast(crowded)
         whole = grouped.join(crowded, GROUP, "left_anti").drop(GROUP)
         placed = with_position(grouped.join(crowded, GROUP, "left_semi"), [*by, *order], _PLACE)
         sliced = placed.withColumn(SLICE, F.expr(f"{_PLACE} div {limit}")).drop(_PLACE)

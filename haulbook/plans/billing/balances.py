@@ -61,4 +61,5 @@ def _balances_of(tx: Transaction, changed_invoices: DataFrame) -> DataFrame:
 
 
 def _store(tx: Transaction, balances: DataFrame) -> None:
-    tx.update("freight_customers", balances.select("customer_id", F.col("open_balance").alias("current_balance")))
+    owed = F.col("new.open_balance")
+    tx.update("freight_customers", balances, only_if=F.col("current_balance") != owed, current_balance=owed)

@@ -58,7 +58,7 @@ def archive_orders(
         moving = closed.select(*ARCHIVED_FIELDS, at(as_of).alias("archived_date"))
         tally = Tally(rows_affected=moving.count())
         if not dry_run:
-            tx.append(ORDERS_ARCHIVE, tx.unseen(ORDERS_ARCHIVE, moving))
+            tx.append_unseen(ORDERS_ARCHIVE, moving)
             tx.delete("freight_orders", moving)
             if with_items:
                 items = tx["order_items"].join(moving, "order_id", "left_semi")
@@ -69,7 +69,7 @@ def archive_orders(
 
 
 def orphan_items(tables: Tables) -> DataFrame:
-    return lacking(tables["order_items"], tables["freight_orders"], "order_id")
+    return tables["order_items"].join(tables["freight_orders"], "order_id", "left_anti")
 
 
 def repair_integrity(store: Warehouse, *, dry_run: bool = False) -> JobResult:

@@ -36,7 +36,7 @@ def notify_stale_orders(store: Warehouse, *, as_of: datetime, after_hours: int =
         found = stale.join(tx["freight_customers"], "customer_id").select(
             "order_id", F.lit(as_of.date()).alias("notice_date"), "customer_id", "company_name", "hours_pending"
         )
-        write = tx.append(STALE_ORDER_NOTICES, tx.unseen(STALE_ORDER_NOTICES, found), ["order_id", "notice_date"])
+        write = tx.append_unseen(STALE_ORDER_NOTICES, found, ["order_id", "notice_date"])
         counts = {"found": found.count()}
         notices = write.rows()
         tally = Tally(rows_affected=notices.count(), counts=counts)

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.functions.columns import holds
 from haulbook.functions.money import money, money_sum
-from haulbook.operators.joins import lacking
 from haulbook.plans.billing.balances import open_balances
 from haulbook.plans.billing.invoicing import invoice_deliveries
 from haulbook.plans.dispatch.following import move_shipments
@@ -97,17 +97,18 @@ def order_event_outbox(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_to_balance_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer with an accepted delivery: the invoices it led to and the balance afterwards."""
     store = Warehouse.scratch(spark, folder)
-    old_invoices, customers = store["invoices"], store["freight_customers"]
+    last_old_invoice = store["invoices"].agg(F.max("invoice_id")).scalar()
     decisions = change_order_statuses(store, store["write_requests"], effects=[invoice_deliveries])
     delivered = decisions.where((F.col("outcome") == "accepted") & (F.col("status_after") == "Delivered"))
-    new_invoices = lacking(store["invoices"], old_invoices, "invoice_id").select("order_id", "total_amount")
-    invoiced = delivered.join(new_invoices, "order_id", "left").join(customers, "customer_id", "left_semi")
+    new_invoices = store["invoices"].where(~holds(F.col("invoice_id") <= last_old_invoice))
+    invoiced = delivered.join(new_invoices.select("order_id", "total_amount"), "order_id", "left")
     per_customer = invoiced.groupBy("customer_id").agg(
         F.count("*").alias("deliveries"),
         F.count("total_amount").alias("invoices_created"),
         money_sum("total_amount").alias("amount_invoiced"),
     )
-    with_balance = per_customer.join(open_balances(store["invoices"]), "customer_id", "left")
+    known = per_customer.join(store["freight_customers"], "customer_id", "left_semi")
+    with_balance = known.join(open_balances(store["invoices"]), "customer_id", "left")
     return with_balance.select(*per_customer.columns, money(F.zeroifnull("open_balance")).alias("open_balance"))
 
 

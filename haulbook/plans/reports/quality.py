@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.clock import days_between
-from haulbook.operators.joins import lacking, stack
+from haulbook.operators.joins import stack
 from haulbook.plans.nightly.housekeeping import orphan_items
 from haulbook.plans.reports.shipments import is_delivered
 from haulbook.plans.runs import JobResult, Tally, one_row
@@ -44,7 +44,7 @@ def expired_license_delivery(tables: Tables) -> DataFrame:
 def stale_vehicle_driver(tables: Tables) -> DataFrame:
     assigned = tables["vehicles"].select("vehicle_id", F.col("assigned_driver_id").alias("driver_id")).dropna()
     employed = tables["drivers"].where(F.col("status") != "Terminated")
-    return lacking(assigned, employed, "driver_id").select("vehicle_id", F.lit(1))
+    return assigned.join(employed, "driver_id", "left_anti").select("vehicle_id", F.lit(1))
 
 
 # Each check gives the ids of the records at fault, with the number of findings for each.

@@ -134,24 +134,32 @@ class Transaction:
             return self._add_rows(name, rows)
         return self.upsert(name, rows, key)
 
+    def append_unseen(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
+        """Add those of the rows, one per key, that the table does not hold yet."""
+        return self.append(name, self.unseen(name, rows), key)
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Insert whole rows, one per key, or put them in place of the stored ones."""
         if name not in self:
             return self.replace(name, rows, key)
         return self._add_changes(name, rows.withColumn(IS_DELETED, F.lit(False)))
 
-    def update(self, name: str, changes: DataFrame, **assignments: Column) -> Write:
+    def update(self, name: str, changes: DataFrame, only_if: Column | None = None, **assignments: Column) -> Write:
         """Change the stored rows that have a row in `changes`, which holds each key at most once.
 
         A column of `changes` overwrites the stored column of the same name, unless `assignments`
-        computes that column. There, stored values go by their names and the changes by `new.<name>`.
+        computes that column. There and in `only_if`, stored values go by their names and the changes
+        by `new.<name>`.
         """
         table = self.settled(name)
         stored, changes = self._to_be_joined(name, changes)
         sent = [column for column in changes.columns if column not in table.key]
         new = changes.select(*table.key, F.struct("*").alias("new"))
         values = {column: F.col(f"new.{column}") for column in sent if column in table.columns}
-        return self.upsert(name, stored.join(new, list(table.key)).withColumns(values | assignments))
+        matched = stored.join(new, list(table.key))
+        if only_if is not None:
+            matched = matched.where(only_if)
+        return self.upsert(name, matched.withColumns(values | assignments))
 
     def delete(self, name: str, keys: DataFrame) -> Write:
         return self._add_changes(name, keys.select(*self.tables[name].key, F.lit(True).alias(IS_DELETED)))

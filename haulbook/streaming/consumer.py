@@ -58,7 +58,7 @@ def first_seen(tx: Transaction, ledger: str, rows: DataFrame) -> DataFrame:
 
     The first column is an id, and rows with the same id are copies.
     """
-    return tx.append(ledger, tx.unseen(ledger, rows.distinct())).rows()
+    return tx.append_unseen(ledger, rows.distinct()).rows()
 
 
 def histories_touched(tx: Transaction, ledger: str, rows: DataFrame, *keys: str) -> DataFrame:

@@ -44,7 +44,7 @@ def dead_letter(tx: Transaction, rejected_by: str, events: DataFrame, reason: Co
     """
     verdict = [F.lit(rejected_by).alias("rejected_by"), reason.alias("reason")]
     letters = events.select(*schemas.TABLES["bus_events"], *verdict).distinct()
-    tx.append(DEAD_LETTERS, tx.unseen(DEAD_LETTERS, letters), ["event_id", "rejected_by"])
+    tx.append_unseen(DEAD_LETTERS, letters, ["event_id", "rejected_by"])
     _report_depth(tx)
 
 

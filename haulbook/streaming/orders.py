@@ -36,7 +36,8 @@ def follow_shipments(tx: Transaction, messages: DataFrame) -> None:
     known = cascading_events(messages).groupBy("order_id").agg(latest).join(orders, "order_id", "left_semi")
     winners = accumulate(tx, LATEST_SHIPMENT_EVENTS, known, "order_id", latest=F.max)
     dead_letter(tx, "order_status", cascading_events(strays(messages, orders)), F.lit("unknown_order"))
-    tx.update("freight_orders", winners.rows(), status=F.col("new.latest.new_status"))
+    statuses = winners.rows().select("order_id", F.col("latest.new_status").alias("status"))
+    tx.update("freight_orders", statuses, only_if=F.col("status") != F.col("new.status"))
 
 
 def enforce_status_rules(tx: Transaction, messages: DataFrame) -> None:

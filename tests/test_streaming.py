@@ -174,3 +174,14 @@ def test_a_batch_is_run_again_when_another_writer_commits_first(spark, office):
 
     assert values(store["daily_shipments"], "failed") == [1]
     assert store["numbers"].count() == 2
+
+
+def test_adaptive_execution_can_split_hot_keys_inside_a_micro_batch(office):
+    store, seen = office(), []
+
+    def note_setting(tx, messages):
+        seen.append(messages.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    deliver(store, bus_events=[{}])
+    catch_up(store, note_setting, stream_for(ingest.ingest_events, store))
+    assert seen == ["true"]
