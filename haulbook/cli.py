@@ -134,16 +134,25 @@ def _stream(spark: SparkSession, args: argparse.Namespace, options: dict) -> Non
 
 
 def _present(result: object, args: argparse.Namespace) -> None:
-    if isinstance(result, JobResult | Verdict):
+    if isinstance(result, DataFrame):
+        _deliver(result, args.output, args)
+    elif isinstance(result, JobResult | Verdict):
         print(result)
-        result = result.rows
-    if not isinstance(result, DataFrame):
+        _deliver(result.rows, args.output, args)
+    elif isinstance(result, dict):
+        for part, rows in result.items():
+            print(part)
+            _deliver(rows, args.output and f"{args.output}/{part}", args)
+    else:
         print("done" if result is None else result)
-    elif args.output:
-        _in_order(result, args.order_by).write.save(args.output, format=args.format, header=True)
+
+
+def _deliver(rows: DataFrame, folder: str | None, args: argparse.Namespace) -> None:
+    if folder:
+        _in_order(rows, args.order_by).write.save(folder, format=args.format, header=True)
     else:
-        natural_order = ["position"] if "position" in result.columns else []
-        _in_order(result, args.order_by or natural_order).show(truncate=40)
+        natural_order = ["position"] if "position" in rows.columns else []
+        _in_order(rows, args.order_by or natural_order).show(truncate=40)
 
 
 def _in_order(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -99,6 +99,7 @@ REPORTS = [
     directory.duplicate_groups,
     views.search_orders,
     views.order_records,
+    views.order_parts,
     views.order_history,
     views.order_pages,
     views.pending_queue,
@@ -119,6 +120,7 @@ REPORTS = [
     statements.statement_lines,
     statements.statement_totals,
     receivables.invoice_records,
+    receivables.invoice_parts,
     receivables.collections_list,
     receivables.aging,
     receivables.payment_mismatches,

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ def where_given(rows: DataFrame, **filters: object) -> DataFrame:
     return rows.where(equals_given(**filters))
 
 
+def where_any_given(rows: DataFrame, **ids: object) -> DataFrame:
+    """The rows that match any of the values that are not None; all rows if there is no such value."""
+    tests = [F.col(name) == F.lit(value) for name, value in ids.items() if value is not None]
+    return rows.where(reduce(or_, tests)) if tests else rows
+
+
 def as_map(entries: Mapping[str, object]) -> Column:
     """A map column from names to columns or constants."""
     return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))

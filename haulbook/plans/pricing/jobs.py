@@ -15,17 +15,25 @@ from haulbook.plans.pricing.rates import PRICE_INPUTS, fallback_warnings, pricea
 from haulbook.plans.runs import JobResult, Tally, Verdict, record_checkpoint, record_verdict
 from haulbook.sources.warehouse import Warehouse
 
+ORDER_PRICES = "order_prices"
+PRICE_DIVERGENCES = "price_divergences"
+
 REPRICEABLE_STATUSES = ["Pending", "Assigned"]
 PRICE_TOLERANCE = Decimal("0.01")
 MIN_PRICE_COMPARISONS = 500
 
 
 def price_orders(
-    store: Warehouse, *, as_of: datetime, fuel_surcharge: Decimal | None = None, force: bool = False
+    store: Warehouse,
+    *,
+    as_of: datetime,
+    order_id: int | None = None,
+    fuel_surcharge: Decimal | None = None,
+    force: bool = False,
 ) -> DataFrame:
-    """Price every order and fill in the costs that are missing, or with `force` all of them."""
+    """Price every order, or one, and fill in the costs that are missing, or with `force` all of them."""
     with store.transaction() as tx:
-        priced = with_price(tx, priceable_orders(tx), at(as_of), fuel_surcharge)
+        priced = with_price(tx, where_given(priceable_orders(tx), order_id=order_id), at(as_of), fuel_surcharge)
         takes_price = F.lit(force) | ~holds(F.col("total_cost") > 0)
         prices = priced.select(
             "order_id",
@@ -34,7 +42,8 @@ def price_orders(
             F.when(takes_price, F.col("price")).otherwise(F.col("total_cost")).alias("total_cost"),
             takes_price.alias("cost_was_set"),
         )
-        prices = tx.replace("order_prices", prices).rows()
+        store_prices = tx.replace if order_id is None else tx.upsert
+        prices = store_prices(ORDER_PRICES, prices).rows()
         newly_priced = audit.caused_by_job(prices.where("cost_was_set"), as_of)
         tx.update("freight_orders", newly_priced, **audit.modification_stamp())
         audit.record(tx, fallback_warnings(newly_priced))
@@ -90,7 +99,7 @@ def compare_prices(store: Warehouse) -> Verdict:
             F.col("price").alias("new_cost"),
             money(F.abs(F.col("total_cost") - F.col("price"))).alias("difference"),
         )
-        log = tx.replace("price_divergences", compared.where(~holds(F.col("difference") <= PRICE_TOLERANCE)))
+        log = tx.replace(PRICE_DIVERGENCES, compared.where(~holds(F.col("difference") <= PRICE_TOLERANCE)))
         per_customer = tx["freight_orders"].groupBy("customer_id").count().join(tx["freight_customers"], "customer_id")
         comparisons = per_customer.agg(F.zeroifnull(F.sum("count"))).first()[0]
         return record_verdict(tx, "prices", log.rows(), comparisons, MIN_PRICE_COMPARISONS)

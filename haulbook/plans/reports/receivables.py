@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.clock import days_between, where_between
-from haulbook.functions.columns import where_given
+from haulbook.functions.columns import where_any_given, where_given
 from haulbook.functions.money import money, money_sum
 from haulbook.operators.joins import lookup
 from haulbook.operators.numbering import with_position
@@ -22,7 +22,7 @@ def invoice_parts(
     tables: Tables, *, invoice_id: int | None = None, order_id: int | None = None
 ) -> dict[str, DataFrame]:
     """Invoices in detail as two flat tables: `header` and `payments`."""
-    invoices = where_given(tables["invoices"], invoice_id=invoice_id, order_id=order_id)
+    invoices = where_any_given(tables["invoices"], invoice_id=invoice_id, order_id=order_id)
     address = ["company_name", "contact_name", "address", "city", "state", "zip_code"]
     customers = tables["freight_customers"].select("customer_id", *address, F.col("email").alias("customer_email"))
     orders = tables["freight_orders"].select(
@@ -33,21 +33,7 @@ def invoice_parts(
         F.col("status").alias("order_status"),
     )
     described = invoices.join(customers, "customer_id").join(orders, "order_id")
-    header = described.select(
-        "invoice_id",
-        "customer_id",
-        "order_id",
-        "invoice_date",
-        "due_date",
-        "sub_total",
-        "tax_amount",
-        "discount_amount",
-        "total_amount",
-        "paid_amount",
-        "status",
-        *customers.columns[1:],
-        *orders.columns[1:],
-    )
+    header = described.select(*invoices.columns, *customers.columns[1:], *orders.columns[1:])
     return {"header": header, "payments": tables["payments"].join(invoices, "invoice_id", "left_semi")}
 
 
@@ -57,7 +43,7 @@ def invoice_records(tables: Tables, *, invoice_id: int | None = None, order_id:
     payment = F.struct("payment_id", "payment_date", "amount", "payment_method", "reference_number")
     by_date = F.sort_array(F.collect_list(F.struct("payment_date", payment.alias("payment"))))
     histories = parts["payments"].groupBy("invoice_id").agg(by_date["payment"].alias("payment_list"))
-    records = parts["header"].join(histories, "invoice_id", "left")
+    records = parts["header"].drop("notes", "created_by", "sent_date").join(histories, "invoice_id", "left")
     return records.withColumn("payment_list", F.coalesce("payment_list", F.array()))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook import codes
 from haulbook.functions.clock import at, day_of, hours_between, minutes_between, on_day, plus, where_between
-from haulbook.functions.columns import flag, where_given, whole_average, whole_quotient
+from haulbook.functions.columns import flag, where_any_given, where_given, whole_average, whole_quotient
 from haulbook.functions.money import money, money_sum
 from haulbook.functions.text import fill_in
 from haulbook.operators.joins import stack
@@ -49,7 +49,7 @@ def rule_of_thumb_hours() -> Column:
 def tracking(tables: Tables, *, order_id: int | None = None, shipment_id: int | None = None) -> DataFrame:
     """The public view of shipments, with the driver's surname masked and a rough time of arrival."""
     shipments = (
-        where_given(shipments_with_orders(tables), order_id=order_id, shipment_id=shipment_id)
+        where_any_given(shipments_with_orders(tables), order_id=order_id, shipment_id=shipment_id)
         .join(tables["drivers"].select("driver_id", "first_name", "last_name"), "driver_id")
         .join(tables["vehicles"].select("vehicle_id", "vehicle_type"), "vehicle_id")
     )

@@ -31,10 +31,11 @@ def divert_bad_events(tx: Transaction, messages: DataFrame) -> None:
     dead_letter(tx, "ingest", parse_events(messages).where(F.isnotnull("reason")), F.col("reason"))
 
 
-def strays(messages: DataFrame, orders: DataFrame) -> DataFrame:
-    """The messages about other orders than these. The few ids are found first, so no payload is shuffled."""
-    unknown = materialize(messages.select("order_id").distinct().join(orders, "order_id", "left_anti"))
-    return messages.join(unknown, "order_id", "left_semi")
+def reject_orders(tx: Transaction, rejected_by: str, events: DataFrame, orders: DataFrame, reason: str) -> None:
+    """Send the events of these orders to the dead letters. Storing the few ids first spares shuffling events."""
+    ids = materialize(orders.select("order_id"))
+    if not ids.isEmpty():
+        dead_letter(tx, rejected_by, events.join(ids, "order_id", "left_semi"), F.lit(reason))
 
 
 def dead_letter(tx: Transaction, rejected_by: str, events: DataFrame, reason: Column) -> None:

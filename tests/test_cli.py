@@ -52,6 +52,12 @@ def test_a_report_is_written_where_asked(spark, tmp_path, haulbook):
     assert values(report, "grain", "period") == [("Month", "8"), ("Week", "34")]
 
 
+def test_each_part_of_a_detail_report_gets_its_own_folder(spark, tmp_path, haulbook):
+    haulbook(f"report invoice-parts --invoice-id 99 --order-id 1 --output {tmp_path}/out")
+    assert values(spark.read.parquet(f"{tmp_path}/out/header"), "invoice_id", "sent_date") == [(1, None)]
+    assert spark.read.parquet(f"{tmp_path}/out/payments").isEmpty()
+
+
 def test_a_report_reads_a_published_copy_in_the_order_asked_for(tmp_path, haulbook, capsys):
     haulbook(f"run publish-reporting-copy --database published --folder {tmp_path}/copy --buckets 2")
     haulbook("report revenue-by-period --database published --end 2025-09-30 --grains Month Week --order-by grain:desc")

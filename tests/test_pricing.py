@@ -80,6 +80,10 @@ def test_only_missing_costs_are_set_unless_forced(office):
     price_orders(store, as_of=NOW, fuel_surcharge=Decimal("0.2"), force=True)
     assert values(store["freight_orders"], "total_cost") == [654, 120, 654, None]
 
+    price_orders(store, as_of=NOW, order_id=2, force=True)
+    assert values(store["freight_orders"], "total_cost") == [654, 115, 654, None]
+    assert values(store["order_prices"], "price") == [654, 115, 654]
+
 
 def test_repricing_previews_and_then_applies(office):
     store = office(
