@@ -13,7 +13,7 @@ from haulbook.plans.requests import SYSTEM_USER
 from haulbook.sources.events import valid_events
 from haulbook.sources.warehouse import Transaction
 from haulbook.streaming.consumer import accumulate, first_seen
-from haulbook.streaming.ingest import reject_orders
+from haulbook.streaming.ingest import dead_letter, messages_about
 
 DELIVERY_INVOICE_LOG = "delivery_invoice_log"
 PROJECTED_BALANCES = "projected_balances"
@@ -27,14 +27,15 @@ def invoice_on_delivery(tx: Transaction, messages: DataFrame, *, priced_at: date
 
     An order without a cost gets the rates of its delivery, or those in force at `priced_at`.
     """
-    events = valid_events(messages, "OrderStatusChanged").where(F.col("new_status") == "Delivered")
-    delivered = materialize(events.groupBy("order_id").agg(F.min("event_time").alias("invoice_date")))
+    delivered = materialize(_deliveries(messages).groupBy("order_id").agg(F.min("event_time").alias("invoice_date")))
     tables = tx.near(delivered, "order_id")
     orders = billable_orders(tables)
     due = uninvoiced(tables, delivered).join(orders, "order_id")
     invoices = issue_invoices(tx, due.withColumn("created_by", F.lit(SYSTEM_USER)), priced_at)
     tx.append(DELIVERY_INVOICE_LOG, invoices.select(order_key().alias("idempotency_key"), "invoice_id"))
-    reject_orders(tx, "invoicing", events, delivered.join(orders, "order_id", "left_anti"), "unknown_order_or_customer")
+    strays = messages_about(messages, delivered.join(orders, "order_id", "left_anti"))
+    if strays is not None:
+        dead_letter(tx, "invoicing", _deliveries(strays), F.lit("unknown_order_or_customer"))
 
 
 def account_movements(invoices: DataFrame, payments: DataFrame) -> DataFrame:
@@ -75,3 +76,7 @@ def project_balances(tx: Transaction, movements: DataFrame) -> None:
     )
     amounts = dict.fromkeys(["charged", "discounts", "paid", "balance"], money_sum)
     accumulate(tx, PROJECTED_BALANCES, deltas, "customer_id", **amounts, movements=F.sum, last_movement_at=F.max)
+
+
+def _deliveries(messages: DataFrame) -> DataFrame:
+    return valid_events(messages, "OrderStatusChanged").where(F.col("new_status") == "Delivered")

@@ -31,11 +31,10 @@ def divert_bad_events(tx: Transaction, messages: DataFrame) -> None:
     dead_letter(tx, "ingest", parse_events(messages).where(F.isnotnull("reason")), F.col("reason"))
 
 
-def reject_orders(tx: Transaction, rejected_by: str, events: DataFrame, orders: DataFrame, reason: str) -> None:
-    """Send the events of these orders to the dead letters. Storing the few ids first spares shuffling events."""
+def messages_about(messages: DataFrame, orders: DataFrame) -> DataFrame | None:
+    """The messages about a few orders, or None without any. Storing the ids first spares shuffling messages."""
     ids = materialize(orders.select("order_id"))
-    if not ids.isEmpty():
-        dead_letter(tx, rejected_by, events.join(ids, "order_id", "left_semi"), F.lit(reason))
+    return None if ids.isEmpty() else messages.join(ids, "order_id", "left_semi")
 
 
 def dead_letter(tx: Transaction, rejected_by: str, events: DataFrame, reason: Column) -> None:

@@ -8,7 +8,7 @@ from haulbook.operators.state_machine import StatusRules
 from haulbook.sources.events import ORDER_CHANGE_TYPES, cascading_events, valid_events
 from haulbook.sources.warehouse import Transaction
 from haulbook.streaming.consumer import accumulate, histories_touched
-from haulbook.streaming.ingest import reject_orders
+from haulbook.streaming.ingest import dead_letter, messages_about
 
 LATEST_SHIPMENT_EVENTS = "latest_shipment_events"
 ORDER_EVENT_LEDGER = "order_event_ledger"
@@ -31,15 +31,16 @@ SERVICE_RULES = StatusRules(
 
 def follow_shipments(tx: Transaction, messages: DataFrame) -> None:
     """Give each order the status of the latest event of its shipments. An older event never overwrites a newer."""
-    events = cascading_events(messages)
     latest = F.max(F.struct(*EVENT_ORDER, "new_status", "shipment_id")).alias("latest")
-    named = materialize(events.groupBy("order_id").agg(latest))
+    named = materialize(cascading_events(messages).groupBy("order_id").agg(latest))
     orders = tx.near(named, "order_id")["freight_orders"]
     known = named.join(orders, "order_id", "left_semi")
     winners = accumulate(tx, LATEST_SHIPMENT_EVENTS, known, "order_id", latest=F.max).rows()
     statuses = winners.select("order_id", F.col("latest.new_status").alias("status"))
     tx.update("freight_orders", statuses, only_if=F.col("status") != F.col("new.status"))
-    reject_orders(tx, "order_status", events, named.join(orders, "order_id", "left_anti"), "unknown_order")
+    strays = messages_about(messages, named.join(orders, "order_id", "left_anti"))
+    if strays is not None:
+        dead_letter(tx, "order_status", cascading_events(strays), F.lit("unknown_order"))
 
 
 def enforce_status_rules(tx: Transaction, messages: DataFrame) -> None:
