@@ -247,7 +247,8 @@ class Warehouse:
         apply_tuning(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._tables = _snapshot_tables(Snapshot(spark, snapshot)) if snapshot else {}
+        self._absolute_root = SharedPath(spark, self.root).absolute()
+        self._tables = _snapshot_tables(spark, str(snapshot)) if snapshot else {}
         self._commits = 0
         self._writing = threading.Lock()
         self.refresh()
@@ -283,7 +284,7 @@ class Warehouse:
         """Publish all writes of the block when it ends, or none if it or any write fails."""
         with self._writing, ThreadPoolExecutor(MAX_THREADS) as pool:
             self.refresh()
-            transaction = Transaction(self.spark, self.root, dict(self._tables), pool)
+            transaction = Transaction(self.spark, self._absolute_root, dict(self._tables), pool)
             yield transaction
             transaction.finish()
             if transaction.writes:
@@ -313,7 +314,8 @@ class Warehouse:
         return SharedPath(self.spark, f"{self.root}/_commits/{number:012d}.json")
 
 
-def _snapshot_tables(snapshot: Snapshot) -> dict[str, StoredTable]:
+def _snapshot_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
+    snapshot = Snapshot(spark, SharedPath(spark, folder).absolute())
     tables = {
         name: StoredTable({**columns, **_WIDENED.get(name, {})}, list(columns)[:1], [snapshot.path(name)])
         for name, columns in schemas.DECLARED.items()

@@ -1,5 +1,7 @@
 """Storing changes: what is visible when, and to whom."""
 
+import json
+import os
 from pathlib import Path
 
 import pytest
@@ -62,6 +64,15 @@ def test_reopening_finds_the_last_commit(spark, tmp_path):
         assert Warehouse(spark, tmp_path)["numbers"].count() == commits
 
 
+def test_commits_do_not_depend_on_the_working_directory(spark, office):
+    root = Path(office(drivers=[{}]).root)
+    store = Warehouse(spark, os.path.relpath(root), os.path.relpath(root.with_name("snapshot")))
+    with store.transaction() as tx:
+        tx.append("drivers", drivers(spark, 2))
+    listed = json.loads(next(root.glob("_commits/*.json")).read_text())
+    assert [folder.startswith(f"file:{root.parent}/") for folder in listed["drivers"]["folders"]] == [True, True]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(WriteConflict), Warehouse(spark, tmp_path).transaction() as slow:
         slow.append("numbers", spark.range(5))
