@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -18,7 +18,15 @@ from haulbook.plans.runs import JobResult, Verdict
 from haulbook.sources.stored import MissingTable
 from haulbook.streaming import consumer
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: Decimal, int: int, str: str}
+
+def decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation as problem:
+        raise ValueError(text) from problem
+
+
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: decimal, int: int, str: str}
 
 
 def main(argv: Sequence[str] | None = None) -> int:

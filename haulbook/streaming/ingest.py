@@ -11,7 +11,6 @@ from haulbook.plans.runs import one_row
 from haulbook.sources import schemas
 from haulbook.sources.events import EVENT_COLUMNS, EVENT_TYPES, parse_events, valid_events
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.streaming.consumer import first_seen
 
 EVENTS = "events"
 DEAD_LETTERS = "dead_letters"
@@ -22,8 +21,8 @@ log = logging.getLogger(__name__)
 
 def ingest_events(tx: Transaction, messages: DataFrame) -> None:
     """Store each usable event once, and send the others to the dead letters."""
+    tx.append_unseen(EVENTS, valid_events(messages, *EVENT_TYPES).select(*EVENT_COLUMNS).distinct())
     divert_bad_events(tx, messages)
-    first_seen(tx, EVENTS, valid_events(messages, *EVENT_TYPES).select(*EVENT_COLUMNS))
 
 
 def divert_bad_events(tx: Transaction, messages: DataFrame) -> None:

@@ -106,7 +106,7 @@ STREAM_DAILY_SHIPMENTS = f"""
 STREAM_FRESHNESS_MONITOR = f"""
     SELECT time_bucket(INTERVAL 30 SECOND, published_at) AS window_start, count(*) AS events,
            max(event_time) AS newest_event_time,
-           max(trunc((epoch_us(published_at) - epoch_us(event_time)) / 1000))::BIGINT AS max_lag_ms,
+           max((epoch_us(published_at) - epoch_us(event_time)) // 1000) AS max_lag_ms,
            max_lag_ms > 60000 AS alert
     FROM ({VALID_EVENTS}) WHERE has_status GROUP BY window_start
 """

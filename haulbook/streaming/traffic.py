@@ -1,8 +1,9 @@
 """Hourly traffic on the event topic, counted in Spark's own state store.
 
 Unlike the time at which an event happened, the time of its first publication follows the order of
-the topic. What arrives long after that time is a redelivery, so here a watermark loses nothing,
-and it keeps the state to the last few days.
+the topic. What arrives long after that time is a redelivery, so here a watermark can keep the state
+to the last few days. That trusts the broker's clock: an event stamped before 1970, or further than
+the backlog behind the newest one, is not counted. The `events` table of `ingest` has no such limit.
 """
 
 from collections.abc import Iterator

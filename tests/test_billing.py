@@ -72,6 +72,22 @@ def test_a_resubmitted_payment_file_is_held_back(office):
     assert values(store["invoices"], "paid_amount") == [12]
 
 
+def test_screening_a_second_file_loses_nothing_of_the_first(office):
+    sent = [payment(9, 5, "A"), payment(1, 5, ""), payment(1, 6, "A"), payment(1, 7, "B")]
+    store = office(invoices=[{}], write_requests=calls("process_payment", *sent))
+
+    screen_payments(store, store["write_requests"].where("request_id <= 2"))
+    screen_payments(store, store["write_requests"].where("request_id > 2"))
+    assert values(store["cleared_payment_requests"], "request_id") == [1, 4]
+    assert values(store["held_payment_requests"], "request_id", "first_request_id") == [(2, None), (3, 1)]
+
+    # The first payment names an unknown invoice and is refused, which frees its reference.
+    post_payments(store, store["cleared_payment_requests"])
+    screen_payments(store, store["held_payment_requests"])
+    assert values(store["cleared_payment_requests"], "request_id") == [3]
+    assert values(store["held_payment_requests"], "request_id") == [2]
+
+
 def test_the_last_discount_corrects_the_newest_open_invoice(office):
     sent = [{"discount_pct": 50}, {"discount_pct": 20, "notes": "late"}, {"discount_pct": 101}]
     store = office(

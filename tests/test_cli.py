@@ -75,6 +75,7 @@ def test_a_cut_over_check_sets_the_exit_code(haulbook):
         ("run run-end-of-day", "--run-date"),
         ("run run-end-of-day --run-date tonight", "tonight"),
         ("report nothing", "nothing"),
+        ("report collections-list --today 2025-09-30 --min-amount lots", "lots"),
         ("report search-customers --sort-by notes", "sort column must be one of"),
         ("report read-table --table orders", "has no table orders"),
     ],
