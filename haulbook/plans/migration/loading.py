@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
+from haulbook.functions.columns import require_one_of
 from haulbook.operators.joins import stack
 from haulbook.operators.scratch import materialize
 from haulbook.operators.threads import side_by_side
@@ -61,7 +62,8 @@ def export_table(tables: Tables, *, table: str, folder: str) -> int:
 
 def import_table(store: Warehouse, *, table: str, folder: str, expected_rows: int | None = None) -> JobResult:
     """Replace a table with a text export, quarantining bad lines. Fails unless `expected_rows` arrive."""
-    parsed, unparsable = read_delimited(store.spark, folder, schemas.TABLES[table])
+    require_one_of("table", table, schemas.DECLARED)
+    parsed, unparsable = read_delimited(store.spark, folder, schemas.DECLARED[table])
     with store.transaction() as tx:
         imported, rejected = tx.replace(table, parsed), tx.replace(quarantine(table), unparsable)
         tally = Tally(rows_affected=imported.rows().count(), errors=rejected.rows().count())

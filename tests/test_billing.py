@@ -68,7 +68,7 @@ def test_a_resubmitted_payment_file_is_held_back(office):
     screen_payments(store, store["write_requests"].withColumn("request_id", F.col("request_id") + 10))
 
     assert store[CLEARED_PAYMENTS].isEmpty()
-    assert values(store[HELD_PAYMENTS], "existing_payment_id") == [1, 1, 2]
+    assert values(store[HELD_PAYMENTS], "request_id", "existing_payment_id") == [(2, None), (11, 1), (12, 1), (13, 2)]
     assert values(store["invoices"], "paid_amount") == [12]
 
 
@@ -78,14 +78,14 @@ def test_screening_a_second_file_loses_nothing_of_the_first(office):
 
     screen_payments(store, store["write_requests"].where("request_id <= 2"))
     screen_payments(store, store["write_requests"].where("request_id > 2"))
-    assert values(store["cleared_payment_requests"], "request_id") == [1, 4]
-    assert values(store["held_payment_requests"], "request_id", "first_request_id") == [(2, None), (3, 1)]
+    assert values(store[CLEARED_PAYMENTS], "request_id") == [1, 4]
+    assert values(store[HELD_PAYMENTS], "request_id", "first_request_id") == [(2, None), (3, 1)]
 
     # The first payment names an unknown invoice and is refused, which frees its reference.
-    post_payments(store, store["cleared_payment_requests"])
-    screen_payments(store, store["held_payment_requests"])
-    assert values(store["cleared_payment_requests"], "request_id") == [3]
-    assert values(store["held_payment_requests"], "request_id") == [2]
+    post_payments(store, store[CLEARED_PAYMENTS])
+    screen_payments(store, store[HELD_PAYMENTS])
+    assert values(store[CLEARED_PAYMENTS], "request_id") == [3]
+    assert values(store[HELD_PAYMENTS], "request_id") == [2]
 
 
 def test_the_last_discount_corrects_the_newest_open_invoice(office):

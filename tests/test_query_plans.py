@@ -3,21 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from haulbook import Catalog, Snapshot
+from haulbook.operators.scratch import materialize
 from haulbook.plans.pricing.rates import explain_prices
 from haulbook.plans.reports import queries, revenue, shipments
 from haulbook.sources.catalog import publish_reporting_copy
 from haulbook.sources.events import valid_events
+from tests.support.plans import assert_scales, only_scalable_writes, plan_of
 from tests.support.results import assert_same_rows, settings
 from tests.support.snapshots import NOW
 
-NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
 
 @pytest.fixture
 def large_snapshot(spark, sample_data):
@@ -62,5 +60,14 @@ def test_a_payload_is_parsed_once(large_snapshot):
     [queries.available_drivers, queries.driver_schedule, queries.driver_scorecard, queries.operations_dashboard],
 )
 def test_grids_and_global_figures_need_no_cross_join(spark, large_snapshot, query):
-    plan = plan_of(query(spark, large_snapshot.folder))
-    assert [operator for operator in NEVER if operator in plan] == []
+    rows = query(spark, large_snapshot.folder)
+    assert_scales(rows)
+    assert "EvalPython" not in plan_of(rows)
+
+
+def test_the_check_on_writes_catches_unscalable_plans(spark):
+    numbers = spark.range(10)
+    numbered = numbers.withColumn("place", F.row_number().over(Window.orderBy(F.desc("id"))))
+    for rows in (numbered, numbers.join(numbers.toDF("other"), F.col("id") < F.col("other"))):
+        with only_scalable_writes(), pytest.raises(AssertionError, match="does not scale"):
+            materialize(rows)
