@@ -1 +1 @@
-"""Reading and writing tables: snapshots, the warehouse, text exports, requests and events."""
+"""Reading and writing tables: snapshots, the warehouse, the catalog, text exports and events."""

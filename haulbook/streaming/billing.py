@@ -62,10 +62,13 @@ def project_balances(tx: Transaction, movements: DataFrame) -> None:
     charges = first_seen(tx, PROJECTED_INVOICES, charges)
     receipts = first_seen(tx, PROJECTED_PAYMENTS, receipts)
     if WAITING_PAYMENTS in tx:
-        receipts = receipts.unionByName(tx[WAITING_PAYMENTS])
+        waiting = tx.near(charges, "invoice_id")[WAITING_PAYMENTS]
+        matched = materialize(waiting.join(charges, "invoice_id", "left_semi"))
+        tx.delete(WAITING_PAYMENTS, matched)
+        receipts = receipts.unionByName(matched)
 
     invoices = tx.near(receipts, "invoice_id")[PROJECTED_INVOICES].select("invoice_id", "customer_id", "is_void")
-    tx.replace(WAITING_PAYMENTS, receipts.join(invoices, "invoice_id", "left_anti"), ["payment_id"])
+    tx.append(WAITING_PAYMENTS, receipts.join(invoices, "invoice_id", "left_anti"), ["payment_id"])
     counted = stack([charges, receipts.join(invoices, "invoice_id")]).where(~F.col("is_void"))
     deltas = counted.withColumns(
         {
