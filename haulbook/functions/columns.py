@@ -1,6 +1,6 @@
 """Small general helpers for building filters and aggregates."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -75,3 +75,8 @@ def computed_once(rows: DataFrame, **costly: Column) -> DataFrame:
     """
     values = F.struct(*(value.alias(name) for name, value in costly.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def let(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, with the value computed once however often the expression mentions it."""
+    return F.transform(F.array(costly), lambda value: use(value))[0]

@@ -19,11 +19,21 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     """
     lowest = links.groupBy("link").agg(F.min("node").alias("low"))
     tied = lookup(links, lowest, "link", "inner").select(F.col("node").alias("high"), "low")
-    edges = materialize(_proper(tied))
+    return with_centre(rows, node, stars(tied), name)
+
+
+def stars(edges: DataFrame) -> DataFrame:
+    """Collapse edges from a `high` to a `low` id until each node is tied only to the lowest of its component."""
+    edges = materialize(_proper(edges))
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    roots = edges.select(F.col("high").alias(node), F.col("low").alias(name))
-    return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
+    return edges
+
+
+def with_centre(rows: DataFrame, node: str, collapsed: DataFrame, name: str) -> DataFrame:
+    """Add the centre of each row's star among the `collapsed` edges. A node without edges is its own centre."""
+    centres = collapsed.select(F.col("high").alias(node), F.col("low").alias(name))
+    return rows.join(centres, node, "left").withColumn(name, F.coalesce(name, node))
 
 
 def _proper(edges: DataFrame) -> DataFrame:
