@@ -137,4 +137,4 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     # These bytes open the characters from U+00C0 to U+07FF, none of which is white space.
     kind[np.flatnonzero((data >= 0xC3) & (data <= 0xDF)) + 1] = _VISIBLE
     before, after = kind[:-1], kind[1:]
-    return np.flatnonzero((after == _SPACE) & (before > _SPACE) | (after == _PUNCTUATION) & (before == _LETTER)) + 1
+    return np.flatnonzero((after == _SPACE) & (before > _SPACE) | (after == _STOP) & (before == _LETTER)) + 1
