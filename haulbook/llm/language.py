@@ -13,10 +13,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.columns import computed_once
+from haulbook.functions.columns import as_map, computed_once
 from haulbook.llm.blocks import MAX_BROADCAST_BYTES
 from haulbook.llm.documents import text_of
 from haulbook.llm.workers import text_function
+from haulbook.operators.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -43,9 +44,7 @@ class LanguageModel:
         return self.languages[sizes.argmin()], 1 / np.exp2(smallest - sizes).sum(), 1 - smallest / runner_up
 
 
-def fit_languages(
-    documents: DataFrame, passages: int = 500, passage_chars: int = 240, level: int = 6
-) -> LanguageModel:
+def fit_languages(documents: DataFrame, passages: int = 500, passage_chars: int = 240, level: int = 6) -> LanguageModel:
     """Build a dictionary for each `lang` from a bounded sample of its texts.
 
     Each text offers a passage of `passage_chars` characters from a hashed place, and each language takes the
@@ -56,12 +55,16 @@ def fit_languages(
     labelled = documents.select("lang", "text").where(F.col("lang").isNotNull())
     worded = computed_once(labelled, letters=_letters(text_of(labelled))).where(F.col("letters") != "")
     start = F.pmod(F.xxhash64("letters"), F.greatest(F.length("letters") - passage_chars, F.lit(0)) + 1).cast("int")
-    offered = worded.select("lang", F.substring("letters", start + 1, passage_chars).alias("passage")).distinct()
+    passage = F.substring("letters", start + 1, passage_chars).alias("passage")
+    offered = materialize(worded.select("lang", passage).distinct())
 
     most_languages = MAX_BROADCAST_BYTES // (passages * (4 * passage_chars + 1))
-    frequencies = dict(labelled.groupBy("lang").count().limit(most_languages + 1).collect())
+    frequencies = dict(offered.groupBy("lang").count().limit(most_languages + 1).collect())
     if len(frequencies) > most_languages:
         raise ValueError(f"dictionaries of this size allow {most_languages} languages; take fewer or shorter passages")
+    # Only the lowest hashes can win, so a language sends about twice its quota to the task that ranks them.
+    contenders = F.lit(2 * passages + 50) / as_map(frequencies).cast("map<string, bigint>")[F.col("lang")]
+    offered = offered.where(F.xxhash64("passage") / 2.0**64 + 0.5 <= contenders)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
     chosen = offered.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= passages)
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "passage")))["passage"], " ")
