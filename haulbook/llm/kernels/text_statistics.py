@@ -1,4 +1,7 @@
-"""Statistics of whole texts, transformed to be roughly bell-shaped."""
+"""Statistics of whole texts, transformed to be roughly bell-shaped.
+
+Line lengths and ordinary punctuation are left out: they tell how a text was extracted, not how good it is.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +13,9 @@ from haulbook.llm.kernels.shingles import distinct_per_row, hash_shingles, split
 STATISTICS = (
     "words",
     "bytes_per_word",
-    "words_per_line",
     "brevity",
     "capitals",
     "digits",
-    "punctuation",
     "symbols",
     "short_words",
     "doubled_words",
@@ -25,9 +26,7 @@ STATISTICS = (
 _CHARACTERS = {
     "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "digits": b"0123456789",
-    "punctuation": b".,;:?'\"()-",
     "symbols": b"!#$%&*+/<=>@[\\]^_`{|}~",
-    "line_breaks": b"\n",
 }
 _CLASS_OF_BYTE = bytes(
     next((index for index, members in enumerate(_CHARACTERS.values(), 1) if byte in members), 0) for byte in range(256)
@@ -58,7 +57,6 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     values = {name: _share(count, n_bytes + _PRIOR_BYTES) for name, count in counts.items()} | {
         "words": np.log1p(n_words),
         "bytes_per_word": np.log((n_bytes + _PRIOR_BYTES) / (n_words + _PRIOR_WORDS)),
-        "words_per_line": np.log1p(n_words / (counts["line_breaks"] + 1)),
         "brevity": _share(_PRIOR_WORDS, n_words + _PRIOR_WORDS),
         "short_words": share_of_words(is_short.to_numpy(zero_copy_only=False)[word_ids]),
         "doubled_words": share_of_words(~changes(word_ids, owners(word_offsets))),
