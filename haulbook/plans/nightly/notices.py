@@ -1,6 +1,7 @@
 """What the night has to tell the operations team. These are tables; sending them on is up to others."""
 
 import logging
+import re
 from datetime import date, datetime
 from functools import partial
 
@@ -26,6 +27,9 @@ from haulbook.sources.warehouse import Transaction, Warehouse
 STALE_ORDER_NOTICES = "stale_order_notices"
 OPERATIONS_SUMMARIES = "operations_summaries"
 
+# Spark's error conditions for files that are missing, corrupt or of other types than declared.
+_READ_FAILURE = re.compile(r"\[(PATH_NOT_FOUND|FAILED_READ_FILE)")
+
 log = logging.getLogger(__name__)
 
 
@@ -56,7 +60,9 @@ def summarize_operations(store: Warehouse, *, run_date: date) -> DataFrame:
 def _section(tx: Transaction, table: str, run_date: date) -> DataFrame:
     try:
         return materialize(_SUMMARIES[table](tx, run_date))
-    except (MissingTable, PySparkException, Py4JJavaError):
+    except (MissingTable, PySparkException, Py4JJavaError) as error:
+        if not (isinstance(error, MissingTable) or _READ_FAILURE.search(str(error))):
+            raise
         log.exception("the summary of %s leaves out %s, which cannot be read", run_date, table)
         return one_row(tx.spark, section="unavailable", metric=table, row_count=0, amount=money(None))
 

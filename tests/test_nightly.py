@@ -4,6 +4,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from haulbook import Warehouse
 from haulbook.plans.nightly import end_of_day, housekeeping, notices
@@ -135,3 +136,10 @@ def test_repairs_are_made_once(office):
     assert values(store["drivers"], "status") == ["Terminated"]
     assert values(store["vehicles"], "status", "assigned_driver_id") == [("InUse", 1), ("Available", None)]
     assert housekeeping.repair_integrity(store).tally.rows_affected == 0
+
+
+def test_a_failure_other_than_reading_fails_the_summary(office):
+    store = office(payments=[{"payment_date": NOW, "amount": 9 * 10**14}] * 2)
+    with pytest.raises(PySparkException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        notices.summarize_operations(store, run_date=TODAY)
+    assert "operations_summaries" not in store
