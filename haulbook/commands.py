@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from haulbook.plans import settings
+from haulbook.plans import outboxes, settings
 from haulbook.plans.billing import balances, discounts, invoicing, payments, statements
 from haulbook.plans.customers import accounts, directory
 from haulbook.plans.dispatch import assignment, drivers, progress
@@ -17,7 +17,6 @@ from haulbook.plans.reports import drivers as driver_reports
 from haulbook.plans.reports import history, quality, receivables, revenue, shipments
 from haulbook.sources import catalog
 from haulbook.sources.snapshot import Tables
-from haulbook.sources.warehouse import Warehouse
 from haulbook.streaming import billing, ingest, monitoring, orders, positions, traffic
 
 
@@ -53,7 +52,6 @@ JOBS = [
     catalog.publish_reporting_copy,
     ingest.dismiss_dead_letters,
     settings.change_setting,
-    Warehouse.compact,
 ]
 
 # Jobs that apply write requests to the warehouse.
@@ -93,6 +91,7 @@ MIGRATIONS = [
 
 REPORTS = [
     read_table,
+    outboxes.outbox_messages,
     directory.customer_record,
     directory.search_customers,
     directory.picklist,
@@ -147,5 +146,5 @@ STREAMS = {
     monitoring.count_daily_shipments: (["bus_events"], None),
     monitoring.measure_freshness: (["bus_events"], None),
     monitoring.measure_propagation: (["bus_events"], None),
-    traffic.store_traffic: (["bus_events"], traffic.hourly_traffic),
+    traffic.count_traffic: (["bus_events"], None),
 }

@@ -6,7 +6,6 @@ that fall into a daylight-saving gap. The expressions here avoid them.
 
 import calendar
 from datetime import date, datetime, timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,16 +79,6 @@ def epoch_micros(moment: ColumnOrName) -> Column:
     return micros_between(at(EPOCH), moment)
 
 
-def as_instant(moment: ColumnOrName) -> Column:
-    """A UTC clock time as a zoned timestamp, which is what watermarks need."""
-    return F.timestamp_micros(epoch_micros(moment))
-
-
-def as_utc_clock(instant: ColumnOrName) -> Column:
-    seconds = F.unix_micros(instant) * F.lit(Decimal("0.000001"))
-    return at(EPOCH) + F.make_dt_interval(secs=seconds)
-
-
 def plus(moment: ColumnOrName, days: int = 0, hours: Column | int = 0) -> Column:
     return column(moment) + F.make_dt_interval(F.lit(days), F.lit(hours).cast("int"))
 

@@ -21,8 +21,8 @@ class Limit:
 # The most rows of one ordered group that a task is given. A larger group is cut into slices.
 MAX_GROUP_ROWS = Limit("spark.haulbook.maxGroupRows", default=100_000, minimum=2)
 
-# A stored table up to this size is joined as it is. A larger one is first thinned out by id.
-SMALL_TABLE_BYTES = Limit("spark.haulbook.smallTableBytes", default=128 * 2**20, minimum=0)
+# A stored table up to this size is read and rewritten whole. Of a larger one, only the partitions touched are.
+SMALL_TABLE_BYTES = Limit("spark.haulbook.smallTableBytes", default=32 * 2**20, minimum=0)
 
-# How many small folders a table may gather, one per write, before they are merged into one.
-MAX_SMALL_FOLDERS = Limit("spark.haulbook.maxSmallFolders", default=16, minimum=1)
+# How many consecutive ids share a partition. A table keeps the value that it was created with.
+PARTITION_IDS = Limit("spark.haulbook.partitionIds", default=1_000_000, minimum=1)

@@ -1,17 +1,12 @@
 """Join shapes that keep working when a key is hot."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.columns import whole_quotient
-
 MAX_BROADCAST_ROWS = 100_000
-MAX_ID_BLOCKS = 1_000_000
-
-Sieve = Callable[[DataFrame], DataFrame]
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -41,25 +36,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.offset(MAX_BROADCAST_ROWS).isEmpty()
 
 
-def keep_all(rows: DataFrame) -> DataFrame:
-    """The sieve that thins out nothing."""
-    return rows
-
-
-def id_sieve(wanted: DataFrame, key: str) -> Sieve:
-    """A function that thins out a large table, without shuffling it, before a join on a numeric id.
-
-    No row whose id occurs in `wanted` is lost. Their range lets the scan skip files, and the ids are
-    broadcast to sift the rest. If they are too many for that, their range is cut into MAX_ID_BLOCKS
-    blocks, and only the blocks in use are broadcast.
-    """
-    count, lowest, highest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
-    if count == 0:
-        return lambda rows: rows.limit(0)
-    block = whole_quotient(key, 1 if count <= MAX_ID_BLOCKS else (highest - lowest) // MAX_ID_BLOCKS + 1)
-    in_use = F.broadcast(wanted.select(block.alias("_block")).distinct())
-    in_range = F.col(key).between(lowest, highest)
-    return lambda rows: rows.where(in_range).join(in_use, block == F.col("_block"), "left_semi")
+def within_range_of(wanted: DataFrame, key: str) -> Column:
+    """Whether `key` lies between its lowest and highest value in `wanted`. Unlike a join, this lets scans skip data."""
+    lowest, highest = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    kind = wanted.schema[key].dataType
+    return F.col(key).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -22,14 +22,6 @@ def caused_by_job(rows: DataFrame, moment: datetime, user: str = SYSTEM_USER) ->
     return rows.withColumns(cause)
 
 
-def modification_stamp() -> dict[str, Column]:
-    """The assignments that stamp an updated order with the time and caller of its change."""
-    return {
-        "last_modified_date": F.col("new.requested_at"),
-        "last_modified_by": F.coalesce("new.requested_by", F.lit(SYSTEM_USER)),
-    }
-
-
 def entries(
     calls: DataFrame,
     table_name: str,

@@ -1,4 +1,8 @@
-"""What customers owe, and the copy of it that the customer table caches."""
+"""What customers owe, and the copy of it that the customer table caches.
+
+The cached copy may be stale, so it cannot be built on. The first job that changes an invoice sums up all invoices
+into `open_balances`; later ones add only what they change.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +11,11 @@ from haulbook import codes
 from haulbook.functions.money import money, money_sum
 from haulbook.operators.joins import having
 from haulbook.operators.scratch import materialize
+from haulbook.plans.totals import accumulate
 from haulbook.sources.warehouse import Transaction, Warehouse
 
+OPEN_BALANCES = "open_balances"
+
 
 def is_open() -> Column:
     return ~F.col("status").isin(codes.CLOSED_INVOICE)
@@ -18,6 +25,11 @@ def balance_due() -> Column:
     return money(F.col("total_amount") - F.col("paid_amount"))
 
 
+def owed() -> Column:
+    """What an invoice adds to its customer's balance."""
+    return F.when(is_open(), balance_due()).otherwise(0)
+
+
 def open_balances(invoices: DataFrame) -> DataFrame:
     """Per customer with any invoice: how many are open, and what is due on those."""
     return invoices.groupBy("customer_id").agg(
@@ -40,26 +52,49 @@ def ledger_balances(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def refresh_balances_of(tx: Transaction, changed_invoices: DataFrame) -> None:
-    """Recompute the cached balances of the customers whose `customer_id` occurs in `changed_invoices`."""
-    _store(tx, _balances_of(tx, changed_invoices))
+def adjust_balances(tx: Transaction, changes: DataFrame) -> None:
+    """Bring balances in line with invoices just stored. Each change says how much a `customer_id` has `owed_more`."""
+    if OPEN_BALANCES in tx:
+        deltas = changes.select("customer_id", F.col("owed_more").alias("open_balance"))
+        _cache(tx, accumulate(tx, OPEN_BALANCES, deltas, "customer_id", open_balance=money_sum))
+    else:
+        _cache(tx, having(_sum_up_all(tx), changes, "customer_id"))
+
+
+def update_invoices(tx: Transaction, changes: DataFrame) -> None:
+    """Overwrite columns of the invoices, each named once by its `invoice_id`, and adjust their customers' balances."""
+    new = changes.select("invoice_id", F.struct("*").alias("new"))
+    stored = tx.near(changes, "invoice_id")["invoices"].join(new, "invoice_id").withColumn("owed_before", owed())
+    changed = materialize(stored.withColumns({name: F.col("new")[name] for name in changes.columns}).drop("new"))
+    tx.upsert("invoices", changed)
+    adjust_balances(tx, changed.withColumn("owed_more", owed() - F.col("owed_before")))
+
+
+def note_loaded_invoices(tx: Transaction) -> None:
+    """Sum up the balances again, if any are kept, after invoices were loaded in bulk."""
+    if OPEN_BALANCES in tx and "invoices" in tx.written_tables:
+        _sum_up_all(tx)
 
 
 def refresh_balances(store: Warehouse, changed_invoices: DataFrame | None = None) -> DataFrame:
     """Recompute the cached balance of every customer with invoices, or only with changed ones."""
     with store.transaction() as tx:
-        balances = open_balances(tx["invoices"]) if changed_invoices is None else _balances_of(tx, changed_invoices)
-        balances = materialize(balances)
-        _store(tx, balances)
+        if changed_invoices is None:
+            balances = materialize(open_balances(tx["invoices"]))
+            tx.replace(OPEN_BALANCES, balances.drop("open_invoices"))
+        else:
+            # Summing before the join shuffles a row per customer rather than per invoice.
+            invoices = tx.near(changed_invoices, "customer_id")["invoices"]
+            balances = materialize(having(open_balances(invoices), changed_invoices, "customer_id"))
+            if OPEN_BALANCES in tx:
+                tx.upsert(OPEN_BALANCES, balances)
+        _cache(tx, balances)
     return balances
 
 
-def _balances_of(tx: Transaction, changed_invoices: DataFrame) -> DataFrame:
-    # Summing before the join shuffles a row per customer rather than per invoice.
-    invoices = tx.near(changed_invoices, "customer_id")["invoices"]
-    return having(open_balances(invoices), changed_invoices, "customer_id")
+def _sum_up_all(tx: Transaction) -> DataFrame:
+    return tx.replace(OPEN_BALANCES, open_balances(tx["invoices"]).drop("open_invoices")).rows()
 
 
-def _store(tx: Transaction, balances: DataFrame) -> None:
-    owed = F.col("new.open_balance")
-    tx.update("freight_customers", balances, only_if=F.col("current_balance") != owed, current_balance=owed)
+def _cache(tx: Transaction, balances: DataFrame) -> None:
+    tx.update("freight_customers", balances, current_balance=F.col("new.open_balance"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
-from haulbook.functions.columns import ColumnOrName
+from haulbook.functions.columns import ColumnOrName, holds
 from haulbook.functions.text import fill_in
 from haulbook.plans.requests import last_sent
 from haulbook.sources.snapshot import Tables
@@ -58,12 +58,14 @@ def judge_fixes(tables: Tables, calls: DataFrame) -> DataFrame:
     return calls.join(known, "driver_id", "left").select(*calls.columns, outcome.alias("outcome"))
 
 
-def store_positions(tx: Transaction, fixes: DataFrame) -> None:
-    """Put on each driver the last complete position among the fixes."""
+def store_positions(tx: Transaction, fixes: DataFrame, overrides: Column | bool = False) -> None:
+    """Put on each driver the last complete fix. A later position on record stays, unless a fix `overrides` it."""
     per_driver = fixes.where(has_position()).groupBy("driver_id")
     positions = per_driver.agg(
         last_sent("lat").alias("last_known_lat"),
         last_sent("lng").alias("last_known_lng"),
         F.max("requested_at").alias("last_location_update"),
+        F.bool_or(F.lit(overrides)).alias("overrides"),
     )
-    tx.update("drivers", positions)
+    is_outdated = holds(F.col("new.last_location_update") < F.col("last_location_update"))
+    tx.update("drivers", positions, only_if=F.col("new.overrides") | ~is_outdated)

@@ -220,7 +220,9 @@ DRIVER_LATEST_LOCATION = f"""
         FROM ({CALLS}) WHERE kind = 'driver_location' AND gps.lat IS NOT NULL AND gps.lng IS NOT NULL
         QUALIFY turn = max(turn) OVER (PARTITION BY driver_id)
     )
-    SELECT driver_id, coalesce(lat, last_known_lat) AS last_known_lat, coalesce(lng, last_known_lng) AS last_known_lng,
+    SELECT d.driver_id, coalesce(lat, last_known_lat) AS last_known_lat,
+           coalesce(lng, last_known_lng) AS last_known_lng,
            coalesce(requested_at, last_location_update) AS last_location_update
-    FROM drivers LEFT JOIN newest USING (driver_id)
+    FROM drivers d
+    LEFT JOIN newest n ON n.driver_id = d.driver_id AND requested_at >= coalesce(last_location_update, requested_at)
 """

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import stack
+from haulbook.plans.billing.balances import note_loaded_invoices
 from haulbook.sources.warehouse import Transaction
 
 MIGRATION_LOG = "migration_log"
@@ -43,6 +44,7 @@ def copy_tables(tx: Transaction, tables: Mapping[str, DataFrame], dry_run: bool)
         for name, rows in tables.items():
             tx.replace(quarantine(name), unfit(rows))
         added = {name: write.rows() for name, write in writes.items()}
+        note_loaded_invoices(tx)
 
     counts = stack(_counts(tx, name, rows, added[name]) for name, rows in tables.items())
     run = {"dry_run": F.lit(dry_run), "run_at": F.lit(tx.started_at)}

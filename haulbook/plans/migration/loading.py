@@ -10,6 +10,7 @@ from haulbook.functions.columns import require_one_of
 from haulbook.operators.joins import stack
 from haulbook.operators.scratch import materialize
 from haulbook.operators.threads import side_by_side
+from haulbook.plans.billing.balances import note_loaded_invoices
 from haulbook.plans.migration.copying import MigrationError, quarantine
 from haulbook.plans.runs import JobResult, Tally
 from haulbook.sources import schemas
@@ -51,6 +52,7 @@ def load_snapshot(source: Snapshot, target: Warehouse) -> DataFrame:
             key = schemas.id_column(name)
             tx.replace(quarantine(name), source[name].join(faults, key))
             tx.replace(name, source[name].join(faults, key, "left_anti"))
+        note_loaded_invoices(tx)
         return tx.replace(LOAD_REPORT, stack(_load_counts(source, tx, name) for name in PARENTS)).rows()
 
 
@@ -66,6 +68,7 @@ def import_table(store: Warehouse, *, table: str, folder: str, expected_rows: in
     parsed, unparsable = read_delimited(store.spark, folder, schemas.DECLARED[table])
     with store.transaction() as tx:
         imported, rejected = tx.replace(table, parsed), tx.replace(quarantine(table), unparsable)
+        note_loaded_invoices(tx)
         tally = Tally(rows_affected=imported.rows().count(), errors=rejected.rows().count())
         if expected_rows not in (None, tally.rows_affected):
             raise MigrationError(

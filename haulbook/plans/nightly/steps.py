@@ -62,7 +62,7 @@ def auto_bill(tx: Transaction, as_of: datetime, dry_run: bool) -> JobResult:
     count, amount = invoices.agg(F.count("*"), money_sum("total_amount")).first()
     tally = Tally(rows_affected=count, errors=unbillable.count(), amount=amount)
     if not dry_run:
-        tx.append(AUTO_BILLING_LOG, invoices.select("idempotency_key", "order_id", "invoice_id"))
+        tx.append(AUTO_BILLING_LOG, invoices.select("invoice_id", "order_id", "idempotency_key"))
         if tally.errors:
             _note_each(tx, unbillable, "Orders", "order_id", "Not billed: the customer is unknown", as_of)
     return JobResult(invoices, tally)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from haulbook.functions.clock import iso_text
 from haulbook.operators.joins import lookup
 from haulbook.operators.ordered import OrderedGroups, row_count
+from haulbook.plans.outboxes import ORDER_OUTBOX, add_to_outbox
 from haulbook.plans.requests import ARRIVAL
 from haulbook.sources.warehouse import Transaction
 
-ORDER_OUTBOX = "order_outbox"
-
 
 def publish_events(tx: Transaction, changes: DataFrame) -> None:
-    """Add a JSON event per accepted change to the outbox, numbered on from the order's earlier events."""
-    fields = changes.select(*ARRIVAL, "order_id", "customer_id", "status_before", "status_after")
+    """Add a JSON event per real change of status to the outbox, numbered on from the order's earlier events."""
+    real = changes.where(F.col("status_before") != F.col("status_after"))
+    fields = real.select(*ARRIVAL, "order_id", "customer_id", "status_before", "status_after")
     numbered = OrderedGroups.of(fields, ["order_id"], ARRIVAL).scan(order_seq=row_count()).rows
     if ORDER_OUTBOX in tx:
         earlier = tx.near(changes, "order_id")[ORDER_OUTBOX]
@@ -39,5 +39,5 @@ def _publish(tx: Transaction, changes: DataFrame, event_type: Column) -> None:
         iso_text("requested_at").alias("timestamp"),
     )
     payload = F.to_json(fields, {"ignoreNullFields": "false"}).alias("payload")
-    events = changes.select("request_id", "order_id", "order_seq", event_type.alias("event_type"), payload)
-    tx.append(ORDER_OUTBOX, events)
+    events = changes.select(*ARRIVAL, "order_id", "customer_id", "order_seq", event_type.alias("event_type"), payload)
+    add_to_outbox(tx, ORDER_OUTBOX, events)

@@ -11,8 +11,9 @@ from haulbook.plans.billing.balances import open_balances
 from haulbook.plans.billing.invoicing import invoice_deliveries
 from haulbook.plans.dispatch.following import move_shipments
 from haulbook.plans.orders import intake, views
-from haulbook.plans.orders.outbox import ORDER_OUTBOX, publish_events
+from haulbook.plans.orders.outbox import publish_events
 from haulbook.plans.orders.transitions import cancel_orders, change_order_statuses
+from haulbook.plans.outboxes import ORDER_OUTBOX
 from haulbook.presets import SNAPSHOT_TIME
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ def order_creation_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The events published for the orders that pass the credit check."""
     store = Warehouse.scratch(spark, folder)
     intake.create_orders(store, store["write_requests"])
-    return store[ORDER_OUTBOX]
+    return _published(store)
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +92,7 @@ def order_event_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The events published for the accepted status changes."""
     store = Warehouse.scratch(spark, folder)
     change_order_statuses(store, store["write_requests"], effects=[publish_events])
-    return store[ORDER_OUTBOX]
+    return _published(store)
 
 
 def delivery_to_balance_chain(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +137,7 @@ def order_search(spark: SparkSession, folder: str) -> DataFrame:
 def pending_order_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The dispatchers' queue of orders without a driver."""
     return views.pending_queue(Snapshot(spark, folder), as_of=SNAPSHOT_TIME)
+
+
+def _published(store: Warehouse) -> DataFrame:
+    return store[ORDER_OUTBOX].select("request_id", "order_id", "order_seq", "event_type", "payload")

@@ -1,50 +1,30 @@
-"""Storing changes of order status, whether they were asked for or came from a shipment.
+"""Storing changes of order status that come from a shipment or from another system.
 
-A change is a row with an `order_id`, its `status_before` and `status_after`, its `total_cost` for
-the audit log, and the request that caused it.
+A status change is a row with an `order_id`, its `status_before` and `status_after`, its `customer_id` and
+`total_cost`, and the request that caused it.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.clock import clock_text
-from haulbook.functions.text import fill_in, join_present
 from haulbook.operators.scratch import materialize
 from haulbook.plans import audit
-from haulbook.plans.requests import SYSTEM_USER, caller, joined_in_order, last_sent
+from haulbook.plans.orders.changes import change_of, change_orders
+from haulbook.plans.orders.outbox import publish_events
+from haulbook.plans.requests import SYSTEM_USER
 from haulbook.sources.warehouse import Transaction, Warehouse
 
 
-def store_requested_changes(tx: Transaction, changes: DataFrame) -> None:
-    """Store and audit changes that were asked for, with their `notes`."""
-    _store(tx, changes, asked_for=F.lit(True))
+def at_the_same_cost(changes: DataFrame) -> DataFrame:
+    return changes.withColumns(dict.fromkeys(["cost_before", "cost_after"], F.col("total_cost")))
 
 
-def store_cascaded_changes(tx: Transaction, changes: DataFrame) -> None:
-    """Store and audit changes that follow from something else. They set the status and nothing more."""
-    _store(tx, changes.withColumn("notes", F.lit(None)), asked_for=F.lit(False))
-
-
-def merge_status_changes(tx: Transaction, changes: DataFrame, asked_for: Column) -> None:
-    """Fold the changes into their orders. Only those `asked_for` touch the shipped date and the notes."""
-    status = F.col("status_after")
-    shipped = F.struct(F.when(status == "Delivered", F.col("requested_at")).alias("date"))
-    note = fill_in(" | {time}: {notes}", time=clock_text("requested_at"))
-    per_order = changes.groupBy("order_id").agg(
-        last_sent(status).alias("status"),
-        F.max("requested_at").alias("last_modified_date"),
-        last_sent(caller()).alias("last_modified_by"),
-        last_sent(F.when(asked_for & status.isin("Delivered", "Cancelled"), shipped)).alias("shipped"),
-        joined_in_order(F.when(asked_for, note), "").alias("added_notes"),
-    )
-    tx.update(
-        "freight_orders",
-        per_order,
-        shipped_date=F.nvl2(F.col("new.shipped"), F.col("new.shipped.date"), F.col("shipped_date")),
-        special_instructions=join_present("", "special_instructions", "new.added_notes"),
-    )
+def store_cascaded_changes(tx: Transaction, changes: DataFrame, *other_entries: DataFrame) -> None:
+    """Store, audit and announce changes that follow from something else. They set the status and nothing more."""
+    change_orders(tx, at_the_same_cost(changes), *other_entries)
+    publish_events(tx, changes)
 
 
 def adopt_order_version(
@@ -52,22 +32,11 @@ def adopt_order_version(
 ) -> DataFrame:
     """Take statuses and costs from a newer version of the order table, auditing and stamping what differs."""
     with store.transaction() as tx:
-        before = tx["freight_orders"].select(
-            "order_id", F.col("status").alias("status_before"), F.col("total_cost").alias("cost_before")
-        )
-        after = version.select(
-            "order_id", F.col("status").alias("status_after"), F.col("total_cost").alias("cost_after")
-        )
-        differs = ~(F.equal_null("status_before", "status_after") & F.equal_null("cost_before", "cost_after"))
-        changes = audit.caused_by_job(materialize(before.join(after, "order_id").where(differs)), as_of, changed_by)
-        adopted = {"status": F.col("new.status_after"), "total_cost": F.col("new.cost_after")}
-        tx.update("freight_orders", changes, **adopted, **audit.modification_stamp())
-        entries = audit.order_updates(changes)
-        audit.record(tx, entries)
-    return entries.drop("request_id")
-
-
-def _store(tx: Transaction, changes: DataFrame, asked_for: Column) -> None:
-    merge_status_changes(tx, changes, asked_for)
-    same_cost = dict.fromkeys(["cost_before", "cost_after"], F.col("total_cost"))
-    audit.record(tx, audit.order_updates(changes.withColumns(same_cost)))
+        fields = ["order_id", "status", "total_cost"]
+        newer = version.select(*fields).toDF("order_id", "new_status", "new_cost")
+        compared = tx["freight_orders"].select(*fields).join(newer, "order_id")
+        differing = compared.where(~(F.equal_null("status", "new_status") & F.equal_null("total_cost", "new_cost")))
+        changes = materialize(differing).withColumns(change_of("new_status", "new_cost"))
+        changes = audit.caused_by_job(changes, as_of, changed_by)
+        change_orders(tx, changes)
+    return audit.order_updates(changes).drop("request_id")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from haulbook.functions.clock import at, epoch_micros, hours_between, where_between
 from haulbook.functions.columns import chosen_sort, flag, where_given, whole_quotient
 from haulbook.functions.text import fill_in
-from haulbook.operators.joins import id_sieve, keep_all, lacking, lookup, stack
+from haulbook.operators.joins import lacking, lookup, stack
 from haulbook.operators.numbering import top, with_position
 from haulbook.operators.ordered import OrderedGroups, row_count
+from haulbook.operators.scratch import materialize
 from haulbook.plans.dispatch.fleet import named_drivers
 from haulbook.sources.snapshot import Tables
 
@@ -81,9 +82,9 @@ def order_history(
     orders = orders.where(F.col("order_date") >= at(as_of - timedelta(days=days_back)))
     if not include_cancelled:
         orders = orders.where(F.col("status") != "Cancelled")
-    theirs = keep_all if customer_id is None else id_sieve(orders, "order_id")
-    items = theirs(tables["order_items"]).groupBy("order_id").agg(F.count("*").alias("item_count"))
-    driven = theirs(tables["shipments"]).join(named_drivers(tables), "driver_id")
+    theirs = tables if customer_id is None else _parts_of(tables, orders)
+    items = theirs["order_items"].groupBy("order_id").agg(F.count("*").alias("item_count"))
+    driven = theirs["shipments"].join(named_drivers(tables), "driver_id")
     newest = driven.groupBy("order_id").agg(F.max_by(F.struct("driver_name", "status"), "shipment_id").alias("newest"))
     described = orders.join(items, "order_id", "left").join(newest, "order_id", "left")
     return described.select(
@@ -120,8 +121,8 @@ def order_pages(
     paged = numbered.withColumn("page_num", whole_quotient(F.col("row_num") - 1, page_size) + 1)
 
     totals = orders.groupBy("customer_id").agg(F.count("*").alias("total_rows"))
-    theirs = keep_all if customer_id is None else id_sieve(orders, "order_id")
-    by_order = theirs(tables["invoices"]).groupBy("order_id")
+    theirs = tables if customer_id is None else _parts_of(tables, orders)
+    by_order = theirs["invoices"].groupBy("order_id")
     invoices = by_order.agg(
         F.max("invoice_id").alias("invoice_id"), F.max_by("status", "invoice_id").alias("invoice_status")
     )
@@ -204,3 +205,10 @@ def search_orders(
         hits.append(lacking(orders, shipments, "order_id"))
     first_hits = top(stack(hits).select(*SEARCH_RESULT_FIELDS), [sort, "order_id", "shipment_id"], max_rows)
     return first_hits.select("position", *SEARCH_RESULT_FIELDS)
+
+
+def _parts_of(tables: Tables, orders: DataFrame) -> Tables:
+    """The items, shipments and invoices of some orders. Their ids are stored, so Spark can see if they are few."""
+    ids = materialize(orders.select("order_id"))
+    parts = (name for name in ("order_items", "shipments", "invoices") if name in tables)
+    return {name: tables[name].join(ids, "order_id", "left_semi") for name in parts}

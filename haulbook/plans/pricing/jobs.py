@@ -11,6 +11,7 @@ from haulbook.functions.columns import holds, require_one_of, where_given
 from haulbook.functions.money import money, money_sum
 from haulbook.operators.scratch import materialize
 from haulbook.plans import audit
+from haulbook.plans.orders.changes import change_of, change_orders
 from haulbook.plans.pricing.rates import PRICE_INPUTS, fallback_warnings, priceable_orders, with_price
 from haulbook.plans.runs import JobResult, Tally, Verdict, record_checkpoint, record_verdict
 from haulbook.sources.warehouse import Warehouse
@@ -35,18 +36,15 @@ def price_orders(
     with store.transaction() as tx:
         priced = with_price(tx, where_given(priceable_orders(tx), order_id=order_id), at(as_of), fuel_surcharge)
         takes_price = F.lit(force) | ~holds(F.col("total_cost") > 0)
-        prices = priced.select(
-            "order_id",
-            "rule_id",
-            "price",
-            F.when(takes_price, F.col("price")).otherwise(F.col("total_cost")).alias("total_cost"),
-            takes_price.alias("cost_was_set"),
-        )
+        cost = F.when(takes_price, F.col("price")).otherwise(F.col("total_cost"))
+        outcome = {"total_cost": cost, "cost_was_set": takes_price}
+        priced = priced.select("order_id", "rule_id", "price", "status", "total_cost")
+        priced = materialize(priced.withColumns(change_of(cost=cost) | outcome))
+        prices = priced.select("order_id", "rule_id", "price", *outcome)
         store_prices = tx.replace if order_id is None else tx.upsert
-        prices = store_prices(ORDER_PRICES, prices).rows()
-        newly_priced = audit.caused_by_job(prices.where("cost_was_set"), as_of)
-        tx.update("freight_orders", newly_priced, **audit.modification_stamp())
-        audit.record(tx, fallback_warnings(newly_priced))
+        store_prices(ORDER_PRICES, prices)
+        newly_priced = audit.caused_by_job(priced.where("cost_was_set"), as_of)
+        change_orders(tx, newly_priced, fallback_warnings(newly_priced))
     return prices
 
 
@@ -80,9 +78,7 @@ def reprice_orders(
                 F.col("old_cost").alias("cost_before"),
                 F.col("new_cost").alias("cost_after"),
             )
-            changes = audit.caused_by_job(changes, as_of)
-            tx.update("freight_orders", changes, total_cost=F.col("new.cost_after"), **audit.modification_stamp())
-            audit.record(tx, audit.order_updates(changes))
+            change_orders(tx, audit.caused_by_job(changes, as_of))
             record_checkpoint(tx, "reprice_orders", as_of.date(), tally)
     return JobResult(repriced, tally)
 

@@ -8,6 +8,6 @@ influence runs one way through three stages, so each is solved in turn for the w
 2. `billing`: costs, invoices and payments;
 3. `accounts`: balances, credit checks, and patched and deleted customers.
 
-New records get their ids when the batch is stored, so no request can refer to a record that its
-own batch creates.
+A caller cannot know the id of a record that is still to be created. So new records get ids that no request of
+their batch names, and a request for an unknown id finds nothing, whenever its turn comes.
 """

@@ -23,6 +23,10 @@ class SharedPath:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def names(self) -> list[str]:
+        """What lies directly in the folder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

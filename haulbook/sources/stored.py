@@ -1,20 +1,20 @@
-"""Reading a table that is kept as Parquet folders of rows, overlaid by folders of changes."""
+"""A table as plain Parquet folders, partitioned by ranges of its id."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.functions.columns import whole_quotient
 from haulbook.limits import SMALL_TABLE_BYTES
-from haulbook.operators.joins import Sieve, keep_all
 from haulbook.sources import schemas
 from haulbook.sources.files import SharedPath
 
-# Each changed row says which write it stems from, counting up, and whether it deletes its key.
-CHANGE_NUMBER = "_change"
-IS_DELETED = "_deleted"
+PARTITION = "id_range"
+# Ids below 0 share the first partition, and those beyond this one the last.
+LAST_PARTITION = 2**16 - 1
 
 
 class MissingTable(LookupError):
@@ -23,47 +23,84 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The `folders` of a table's plain rows, and the folders of `changes` that replace rows by `key`.
+    """The folders of each partition, which holds `span` ids. A table whose key starts with no id has only one.
 
-    `highest_id` is that of the first `searched` folders, so that none is searched for it twice.
+    A table that began in a snapshot is still read from that `origin`, except for the partitions that have been
+    `rewritten`. Ids up to `used_ids` are never issued; it is None until the origin has been searched for its highest.
     """
 
     columns: schemas.Columns
     key: Sequence[str]
-    folders: Sequence[str] = ()
-    changes: Sequence[str] = ()
-    highest_id: int = 0
-    searched: int = 0
+    span: int
+    partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    origin: str | None = None
+    rewritten: Sequence[str] = ()
+    used_ids: int | None = None
 
     @property
-    def all_folders(self) -> list[str]:
-        return [*self.folders, *self.changes]
+    def id_column(self) -> str | None:
+        return self.key[0] if self.columns[self.key[0]] == schemas.ID else None
+
+    def partition(self) -> Column:
+        """The name of a row's partition."""
+        number = whole_quotient(self.id_column, self.span) if self.id_column else F.lit(0)
+        return F.least(F.greatest(number, F.lit(0)), F.lit(LAST_PARTITION)).cast("string")
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
+
+    def folders(self, only: Collection[str] | None = None) -> list[str]:
+        return [folder for name, own in self.partitions.items() if only is None or name in only for folder in own]
 
     def is_large(self, spark: SparkSession) -> bool:
         limit = SMALL_TABLE_BYTES.value(spark)
-        sizes = (SharedPath(spark, folder).size() for folder in self.all_folders)
+        sizes = (SharedPath(spark, folder).size() for folder in filter(None, [self.origin, *self.folders()]))
         return any(so_far > limit for so_far in accumulate(sizes))
 
-    def read(self, spark: SparkSession, sieve: Sieve = keep_all) -> DataFrame:
-        """The current rows, or those of them that pass the sieve."""
-        rows = sieve(read_folders(spark, self.columns, self.folders))
-        if not self.changes:
+    def read(self, spark: SparkSession, only: Collection[str] | None = None) -> DataFrame:
+        """The rows of all partitions, or `only` of some."""
+        if self.origin and only is None and not self.rewritten:
+            return read_folders(spark, self.columns, [self.origin, *self.folders()])
+        rows = read_folders(spark, self.columns, self.folders(only))
+        if not self.origin or (only is not None and set(only) <= set(self.rewritten)):
             return rows
-        changed_keys = read_folders(spark, self.columns, self.changes).select(*self.key)
-        untouched = rows.join(changed_keys, list(self.key), "left_anti")
-        changed = sieve(self.net_changes(spark, self.changes).where(~F.col(IS_DELETED)))
-        return conform(untouched.unionByName(changed.drop(IS_DELETED)), self.columns)
-
-    def net_changes(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        """The last change to each key among some folders of changes, each of which holds a key once."""
-        changes = read_folders(spark, {**self.columns, CHANGE_NUMBER: "int", IS_DELETED: "boolean"}, folders)
-        if len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(CHANGE_NUMBER)))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return changes.drop("_age", CHANGE_NUMBER)
+        inherited = ~self.partition().isin(self.rewritten) if only is None else self._is_in({*only} - {*self.rewritten})
+        return rows.unionByName(read_folders(spark, self.columns, [self.origin]).where(inherited))
+
+    def write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write rows below a new folder, and return the folder of each partition that got any."""
+        if not self.id_column:
+            rows.write.parquet(folder)
+            return {"0": folder}
+        by_partition = rows.withColumn(PARTITION, self.partition()).hint("rebalance", PARTITION)
+        by_partition.write.partitionBy(PARTITION).parquet(folder)
+        written = (name.partition("=") for name in SharedPath(rows.sparkSession, folder).names())
+        return {name: f"{folder}/{PARTITION}={name}" for column, _, name in written if column == PARTITION}
+
+    def adding(self, folders: Mapping[str, str]) -> "StoredTable":
+        grown = {name: [*self.partitions.get(name, ()), folder] for name, folder in folders.items()}
+        return replace(self, partitions={**self.partitions, **grown})
+
+    def without(self, dropped: Collection[str] | None) -> "StoredTable":
+        """The table with some of its partitions empty, or all."""
+        if dropped is None:
+            return replace(self, partitions={}, origin=None, rewritten=())
+        kept = {name: folders for name, folders in self.partitions.items() if name not in dropped}
+        return replace(self, partitions=kept, rewritten=sorted({*self.rewritten, *dropped}) if self.origin else ())
+
+    def _is_in(self, partitions: Collection[str]) -> Column:
+        """The bounds on the id say nothing new, but let the scan skip data."""
+        inside, first, last = self.partition().isin(*partitions), min(map(int, partitions)), max(map(int, partitions))
+        if self.id_column and first > 0:
+            inside &= F.col(self.id_column) >= first * self.span
+        if self.id_column and last < LAST_PARTITION:
+            inside &= F.col(self.id_column) < (last + 1) * self.span
+        return inside
 
 
 def read_folders(spark: SparkSession, columns: schemas.Columns, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return conform(spark.range(0), columns)
     return spark.read.schema(schemas.ddl(columns)).parquet(*folders)
 
 

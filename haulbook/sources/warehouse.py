@@ -1,10 +1,9 @@
-"""Where jobs keep their changes: Parquet folders, published together by one small commit file.
+"""Where jobs keep their changes: partitioned Parquet tables, published together by one small commit file.
 
-A job that bills an order must add the invoice, flag the order and update the balance, all or
-nothing, and must not rewrite a huge table to change a few rows. So every write goes to a new
-folder holding only the rows added or changed, and a job's folders become visible at once when its
-commit file lists them. Nothing is ever overwritten or removed, and the snapshot that a warehouse
-starts from is only read. Of two writers at the same time, the slower fails at commit.
+A job that bills an order must add the invoice, flag the order and update the balance, all or nothing. So a
+write goes to a new folder, which holds the rows added or a new copy of the partitions changed, and a job's
+folders become visible at once when its commit file lists them. Nothing is ever overwritten or removed, and the
+snapshot that a warehouse starts from is only read. Of two writers at the same time, the slower fails at commit.
 """
 
 import json
@@ -12,28 +11,29 @@ import logging
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.limits import MAX_SMALL_FOLDERS
-from haulbook.operators.joins import Sieve, id_sieve
+from haulbook.functions.columns import holds
+from haulbook.limits import PARTITION_IDS
+from haulbook.operators.joins import within_range_of
 from haulbook.operators.scratch import materialize, new_folder
 from haulbook.operators.threads import MAX_THREADS, in_background
 from haulbook.session import apply_tuning
 from haulbook.sources import schemas
 from haulbook.sources.files import SharedPath
 from haulbook.sources.snapshot import Snapshot, Tables
-from haulbook.sources.stored import CHANGE_NUMBER, IS_DELETED, MissingTable, StoredTable, conform, read_folders
+from haulbook.sources.stored import MissingTable, StoredTable, conform, read_folders
 
-SMALL_FOLDER_BYTES = 64 * 2**20
+# A partition that has been appended to this often is rewritten with the next append.
+MAX_PARTITION_FOLDERS = 8
 
 # Mileage counters only ever grow, so they are kept wider than the snapshot has them.
 _WIDENED = {"drivers": {"total_miles_driven": "bigint"}, "vehicles": {"current_mileage": "bigint"}}
@@ -50,50 +50,54 @@ class Write:
     """One folder being written in the background."""
 
     spark: SparkSession
-    table: str
     columns: schemas.Columns
-    folder: str
-    done: Future
+    folders: Future[dict[str, str]]
 
     def rows(self) -> DataFrame:
         """Wait for the write and read its rows back, so that they are not computed again."""
-        self.done.result()
-        return read_folders(self.spark, self.columns, [self.folder])
+        return read_folders(self.spark, self.columns, list(self.folders.result().values()))
 
 
 class Transaction:
-    """The writes of one job. They run side by side; reading a table waits for those to it."""
+    """The writes of one job. They run side by side; reading a table waits for those to it.
+
+    Several threads may use a transaction as long as each keeps to its own tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, StoredTable], pool: Executor):
         self.spark = spark
         self.started_at = datetime.now(UTC)
-        self.tables = tables
-        self.writes: list[Write] = []
+        self._tables = tables
+        self._running: dict[str, list[Write]] = {}
         self._root = root
         self._pool = pool
 
     def __contains__(self, name: str) -> bool:
-        return name in self.tables
+        return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.settled(name).read(self.spark)
 
     @property
     def written_tables(self) -> list[str]:
-        return sorted({write.table for write in self.writes})
+        return sorted(self._running)
 
     def settled(self, name: str) -> StoredTable:
         """The table once all writes to it so far have ended."""
-        for write in self.writes:
-            if write.table == name:
-                write.done.result()
-        return _find(self.tables, name, self._root)
+        while self._running.get(name):
+            self._tables[name] = self._tables[name].adding(self._running[name][0].folders.result())
+            self._running[name].pop(0)
+        return _find(self._tables, name, self._root)
+
+    def finish(self) -> dict[str, StoredTable]:
+        """All tables once all writes have ended."""
+        return {name: self.settled(name) for name in self._tables}
 
     def near(self, rows: DataFrame, key: str) -> Tables:
-        """The tables for joining to `rows` on a numeric id, without shuffling a large one for a small batch.
+        """The tables for joining to `rows` on a column, without shuffling a large one for a small batch.
 
-        A large table with that column keeps the rows with those ids, and few others. `rows` is read
-        again for this, so it should be cheap to compute.
+        A large table with that column keeps just the rows that match. `rows` is read again for this, so it
+        should be cheap to compute.
         """
         return _Near(self, rows, key)
 
@@ -101,124 +105,108 @@ class Transaction:
         """Those of the rows whose key the table does not hold yet; all if there is no such table."""
         if name not in self:
             return rows
-        key = list(self.tables[name].key)
-        stored, rows = self._to_be_joined(name, rows)
-        return rows.join(stored.select(*key), key, "left_anti").select(*rows.columns)
+        key, rows = list(self._tables[name].key), self._ready_for(name, rows)
+        return rows.join(self.near(rows, key[0])[name].select(*key), key, "left_anti").select(*rows.columns)
 
     def highest_id(self, name: str) -> int:
         """The highest id that the table has held, deleted rows included, or 0 if that is more."""
         if name not in self:
             return 0
         table = self.settled(name)
-        if unsearched := table.all_folders[table.searched :]:
-            found = read_folders(self.spark, table.columns, unsearched).agg(F.max(table.key[0])).first()[0]
-            highest_id = max(table.highest_id, found or 0)
-            self.tables[name] = replace(table, highest_id=highest_id, searched=len(table.all_folders))
-        return self.tables[name].highest_id
+        folders = table.folders([max(table.partitions, key=int, default="")])
+        if table.origin and table.used_ids is None:
+            folders.append(table.origin)
+        found = folders and read_folders(self.spark, table.columns, folders).agg(F.max(table.key[0])).first()[0]
+        self.reserve_ids(name, found or 0)
+        return self._tables[name].used_ids
+
+    def reserve_ids(self, name: str, through: int) -> None:
+        """Never issue the ids up to `through`, which must be at least the table's highest."""
+        table = self.settled(name)
+        self._tables[name] = replace(table, used_ids=max(table.used_ids or 0, through))
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Make the rows the table's whole content. The key defaults to the first column."""
-        highest_id = self.tables[name].highest_id if name in self else 0
-        self.tables[name] = StoredTable(dict(rows.dtypes), key or rows.columns[:1], highest_id=highest_id)
-        return self._add_rows(name, rows)
+        used_ids = self.settled(name).used_ids if name in self else None
+        span = PARTITION_IDS.value(self.spark)
+        self._tables[name] = StoredTable(dict(rows.dtypes), key or rows.columns[:1], span, used_ids=used_ids)
+        return self._add(name, rows)
 
     def replace_where(self, name: str, condition: Column, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Put the rows in place of the stored ones that meet the condition, such as those of one month."""
-        if name in self and not (outdated := self[name].where(condition)).isEmpty():
-            self.delete(name, outdated)
+        if name in self and (outdated := self.settled(name).partitions_of(self[name].where(condition))):
+            self._add(name, self._take_out(name, outdated).where(~holds(condition)))
         return self.append(name, rows, key)
 
     def append(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Add rows with new keys, creating the table if need be. Columns that the rows lack are null."""
-        if name in self and not self.tables[name].changes:
-            return self._add_rows(name, rows)
-        return self.upsert(name, rows, key)
+        if name not in self:
+            return self.replace(name, rows, key)
+        partitions = self._tables[name].partitions
+        if scattered := {part for part, folders in partitions.items() if len(folders) >= MAX_PARTITION_FOLDERS}:
+            self._add(name, self._take_out(name, scattered))
+        return self._add(name, rows)
 
     def append_unseen(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
         """Add those of the rows, one per key, that the table does not hold yet."""
         return self.append(name, self.unseen(name, rows), key)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> Write:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Insert whole rows, one per key, or put them in place of the stored ones."""
-        if name not in self:
-            return self.replace(name, rows, key)
-        return self._add_changes(name, rows.withColumn(IS_DELETED, F.lit(False)))
+        if name in self:
+            table, rows = self.settled(name), self._ready_for(name, rows)
+            others = self._take_out_for(name, rows).join(rows, list(table.key), "left_anti")
+            self._add(name, others.unionByName(conform(rows, table.columns)))
+        else:
+            self.replace(name, rows, key)
 
-    def update(self, name: str, changes: DataFrame, only_if: Column | None = None, **assignments: Column) -> Write:
+    def update(self, name: str, changes: DataFrame, only_if: Column | None = None, **assignments: Column) -> None:
         """Change the stored rows that have a row in `changes`, which holds each key at most once.
 
         A column of `changes` overwrites the stored column of the same name, unless `assignments`
         computes that column. There and in `only_if`, stored values go by their names and the changes
         by `new.<name>`.
         """
-        table = self.settled(name)
-        stored, changes = self._to_be_joined(name, changes)
-        sent = [column for column in changes.columns if column not in table.key]
+        table, changes = self.settled(name), self._ready_for(name, changes)
+        sent = (column for column in changes.columns if column in table.columns and column not in table.key)
+        values = {column: F.col(f"new.{column}") for column in sent} | assignments
+        applies = F.isnotnull("new") if only_if is None else F.isnotnull("new") & only_if
+        merged = {column: F.when(applies, value).otherwise(F.col(column)) for column, value in values.items()}
         new = changes.select(*table.key, F.struct("*").alias("new"))
-        values = {column: F.col(f"new.{column}") for column in sent if column in table.columns}
-        matched = stored.join(new, list(table.key))
-        if only_if is not None:
-            matched = matched.where(only_if)
-        return self.upsert(name, matched.withColumns(values | assignments))
-
-    def delete(self, name: str, keys: DataFrame) -> Write:
-        return self._add_changes(name, keys.select(*self.tables[name].key, F.lit(True).alias(IS_DELETED)))
-
-    def finish(self) -> None:
-        """Wait for all writes, and merge the small folders that have piled up in the tables written to."""
-        for name in self.written_tables:
-            self._merge_small_folders(name)
-        for write in self.writes:
-            write.done.result()
-
-    def _to_be_joined(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """A table and rows to match with it by key. Of a large table, only what is near those keys is kept."""
+        self._add(name, self._take_out_for(name, changes).join(new, list(table.key), "left").withColumns(merged))
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Remove the rows with these keys. Their ids are never issued again."""
+        if name in schemas.TABLES:
+            self.highest_id(name)
+        keys = self._ready_for(name, keys.select(*self.settled(name).key))
+        self._add(name, self._take_out_for(name, keys).join(keys, keys.columns, "left_anti"))
+
+    def _ready_for(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows that meet a large table are read twice, first to pick its partitions, so they are stored."""
+        return materialize(rows) if self.settled(name).is_large(self.spark) else rows
+
+    def _take_out_for(self, name: str, rows: DataFrame) -> DataFrame:
+        """Take out the partitions that the rows touch. Rewriting a small table whole costs less than finding them."""
         table = self.settled(name)
-        if table.columns[table.key[0]] != schemas.ID or not table.is_large(self.spark):
-            return table.read(self.spark), rows
-        rows = materialize(rows)
-        return table.read(self.spark, id_sieve(rows, table.key[0])), rows
-
-    def _merge_small_folders(self, name: str) -> None:
-        """Keep the number of folders in step with the data, rather than with the number of jobs and batches."""
-        table, limit = self.settled(name), MAX_SMALL_FOLDERS.value(self.spark)
-        folders = table.changes or table.folders
-        if len(folders) <= limit:
-            return
-        small = list(takewhile(lambda path: SharedPath(self.spark, path).size() < SMALL_FOLDER_BYTES, folders[::-1]))
-        if len(small) <= limit:
-            return
-        kept, searched = folders[: -len(small)], min(table.searched, len(table.all_folders) - len(small))
-        if table.changes:
-            self.tables[name] = replace(table, changes=kept, searched=searched)
-            self._add_changes(name, table.net_changes(self.spark, small).orderBy(*table.key))
-        else:
-            self.tables[name] = replace(table, folders=kept, searched=searched)
-            self._add_rows(name, read_folders(self.spark, table.columns, small).orderBy(*table.key))
-
-    def _add_rows(self, name: str, rows: DataFrame) -> Write:
-        table = self.tables[name]
-        write = self._start(name, conform(rows, table.columns))
-        self.tables[name] = replace(table, folders=[*table.folders, write.folder])
-        return write
-
-    def _add_changes(self, name: str, rows: DataFrame) -> Write:
-        table = self.tables[name]
-        changes = conform(rows, {**table.columns, IS_DELETED: "boolean"})
-        write = self._start(name, changes.withColumn(CHANGE_NUMBER, F.lit(len(table.changes))))
-        self.tables[name] = replace(table, changes=[*table.changes, write.folder])
-        return write
-
-    def _start(self, name: str, rows: DataFrame) -> Write:
-        folder = f"{self._root}/{name}/{uuid.uuid4().hex}"
-
-        def write() -> None:
+        return self._take_out(name, table.partitions_of(rows) if table.is_large(self.spark) else None)
+
+    def _take_out(self, name: str, partitions: Collection[str] | None) -> DataFrame:
+        """Empty some partitions, or all, and return the rows that they held."""
+        table = self.settled(name)
+        self._tables[name] = table.without(partitions)
+        return table.read(self.spark, partitions)
+
+    def _add(self, name: str, rows: DataFrame) -> Write:
+        table = self._tables[name]
+
+        def write() -> dict[str, str]:
             self.spark.sparkContext.setJobDescription(f"write {name}")
-            rows.write.parquet(folder)
+            return table.write(conform(rows, table.columns), f"{self._root}/{name}/{uuid.uuid4().hex}")
 
-        done = in_background(self.spark, self._pool, write)
-        self.writes.append(Write(self.spark, name, self.tables[name].columns, folder, done))
-        return self.writes[-1]
+        started = Write(self.spark, table.columns, in_background(self.spark, self._pool, write))
+        self._running.setdefault(name, []).append(started)
+        return started
 
 
 @dataclass(frozen=True)
@@ -232,12 +220,19 @@ class _Near:
 
     def __getitem__(self, name: str) -> DataFrame:
         table, spark = self.tx.settled(name), self.tx.spark
-        worth_thinning = table.columns.get(self.key) == schemas.ID and table.is_large(spark)
-        return table.read(spark, self._sieve) if worth_thinning else table.read(spark)
+        if self.key not in table.columns or not table.is_large(spark):
+            return table.read(spark)
+        touched = table.partitions_of(self._values) if self.key == table.id_column else None
+        return table.read(spark, touched).where(self._in_range).join(self._values, self.key, "left_semi")
 
     @cached_property
-    def _sieve(self) -> Sieve:
-        return id_sieve(self.rows, self.key)
+    def _values(self) -> DataFrame:
+        """Stored, so that Spark knows their size and broadcasts them if they are few."""
+        return materialize(self.rows.select(self.key).distinct())
+
+    @cached_property
+    def _in_range(self) -> Column:
+        return within_range_of(self._values, self.key)
 
 
 class Warehouse:
@@ -286,28 +281,18 @@ class Warehouse:
             self.refresh()
             transaction = Transaction(self.spark, self._absolute_root, dict(self._tables), pool)
             yield transaction
-            transaction.finish()
-            if transaction.writes:
+            if transaction.written_tables:
                 self._commit(transaction)
 
-    def compact(self, *, table: str, cluster_by: str | None = None) -> None:
-        """Fold a table's changes into one folder, sorted so that range filters can skip files."""
-        with self.transaction() as transaction:
-            key = transaction.settled(table).key
-            if table in schemas.TABLES:
-                # Deleted rows are about to vanish, but their ids must never be issued again.
-                transaction.highest_id(table)
-            order = [cluster_by, *key] if cluster_by else key
-            transaction.replace(table, transaction[table].orderBy(*order), key)
-
     def _commit(self, transaction: Transaction) -> None:
-        listed = {name: asdict(table) for name, table in transaction.tables.items()}
+        tables = transaction.finish()
+        listed = {name: asdict(table) for name, table in tables.items()}
         try:
             self._commit_file(self._commits + 1).publish_text(json.dumps(listed))
         except FileExistsError as taken:
             raise WriteConflict(f"another writer has changed {self.root} meanwhile") from taken
         self._commits += 1
-        self._tables = transaction.tables
+        self._tables = tables
         log.info("commit %d changed %s", self._commits, ", ".join(transaction.written_tables))
 
     def _commit_file(self, number: int) -> SharedPath:
@@ -316,8 +301,9 @@ class Warehouse:
 
 def _snapshot_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     snapshot = Snapshot(spark, SharedPath(spark, folder).absolute())
+    span = PARTITION_IDS.value(spark)
     tables = {
-        name: StoredTable({**columns, **_WIDENED.get(name, {})}, list(columns)[:1], [snapshot.path(name)])
+        name: StoredTable({**columns, **_WIDENED.get(name, {})}, list(columns)[:1], span, origin=snapshot.path(name))
         for name, columns in schemas.DECLARED.items()
         if name in snapshot
     }

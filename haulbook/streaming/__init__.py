@@ -2,6 +2,6 @@
 
 Messages are delivered at least once, in any order, and sometimes days late, and none may be lost.
 A watermark on event time would drop the late ones, and a state store without one would grow
-forever. So most of these jobs keep their state in warehouse tables, and commit it together with
+forever. So these jobs keep their state in warehouse tables, and commit it together with
 each micro-batch's results.
 """

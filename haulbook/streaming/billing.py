@@ -10,9 +10,10 @@ from haulbook.operators.joins import stack
 from haulbook.operators.scratch import materialize
 from haulbook.plans.billing.invoicing import billable_orders, issue_invoices, order_key, uninvoiced
 from haulbook.plans.requests import SYSTEM_USER
+from haulbook.plans.totals import accumulate
 from haulbook.sources.events import valid_events
 from haulbook.sources.warehouse import Transaction
-from haulbook.streaming.consumer import accumulate, first_seen
+from haulbook.streaming.consumer import first_seen
 from haulbook.streaming.ingest import dead_letter, messages_about
 
 DELIVERY_INVOICE_LOG = "delivery_invoice_log"
@@ -23,17 +24,19 @@ WAITING_PAYMENTS = "waiting_payments"
 
 
 def invoice_on_delivery(tx: Transaction, messages: DataFrame, *, priced_at: datetime | None = None) -> None:
-    """Invoice each delivered order once. The invoice table itself remembers which ones have been, for good.
+    """Invoice each delivered order once, unless it has an invoice. The log remembers the orders seen to, for good.
 
     An order without a cost gets the rates of its delivery, or those in force at `priced_at`.
     """
-    delivered = materialize(_deliveries(messages).groupBy("order_id").agg(F.min("event_time").alias("invoice_date")))
-    tables = tx.near(delivered, "order_id")
-    orders = billable_orders(tables)
-    due = uninvoiced(tables, delivered).join(orders, "order_id")
+    delivered = _deliveries(messages).groupBy("order_id").agg(F.min("event_time").alias("invoice_date"))
+    orders = billable_orders(tx.near(messages, "order_id"))
+    delivered = materialize(tx.unseen(DELIVERY_INVOICE_LOG, delivered).join(orders, "order_id", "left"))
+    known = delivered.where(F.isnotnull("customer_id"))
+    due = uninvoiced(tx.near(known, "order_id"), known)
     invoices = issue_invoices(tx, due.withColumn("created_by", F.lit(SYSTEM_USER)), priced_at)
-    tx.append(DELIVERY_INVOICE_LOG, invoices.select(order_key().alias("idempotency_key"), "invoice_id"))
-    strays = messages_about(messages, delivered.join(orders, "order_id", "left_anti"))
+    seen_to = known.select("order_id", order_key().alias("idempotency_key"))
+    tx.append(DELIVERY_INVOICE_LOG, seen_to.join(invoices.select("order_id", "invoice_id"), "order_id", "left"))
+    strays = messages_about(messages, delivered.where(F.isnull("customer_id")))
     if strays is not None:
         dead_letter(tx, "invoicing", _deliveries(strays), F.lit("unknown_order_or_customer"))
 

@@ -1,4 +1,4 @@
-"""Running a consumer over a stream, and the two kinds of state that consumers keep."""
+"""Running a consumer over a stream, and telling new messages from redelivered ones."""
 
 import logging
 import random
@@ -7,12 +7,11 @@ from collections.abc import Callable
 from functools import partial
 from typing import Concatenate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.operators.joins import having
-from haulbook.operators.scratch import materialize, scratch_scope
-from haulbook.sources.warehouse import Transaction, Warehouse, Write, WriteConflict
+from haulbook.operators.scratch import scratch_scope
+from haulbook.sources.warehouse import Transaction, Warehouse, WriteConflict
 
 # A batch that loses its commit to another writer is tried again, after a random and growing pause.
 MAX_ATTEMPTS = 10
@@ -28,7 +27,7 @@ log = logging.getLogger(__name__)
 def start(
     store: Warehouse, consumer: Consumer, stream: DataFrame, every: str | None = None, **options: object
 ) -> StreamingQuery:
-    """Feed the stream's new and updated rows to the consumer, one transaction per micro-batch.
+    """Feed the stream's new rows to the consumer, one transaction per micro-batch.
 
     It resumes from its checkpoint in the warehouse. With `every`, such as '5 seconds', it keeps
     running; otherwise it stops when it has caught up.
@@ -61,21 +60,6 @@ def first_seen(tx: Transaction, ledger: str, rows: DataFrame) -> DataFrame:
     return tx.append_unseen(ledger, rows.distinct()).rows()
 
 
-def histories_touched(tx: Transaction, ledger: str, rows: DataFrame, *keys: str) -> DataFrame:
-    """Add new rows to the ledger, and return all its rows that share their keys. The first key is an id."""
-    had_history = ledger in tx
-    arrived = first_seen(tx, ledger, rows)
-    return materialize(having(tx.near(arrived, keys[0])[ledger], arrived, *keys)) if had_history else arrived
-
-
-def accumulate(tx: Transaction, table: str, deltas: DataFrame, key: str, **merge: Callable[[str], Column]) -> Write:
-    """Merge rows into running figures per key, each column by its aggregate. Writes only the keys touched."""
-    if table in tx:
-        deltas = materialize(_merged(deltas, key, merge))
-        deltas = deltas.unionByName(tx.near(deltas, key)[table].join(deltas, key, "left_semi"))
-    return tx.upsert(table, _merged(deltas, key, merge))
-
-
 def _start(
     store: Warehouse, name: str, process: Callable[[DataFrame], object], stream: DataFrame, every: str | None
 ) -> StreamingQuery:
@@ -91,10 +75,6 @@ def _start(
                 log.warning("%s runs batch %d again, since another writer came first", name, batch_id)
                 time.sleep(random.uniform(0, RETRY_SECONDS * 2**attempt))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
-
-
-def _merged(rows: DataFrame, key: str, merge: dict[str, Callable[[str], Column]]) -> DataFrame:
-    return rows.groupBy(key).agg(*(aggregate(name).alias(name) for name, aggregate in merge.items()))

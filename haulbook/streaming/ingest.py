@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.columns import where_given
-from haulbook.operators.scratch import materialize
 from haulbook.plans.runs import one_row
 from haulbook.sources import schemas
 from haulbook.sources.events import EVENT_COLUMNS, EVENT_TYPES, parse_events, valid_events
@@ -31,9 +30,8 @@ def divert_bad_events(tx: Transaction, messages: DataFrame) -> None:
 
 
 def messages_about(messages: DataFrame, orders: DataFrame) -> DataFrame | None:
-    """The messages about a few orders, or None without any. Storing the ids first spares shuffling messages."""
-    ids = materialize(orders.select("order_id"))
-    return None if ids.isEmpty() else messages.join(ids, "order_id", "left_semi")
+    """The messages about some stored rows' orders, or None if there are no such rows."""
+    return None if orders.isEmpty() else messages.join(orders.select("order_id"), "order_id", "left_semi")
 
 
 def dead_letter(tx: Transaction, rejected_by: str, events: DataFrame, reason: Column) -> None:
@@ -43,8 +41,7 @@ def dead_letter(tx: Transaction, rejected_by: str, events: DataFrame, reason: Co
     """
     verdict = [F.lit(rejected_by).alias("rejected_by"), reason.alias("reason")]
     letters = events.select(*schemas.TABLES["bus_events"], *verdict).distinct()
-    tx.append_unseen(DEAD_LETTERS, letters, ["event_id", "rejected_by"])
-    _report_depth(tx)
+    _add_to_depth(tx, tx.append_unseen(DEAD_LETTERS, letters, ["event_id", "rejected_by"]).rows().count())
 
 
 def dismiss_dead_letters(store: Warehouse, *, rejected_by: str | None = None, reason: str | None = None) -> DataFrame:
@@ -52,12 +49,12 @@ def dismiss_dead_letters(store: Warehouse, *, rejected_by: str | None = None, re
     with store.transaction() as tx:
         dismissed = where_given(tx[DEAD_LETTERS], rejected_by=rejected_by, reason=reason)
         tx.delete(DEAD_LETTERS, dismissed)
-        _report_depth(tx)
+        _add_to_depth(tx, -dismissed.count())
     return dismissed
 
 
-def _report_depth(tx: Transaction) -> None:
-    depth = tx[DEAD_LETTERS].count()
+def _add_to_depth(tx: Transaction, letters: int) -> None:
+    depth = letters + (tx[DEAD_LETTER_DEPTH].first().depth if DEAD_LETTER_DEPTH in tx else 0)
     tx.replace(DEAD_LETTER_DEPTH, one_row(tx.spark, checked_at=tx.started_at, depth=depth, alert=depth > 0))
     if depth:
         log.warning("%d events wait in %s", depth, DEAD_LETTERS)

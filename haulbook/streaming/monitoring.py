@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
-from haulbook.functions.clock import day_of, micros_between, plus
+from haulbook.functions.clock import day_of, epoch_micros, micros_between, plus
 from haulbook.functions.columns import flag, holds, whole_quotient
+from haulbook.operators.joins import lookup, within_range_of
 from haulbook.operators.ordered import OrderedGroups, following
+from haulbook.operators.scratch import materialize
+from haulbook.plans.totals import accumulate
 from haulbook.sources.events import ORDER_CHANGE_TYPES, STATUS_TYPES, valid_events
 from haulbook.sources.warehouse import Transaction
-from haulbook.streaming.consumer import accumulate, first_seen, histories_touched
+from haulbook.streaming.consumer import first_seen
 
 DAILY_SHIPMENTS = "daily_shipments"
 DAILY_SHIPMENT_LEDGER = "daily_shipment_ledger"
@@ -59,13 +62,14 @@ def measure_freshness(tx: Transaction, messages: DataFrame) -> None:
     measured = accumulate(
         tx, FRESHNESS, deltas, "window_start", events=F.sum, newest_event_time=F.max, max_lag_ms=F.max
     )
-    tx.upsert(FRESHNESS_ALERTS, measured.rows().where(is_lagging()).select("window_start", "max_lag_ms"))
+    tx.upsert(FRESHNESS_ALERTS, measured.where(is_lagging()).select("window_start", "max_lag_ms"))
 
 
 def measure_propagation(tx: Transaction, messages: DataFrame) -> None:
     """Pair each shipment status change with the first order event that echoes it within a minute.
 
-    Either may arrive first, so a pair is worked out again whenever its order and status see an event.
+    Either may arrive first, so a pair is worked out again whenever its order and status see an event
+    near it in time.
     """
     events = valid_events(messages, "ShipmentStatusChanged", *ORDER_CHANGE_TYPES)
     relevant = events.where(F.col("new_status").isin(codes.CASCADING)).select(
@@ -76,7 +80,7 @@ def measure_propagation(tx: Transaction, messages: DataFrame) -> None:
         "event_time",
         F.col("event_type").isin(ORDER_CHANGE_TYPES).alias("is_echo"),
     )
-    touched = histories_touched(tx, PROPAGATION_LEDGER, relevant, "order_id", "new_status")
+    touched = _with_neighbours(tx, relevant)
     # At equal times a shipment event sorts before an order event, which can thus be its echo.
     timelines = OrderedGroups.of(touched, ["order_id", "new_status"], ["event_time", "is_echo", "event_id"])
     paired = timelines.scan(echo=following(F.when(F.col("is_echo"), F.struct("event_id", "event_time")))).rows
@@ -84,7 +88,7 @@ def measure_propagation(tx: Transaction, messages: DataFrame) -> None:
     gap = micros_between("event_time", "echo.event_time")
     in_time = gap <= ANSWER_WITHIN_MICROS
     lag_ms = F.when(in_time, whole_quotient(gap, 1000))
-    pairs = paired.where(~F.col("is_echo")).select(
+    pairs = paired.where(~F.col("is_echo") & F.col("is_affected")).select(
         "event_id",
         "order_id",
         "shipment_id",
@@ -94,3 +98,20 @@ def measure_propagation(tx: Transaction, messages: DataFrame) -> None:
         holds(lag_ms < PROPAGATION_TARGET_MS).alias("within_target"),
     )
     tx.upsert(PROPAGATION, pairs)
+
+
+def _with_neighbours(tx: Transaction, events: DataFrame) -> DataFrame:
+    """Add new events to the ledger, and return them with the stored ones that may pair up with them.
+
+    Time is cut into periods as long as an answer may take. A new event can affect the pairs that start in its own
+    period and the one before, and those end by the period after.
+    """
+    had_history = PROPAGATION_LEDGER in tx
+    period = whole_quotient(epoch_micros("event_time"), ANSWER_WITHIN_MICROS)
+    arrived = first_seen(tx, PROPAGATION_LEDGER, events.withColumn("period", period))
+    if not had_history:
+        return arrived.withColumn("is_affected", F.lit(True))
+    place = ["order_id", "new_status", "period"]
+    shifted = arrived.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn("period", F.expr("period + step"))
+    wanted = materialize(shifted.groupBy(*place).agg((F.min("step") <= 0).alias("is_affected")))
+    return materialize(lookup(tx[PROPAGATION_LEDGER].where(within_range_of(wanted, "period")), wanted, place, "inner"))

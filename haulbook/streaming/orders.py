@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.functions.columns import holds
+from haulbook.operators.joins import stack
 from haulbook.operators.scratch import materialize
 from haulbook.operators.state_machine import StatusRules
+from haulbook.operators.threads import side_by_side
+from haulbook.plans.orders.changes import change_of, change_orders
+from haulbook.plans.requests import SYSTEM_USER
 from haulbook.sources.events import ORDER_CHANGE_TYPES, cascading_events, valid_events
 from haulbook.sources.warehouse import Transaction
-from haulbook.streaming.consumer import accumulate, histories_touched
+from haulbook.streaming.consumer import first_seen
 from haulbook.streaming.ingest import dead_letter, messages_about
 
 LATEST_SHIPMENT_EVENTS = "latest_shipment_events"
@@ -30,39 +35,84 @@ SERVICE_RULES = StatusRules(
 
 
 def follow_shipments(tx: Transaction, messages: DataFrame) -> None:
-    """Give each order the status of the latest event of its shipments. An older event never overwrites a newer."""
+    """Give each order the status of the latest event of its shipments. An older event never overwrites a newer.
+
+    The order is stamped with the time of that event. A batch changes an order once at most, so the audit
+    log skips the statuses that came and went within one batch.
+    """
     latest = F.max(F.struct(*EVENT_ORDER, "new_status", "shipment_id")).alias("latest")
-    named = materialize(cascading_events(messages).groupBy("order_id").agg(latest))
-    orders = tx.near(named, "order_id")["freight_orders"]
-    known = named.join(orders, "order_id", "left_semi")
-    winners = accumulate(tx, LATEST_SHIPMENT_EVENTS, known, "order_id", latest=F.max).rows()
-    statuses = winners.select("order_id", F.col("latest.new_status").alias("status"))
-    tx.update("freight_orders", statuses, only_if=F.col("status") != F.col("new.status"))
-    strays = messages_about(messages, named.join(orders, "order_id", "left_anti"))
-    if strays is not None:
-        dead_letter(tx, "order_status", cascading_events(strays), F.lit("unknown_order"))
+    tables = tx.near(messages, "order_id")
+    named = cascading_events(messages).groupBy("order_id").agg(latest)
+    if LATEST_SHIPMENT_EVENTS in tx:
+        followed = tables[LATEST_SHIPMENT_EVENTS].withColumnRenamed("latest", "followed")
+        named = named.join(followed, "order_id", "left").where(~holds(F.col("latest") <= F.col("followed")))
+    orders = tables["freight_orders"].select("order_id", "status", "total_cost")
+    named = materialize(named.select("order_id", "latest").join(orders, "order_id", "left"))
+
+    def follow() -> None:
+        known = named.where(F.isnotnull("status"))
+        tx.upsert(LATEST_SHIPMENT_EVENTS, known.select("order_id", "latest"))
+        cause = {
+            "requested_at": F.col("latest.event_time"),
+            "request_id": F.col("latest.event_id"),
+            "requested_by": F.lit(SYSTEM_USER),
+        }
+        change_orders(tx, known.withColumns(change_of(status="latest.new_status") | cause))
+
+    def divert_strays() -> None:
+        strays = messages_about(messages, named.where(F.isnull("status")))
+        if strays is not None:
+            dead_letter(tx, "order_status", cascading_events(strays), F.lit("unknown_order"))
+
+    side_by_side(tx.spark, [follow, divert_strays])
 
 
 def enforce_status_rules(tx: Transaction, messages: DataFrame) -> None:
     """Keep each order's status under the service's rules, and the list of the events that they reject.
 
-    A late event can overturn the verdicts on those after it, so the orders in a batch are judged
-    again from their stored events. All other orders are left alone.
+    An order goes on from its stored state. Only an event from before its last one can overturn earlier
+    verdicts, and then that order is judged again from its stored events.
     """
     events = valid_events(messages, *ORDER_CHANGE_TYPES).select("event_id", "event_time", "order_id", "new_status")
-    histories = histories_touched(tx, ORDER_EVENT_LEDGER, events, "order_id")
-    histories = histories.withColumn("status_before", F.lit("Pending"))
-    judged = materialize(SERVICE_RULES.judge(histories, ["order_id"], EVENT_ORDER))
+    arrived = first_seen(tx, ORDER_EVENT_LEDGER, events)
+    if ORDER_STATES not in tx:
+        _judge(tx, arrived.withColumn("status_before", F.lit("Pending")))
+        return
+
+    earliest = arrived.groupBy("order_id").agg(F.min(F.struct(*EVENT_ORDER)).alias("earliest"))
+    touched = materialize(earliest.join(tx.near(arrived, "order_id")[ORDER_STATES], "order_id", "left"))
+    is_late = holds(F.col("earliest") < F.col("last_event"))
+    resumed, restarted = touched.where(~is_late), touched.where(is_late)
+    starts = resumed.select("order_id", F.coalesce("status", F.lit("Pending")).alias("status_before"))
+    waiting = arrived.join(starts, "order_id")
+    if not restarted.isEmpty():
+        ledger = tx.near(restarted, "order_id")[ORDER_EVENT_LEDGER]
+        histories = materialize(ledger.join(restarted, "order_id", "left_semi"))
+        tx.delete(REJECTED_ORDER_EVENTS, histories)
+        waiting = waiting.unionByName(histories.withColumn("status_before", F.lit("Pending")))
+    _judge(tx, materialize(waiting), resumed)
 
+
+def _judge(tx: Transaction, events: DataFrame, *states_so_far: DataFrame) -> None:
+    """Judge events from their order's `status_before`, and add the verdicts to any states that they go on from."""
+    judged = materialize(SERVICE_RULES.judge(events, ["order_id"], EVENT_ORDER))
     accepted, turn = F.col("accepted"), F.struct(*EVENT_ORDER)
-    states = judged.groupBy("order_id").agg(
-        F.max_by("status_after", turn).alias("status"),
-        F.count_if(accepted).alias("accepted"),
-        F.count_if(~accepted).alias("rejected"),
-        F.min(F.when(~accepted, turn))["event_id"].alias("first_rejected_event_id"),
+    verdicts = judged.select(
+        "order_id",
+        F.col("status_after").alias("status"),
+        accepted.cast("bigint").alias("accepted"),
+        (~accepted).cast("bigint").alias("rejected"),
+        F.when(~accepted, F.col("event_id")).alias("first_rejected_event_id"),
+        turn.alias("last_event"),
+    )
+    first_rejected = F.min_by("first_rejected_event_id", F.when(F.col("rejected") > 0, F.col("last_event")))
+    states = stack([verdicts, *states_so_far]).groupBy("order_id").agg(
+        F.max_by("status", "last_event").alias("status"),
+        F.sum("accepted").alias("accepted"),
+        F.sum("rejected").alias("rejected"),
+        first_rejected.alias("first_rejected_event_id"),
+        F.max("last_event").alias("last_event"),
     )
     tx.upsert(ORDER_STATES, states)
-    if REJECTED_ORDER_EVENTS in tx:
-        rejected_before = tx.near(judged, "event_id")[REJECTED_ORDER_EVENTS]
-        tx.delete(REJECTED_ORDER_EVENTS, rejected_before.join(judged.where(accepted), "event_id", "left_semi"))
-    tx.upsert(REJECTED_ORDER_EVENTS, judged.where(~accepted).select(*events.columns, "status_before"))
+    rejections = judged.where(~accepted).select("event_id", "event_time", "order_id", "new_status", "status_before")
+    tx.append(REJECTED_ORDER_EVENTS, rejections)

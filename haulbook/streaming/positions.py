@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.columns import holds
 from haulbook.operators.scratch import materialize
-from haulbook.plans.dispatch.fleet import judge_fixes
+from haulbook.plans.dispatch.fleet import judge_fixes, store_positions
 from haulbook.plans.requests import ARRIVAL, REJECTED_REQUESTS, calls_of, record_rejections
+from haulbook.plans.totals import accumulate
 from haulbook.sources.warehouse import Transaction
-from haulbook.streaming.consumer import accumulate
 
 POSITION_HISTORY = "position_history"
 LATEST_FIXES = "latest_fixes"
@@ -22,9 +21,5 @@ def track_drivers(tx: Transaction, requests: DataFrame) -> None:
 
     fixes = tx.append_unseen(POSITION_HISTORY, judged.where(is_usable).drop("kind", "outcome")).rows()
     deltas = fixes.select("driver_id", F.struct(*ARRIVAL, "lat", "lng").alias("fix"), F.lit(1).alias("fixes"))
-    newest = accumulate(tx, LATEST_FIXES, deltas, "driver_id", fix=F.max, fixes=F.sum).rows()
-
-    fix = F.col("new.fix")
-    is_outdated = holds(fix["requested_at"] < F.col("last_location_update"))
-    position = {"last_known_lat": fix["lat"], "last_known_lng": fix["lng"], "last_location_update": fix["requested_at"]}
-    tx.update("drivers", newest, only_if=~is_outdated, **position)
+    newest = accumulate(tx, LATEST_FIXES, deltas, "driver_id", fix=F.max, fixes=F.sum)
+    store_positions(tx, newest.select("driver_id", "fix.*"))

@@ -24,7 +24,7 @@ def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_invoice_on_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The invoices created from delivery events."""
     store = _after(billing.invoice_on_delivery, spark, folder, priced_at=SNAPSHOT_TIME)
-    created = store["invoices"].join(store[billing.DELIVERY_INVOICE_LOG], "invoice_id")
+    created = store["invoices"].join(store[billing.DELIVERY_INVOICE_LOG], ["order_id", "invoice_id"])
     return created.select(
         "order_id",
         "invoice_id",
@@ -56,7 +56,7 @@ def stream_order_status_from_shipments(spark: SparkSession, folder: str) -> Data
 
 def stream_order_status_machine(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's status under the stricter rules, with how many of its events they accept and reject."""
-    return _after(orders.enforce_status_rules, spark, folder)[orders.ORDER_STATES]
+    return _after(orders.enforce_status_rules, spark, folder)[orders.ORDER_STATES].drop("last_event")
 
 
 def stream_driver_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,9 +84,7 @@ def stream_status_propagation_lag(spark: SparkSession, folder: str) -> DataFrame
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """How many events of each type were published in every hour, and how many of them are unusable."""
-    store = Warehouse.scratch(spark)
-    catch_up(store, traffic.store_traffic, traffic.hourly_traffic(Snapshot(spark, folder).stream("bus_events")))
-    return store[traffic.HOURLY_TRAFFIC]
+    return _after(traffic.count_traffic, spark, folder)[traffic.HOURLY_TRAFFIC]
 
 
 def _after(

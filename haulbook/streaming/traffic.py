@@ -1,49 +1,25 @@
-"""Hourly traffic on the event topic, counted in Spark's own state store.
+"""Hourly traffic on the event topic."""
 
-Unlike the time at which an event happened, the time of its first publication follows the order of
-the topic. What arrives long after that time is a redelivery, so here a watermark can keep the state
-to the last few days. That trusts the broker's clock: an event stamped before 1970, or further than
-the backlog behind the newest one, is not counted. The `events` table of `ingest` has no such limit.
-"""
-
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.clock import as_instant, as_utc_clock
+from haulbook.functions.columns import flag
+from haulbook.plans.totals import accumulate
 from haulbook.sources.events import EVENT_TYPES, parse_events
 from haulbook.sources.warehouse import Transaction
+from haulbook.streaming.consumer import first_seen
 
 HOURLY_TRAFFIC = "hourly_traffic"
+TRAFFIC_LEDGER = "hourly_traffic_ledger"
 
 
-def hourly_traffic(messages: DataFrame, max_backlog: str = "3 days") -> DataFrame:
-    """Per hour of publication and event type, the number of events and of those that are unusable.
-
-    `max_backlog` is how far the slowest partition of the topic may fall behind the fastest.
-    """
-    event_type = F.when(F.col("event_type").isin(EVENT_TYPES), F.col("event_type")).otherwise("Other")
+def count_traffic(tx: Transaction, messages: DataFrame) -> None:
+    """Count each event once, however late it comes, under its hour of publication and its type."""
     events = parse_events(messages).select(
-        "event_id", as_instant("published_at").alias("published"), event_type.alias("event_type"), "reason"
+        "event_id",
+        F.window("published_at", "1 hour")["start"].alias("hour_start"),
+        F.when(F.col("event_type").isin(EVENT_TYPES), F.col("event_type")).otherwise("Other").alias("event_type"),
+        flag(F.isnotnull("reason")).alias("unusable"),
     )
-    recent = _without_nearby_copies(events).withWatermark("published", max_backlog)
-    by_hour = recent.dropDuplicates(["event_id", "published"]).groupBy(F.window("published", "1 hour"), "event_type")
-    counts = by_hour.agg(F.count("*").alias("events"), F.count("reason").alias("unusable"))
-    return counts.select(as_utc_clock("window.start").alias("hour_start"), "event_type", "events", "unusable")
-
-
-def store_traffic(tx: Transaction, counts: DataFrame) -> None:
-    """Store the hourly counts that a micro-batch has changed."""
-    tx.upsert(HOURLY_TRAFFIC, counts, ["hour_start", "event_type"])
-
-
-def _without_nearby_copies(events: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch. A stream's `dropDuplicates` would shuffle them all to one task."""
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return events.mapInArrow(distinct_rows, events.schema)
+    deltas = first_seen(tx, TRAFFIC_LEDGER, events).withColumn("events", F.lit(1))
+    accumulate(tx, HOURLY_TRAFFIC, deltas, "hour_start", "event_type", events=F.sum, unusable=F.sum)

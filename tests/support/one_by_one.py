@@ -37,6 +37,7 @@ class OneByOne:
         names = [*CHANGED_TABLES, "pricing_rules", "write_requests"]
         rows = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in names}
         self.tables = {name: {row[schemas.id_column(name)]: Record(row) for row in rows[name]} for name in names}
+        self.first_ids = {name: self.first_unnamed_id(name) for name in CHANGED_TABLES}
         self.audit = []
         self.outcomes = {}
         for call in sorted(self.all("write_requests"), key=lambda call: (call.requested_at, call.request_id)):
@@ -49,8 +50,16 @@ class OneByOne:
     def find(self, table: str, holder: Record) -> Record | None:
         return self.tables[table].get(holder[schemas.id_column(table)])
 
+    def first_unnamed_id(self, table: str) -> int:
+        """Where new ids start: after the highest, at the first block as long as the batch that no request names."""
+        named = [call.get(schemas.id_column(table)) for call in self.all("write_requests")]
+        first = max(self.tables[table], default=0) + 1
+        while not set(named).isdisjoint(range(first, first + len(named))):
+            first += len(named)
+        return first
+
     def insert(self, table: str, fields: dict) -> Record:
-        new_id = max(self.tables[table], default=0) + 1
+        new_id = max(max(self.tables[table], default=0) + 1, self.first_ids[table])
         row = Record({name: fields.get(name) for name in schemas.TABLES[table]} | {schemas.id_column(table): new_id})
         self.tables[table][new_id] = row
         return row
@@ -124,7 +133,7 @@ class OneByOne:
     def locate(self, driver: Record | None, call: Record) -> bool:
         gps = Record(call.gps or {})
         usable = bool(driver) and None not in (gps.lat, gps.lng)
-        if usable:
+        if usable and (call.kind != "driver_location" or self.now >= given(driver.last_location_update, self.now)):
             driver.update(last_known_lat=gps.lat, last_known_lng=gps.lng, last_location_update=self.now)
         return usable
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook import Warehouse
-from haulbook.limits import MAX_GROUP_ROWS, SMALL_TABLE_BYTES
+from haulbook.limits import MAX_GROUP_ROWS, PARTITION_IDS, SMALL_TABLE_BYTES
 from haulbook.operators.threads import side_by_side
 from haulbook.sources import schemas
 from haulbook.sources.files import SharedPath
@@ -86,9 +86,9 @@ def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def as_if_huge(spark: SparkSession, group_rows: int = 4) -> AbstractContextManager:
+def as_if_huge(spark: SparkSession, group_rows: int = 4, partition_ids: int = 100) -> AbstractContextManager:
     """Take the paths meant for large data: any group of more than a few rows is hot, and no table is small."""
-    limits = {MAX_GROUP_ROWS.key: group_rows, SMALL_TABLE_BYTES.key: 0}
+    limits = {MAX_GROUP_ROWS.key: group_rows, SMALL_TABLE_BYTES.key: 0, PARTITION_IDS.key: partition_ids}
     return settings(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1})
 
 

@@ -35,7 +35,6 @@ def test_commands_build_on_each_other(spark, tmp_path, haulbook, capsys):
     haulbook(f"apply change-driver-statuses --feed {tmp_path}/snapshot")
     haulbook(f"stream follow-shipments --feed {tmp_path}/snapshot")
     haulbook("migrate copy-customers")
-    haulbook("run compact --table drivers")
 
     store = Warehouse(spark, tmp_path / "warehouse")
     assert values(store["drivers"], "status") == ["OnRoute"]

@@ -32,7 +32,6 @@ def test_a_time_that_the_session_zone_skips_is_kept(evaluate):
     assert evaluate(clock.iso_text(moment)) == "2025-03-09T02:30:00Z"
     assert evaluate(clock.hours_between(clock.at(date(2025, 3, 9)), moment)) == 2
     assert evaluate(clock.plus(clock.plus(moment, days=-1), hours=24)) == SKIPPED_IN_NEW_YORK
-    assert evaluate(clock.as_utc_clock(clock.as_instant(moment))) == SKIPPED_IN_NEW_YORK
 
 
 @pytest.mark.parametrize(

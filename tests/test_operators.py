@@ -116,8 +116,19 @@ def chained_claims():
     ]
 
 
-@pytest.mark.parametrize("claims, limit", [(random_claims(), 10), (chained_claims(), 16), (chained_claims(), 1000)])
-def test_first_come_first_served(spark, claims, limit):
+def giant_knot():
+    """A chain through 2,000 claims in no order of time, with random further conflicts."""
+    generator = random.Random(7)
+    links = generator.sample(range(2000), 2000)
+    return [(turn, link // 2, (link + 1) // 2, generator.randrange(1500)) for turn, link in enumerate(links)]
+
+
+@pytest.mark.parametrize(
+    "claims, limit, most_passes",
+    [(random_claims(), 10, 4), (chained_claims(), 16, 3), (chained_claims(), 1000, 2), (giant_knot(), 20, 5)],
+)
+def test_first_come_first_served(spark, caplog, claims, limit, most_passes):
+    caplog.set_level("INFO", "haulbook.operators.matching")
     expected = []
     for claim in claims:
         if not any(mine == theirs for other in expected for mine, theirs in zip(claim[1:], other[1:])):
@@ -125,6 +136,7 @@ def test_first_come_first_served(spark, claims, limit):
     with as_if_huge(spark, limit):
         granted = first_come_first_served(spark.createDataFrame(claims, ["turn", *RESOURCES]), RESOURCES, ["turn"])
     assert_same_rows(granted.collect(), expected)
+    assert caplog.records[-1].args[0] <= most_passes
 
 
 def test_highest_covering_span(spark):
@@ -165,20 +177,12 @@ def test_only_counted_small_tables_are_broadcast(spark):
     assert not joins.fits_broadcast(large)
 
 
-@pytest.mark.parametrize("wanted", [[], [None], [-7, 5, 5], [-990, 10**7], [-(2**63), 3, 2**63 - 1]])
-def test_thinning_out_keeps_exactly_a_few_wanted_ids(spark, wanted):
-    sieve = joins.id_sieve(spark.createDataFrame(zip(wanted), "id long"), "id")
-    assert set(values(sieve(spark.range(-1000, 1000)), "id")) == set(wanted) & set(range(-1000, 1000))
-
-
-@pytest.mark.parametrize("outliers, most_kept", [([], 20), ([900], 200), ([-(2**63), 2**63 - 1], 2000)])
-def test_thinning_out_by_blocks_keeps_every_one_of_many_ids(spark, monkeypatch, outliers, most_kept):
-    monkeypatch.setattr(joins, "MAX_ID_BLOCKS", 10)
-    wanted = [*range(-10, 10), *outliers]
-    sieve = joins.id_sieve(spark.createDataFrame(zip(wanted), "id long"), "id")
-    ids = values(sieve(spark.range(-1000, 1000)), "id")
-    assert set(wanted) & set(range(-1000, 1000)) <= set(ids)
-    assert len(ids) <= most_kept
+@pytest.mark.parametrize(
+    "wanted, kept", [([], []), ([None], []), ([-2, 1, 1], [-2, -1, 0, 1]), ([8, 2**63 - 1], [8, 9])]
+)
+def test_a_range_filter_keeps_what_lies_between_the_wanted_ids(spark, wanted, kept):
+    in_range = joins.within_range_of(spark.createDataFrame(zip(wanted), "id long"), "id")
+    assert values(spark.range(-10, 10).where(in_range), "id") == kept
 
 
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):

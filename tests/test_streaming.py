@@ -1,5 +1,6 @@
 """Streams give the same tables however their messages arrive, and wherever they are stopped."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +9,9 @@ import pytest
 from haulbook import Snapshot, Warehouse
 from haulbook.commands import STREAMS
 from haulbook.plans.dispatch.drivers import change_driver_statuses
+from haulbook.plans.dispatch.outbox import publish_status_changes
+from haulbook.plans.dispatch.progress import cascade_to_orders, update_shipments
+from haulbook.plans.outboxes import outbox_messages
 from haulbook.streaming import billing, ingest, monitoring, orders, positions, traffic
 from haulbook.streaming.consumer import catch_up, start, start_job
 from tests.support.odd_data import odd_tables
@@ -25,6 +29,7 @@ RESULTS = {
     monitoring.count_daily_shipments: ["daily_shipments"],
     monitoring.measure_freshness: ["feed_freshness", "feed_freshness_alerts"],
     monitoring.measure_propagation: ["status_propagation"],
+    traffic.count_traffic: ["hourly_traffic"],
 }
 
 
@@ -112,7 +117,7 @@ def test_a_late_event_overturns_a_rejection(office):
 
     deliver(store, bus_events=[])
     consume(orders.enforce_status_rules, store, bus_events=[assigned])
-    assert store["order_states"].collect() == [(1, "PickedUp", 2, 0, None)]
+    assert store["order_states"].collect() == [(1, "PickedUp", 2, 0, None, (NOW, 2))]
     assert store["rejected_order_events"].isEmpty()
 
 
@@ -132,19 +137,61 @@ def test_a_running_stream_picks_up_new_files(office):
     ]
 
 
-def test_traffic_ignores_redeliveries_even_after_their_state_is_gone(office):
+def test_traffic_counts_each_event_once_whatever_its_time_and_turn(office):
     store = office()
     old, new = {"event_id": 1, "published_at": ago(days=9)}, status_event("Failed", NOW, event_id=2)
-    deliver(store, bus_events=[old, old])
-    consume(traffic.store_traffic, store, bus_events=[new])
-    deliver(store, bus_events=[new, new | {"event_id": 3}])
-    consume(traffic.store_traffic, store, bus_events=[old])
+    deliver(store, bus_events=[{"event_id": 4, "published_at": datetime(9000, 1, 1, 0, 5)}])
+    consume(traffic.count_traffic, store, bus_events=[new])
+    deliver(store, bus_events=[new, new | {"event_id": 3}, old, old])
+    consume(traffic.count_traffic, store, bus_events=[old, {"event_id": 5, "published_at": datetime(1969, 7, 1, 3, 9)}])
     assert sorted(store["hourly_traffic"].collect()) == [
+        (datetime(1969, 7, 1, 3), "Other", 1, 1),
         (ago(days=9, minutes=30), "Other", 1, 1),
         (ago(minutes=30), "ShipmentStatusChanged", 2, 0),
+        (datetime(9000, 1, 1), "Other", 1, 1),
     ]
 
 
+def test_traffic_counts_the_whole_sample_when_it_comes_in_interleaved_files(office, sample_data):
+    store, events = office(), pq.read_table(sample_data / "sf0.01" / "bus_events.parquet").to_pylist()
+    for part in range(4):
+        deliver(store, bus_events=[event for event in events if event["event_id"] % 4 == part])
+    consume(traffic.count_traffic, store)
+    assert sum(values(store["hourly_traffic"], "events")) == len({event["event_id"] for event in events})
+
+
+def test_following_a_shipment_stamps_the_order_and_audits_each_real_change_once(office):
+    store = office(freight_orders=[{"total_cost": 5}])
+    picked_up = status_event("PickedUp", ago(hours=2), event_id=1)
+    consume(orders.follow_shipments, store, bus_events=[picked_up])
+    deliver(store, bus_events=[picked_up, status_event("Failed", ago(hours=3), event_id=2)])
+    consume(orders.follow_shipments, store, bus_events=[status_event("PickedUp", NOW, event_id=3)])
+    assert values(store["freight_orders"], "status", "last_modified_date", "last_modified_by") == [
+        ("PickedUp", NOW, "system")
+    ]
+    assert values(store["audit_log"], "old_values", "new_values", "changed_date") == [
+        ("Status=Pending;TotalCost=5.00", "Status=PickedUp;TotalCost=5.00", ago(hours=2))
+    ]
+
+
+def test_following_the_outbox_gives_the_statuses_of_the_direct_cascade(spark, sample_data):
+    direct, producer, follower = (Warehouse.scratch(spark, sample_data / "sf0.01") for _ in range(3))
+    update_shipments(direct, direct["write_requests"], effects=[cascade_to_orders])
+    update_shipments(producer, producer["write_requests"], effects=[publish_status_changes])
+    with follower.transaction() as tx:
+        orders.follow_shipments(tx, outbox_messages(producer))
+    cascaded, untouched, followed = (values(each["freight_orders"], "status") for each in (direct, producer, follower))
+    assert followed == cascaded != untouched
+
+
+def test_a_stream_with_a_warehouse_of_its_own_does_not_disturb_a_long_job(spark, office, tmp_path):
+    store, monitor = office(), Warehouse(spark, tmp_path / "monitor")
+    with store.transaction() as tx:
+        tx.append("numbers", spark.range(2))
+        consume(monitoring.count_daily_shipments, monitor, bus_events=[status_event("Failed", NOW)])
+    assert (store["numbers"].count(), monitor["daily_shipments"].count()) == (2, 1)
+
+
 def test_a_request_job_follows_a_feed_and_judges_each_request_once(spark, office):
     store = office(drivers=[{}])
     wishes = ({"driver_id": 1, "new_status": status} for status in ["OffDuty", "OnRoute", "Available"])

@@ -2,17 +2,19 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from haulbook import Warehouse
-from haulbook.limits import MAX_SMALL_FOLDERS
 from haulbook.sources.stored import MissingTable
-from haulbook.sources.warehouse import WriteConflict
-from tests.support.results import as_if_huge, settings, values
+from haulbook.sources.warehouse import MAX_PARTITION_FOLDERS, WriteConflict
+from tests.support.plans import plan_of
+from tests.support.results import as_if_huge, values
 
 
 def drivers(spark, *ids):
@@ -46,16 +48,33 @@ def test_a_failed_write_publishes_nothing(spark, office):
     assert "notes" not in Warehouse(spark, store.root)
 
 
-def test_only_changed_rows_are_written_and_the_snapshot_is_left_alone(spark, office):
-    store = office(drivers=[{}] * 50)
-    snapshot = Path(store.root).with_name("snapshot")
-    before = {file: file.read_bytes() for file in snapshot.iterdir()}
-    with store.transaction() as tx:
-        write = tx.update("drivers", drivers(spark, 7), status=F.lit("LOA"))
-    assert write.rows().count() == 1
+def test_only_touched_partitions_are_rewritten_and_the_snapshot_is_left_alone(spark, office):
+    with as_if_huge(spark, partition_ids=10):
+        store = office(drivers=[{}] * 50)
+        snapshot = Path(store.root).with_name("snapshot")
+        before = {file: file.read_bytes() for file in snapshot.iterdir()}
+        for driver_id in (17, 33, 18):
+            with store.transaction() as tx:
+                tx.update("drivers", drivers(spark, driver_id), status=F.lit("LOA"))
+    assert sum(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("*.parquet")) == 30
+    assert values(store["drivers"], "driver_id") == list(range(1, 51))
+    assert values(store["drivers"].where("status = 'LOA'"), "driver_id") == [17, 18, 33]
+    assert not re.search("Join|Exchange", plan_of(store["drivers"]))
     assert {file: file.read_bytes() for file in snapshot.iterdir()} == before
 
 
+def test_ids_of_any_size_find_their_partition(spark, office):
+    ids = [-(2**63), -5, 0, 25, 10**12, 2**63 - 1]
+    with as_if_huge(spark, partition_ids=10):
+        store = office(drivers=[{"driver_id": driver_id} for driver_id in ids])
+        with store.transaction() as tx:
+            tx.update("drivers", drivers(spark, ids[0]), status=F.lit("LOA"))
+            tx.upsert("drivers", drivers(spark, ids[-1], 26))
+            tx.delete("drivers", drivers(spark, 0, 10**12))
+    expected = [(ids[0], "LOA"), (-5, "Available"), (25, "Available"), (26, None), (ids[-1], None)]
+    assert values(Warehouse(spark, store.root)["drivers"], "driver_id", "status") == expected
+
+
 def test_reopening_finds_the_last_commit(spark, tmp_path):
     store = Warehouse(spark, tmp_path)
     for commits in range(1, 7):
@@ -70,7 +89,8 @@ def test_commits_do_not_depend_on_the_working_directory(spark, office):
     with store.transaction() as tx:
         tx.append("drivers", drivers(spark, 2))
     listed = json.loads(next(root.glob("_commits/*.json")).read_text())
-    assert [folder.startswith(f"file:{root.parent}/") for folder in listed["drivers"]["folders"]] == [True, True]
+    folders = [listed["drivers"]["origin"], *listed["drivers"]["partitions"]["0"]]
+    assert [folder.startswith(f"file:{root.parent}/") for folder in folders] == [True, True]
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -81,12 +101,11 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert Warehouse(spark, tmp_path)["numbers"].count() == 2
 
 
-def test_compaction_keeps_the_rows_and_never_frees_an_id(spark, office):
+def test_rewriting_keeps_the_rows_and_never_frees_an_id(spark, office):
     store = office(drivers=[{}, {}, {}])
     with store.transaction() as tx:
         tx.update("drivers", drivers(spark, 1), status=F.lit("LOA"))
         tx.delete("drivers", drivers(spark, 3))
-    store.compact(table="drivers", cluster_by="status")
     assert values(store["drivers"], "status") == ["LOA", "Available"]
     assert len(store["drivers"].inputFiles()) == 1
     with store.transaction() as tx:
@@ -102,19 +121,18 @@ def test_a_missing_table_or_snapshot_is_named(spark, office, tmp_path):
         Warehouse(spark, tmp_path, tmp_path / "mistyped")
 
 
-def test_small_folders_are_merged_as_they_pile_up(spark, office):
-    store = office(drivers=[{}] * 3)
-    with settings(spark, {MAX_SMALL_FOLDERS.key: 2}):
-        for step in range(4, 8):
-            with store.transaction() as tx:
-                assert tx.highest_id("drivers") == step - 1
-                tx.append("steps", spark.range(step, step + 1, numPartitions=1))
-                tx.update("drivers", drivers(spark, 1), status=F.lit(f"step {step}"))
-                tx.append("drivers", drivers(spark, step))
-                tx.delete("drivers", drivers(spark, 2, step))
-
-    assert values(store["steps"], "id") == [4, 5, 6, 7]
-    assert values(store["drivers"], "driver_id", "status") == [(1, "step 7"), (3, "Available")]
+def test_folders_do_not_pile_up_with_the_number_of_commits(spark, office):
+    store, steps = office(drivers=[{}] * 3), range(4, MAX_PARTITION_FOLDERS + 6)
+    for step in steps:
+        with store.transaction() as tx:
+            assert tx.highest_id("drivers") == step - 1
+            tx.append("steps", spark.range(step, step + 1, numPartitions=1))
+            tx.update("drivers", drivers(spark, 1), status=F.lit(f"step {step}"))
+            tx.append("drivers", drivers(spark, step))
+            tx.delete("drivers", drivers(spark, 2, step))
+
+    assert values(store["steps"], "id") == list(steps)
+    assert values(store["drivers"], "driver_id", "status") == [(1, f"step {steps[-1]}"), (3, "Available")]
     for name in ("steps", "drivers"):
         assert len({Path(file).parent for file in store[name].inputFiles()}) <= 3
 
