@@ -6,7 +6,6 @@ costs as many steps as the URL has parts, whatever the number of rules, and the
 
 import string
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +22,7 @@ VERDICTS = ("allow", "block")
 _URL = r"://([^/?#]*)([^?#]*)"
 _RULE_TYPE = "struct<length: int, host_length: int, verdict: string, text: string>"
 # About what one label or segment of a rule takes as a node of the trie.
-_NODE_BYTES = 400
+_NODE_BYTES = 300
 
 
 class Rule(NamedTuple):
@@ -35,47 +34,43 @@ class Rule(NamedTuple):
     text: str
 
 
-@dataclass(slots=True)
-class _Node:
-    labels: dict[str, "_Node"] = field(default_factory=dict)
-    segments: dict[str, "_Node"] = field(default_factory=dict)
-    # The rules whose path ends in the next segment, by the text that this has to start with.
-    endings: dict[str, Rule] = field(default_factory=dict)
-    longest_ending: int = 0
-
-
 class RuleTrie:
+    """Nodes are numbers, with 0 as the root. An edge is a host label after a dot or a path segment after a slash."""
+
     def __init__(self, rules: Iterable[tuple[str, str, str]]):
-        self._root = _Node()
+        self._children: dict[tuple[int, str], int] = {}
+        # A rule's path may end inside a segment, so the rule hangs under the text that this has to start with.
+        self._rules: dict[tuple[int, str], Rule] = {}
+        self._ending_lengths: dict[int, set[int]] = {}
         for host, path, verdict in rules:
             require_one_of("a rule's verdict", verdict, VERDICTS)
-            *segments, ending = path.split("/")
-            node = self._root
-            for label in reversed(host.split(".")):
-                node = node.labels.setdefault(label, _Node())
-            for segment in segments:
-                node = node.segments.setdefault(segment, _Node())
+            *segments, ending = _segments(path)
+            node = 0
+            for edge in [*_labels(host), *segments]:
+                node = self._children.setdefault((node, edge), len(self._children) + 1)
             rule = Rule(len(host + path), len(host), verdict, host + path)
-            node.endings[ending] = max(rule, node.endings.get(ending, rule))
-            node.longest_ending = max(node.longest_ending, len(ending))
+            self._rules[node, ending] = max(rule, self._rules.get((node, ending), rule))
+            self._ending_lengths.setdefault(node, set()).add(len(ending))
 
     def longest_match(self, address: str) -> Rule | None:
         """The winning rule for a host followed by its path."""
-        host, *segments = address.split("/")
-        return max(self._fitting(host, ["", *segments]), default=None)
-
-    def _fitting(self, host: str, segments: list[str]) -> Iterator[Rule]:
-        domain = self._root
-        for label in reversed(host.split(".")):
-            node = domain = domain.labels.get(label)
-            if domain is None:
+        host, slash, rest = address.partition("/")
+        segments = _segments(slash + rest)
+        fitting = (
+            self._rules.get((node, segment[:length]))
+            for domain in self._walk(0, _labels(host))
+            for node, segment in zip(self._walk(domain, segments), segments)
+            for length in self._ending_lengths.get(node, ())
+        )
+        return max(filter(None, fitting), default=None)
+
+    def _walk(self, node: int, edges: list[str]) -> Iterator[int]:
+        """The node, and those below it as far as the edges lead."""
+        yield node
+        for edge in edges:
+            if (node := self._children.get((node, edge))) is None:
                 return
-            for segment in segments:
-                starts = (segment[:length] for length in range(min(len(segment), node.longest_ending) + 1))
-                yield from (node.endings[start] for start in starts if start in node.endings)
-                node = node.segments.get(segment)
-                if node is None:
-                    break
+            yield node
 
 
 def judge_urls(
@@ -108,6 +103,14 @@ def judge_urls(
     return judged.select(page.alias("page")).select("page.*")
 
 
+def _labels(host: str) -> list[str]:
+    return [f".{label}" for label in reversed(host.split("."))]
+
+
+def _segments(path: str) -> list[str]:
+    return [f"/{segment}" for segment in path.split("/")]
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -52,7 +52,7 @@ def test_the_trie_finds_the_longest_of_all_fitting_rules():
 
 @pytest.mark.parametrize("max_broadcast_bytes", [10**6, 4000])
 def test_odd_urls_are_judged_alike_with_one_trie_or_many(spark, max_broadcast_bytes):
-    rules = [*URL_RULES, URL_RULES[0], (None, "/", "block")]
+    rules = [*URL_RULES, URL_RULES[0], (None, "/", "block"), ("deep.test", "/a" * 5000, "block")]
     pages = judged(spark, [*CASES] * 2, rules, max_broadcast_bytes=max_broadcast_bytes)
     expected = Counter({(url, *result, "extra"): 2 for url, result in CASES.items()})
     assert bag(pages, "url", "host", "path", "rule", "verdict", "best") == expected
