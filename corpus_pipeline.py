@@ -11,7 +11,7 @@ from haulbook.llm.exact_duplicates import drop_exact_duplicates
 from haulbook.llm.near_duplicates import drop_near_duplicates
 from haulbook.llm.quality import keep_good
 from haulbook.llm.queries import MIN_QUALITY, packing_layout, quality_model, read_table
-from haulbook.operators.scratch import materialize
+from haulbook.operators.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,6 +51,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet and reading it back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = new_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
