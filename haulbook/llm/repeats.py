@@ -24,9 +24,9 @@ from haulbook.llm.documents import KEY_TYPE, at_most, keyed_texts
 from haulbook.llm.kernels import arrays
 from haulbook.llm.kernels.anchors import anchor_runs
 from haulbook.llm.kernels.suffix_sort import SuffixSorter, tied
+from haulbook.llm.steps import finish_step
 from haulbook.llm.workers import Columns, map_partitions, map_slices, slices
 from haulbook.operators.joins import lookup, stack
-from haulbook.operators.scratch import materialize
 
 _FIRST_ANCHOR_BYTES = 32
 # With each pass, the part of a string that lies outside its anchor shrinks by this factor.
@@ -60,10 +60,10 @@ def _repeated_ranges(texts: DataFrame, length: int, shard_size: int) -> DataFram
     excerpts = _excerpts(texts, F.lit(0))
     for level in count():
         anchor_length = length - max(length - _FIRST_ANCHOR_BYTES, 0) // _ANCHOR_GROWTH**level
-        stretches = _stretches(excerpts, _contested_runs(excerpts, length, anchor_length, level, shard_size), length)
-        shards = stretches.repartition("shard").sortWithinPartitions("shard")
+        runs = finish_step(_contested_runs(excerpts, length, anchor_length, level, shard_size))
+        shards = _stretches(excerpts, runs, length).repartition("shard").sortWithinPartitions("shard")
         schema = f"key {KEY_TYPE}, start long, end long, handed_on boolean, text binary"
-        outcome = materialize(map_partitions(shards, partial(_sort_shards, length=length), schema))
+        outcome = finish_step(map_partitions(shards, partial(_sort_shards, length=length), schema))
         found.append(outcome.where(~F.col("handed_on")).select("key", "start", "end"))
         excerpts = _excerpts(outcome.where("handed_on"), F.col("start"))
         if excerpts.isEmpty():
@@ -83,7 +83,7 @@ def _contested_runs(excerpts: DataFrame, length: int, anchor_length: int, seed:
         return runs._asdict() | {"excerpt": batch["excerpt"].take(runs.row)}
 
     schema = f"excerpt {_EXCERPT_TYPE}, start int, count int, anchor long, recurs boolean"
-    runs = materialize(map_slices(excerpts, find_runs, schema))
+    runs = finish_step(map_slices(excerpts, find_runs, schema))
     sizes = runs.groupBy("anchor").agg(F.count("*").alias("size"), F.bool_or("recurs").alias("recurs"))
     contested = sizes.where((F.col("size") > 1) | F.col("recurs"))
     parts = contested.select("anchor", F.ceil(F.col("size") / shard_size).alias("parts"))
