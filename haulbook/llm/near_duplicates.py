@@ -20,10 +20,10 @@ from haulbook.llm.kernels.arrays import list_array, matrix_rows
 from haulbook.llm.kernels.shingles import distinct_per_row, shingle_hashes, shingle_set
 from haulbook.llm.kernels.sketches import band_keys, similarity_sketches
 from haulbook.llm.prefix_filter import pairs_across_components
+from haulbook.llm.steps import finish_step
 from haulbook.llm.workers import Columns, map_slices
 from haulbook.operators.components import stars, with_centre
 from haulbook.operators.joins import having, lookup
-from haulbook.operators.scratch import materialize
 
 
 def group_near_duplicates(
@@ -32,8 +32,8 @@ def group_near_duplicates(
     """Group the documents that are linked, directly or in a chain, by a Jaccard similarity of at least `threshold`.
 
     Returns a row per input row: `doc_id`, `n_shingles`, `component_id` (the group's lowest id), `kept` (whether
-    that is the row's own) and the row's `key`. Every link is confirmed on the words themselves. With the default
-    bands, a pair right at 0.75 shares no bucket less than once in a million times.
+    that is the row's own) and the row's `key`. Equal sets are known by a 128-bit digest, and every other link is
+    confirmed on the words. With the default bands, a pair right at 0.75 is missed less than once in a million times.
 
     A text with fewer words than a shingle has one shingle. A null text or one without words has none, and is
     linked with nothing. Repeated rows get the same result; rows with one id and different texts are judged
@@ -46,12 +46,12 @@ def group_near_duplicates(
     nodes = _distinct_sets(sketches)
     members = _shared_buckets(nodes)
     contested = having(nodes, members, "node").select("key", "node")
-    texts = materialize(at_most(keyed_texts(documents), 1, "key").join(contested, "key").drop("key"))
+    texts = finish_step(at_most(keyed_texts(documents), 1, "key").join(contested, "key").drop("key"))
     confirmed = partial(_confirmed, texts=texts, width=shingle_words, threshold=exact_threshold)
 
     linked = stars(confirmed(_pairs_with_centres(members, exact_threshold)))
     unsettled = _hashed_sets(texts.join(_unsettled_nodes(members, linked), "node"), shingle_words)
-    further = materialize(confirmed(pairs_across_components(unsettled, exact_threshold)))
+    further = finish_step(confirmed(pairs_across_components(unsettled, exact_threshold)))
     return _labelled(sketches, nodes, linked if further.isEmpty() else stars(linked.unionByName(further)))
 
 
@@ -71,20 +71,20 @@ def _sketches(documents: DataFrame, width: int, bands: int, band_size: int) -> D
         }
 
     rows = map_slices(keyed_texts(documents), sketch, f"key {KEY_TYPE}, size long, digest binary, buckets array<long>")
-    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+    return finish_step(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("node", "key", "size", "buckets"), "node").alias("first")
     sets = sketches.where(F.col("size") > 0).groupBy("digest").agg(first, F.min("key.doc_id").alias("lowest_id"))
-    return materialize(sets.select("digest", "lowest_id", "first.*"))
+    return finish_step(sets.select("digest", "lowest_id", "first.*"))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """A row for each node in each bucket that it does not have to itself."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("population")).where(F.col("population") > 1)
-    return materialize(lookup(members, shared, "bucket", "inner"))
+    return finish_step(lookup(members, shared, "bucket", "inner"))
 
 
 def _pairs_with_centres(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -130,7 +130,7 @@ def _hashed_sets(texts: DataFrame, width: int) -> DataFrame:
         elements = list_array(shingles.view(np.int64), offsets)
         return {"node": batch["node"], "component": batch["component"], "size": np.diff(offsets), "elements": elements}
 
-    return materialize(map_slices(texts, hashed, "node long, component long, size long, elements array<long>"))
+    return finish_step(map_slices(texts, hashed, "node long, component long, size long, elements array<long>"))
 
 
 def _labelled(sketches: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.columns import whole_quotient
+from haulbook.llm.steps import finish_step
 from haulbook.operators.joins import lookup
-from haulbook.operators.scratch import materialize
 
 
 def pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -61,6 +61,6 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     above, below = threshold.as_integer_ratio()
     reach = whole_quotient(left * (above + below), above) - F.col("size")
     prefixes = placed.where(left * below >= F.col("size") * above)
-    return materialize(
+    return finish_step(
         prefixes.select("node", "component", "size", F.col("col").alias("element"), reach.alias("reach"))
     )
