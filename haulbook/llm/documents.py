@@ -12,7 +12,8 @@ def text_of(documents: DataFrame) -> Column:
 
 def key_of(documents: DataFrame) -> Column:
     """The id and a hash of the text. Only rows that repeat both have the same key."""
-    return F.struct(documents["doc_id"].cast("long").alias("doc_id"), F.xxhash64(text_of(documents)).alias("text_hash"))
+    # With the very type of a stored key, a join needs no cast and can reuse a partitioning by this one.
+    return F.struct(documents["doc_id"], F.xxhash64(text_of(documents))).cast(KEY_TYPE)
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
