@@ -103,7 +103,12 @@ def test_the_last_discount_corrects_the_newest_open_invoice(office):
     assert values(store["freight_orders"], "discount_pct", "total_cost") == [(20, 460)]
     assert values(store["invoices"], "sub_total", "total_amount") == [(100, 100), (460, 368), (100, 100)]
     assert values(store["freight_customers"], "current_balance") == [468]
-    assert values(store["audit_log"], "new_values") == ["DiscountPct=50.00", "DiscountPct=20.00; Reason=late"]
+    assert values(store["audit_log"], "new_values") == [
+        "DiscountPct=50.00",
+        "Status=Pending;TotalCost=287.50",
+        "DiscountPct=20.00; Reason=late",
+        "Status=Pending;TotalCost=460.00",
+    ]
     assert values(store["rejected_requests"], "reason") == ["bad_discount"]
 
 

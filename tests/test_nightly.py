@@ -41,7 +41,7 @@ def test_a_night_from_dry_run_to_forced_rerun(office):
     assert values(store["freight_customers"], "current_balance") == [415]
     assert values(store["drivers"], "status") == ["OnRoute", "Available", "Available"]
     actions = [action.removeprefix("EOD_") for action in values(store["audit_log"], "action")]
-    assert actions == ["START", "WARN", "STEP", "STEP", "WARN", "STEP", "STEP", "COMPLETE"]
+    assert actions == ["START", "UPDATE", "WARN", "STEP", "STEP", "WARN", "STEP", "STEP", "COMPLETE"]
     assert values(store["job_checkpoints"].where("started_at < finished_at"), "job", "errors", "counts") == [
         ("auto_bill", 1, {}),
         ("count_stale", 0, {}),

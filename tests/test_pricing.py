@@ -75,7 +75,7 @@ def test_only_missing_costs_are_set_unless_forced(office):
     price_orders(store, as_of=NOW)
     assert values(store["freight_orders"], "total_cost") == [7, 115, Decimal("626.75"), None]
     assert values(store["freight_orders"], "last_modified_date") == [None, NOW, NOW, None]
-    assert values(store["audit_log"], "action", "record_id") == [("WARN", 3)]
+    assert values(store["audit_log"], "action", "record_id") == [("UPDATE", 2), ("UPDATE", 3), ("WARN", 3)]
 
     price_orders(store, as_of=NOW, fuel_surcharge=Decimal("0.2"), force=True)
     assert values(store["freight_orders"], "total_cost") == [654, 120, 654, None]
