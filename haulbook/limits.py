@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -21,8 +21,15 @@ class Limit:
 # The most rows of one ordered group that a task is given. A larger group is cut into slices.
 MAX_GROUP_ROWS = Limit("spark.haulbook.maxGroupRows", default=100_000, minimum=2)
 
-# A stored table up to this size is read and rewritten whole. Of a larger one, only the partitions touched are.
+# Tables up to this size are read, rewritten and numbered whole, as dividing the work would cost more than it saves.
 SMALL_TABLE_BYTES = Limit("spark.haulbook.smallTableBytes", default=32 * 2**20, minimum=0)
 
 # How many consecutive ids share a partition. A table keeps the value that it was created with.
 PARTITION_IDS = Limit("spark.haulbook.partitionIds", default=1_000_000, minimum=1)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all sources of the rows are together a small table. A source of unknown size is large."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
+    return size < SMALL_TABLE_BYTES.value(rows.sparkSession)

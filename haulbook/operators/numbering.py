@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.columns import ColumnOrName
+from haulbook.limits import reads_little
 from haulbook.operators.scratch import materialize
 
 # monotonically_increasing_id() holds the row within its partition in the low 33 bits, the partition above.
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position", reused: bool = False
+) -> DataFrame:
     """Add each row's place in `order`, counting from 1 without gaps. The order should have no ties.
 
     The rows are range-sorted and numbered within each partition. They are written out before the
-    partition sizes are summed up, so that a retried task cannot number them differently.
+    partition sizes are summed up, so that a retried task cannot number them differently. Rows from
+    small tables would end up as one range, so they skip all that, and are written only if `reused`.
     """
+    if reads_little(rows):
+        numbered = rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
+        return materialize(numbered) if reused else numbered
     numbered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition, row = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     if len(numbered.inputFiles()) == 1:

@@ -90,18 +90,29 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int | None = None) -> "OrderedGroups":
-        """Count the groups and slice the large ones. This reads `rows` again, so materialize costly ones first."""
+    def of(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        limit: int | None = None,
+        superset: DataFrame | None = None,
+    ) -> "OrderedGroups":
+        """Count the groups and slice the large ones.
+
+        Counting reads `rows` again, so materialize costly ones first, or give a cheaper `superset` to count instead.
+        """
         limit = limit or MAX_GROUP_ROWS.value(rows.sparkSession)
         grouped = rows.withColumn(GROUP, F.struct(*by))
-        crowded = grouped.groupBy(GROUP).count().where(F.col("count") > limit).select(GROUP)
+        sizes = (rows if superset is None else superset).groupBy(F.struct(*by).alias(GROUP)).count()
+        crowded = sizes.where(F.col("count") > limit).select(GROUP)
         if crowded.isEmpty():
             return cls(by, order, rows, None)
         crowded = materialize(crowded)
         if fits_broadcast(crowded):
             crowded = F.broadcast(crowded)
         whole = grouped.join(crowded, GROUP, "left_anti").drop(GROUP)
-        placed = with_position(grouped.join(crowded, GROUP, "left_semi"), [*by, *order], _PLACE)
+        placed = with_position(grouped.join(crowded, GROUP, "left_semi"), [*by, *order], _PLACE, reused=True)
         sliced = placed.withColumn(SLICE, F.expr(f"{_PLACE} div {limit}")).drop(_PLACE)
         return cls(by, order, whole, sliced)
 

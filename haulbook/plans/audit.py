@@ -9,7 +9,8 @@ from haulbook.functions.clock import at
 from haulbook.functions.columns import ColumnOrName, column
 from haulbook.functions.text import fill_in
 from haulbook.operators.joins import stack
-from haulbook.plans.requests import SYSTEM_USER, caller, with_new_ids
+from haulbook.operators.numbering import with_position
+from haulbook.plans.requests import SYSTEM_USER, caller
 from haulbook.sources.warehouse import Transaction
 
 AUDIT_LOG = "audit_log"
@@ -56,8 +57,8 @@ def order_updates(changes: DataFrame) -> DataFrame:
 def record(tx: Transaction, *batches: DataFrame) -> None:
     """Append entries under new log ids that follow the order in which things happened."""
     order = ["changed_date", "request_id", "table_name", "record_id", "action", "old_values", "new_values"]
-    numbered = with_new_ids(tx, AUDIT_LOG, stack(batches), order)
-    tx.append(AUDIT_LOG, numbered.drop("request_id"), ["log_id"])
+    numbered = with_position(stack(batches), order, "log_id").drop("request_id")
+    tx.append(AUDIT_LOG, numbered.withColumn("log_id", F.col("log_id") + tx.highest_id(AUDIT_LOG)), ["log_id"])
 
 
 def record_batch_event(tx: Transaction, action: str, text: str, moment: datetime) -> None:

@@ -14,10 +14,9 @@ STATUS_LABEL = "Status="
 
 def logged_statuses(tables: Tables) -> DataFrame:
     """The log entries that give an order a `status`, with the `old_status` they name, if any."""
-    updates = tables["audit_log"].where((F.col("table_name") == "Orders") & (F.col("action") == "UPDATE"))
-    return updates.select(
+    return _order_updates(tables).select(
         "log_id",
-        F.col("record_id").alias("order_id"),
+        "order_id",
         _status_in("old_values").alias("old_status"),
         _status_in("new_values").alias("status"),
         "changed_date",
@@ -26,7 +25,7 @@ def logged_statuses(tables: Tables) -> DataFrame:
 
 def status_stays(tables: Tables) -> DataFrame:
     """How long each order stayed in each status, and where the trail skips a change."""
-    stays = _versions(logged_statuses(tables), "order_id", "status")
+    stays = _versions(logged_statuses(tables), "order_id", "status", unparsed=_order_updates(tables))
     gap = F.isnotnull("value_before") & ~F.col("old_status").eqNullSafe(F.col("value_before"))
     return stays.select(
         "log_id",
@@ -67,15 +66,20 @@ def nightly_runs(tables: Tables) -> DataFrame:
     return nights.withColumn("outcome", outcome.otherwise("never_started"))
 
 
+def _order_updates(tables: Tables) -> DataFrame:
+    updates = tables["audit_log"].where((F.col("table_name") == "Orders") & (F.col("action") == "UPDATE"))
+    return updates.withColumnRenamed("record_id", "order_id")
+
+
 def _status_in(text: str) -> Column:
     status = F.substr(F.substring_index(text, ";", 1), F.lit(len(STATUS_LABEL) + 1))
     return F.when(F.col(text).startswith(STATUS_LABEL) & F.col(text).contains(";"), F.nullif(status, F.lit("")))
 
 
-def _versions(entries: DataFrame, key: str, value: str) -> DataFrame:
+def _versions(entries: DataFrame, key: str, value: str, unparsed: DataFrame | None = None) -> DataFrame:
     """The entries that change their key's value, with the `value_before` and the time of the next change."""
     return (
-        OrderedGroups.of(entries, [key], ["changed_date", "log_id"])
+        OrderedGroups.of(entries, [key], ["changed_date", "log_id"], superset=unparsed)
         .scan(value_before=previous(value))
         .where(~F.col(value).eqNullSafe(F.col("value_before")))
         .scan(valid_to=following("changed_date"))

@@ -10,9 +10,11 @@ from haulbook.functions.clock import at, day_of, hours_between, minutes_between,
 from haulbook.functions.columns import flag, where_any_given, where_given, whole_average, whole_quotient
 from haulbook.functions.money import money, money_sum
 from haulbook.functions.text import fill_in
+from haulbook.limits import reads_little
 from haulbook.operators.joins import stack
 from haulbook.operators.numbering import with_position
-from haulbook.plans.dispatch.fleet import can_be_assigned, named_drivers
+from haulbook.operators.scratch import materialize
+from haulbook.plans.dispatch.fleet import active_shipments, can_be_assigned, named_drivers
 from haulbook.plans.orders.views import STALE_AFTER_HOURS, pending_orders, urgency
 from haulbook.sources.snapshot import Tables
 
@@ -25,8 +27,7 @@ QUANTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 
 def shipments_with_orders(tables: Tables, how: str = "inner") -> DataFrame:
     """Shipments with the columns of their order. `status` is the shipment's, `order_status` the order's."""
-    orders = tables["freight_orders"].withColumnRenamed("status", "order_status")
-    return tables["shipments"].join(orders, "order_id", how)
+    return tables["shipments"].join(_orders(tables), "order_id", how)
 
 
 def is_delivered() -> Column:
@@ -85,7 +86,9 @@ def current_shipments(tables: Tables, *, order_id: int | None = None) -> DataFra
 
 def board(tables: Tables, *, as_of: datetime, home_base: str | None = None, urgent_first: bool = False) -> DataFrame:
     """The shipments under way, overdue ones first, then by priority code or with `urgent_first` by urgency."""
-    under_way = _with_contacts(tables).where(F.col("status").isin(codes.ACTIVE_SHIPMENT))
+    # Once they are stored, Spark sees how few the active shipments are, and need not shuffle all orders for them.
+    active = active_shipments(tables)
+    under_way = _with_contacts(tables, active if reads_little(active) else materialize(active))
     vehicles = tables["vehicles"].select("vehicle_id", "license_plate", "vehicle_type")
     equipped = where_given(under_way, home_base=home_base).join(vehicles, "vehicle_id")
     rows = equipped.select(
@@ -134,7 +137,7 @@ def delays(
         .when(not_delivered, fill_in("Not delivered (>{hours_since_pickup}h)"))
         .when((status == "InTransit") & (F.col("required_date") < at(as_of)), "Past required date")
     )
-    under_way = _with_contacts(tables).where(status.isin(codes.ACTIVE_SHIPMENT))
+    under_way = _with_contacts(tables, active_shipments(tables))
     late = where_between(under_way, "assigned_date", start, end).withColumns(waiting).where(reason.isNotNull())
     return late.select(
         "shipment_id",
@@ -174,8 +177,8 @@ def daily_summary(tables: Tables, *, start: datetime | None = None, end: datetim
 
 def daily_failures(tables: Tables, *, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The failed shipments behind the daily summary, under the day they were assigned."""
-    failed = where_between(_with_contacts(tables), "assigned_date", start, end).where(F.col("status") == "Failed")
-    return failed.select(
+    failed = where_between(tables["shipments"], "assigned_date", start, end).where(F.col("status") == "Failed")
+    return _with_contacts(tables, failed).select(
         "shipment_id",
         day_of("assigned_date").alias("report_date"),
         "order_id",
@@ -216,9 +219,13 @@ def dashboard(tables: Tables, *, as_of: datetime) -> DataFrame:
     return tiles.agg(*(F.max(figure).alias(figure) for figure in tiles.columns))
 
 
-def _with_contacts(tables: Tables) -> DataFrame:
+def _orders(tables: Tables) -> DataFrame:
+    return tables["freight_orders"].withColumnRenamed("status", "order_status")
+
+
+def _with_contacts(tables: Tables, shipments: DataFrame) -> DataFrame:
     """Shipments whose order, customer and driver are known, with whom to call."""
     phone = F.col("phone").alias("customer_phone")
     customers = tables["freight_customers"].select("customer_id", "company_name", phone)
     drivers = named_drivers(tables, "cell_phone", "home_base")
-    return shipments_with_orders(tables).join(customers, "customer_id").join(drivers, "driver_id")
+    return shipments.join(_orders(tables), "order_id").join(customers, "customer_id").join(drivers, "driver_id")

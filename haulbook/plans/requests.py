@@ -89,6 +89,6 @@ def with_new_ids(
 ) -> DataFrame:
     """Give the rows, or `only` some, the table's next ids in `order`; a rerun gives the same ids."""
     name = schemas.id_column(table)
-    numbered = with_position(rows, order if only is None else [only.desc(), *order], name)
+    numbered = with_position(rows, order if only is None else [only.desc(), *order], name, reused=True)
     new_id = F.col(name) + tx.highest_id(table)
     return numbered.withColumn(name, new_id if only is None else F.when(only, new_id))

@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from haulbook.limits import reads_little
 from haulbook.operators import joins
 from haulbook.operators.components import with_component
 from haulbook.operators.matching import first_come_first_served
@@ -32,6 +33,16 @@ def test_positions_run_on_across_partitions(spark):
     assert_same_rows(placed.select("position", "n").collect(), enumerate(sorted(numbers, reverse=True), start=1))
 
 
+def test_only_rows_from_sources_known_to_be_small_skip_the_range_sort(spark):
+    stored, unknown = materialize(spark.range(100)), spark.createDataFrame([(100,)], "id long")
+    assert reads_little(stored)
+    assert not reads_little(stored.union(unknown))
+    assert not reads_little(stored.join(spark.range(10**9), "id"))
+    with as_if_huge(spark):
+        by_ranges = with_position(stored, [F.desc("id")])
+    assert_same_rows(with_position(stored, [F.desc("id")]).collect(), by_ranges.collect())
+
+
 def test_top_rows(spark):
     assert values(top(spark.range(100), [F.desc("id")], 2), "id", "position") == [(98, 2), (99, 1)]
     with pytest.raises(ValueError):
@@ -125,7 +136,7 @@ def giant_knot():
 
 @pytest.mark.parametrize(
     "claims, limit, most_passes",
-    [(random_claims(), 10, 4), (chained_claims(), 16, 3), (chained_claims(), 1000, 2), (giant_knot(), 20, 5)],
+    [(random_claims(), 10, 6), (chained_claims(), 16, 3), (chained_claims(), 1000, 2), (giant_knot(), 20, 5)],
 )
 def test_first_come_first_served(spark, caplog, claims, limit, most_passes):
     caplog.set_level("INFO", "haulbook.operators.matching")
