@@ -1,5 +1,6 @@
 """Preparing text for language-model training: filtering, deduplication, decontamination, formatting and packing.
 
 The operators take and return DataFrames. Every input row is one document, also where ids are null or
-repeated, and a null text counts as empty. The array code that runs inside tasks is in `kernels`.
+repeated. A null text counts as empty, and bytes that are not UTF-8 as replacement characters.
+The array code that runs inside tasks is in `kernels`.
 """

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.operators.scratch import materialize
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
@@ -18,7 +20,7 @@ def bounded_blocks(rows: DataFrame, row_bytes: Column, max_bytes: int) -> Iterat
     def split(part: DataFrame, depth: int) -> Iterator[pa.Table]:
         count, size = part.agg(F.count("*"), F.sum(row_bytes)).first()
         if count > 1 and size > max_bytes:
-            pieces = min(size // max_bytes + 1, count)
+            part, pieces = materialize(part), min(size // max_bytes + 1, count)
             piece = F.pmod(F.xxhash64(F.lit(depth), F.to_json(F.struct("*"))), pieces)
             for index in range(pieces):
                 yield from split(part.where(piece == index), depth + 1)

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
+def readable(text: Column) -> Column:
+    """A null as the empty text, and bytes that are not UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def text_of(documents: DataFrame) -> Column:
-    return F.coalesce(documents["text"], F.lit(""))
+    return readable(documents["text"])
 
 
 def key_of(documents: DataFrame) -> Column:

@@ -76,7 +76,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, pooling: float = 0.1, s
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("vote"))
     majority = votes.where(F.col("vote") != 0.5).select("doc_id", F.round("vote").cast("int").alias("label"))
     measure = text_function(documents.sparkSession, lambda texts: matrix_rows(text_statistics(texts)), "array<double>")
-    labelled = lookup(documents.select("doc_id", measure("text").alias("statistics")), majority, "doc_id", "inner")
+    measured = documents.select("doc_id", measure(documents["text"]).alias("statistics"))
+    labelled = lookup(measured, majority, "doc_id", "inner")
 
     partial_sums = map_partitions(labelled, lambda batches: map(_moments, batches), "cell int, value double")
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from haulbook.llm.documents import readable
 from haulbook.llm.kernels.arrays import changes, offsets_of
 from haulbook.operators.scratch import shared_folder
 from haulbook.sources.files import SharedPath
@@ -81,11 +82,11 @@ def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], ret
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def by_slice(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
         results = (_as_type(work(texts[part]), result_type) for part in slices(texts))
         return pa.concat_arrays([pa.array([], result_type), *results])
 
-    return F.arrow_udf(by_slice, returns)
+    function = F.arrow_udf(by_slice, returns)
+    return lambda text: function(readable(text))
 
 
 def _as_type(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:

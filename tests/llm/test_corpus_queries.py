@@ -94,3 +94,25 @@ def test_the_pipeline_runs_on_empty_tables(spark, sample_data, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert packed.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.repeat_removal,
+        queries.quality_scores,
+        queries.near_duplicate_groups,
+        queries.benchmark_contamination,
+        queries.packed_sequences,
+        queries.document_languages,
+        queries.secret_findings,
+        queries.exact_duplicate_groups,
+    ],
+)
+def test_bytes_that_are_not_utf8_stop_no_query(spark, sample_data, tmp_path, query):
+    # The text is corrupted on purpose, for the test.
+    texts = pa.array([b"caf\xe9 \xff\xfe words \xe2\x82" * 20 + b"\xc3"] * 2).view(pa.string())
+    pq.write_table(pa.table({"doc_id": [0, 1], "text": texts, "lang": ["xx"] * 2}), tmp_path / "documents.parquet")
+    for table in ("labels.parquet", "benchmark.parquet"):
+        pq.write_table(pq.read_table(sample_data / "sf0.001" / table), tmp_path / table)
+    assert sorted(row.doc_id for row in query(spark, str(tmp_path)).collect()) == [0, 1]
