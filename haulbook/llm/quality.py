@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.kernels.arrays import matrix_rows
 from haulbook.llm.kernels.text_statistics import STATISTICS, text_statistics
-from haulbook.llm.workers import Columns, map_partitions, text_function
+from haulbook.llm.workers import text_function
 from haulbook.operators.joins import lookup
 
 # Added to each variance, so that a statistic that never varied in training can still be scored.
@@ -78,12 +78,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, pooling: float = 0.1, s
     measure = text_function(documents.sparkSession, lambda texts: matrix_rows(text_statistics(texts)), "array<double>")
     measured = documents.select("doc_id", measure(documents["text"]).alias("statistics"))
     labelled = lookup(measured, majority, "doc_id", "inner")
-
-    partial_sums = map_partitions(labelled, lambda batches: map(_moments, batches), "cell int, value double")
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for cell, value in partial_sums.groupBy("cell").sum("value").collect():
-        moments.flat[cell] = value
-    return QualityModel.from_moments(moments, pooling, shrinkage)
+    return QualityModel.from_moments(_moments(labelled), pooling, shrinkage)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -103,9 +98,11 @@ def _score(documents: DataFrame, model: QualityModel) -> Column:
     return text_function(documents.sparkSession, model.scores, "double")(documents["text"])
 
 
-def _moments(batch: pa.RecordBatch) -> Columns:
-    statistics = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-    extended = np.column_stack((np.ones(len(batch)), statistics))
-    classes = (extended[batch["label"].to_numpy() == label] for label in (0, 1))
-    values = np.stack([members.T @ members for members in classes]).ravel()
-    return {"cell": np.arange(len(values)), "value": values}
+def _moments(labelled: DataFrame) -> np.ndarray:
+    terms = ["1D", *(f"statistics[{index}]" for index in range(len(STATISTICS)))]
+    rows, columns = np.triu_indices(len(terms))
+    sums = (F.expr(f"sum({terms[row]} * {terms[column]})") for row, column in zip(rows, columns))
+    moments = np.zeros((2, len(terms), len(terms)))
+    for label, *values in labelled.groupBy("label").agg(*sums).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = values
+    return moments

@@ -20,7 +20,7 @@ from haulbook.llm.workers import Columns, map_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _CACHE_BYTES = 40 * 2**20
 _WORDS_PER_CALL = 512
 
