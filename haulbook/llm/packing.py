@@ -108,7 +108,8 @@ def _sweep_plan(stretches: list[_Stretch]) -> tuple[pa.Table, bool]:
     """What each stretch carries in from the others, and whether this sweep places every piece.
 
     `depth` is that of the stack before the stretch, and `floor` the least it gets from its end on. A gap goes on
-    the stack once for each of its `slots`: as often as it holds the longest waiting piece that fits it.
+    the stack once for each of its `slots`: as often as it holds the longest waiting piece that fits it. A new
+    `pile` starts whenever the stack is empty, which keeps the low depths from all meeting in a few tasks.
     """
     part, size, is_piece, first_place, rows = map(np.array, zip(*stretches))
     lengths = np.unique(size[is_piece])
@@ -116,13 +117,15 @@ def _sweep_plan(stretches: list[_Stretch]) -> tuple[pa.Table, bool]:
     slots = size // longest_fitting
     balance = np.cumsum(np.where(is_piece, -rows, slots * rows))
     after = balance - np.minimum.accumulate(np.minimum(balance, 0))
+    depth = np.append(0, after[:-1])
     plan = {
         "part": part,
         "size": size,
         "is_piece": is_piece,
         "first_place": first_place,
         "slots": slots,
-        "depth": np.append(0, after[:-1]),
+        "depth": depth,
+        "pile": np.cumsum(depth == 0),
         "floor": np.minimum.accumulate(after[::-1])[::-1],
     }
     return pa.table(plan), bool(balance.min() >= 0)
@@ -138,7 +141,7 @@ def _sweep(ranked: DataFrame, plan: pa.Table) -> tuple[DataFrame, DataFrame]:
     matched = top > F.col("floor")
     levels = F.sequence(F.greatest(top - F.col("slots"), "floor") + 1, top)
 
-    same_level = Window.partitionBy("level").orderBy(F.desc("size"), "is_piece")
+    same_level = Window.partitionBy("pile", "level").orderBy(F.desc("size"), "is_piece")
     same_gap = Window.partitionBy("gap_id").orderBy(F.desc("size"), "id")
     placed = materialize(
         rows.where(matched)
