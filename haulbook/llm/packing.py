@@ -22,6 +22,8 @@ from haulbook.operators.scratch import materialize
 
 # Empty sequences have the largest gaps, so they need no sorting: they form a partition before all others.
 _EMPTY_PART = -1
+# Where fewer pieces than this share a sequence, room for one more of them decides how much of it is wasted.
+_MANY_PIECES = 8
 
 
 class _Stretch(NamedTuple):
@@ -87,16 +89,19 @@ def _range_sorted(rows: DataFrame) -> tuple[DataFrame, list[_Stretch]]:
 
 
 def _sequences_needed(stretches: list[_Stretch], capacity: int) -> int:
-    """A lower bound, by volume and by number, on the new sequences for pieces over half as long as the longest.
+    """A lower bound, by volume and by number, on the new sequences for the longest waiting pieces.
 
-    Shorter pieces open none yet, as they may fit the gaps that the longer ones leave.
+    Those are the ones that fit a sequence as often as the very longest or, if that is many times, all that are over
+    half as long. Shorter pieces open none yet, as they may fit the gaps that the longer ones leave.
     """
     waiting, gaps = Counter(), Counter()
     for stretch in stretches:
         (waiting if stretch.is_piece else gaps)[stretch.size] += stretch.rows
     gap_sizes, gap_counts = np.array([list(gaps), list(gaps.values())], np.int64)
     longest, needed, number, volume = max(waiting), 0, 0, 0
-    for size in sorted((size for size in waiting if 2 * size > longest), reverse=True):
+    per_sequence = capacity // longest
+    too_short = capacity // (per_sequence + 1) if per_sequence < _MANY_PIECES else longest // 2
+    for size in sorted((size for size in waiting if size > too_short), reverse=True):
         number, volume = number + waiting[size], volume + size * waiting[size]
         without_slot = number - int(gap_counts @ (gap_sizes // size))
         without_room = volume - int(gap_counts @ np.where(gap_sizes >= size, gap_sizes, 0))

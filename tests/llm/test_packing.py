@@ -63,7 +63,7 @@ def test_packing_is_as_tight_as_best_fit_decreasing(spark, shortest, longest):
     lengths = np.random.default_rng(0).integers(shortest, longest + 1, 3000).tolist()
     packed = pack_best_fit(pieces(spark, lengths), 128)
     assert bag(packed, "length", "size") == Counter((length, "extra") for length in lengths)
-    assert gapless_sequences(packed, 128) <= 1.01 * best_fit_decreasing(lengths, 128)
+    assert gapless_sequences(packed, 128) <= best_fit_decreasing(lengths, 128)
 
 
 def test_a_piece_takes_the_tightest_gap_across_partitions(spark):
@@ -73,6 +73,11 @@ def test_a_piece_takes_the_tightest_gap_across_partitions(spark):
     assert gapless_sequences(packed, 10) == 130
 
 
+def test_pieces_that_fit_three_times_are_not_dealt_out_in_twos(spark):
+    lengths = [45] * 2 + [33] * 60 + [30] * 60 + [10] * 20
+    assert gapless_sequences(pack_best_fit(pieces(spark, lengths), 100), 100) == 41
+
+
 def test_unusable_lengths_get_no_place(spark):
     packed = pack_best_fit(pieces(spark, [None, 0, -1, 11]), 10)
     assert bag(packed, "sequence_id", "offset") == {(None, None): 4}
