@@ -22,6 +22,9 @@ from haulbook.operators.scratch import materialize
 UNDETERMINED = "und"
 
 _GUESS_TYPE = "struct<closest: string, score: double, margin: double>"
+# Zstandard stores a block as it is unless that saves several bytes, so a few words would tie in all languages.
+# This tail saves enough by itself, and costs the same with every dictionary.
+_TAIL = bytes(32)
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,8 @@ class LanguageModel:
     def _guess(self, text: bytes, compressors: list[zstandard.ZstdCompressor]) -> tuple[str, float, float]:
         if not text or not compressors:
             return UNDETERMINED, 0.0, 0.0
-        sizes = np.array([len(compressor.compress(text)) for compressor in compressors] + [np.inf])
+        padded = b" %b %b" % (text, _TAIL)
+        sizes = np.array([len(compressor.compress(padded)) for compressor in compressors] + [np.inf])
         smallest, runner_up = np.sort(sizes)[:2]
         return self.languages[sizes.argmin()], 1 / np.exp2(smallest - sizes).sum(), 1 - smallest / runner_up
 

@@ -46,6 +46,12 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, mo
     assert all(0.9 < row.score <= 1 if row.closest != "und" else row.score == 0 for row in judged.collect())
 
 
+def test_a_few_words_are_enough(spark, model):
+    phrases = [(language, speech(language, seed, words=4)) for language in SYLLABLES for seed in range(100, 140)]
+    judged = identify_language(labelled(spark, phrases), model)
+    assert judged.where("closest = lang").count() >= 0.95 * len(phrases)
+
+
 def test_a_narrow_margin_is_rejected(spark, model):
     known, foreign = identify_language(documents(spark, [(1, speech("bb", 7)), (2, "中文的句子")]), model).collect()
     assert (known.language, foreign.language) == ("bb", "und")
