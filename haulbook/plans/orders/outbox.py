@@ -10,15 +10,17 @@ from haulbook.plans.outboxes import ORDER_OUTBOX, add_to_outbox
 from haulbook.plans.requests import ARRIVAL
 from haulbook.sources.warehouse import Transaction
 
+# How many events each order has `sent`. Numbering on from here spares a search of the whole outbox.
+ORDER_EVENT_COUNTS = "order_event_counts"
+
 
 def publish_events(tx: Transaction, changes: DataFrame) -> None:
     """Add a JSON event per real change of status to the outbox, numbered on from the order's earlier events."""
     real = changes.where(F.col("status_before") != F.col("status_after"))
     fields = real.select(*ARRIVAL, "order_id", "customer_id", "status_before", "status_after")
     numbered = OrderedGroups.of(fields, ["order_id"], ARRIVAL).scan(order_seq=row_count()).rows
-    if ORDER_OUTBOX in tx:
-        earlier = tx.near(changes, "order_id")[ORDER_OUTBOX]
-        sent = earlier.groupBy("order_id").agg(F.max("order_seq").alias("sent"))
+    if ORDER_EVENT_COUNTS in tx:
+        sent = tx.near(real, "order_id")[ORDER_EVENT_COUNTS]
         numbered = lookup(numbered, sent, "order_id").withColumn("order_seq", F.col("order_seq") + F.zeroifnull("sent"))
     event_type = F.when(F.col("status_after") == "Cancelled", "OrderCancelled").otherwise("OrderStatusChanged")
     _publish(tx, numbered, event_type)
@@ -40,4 +42,5 @@ def _publish(tx: Transaction, changes: DataFrame, event_type: Column) -> None:
     )
     payload = F.to_json(fields, {"ignoreNullFields": "false"}).alias("payload")
     events = changes.select(*ARRIVAL, "order_id", "customer_id", "order_seq", event_type.alias("event_type"), payload)
+    tx.upsert(ORDER_EVENT_COUNTS, events.groupBy("order_id").agg(F.max("order_seq").alias("sent")))
     add_to_outbox(tx, ORDER_OUTBOX, events)

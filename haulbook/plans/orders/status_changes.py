@@ -30,13 +30,14 @@ def store_cascaded_changes(tx: Transaction, changes: DataFrame, *other_entries:
 def adopt_order_version(
     store: Warehouse, version: DataFrame, *, as_of: datetime, changed_by: str = SYSTEM_USER
 ) -> DataFrame:
-    """Take statuses and costs from a newer version of the order table, auditing and stamping what differs."""
+    """Take statuses and costs from a newer version of the order table; audit, stamp and announce what differs."""
     with store.transaction() as tx:
         fields = ["order_id", "status", "total_cost"]
         newer = version.select(*fields).toDF("order_id", "new_status", "new_cost")
-        compared = tx["freight_orders"].select(*fields).join(newer, "order_id")
+        compared = tx["freight_orders"].select(*fields, "customer_id").join(newer, "order_id")
         differing = compared.where(~(F.equal_null("status", "new_status") & F.equal_null("total_cost", "new_cost")))
         changes = materialize(differing).withColumns(change_of("new_status", "new_cost"))
         changes = audit.caused_by_job(changes, as_of, changed_by)
         change_orders(tx, changes)
+        publish_events(tx, changes)
     return audit.order_updates(changes).drop("request_id")

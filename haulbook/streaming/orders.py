@@ -9,6 +9,7 @@ from haulbook.operators.scratch import materialize
 from haulbook.operators.state_machine import StatusRules
 from haulbook.operators.threads import side_by_side
 from haulbook.plans.orders.changes import change_of, change_orders
+from haulbook.plans.orders.outbox import publish_events
 from haulbook.plans.requests import SYSTEM_USER
 from haulbook.sources.events import ORDER_CHANGE_TYPES, cascading_events, valid_events
 from haulbook.sources.warehouse import Transaction
@@ -38,7 +39,7 @@ def follow_shipments(tx: Transaction, messages: DataFrame) -> None:
     """Give each order the status of the latest event of its shipments. An older event never overwrites a newer.
 
     The order is stamped with the time of that event. A batch changes an order once at most, so the audit
-    log skips the statuses that came and went within one batch.
+    log and the order outbox skip the statuses that came and went within one batch.
     """
     latest = F.max(F.struct(*EVENT_ORDER, "new_status", "shipment_id")).alias("latest")
     tables = tx.near(messages, "order_id")
@@ -46,25 +47,25 @@ def follow_shipments(tx: Transaction, messages: DataFrame) -> None:
     if LATEST_SHIPMENT_EVENTS in tx:
         followed = tables[LATEST_SHIPMENT_EVENTS].withColumnRenamed("latest", "followed")
         named = named.join(followed, "order_id", "left").where(~holds(F.col("latest") <= F.col("followed")))
-    orders = tables["freight_orders"].select("order_id", "status", "total_cost")
+    orders = tables["freight_orders"].select("order_id", "customer_id", "status", "total_cost")
     named = materialize(named.select("order_id", "latest").join(orders, "order_id", "left"))
+    cause = {
+        "requested_at": F.col("latest.event_time"),
+        "request_id": F.col("latest.event_id"),
+        "requested_by": F.lit(SYSTEM_USER),
+    }
+    changes = named.where(F.isnotnull("status")).withColumns(change_of(status="latest.new_status") | cause)
 
     def follow() -> None:
-        known = named.where(F.isnotnull("status"))
-        tx.upsert(LATEST_SHIPMENT_EVENTS, known.select("order_id", "latest"))
-        cause = {
-            "requested_at": F.col("latest.event_time"),
-            "request_id": F.col("latest.event_id"),
-            "requested_by": F.lit(SYSTEM_USER),
-        }
-        change_orders(tx, known.withColumns(change_of(status="latest.new_status") | cause))
+        tx.upsert(LATEST_SHIPMENT_EVENTS, changes.select("order_id", "latest"))
+        change_orders(tx, changes)
 
     def divert_strays() -> None:
         strays = messages_about(messages, named.where(F.isnull("status")))
         if strays is not None:
             dead_letter(tx, "order_status", cascading_events(strays), F.lit("unknown_order"))
 
-    side_by_side(tx.spark, [follow, divert_strays])
+    side_by_side(tx.spark, [follow, lambda: publish_events(tx, changes), divert_strays])
 
 
 def enforce_status_rules(tx: Transaction, messages: DataFrame) -> None:

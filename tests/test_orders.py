@@ -115,6 +115,14 @@ def test_adopting_a_version_audits_and_stamps_what_differs(office):
     assert values(store["audit_log"], "old_values", "changed_date") == [("Status=Pending;TotalCost=0.51", NOW)]
 
 
+def test_adopting_a_version_announces_each_new_status_once(office):
+    store = office(freight_orders=[{}, {}])
+    version = office(freight_orders=[{"status": "Cancelled"}, {"total_cost": 2}])["freight_orders"]
+    for _ in range(2):
+        adopt_order_version(store, version, as_of=NOW)
+    assert values(store["order_outbox"], "order_id", "event_type", "order_seq") == [(1, "OrderCancelled", 1)]
+
+
 def test_view_options(office):
     orders = [{"order_date": ago(days=days)} for days in (1, 2, 3)] + [{"status": "Cancelled"}, {"customer_id": 2}]
     store = office(freight_customers=[{}, {}], freight_orders=orders, shipments=[{"order_id": 2, "driver_id": 5}])

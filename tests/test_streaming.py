@@ -172,6 +172,15 @@ def test_following_a_shipment_stamps_the_order_and_audits_each_real_change_once(
     assert values(store["audit_log"], "old_values", "new_values", "changed_date") == [
         ("Status=Pending;TotalCost=5.00", "Status=PickedUp;TotalCost=5.00", ago(hours=2))
     ]
+    assert values(store["order_outbox"], "order_seq", "requested_at") == [(1, ago(hours=2))]
+
+
+def test_a_delivered_shipment_reaches_billing_through_the_order_outbox(office):
+    store = office(freight_customers=[{}], freight_orders=[{"total_cost": 70}])
+    consume(orders.follow_shipments, store, bus_events=[status_event("Delivered", NOW)])
+    with store.transaction() as tx:
+        billing.invoice_on_delivery(tx, outbox_messages(store))
+    assert values(store["invoices"], "order_id", "total_amount") == [(1, 70)]
 
 
 def test_following_the_outbox_gives_the_statuses_of_the_direct_cascade(spark, sample_data):
