@@ -1,7 +1,7 @@
 """Language identification by compression.
 
-Each language has a Zstandard dictionary of raw sample text. A text is compressed once with each, and belongs
-to the language whose dictionary makes it smallest. Classifying moves no data.
+Each language has a Zstandard dictionary of raw sample text. A text is compressed with each, block by block, and
+belongs to the language whose dictionary makes it smallest in all. Classifying moves no data.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,8 @@ _GUESS_TYPE = "struct<closest: string, score: double, margin: double>"
 # Zstandard stores a block as it is unless that saves several bytes, so a few words would tie in all languages.
 # This tail saves enough by itself, and costs the same with every dictionary.
 _TAIL = bytes(32)
+# Further into a frame, the text's own history takes the place of the dictionary, and all languages cost the same.
+_BLOCK_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,8 @@ class LanguageModel:
     def _guess(self, text: bytes, compressors: list[zstandard.ZstdCompressor]) -> tuple[str, float, float]:
         if not text or not compressors:
             return UNDETERMINED, 0.0, 0.0
-        padded = b" %b %b" % (text, _TAIL)
-        sizes = np.array([len(compressor.compress(padded)) for compressor in compressors] + [np.inf])
+        blocks = _padded_blocks(text)
+        sizes = np.array([sum(map(len, map(compressor.compress, blocks))) for compressor in compressors] + [np.inf])
         smallest, runner_up = np.sort(sizes)[:2]
         return self.languages[sizes.argmin()], 1 / np.exp2(smallest - sizes).sum(), 1 - smallest / runner_up
 
@@ -102,6 +104,13 @@ def _letters(text: Column) -> Column:
     return F.when(text.rlike(r"\p{L}"), words).otherwise("")
 
 
+def _padded_blocks(text: bytes) -> list[bytes]:
+    """All of a text in blocks of even size, each to be compressed by itself."""
+    count = -(-len(text) // _BLOCK_BYTES)
+    cuts = [len(text) * block // count for block in range(count + 1)]
+    return [b" %b %b" % (text[start:end], _TAIL) for start, end in zip(cuts, cuts[1:])]
+
+
 @lru_cache(maxsize=1)
 def _compressors(model: LanguageModel) -> list[zstandard.ZstdCompressor]:
     """A worker process digests the dictionaries once."""

@@ -46,6 +46,20 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, mo
     assert all(0.9 < row.score <= 1 if row.closest != "und" else row.score == 0 for row in judged.collect())
 
 
+def test_a_long_text_is_not_judged_by_its_opening(spark, model):
+    pairs = [(opening, rest) for opening in SYLLABLES for rest in SYLLABLES if opening != rest]
+    texts = [(rest, f"{speech(opening, 97, 20_000)} {speech(rest, 98, 200_000)}") for opening, rest in pairs]
+    judged = identify_language(labelled(spark, texts), model)
+    assert bag(judged, "lang", "closest", "language") == {(language,) * 3: 2 for language in SYLLABLES}
+
+
+def test_the_margin_does_not_shrink_with_the_length_of_a_text(spark, model):
+    rows = [(words, speech("aa", 99, words)) for words in (600, 400_000)]
+    short, long = identify_language(documents(spark, rows), model).select("language", "margin").collect()
+    assert (short.language, long.language) == ("aa", "aa")
+    assert long.margin == pytest.approx(short.margin, rel=0.25)
+
+
 def test_a_few_words_are_enough(spark, model):
     phrases = [(language, speech(language, seed, words=4)) for language in SYLLABLES for seed in range(100, 140)]
     judged = identify_language(labelled(spark, phrases), model)
