@@ -10,7 +10,7 @@ from haulbook.llm.decontamination import drop_contaminated, find_leaks
 from haulbook.llm.exact_duplicates import drop_exact_duplicates
 from haulbook.llm.near_duplicates import drop_near_duplicates
 from haulbook.llm.quality import keep_good
-from haulbook.llm.queries import MIN_QUALITY, packing_layout, quality_model, read_table
+from haulbook.llm.queries import MIN_QUALITY, packed_tokens, quality_model, read_table
 from haulbook.operators.scratch import new_folder, scratch_scope
 
 
@@ -35,8 +35,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return a row for each piece of each document, with its place in a sequence. An empty text is one token."""
-    return packing_layout(docs)
+    """Return each piece of each document, with its token ids and its place in a sequence. An empty text is one token."""
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -45,13 +45,25 @@ def quality_model(documents: DataFrame, folder: str) -> QualityModel:
     return fit_quality(documents.where(~held_out()), read_table(documents.sparkSession, folder, "labels"))
 
 
+def token_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The token ids of each document, in pieces that fit a sequence. The folder defaults to TOKENIZER_DIR."""
+    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenize_pieces(documents, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
 def packing_layout(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids. The folder defaults to TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_pieces(documents, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    pieces = token_pieces(documents, tokenizer_folder)
     return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_tokens(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The columns of `packing_layout` and each piece's `ids`, ready for `assemble_sequences`."""
+    packed = pack_best_fit(token_pieces(documents, tokenizer_folder), SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+
+
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
     return remove_repeats(read_table(spark, folder, "documents")).select(

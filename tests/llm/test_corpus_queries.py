@@ -1,6 +1,8 @@
 """The ready-made corpus runs and the pipeline, on the sample tables."""
 
 import hashlib
+import os
+import struct
 import zlib
 from collections import Counter
 
@@ -9,11 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from haulbook.llm import queries, sql
+from haulbook.llm.packing import assemble_sequences
 from haulbook.operators.scratch import materialize
-from tests.llm.support import bag, edited, near_duplicate_rows, with_clashing_columns, without_repeats
+from tests.llm.support import bag, documents, edited, near_duplicate_rows, prose, with_clashing_columns, without_repeats
 
 
 def rows_of(folder, table, *columns):
@@ -88,11 +92,24 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, sample_data):
     assert bag(docs.where("piece = 0"), "doc_id") == bag(before, "doc_id")
 
 
+def test_the_last_stage_delivers_every_token(spark, tmp_path):
+    texts = {1: prose(1, 900), 2: prose(2, 30), 3: ""}
+    packed = materialize(corpus_pipeline.pack(spark, documents(spark, list(texts.items())), str(tmp_path)))
+    pieces = packed.select("doc_id", "start", "ids", "ids_crc32").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    for doc_id, text in texts.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_OF_DOCUMENT]
+        delivered = b"".join(piece.ids for piece in sorted(pieces) if piece.doc_id == doc_id)
+        assert delivered == struct.pack(f"<{len(ids)}I", *ids)
+    assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
+    assert sum(len(row.ids) for row in assemble_sequences(packed).collect()) == sum(len(row.ids) for row in pieces)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, sample_data, tmp_path):
     for table in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_schema(sample_data / "sf0.001" / table).empty_table(), tmp_path / table)
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert packed.isEmpty()
 
 
