@@ -35,9 +35,10 @@ def find_leaks(
     Letter case and ASCII punctuation are ignored. A match that stands in one place and just reaches the threshold
     is missed at about `miss_rate`, if the permutations allow; one scattered over a document somewhat more often.
 
-    An item with fewer words than a shingle matches only documents of just those words. Null and empty texts
-    match nothing. A repeated item counts once, a repeated document repeats its rows, and null ids are passed
-    through. Other columns are ignored.
+    An item with fewer words than a shingle matches every document that holds those words in a row, however common
+    they are. One in a script without spaces is also found where it is quoted whole within a longer run of characters.
+    Null and empty texts match nothing. A repeated item counts once, a repeated document repeats its rows, and null
+    ids are passed through. Other columns are ignored.
     """
     if not 0 < threshold <= 1 or min(shingle_words, permutations) < 1:
         raise ValueError("threshold must lie above 0 and at most at 1, and the sizes must be at least 1")

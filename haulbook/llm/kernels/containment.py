@@ -5,6 +5,9 @@ which says little about containment unless the sizes of both sets are bounded. S
 size, in powers of two, and each partition meets a document as half-overlapping windows of twice its bound. A
 quoted item lies whole in one window, and the containment threshold becomes a Jaccard threshold that depends on
 the partition but not on the length of the document.
+
+An item shorter than a shingle shares none with a longer document, and in a script without spaces a quotation need
+not begin or end with a word. Such items are also looked up whole, by document shingles of their own width.
 """
 
 from collections.abc import Iterator
@@ -17,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from haulbook.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, owners, ranges, seeds
-from haulbook.llm.kernels.shingles import distinct_per_row, shingle_hashes, shingle_set
+from haulbook.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, owners, ranges, row_at, seeds
+from haulbook.llm.kernels.shingles import distinct_per_row, hash_shingles, shingle_hashes, shingle_set, split_words
 
 _SMALLEST_BOUND = 4
 _WITHOUT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
 
 
 def normalised(texts: pa.Array) -> pa.Array:
@@ -68,6 +72,54 @@ class _Partition:
         return np.divmod(pairs[equal >= self.needed], 2**32)
 
 
+def _split_finely(texts: pa.Array) -> pa.Array:
+    """Make a word of each punctuation mark, and of each character of a script without spaces."""
+    return pc.replace_substring_regex(texts, rf"[\p{{P}}{_UNSPACED_SCRIPTS}]", r" \0 ")
+
+
+def _as_phrase(text: pa.Scalar) -> bytes:
+    return b" %b " % b" ".join(text.as_py().encode().split())
+
+
+class _Phrases:
+    """The items that are short or in a script without spaces, by the width and the hash of their first shingle."""
+
+    def __init__(self, items: pa.Array, width: int):
+        self._items = items
+        word_counts = np.diff(split_words(items)[1])
+        unspaced = pc.match_substring_regex(items, f"[{_UNSPACED_SCRIPTS}]").to_numpy(zero_copy_only=False)
+        members = np.flatnonzero((word_counts > 0) & (word_counts < width) | unspaced)
+        words, offsets = split_words(_split_finely(items.take(members)))
+        widths = np.minimum(np.diff(offsets), width)
+        self._openings: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for own_width in np.unique(widths).tolist():
+            hashes, starts = hash_shingles(words, offsets, own_width)
+            openings = hashes[starts[:-1]][widths == own_width]
+            order = np.argsort(openings)
+            self._openings[own_width] = openings[order], members[widths == own_width][order]
+
+    def quoted_in(self, texts: pa.Array) -> set[tuple[int, int]]:
+        """The pairs of a text's index and an item that it holds word for word."""
+        if not self._openings:
+            return set()
+        texts = _split_finely(texts)
+        pairs = list(self._candidates(texts))
+        items = np.unique(np.array([item for _, item in pairs], np.int64))
+        wanted = dict(zip(items.tolist(), map(_as_phrase, _split_finely(self._items.take(items)))))
+        present = {row: _as_phrase(texts[row]) for row in {row for row, _ in pairs}}
+        return {(row, item) for row, item in pairs if wanted[item] in present[row]}
+
+    def _candidates(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
+        words = split_words(texts)
+        for width, (openings, items) in self._openings.items():
+            hashes, offsets = hash_shingles(*words, width)
+            nearest = np.searchsorted(openings, hashes)
+            found = np.flatnonzero(openings.take(nearest, mode="clip") == hashes)
+            rows, first = np.divmod(np.unique(row_at(offsets, found) << 32 | nearest[found]), 2**32)
+            hits = np.searchsorted(openings, openings[first], side="right") - first
+            yield from zip(np.repeat(rows, hits).tolist(), items[ranges(first, hits)].tolist())
+
+
 class ContainmentIndex:
     """Finds the items of which a text holds at least `threshold` of the distinct shingles."""
 
@@ -75,6 +127,7 @@ class ContainmentIndex:
         self._width, self._threshold = width, threshold
         self._multipliers = seeds(permutations).astype(np.uint32) | 1
         self._items = normalised(items)
+        self._phrases = _Phrases(self._items, width)
         hashes, offsets = distinct_per_row(*shingle_hashes(self._items, width))
         sizes = np.diff(offsets)
         bounds = 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_BOUND))).astype(np.int64)
@@ -90,7 +143,9 @@ class ContainmentIndex:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """The text's index, the item's index and the exact containment of each match."""
         texts = normalised(texts)
-        for row, pairs in groupby(sorted(set(self._candidates(texts))), key=itemgetter(0)):
+        quoted = self._phrases.quoted_in(texts)
+        yield from ((row, item, 1.0) for row, item in sorted(quoted))
+        for row, pairs in groupby(sorted(set(self._candidates(texts)) - quoted), key=itemgetter(0)):
             present = shingle_set(texts[row].as_py(), self._width)
             for _, item in pairs:
                 wanted = shingle_set(self._items[item].as_py(), self._width)

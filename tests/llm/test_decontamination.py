@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -22,6 +23,7 @@ ROWS = [
     (6, "yes no"),
     (6, "yes no"),
     (7, "yes no maybe"),
+    (10, "yes maybe no"),
     (None, f"{prose(6, 9)} {prose(16, 40)}"),
     (8, None),
     (9, ""),
@@ -40,13 +42,13 @@ def plain_shingles(text):
 def test_the_leaks_are_those_of_all_pairs_in_one_block_or_many(spark, max_broadcast_bytes):
     expected = Counter()
     for doc_id, text in ROWS:
-        present = plain_shingles(text)
+        present = {shingle[start:end] for shingle in plain_shingles(text) for start, end in combinations(range(6), 2)}
         for item_id, item in set(ODD_ITEMS):
             wanted = plain_shingles(item)
             if wanted and 2 * len(wanted & present) >= len(wanted):
                 expected[doc_id, item_id, len(wanted & present) / len(wanted)] += 1
     leaks = find_leaks(documents(spark, ROWS), benchmark(spark, ODD_ITEMS), max_broadcast_bytes=max_broadcast_bytes)
-    assert expected.total() == 8
+    assert expected.total() == 9
     assert bag(leaks, "doc_id", "item_id", "containment") == expected
 
 
@@ -58,6 +60,26 @@ def test_half_an_item_is_found_at_any_size_and_place():
     assert [(row, item) for row, item, _ in index.search(pa.array(texts))] == [(row, row) for row in range(299)]
 
 
+def matches(items, texts):
+    index = ContainmentIndex(pa.array(items), width=5, threshold=0.5, permutations=128, miss_rate=1e-6)
+    return sorted(index.search(pa.array(texts)))
+
+
+@pytest.mark.parametrize("words", [1, 2, 3, 4])
+def test_an_item_shorter_than_a_shingle_is_found_inside_longer_texts(words):
+    item = " ".join(["quartz", "sphinx", "jump", "waltz"][:words])
+    quoting = [item, f"{item} {prose(1, 50)}", f"{prose(2, 50)} {item}", f"{prose(3, 900)} “{item.upper()}” and so on"]
+    others = ["", f"{prose(4, 9)} x{item}", f"{item}x {prose(5, 9)}", "sphinx jump waltz"]
+    assert matches([prose(6, 20), item], quoting + others) == [(row, 1, 1.0) for row in range(len(quoting))]
+    assert matches([item], others) == matches([item], [""]) == []
+
+
+@pytest.mark.parametrize("item", ["哪一条河是世界上最长的河？", "长河", "どの川が一番長いですか", "แม่น้ำสายใดยาวที่สุด", "甲 乙 丙 丁 戊"])
+def test_an_item_in_a_script_without_spaces_is_found_inside_a_run(item):
+    texts = [f"他问{item}然后走了", f"他问{item[:-1]}然后走了", item]
+    assert matches([item], texts) == [(0, 0, 1.0), (2, 0, 1.0)]
+
+
 def test_only_contaminated_rows_are_flagged_and_dropped(spark):
     given = documents(spark, ROWS)
     leaks = find_leaks(given, benchmark(spark, ODD_ITEMS))
@@ -65,7 +87,7 @@ def test_only_contaminated_rows_are_flagged_and_dropped(spark):
     assert flagged.count() == len(ROWS)
     assert flagged.where("doc_id = 1").first() == (1, True, 2, 1.0)
     assert clean.dtypes == given.dtypes
-    assert bag(clean, "doc_id") == bag(flagged.where("not contaminated"), "doc_id") == Counter(zip([3, 5, 7, 8, 9]))
+    assert bag(clean, "doc_id") == bag(flagged.where("not contaminated"), "doc_id") == Counter(zip([3, 5, 8, 9, 10]))
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ROWS, []), (ROWS, [(1, None)]), ([(1, None)], ITEMS)])
