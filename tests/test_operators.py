@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.limits import reads_little
-from haulbook.operators import joins
+from haulbook.operators import joins, matching
 from haulbook.operators.components import with_component
 from haulbook.operators.matching import first_come_first_served
 from haulbook.operators.numbering import top, with_position
@@ -150,6 +150,14 @@ def test_first_come_first_served(spark, caplog, claims, limit, most_passes):
     assert caplog.records[-1].args[0] <= most_passes
 
 
+def test_a_chain_in_order_of_time_is_settled_without_serving_it_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_with_knots", lambda *_: pytest.fail("the chain was left to a single task"))
+    claims = [(turn, turn // 2, (turn + 1) // 2, turn // 2) for turn in range(500)]
+    with as_if_huge(spark, 10):
+        granted = first_come_first_served(spark.createDataFrame(claims, ["turn", *RESOURCES]), RESOURCES, ["turn"])
+    assert_same_rows(granted.collect(), claims[::2])
+
+
 def test_highest_covering_span(spark):
     number = random.Random(6).randint
     spans = [(number(1, 3), *accumulate([number(1, 70), number(-2, 20)]), value) for value in range(25)]
