@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.columns import holds
 from haulbook.operators.joins import stack
+from haulbook.operators.ordered import OrderedGroups, previous
 from haulbook.operators.scratch import materialize
 from haulbook.operators.state_machine import StatusRules
 from haulbook.operators.threads import side_by_side
 from haulbook.plans.orders.changes import change_of, change_orders
 from haulbook.plans.orders.outbox import publish_events
-from haulbook.plans.requests import SYSTEM_USER
+from haulbook.plans.requests import ARRIVAL, SYSTEM_USER
 from haulbook.sources.events import ORDER_CHANGE_TYPES, cascading_events, valid_events
 from haulbook.sources.warehouse import Transaction
 from haulbook.streaming.consumer import first_seen
@@ -38,12 +39,12 @@ SERVICE_RULES = StatusRules(
 def follow_shipments(tx: Transaction, messages: DataFrame) -> None:
     """Give each order the status of the latest event of its shipments. An older event never overwrites a newer.
 
-    The order is stamped with the time of that event. A batch changes an order once at most, so the audit
-    log and the order outbox skip the statuses that came and went within one batch.
+    The order is stamped with the time of that event. The audit log and the order outbox get every change of status
+    on the way there, in event order. An event older than one followed in an earlier batch changes nothing.
     """
     latest = F.max(F.struct(*EVENT_ORDER, "new_status", "shipment_id")).alias("latest")
     tables = tx.near(messages, "order_id")
-    named = cascading_events(messages).groupBy("order_id").agg(latest)
+    named = cascading_events(messages).groupBy("order_id", *EVENT_ORDER).agg(latest)
     if LATEST_SHIPMENT_EVENTS in tx:
         followed = tables[LATEST_SHIPMENT_EVENTS].withColumnRenamed("latest", "followed")
         named = named.join(followed, "order_id", "left").where(~holds(F.col("latest") <= F.col("followed")))
@@ -54,10 +55,12 @@ def follow_shipments(tx: Transaction, messages: DataFrame) -> None:
         "request_id": F.col("latest.event_id"),
         "requested_by": F.lit(SYSTEM_USER),
     }
-    changes = named.where(F.isnotnull("status")).withColumns(change_of(status="latest.new_status") | cause)
+    steps = named.where(F.isnotnull("status")).withColumns(change_of(status="latest.new_status") | cause)
+    linked = OrderedGroups.of(steps, ["order_id"], ARRIVAL).scan(last_status=previous("status_after")).rows
+    changes = materialize(linked.withColumn("status_before", F.coalesce("last_status", "status")))
 
     def follow() -> None:
-        tx.upsert(LATEST_SHIPMENT_EVENTS, changes.select("order_id", "latest"))
+        tx.upsert(LATEST_SHIPMENT_EVENTS, changes.groupBy("order_id").agg(F.max("latest").alias("latest")))
         change_orders(tx, changes)
 
     def divert_strays() -> None:

@@ -175,6 +175,20 @@ def test_following_a_shipment_stamps_the_order_and_audits_each_real_change_once(
     assert values(store["order_outbox"], "order_seq", "requested_at") == [(1, ago(hours=2))]
 
 
+@pytest.mark.parametrize("batches", [[[3, 0, 2, 1, 0]], [[0], [0, 1, 2, 3]]])
+def test_a_backlog_audits_and_announces_every_status_on_the_way(office, batches):
+    store, statuses = office(freight_orders=[{"total_cost": 5}]), ["PickedUp", "InTransit", "InTransit", "Delivered"]
+    events = [status_event(status, ago(hours=4 - turn), event_id=9 - turn) for turn, status in enumerate(statuses)]
+    for batch in batches:
+        consume(orders.follow_shipments, store, bus_events=[events[turn] for turn in batch])
+    texts = [f"Status={status};TotalCost=5.00" for status in ("Pending", "PickedUp", "InTransit", "Delivered")]
+    times = [ago(hours=4), ago(hours=3), ago(hours=1)]
+    logged = store["audit_log"].orderBy("log_id").select("changed_date", "old_values", "new_values")
+    assert logged.collect() == list(zip(times, texts, texts[1:]))
+    assert values(store["order_outbox"], "order_seq", "requested_at") == list(enumerate(times, start=1))
+    assert values(store["freight_orders"], "status", "last_modified_date") == [("Delivered", times[-1])]
+
+
 def test_a_delivered_shipment_reaches_billing_through_the_order_outbox(office):
     store = office(freight_customers=[{}], freight_orders=[{"total_cost": 70}])
     consume(orders.follow_shipments, store, bus_events=[status_event("Delivered", NOW)])
